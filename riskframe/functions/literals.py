@@ -1,0 +1,23 @@
+"""Python values spelt as SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def strings(texts: Iterable[str]) -> str:
+    """A comma-separated list for `IN (...)` or `array(...)`."""
+    return ", ".join(map(string, texts))
+
+
+def double(value: float) -> str:
+    """A double at full precision; without the suffix Spark would read a decimal."""
+    return f"{float(value)!r}D"

@@ -1,0 +1,182 @@
+"""Back-tests of a bundle and of the lending policy."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.frames import aggregate, derive, with_all_groups
+from riskframe.functions.decisions import DEFAULT_POLICY, Policy
+from riskframe.functions.literals import double, string, strings
+from riskframe.model.bundle import Bundle
+from riskframe.operators import ranking, requests, scoring
+from riskframe.operators.features import feature_vector
+from riskframe.schema import KEY, LABEL
+from riskframe.session import concurrently, materialize
+
+SEGMENT_FEATURES = ("is_cash_loan", "education_encoded", "region_rating_client", "is_unemployed", "ext_source_nulls")
+
+
+def score_with_each(table: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """One row per application and bundle (`model_name`) with its calibrated `score`, from one scan of the table."""
+    scores = F.array(*(scoring.probability(bundle, feature_vector(bundle.feature_names)) for bundle in bundles))
+    return table.select(KEY, LABEL, F.posexplode(scores).alias("place", "score")).selectExpr(
+        f"array({strings(bundle.name for bundle in bundles)})[place] AS model_name", KEY, LABEL, "score"
+    )
+
+
+def bundle_metrics(scored: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """Per bundle of `score_with_each`: ROC area, Gini, average precision and the threshold with the best F1."""
+    metrics = ranking.model_metrics(scored, ["model_name"]).withColumnRenamed("auc", "holdout_auc").drop("mean_score")
+    return with_all_groups(metrics, "model_name", [bundle.name for bundle in bundles], ["n_rows", "n_defaults"])
+
+
+def evaluate_bundles(table: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """`bundle_metrics` and the capture rate of each bundle on the labelled rows of a feature table."""
+    by, scored = ["model_name"], materialize(score_with_each(table, bundles))
+    metrics, ranked = concurrently(
+        table.sparkSession, lambda: bundle_metrics(scored, bundles), lambda: ranking.review_order(scored, by)
+    )
+    measured = metrics.join(ranking.capture_rate(ranked, by).select(*by, "capture_pct"), by, "left")
+    return derive(measured, capture_pct="IF(holdout_auc IS NULL, NULL, capture_pct)")
+
+
+def segment_metrics(decided: DataFrame, features: Sequence[str] = SEGMENT_FEATURES) -> DataFrame:
+    """How well `probability` ranks and calibrates within each value of each of the few-valued `features`."""
+    by = ["feature", "segment"]
+    pairs = ", ".join(f"{string(name)}, coalesce(string({name}), 'missing')" for name in features)
+    scored = decided.selectExpr(LABEL, "probability AS score", f"stack({len(features)}, {pairs}) AS (feature, segment)")
+    return ranking.model_metrics(scored, by).selectExpr(
+        *by, "n_rows", "n_defaults / n_rows AS default_rate", "mean_score AS mean_probability", "auc", "ap"
+    )
+
+
+def boosting_stage_metrics(table: DataFrame, bundle: Bundle, step: int = 25) -> DataFrame:
+    """ROC area and average precision of the uncalibrated trees after every `step` trees and after the last."""
+    forest, n_trees = bundle.explainer, len(bundle.explainer.roots)
+    stages = [*range(step, n_trees, step), n_trees]
+    margins = scoring.staged_margins(forest, len(bundle.feature_names), stages, feature_vector(bundle.feature_names))
+    scored = table.select(LABEL, F.posexplode_outer(margins).alias("place", "score"))
+    staged = derive(scored, n_trees=f"least((place + 1L) * {step}, {n_trees})")
+    return with_all_groups(ranking.model_metrics(staged, ["n_trees"]), "n_trees", stages).select("n_trees", "auc", "ap")
+
+
+def calibration_reliability(predicted: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Predicted against observed default rates per probability bin, before and after calibration."""
+    both = predicted.selectExpr(LABEL, "stack(2, 'raw', raw_probability, 'calibrated', probability) AS (kind, p)")
+    return aggregate(
+        derive(both, bin_no=f"least(floor({n_bins} * p), {n_bins - 1})"),
+        ["kind", "bin_no"],
+        n_rows="count(*)",
+        n_defaults=f"count_if({LABEL} = 1)",
+        mean_probability="avg(p)",
+        default_rate=f"avg({LABEL})",
+        brier=f"avg(power(p - {LABEL}, 2))",
+    )
+
+
+def decision_outcomes(decided: DataFrame) -> DataFrame:
+    """Volume, observed defaults and credit at stake per decision and risk tier."""
+    return aggregate(
+        derive(decided, credit="coalesce(amt_credit, 0D)"),
+        ["decision", "risk_tier"],
+        n_rows="count(*)",
+        n_defaults=f"count_if({LABEL} = 1)",
+        default_rate=f"avg({LABEL})",
+        mean_probability="avg(probability)",
+        credit_asked="sum(credit)",
+        credit_defaulted=f"sum(IF({LABEL} = 1, credit, 0D))",
+        credit_limit="sum(credit * credit_limit_factor)",
+    )
+
+
+def adverse_reason_counts(accepted: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How often each feature is cited against requests that were not approved. Approved ones are never explained."""
+    vectors = requests.align_features(accepted, bundle.feature_names)
+    unapproved = scoring.explain(scoring.decide(vectors, bundle, policy).where("decision != 'APPROVE'"), bundle)
+    cited = unapproved.selectExpr(
+        "decision", "posexplode_outer(filter(top_risk_factors, r -> r.direction = 'increases_risk')) AS (place, reason)"
+    )
+    # Every request has one leading row, even without an adverse reason, so these add up to the decision's requests.
+    counts = aggregate(
+        derive(cited, feature="reason.feature"),
+        ["decision", "feature"],
+        n_requests="count(*)",
+        n_first="count_if(coalesce(place, 0) = 0)",
+        mean_impact="avg(reason.impact)",
+    )
+    shares = derive(counts, request_share="n_requests / sum(n_first) OVER (PARTITION BY decision)")
+    return shares.where("feature IS NOT NULL").select(
+        "decision", "feature", "n_requests", "n_first", "request_share", "mean_impact"
+    )
+
+
+def serving_skew(table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY, tolerance: float = 1e-9) -> DataFrame:
+    """Score each application from the feature table and again as a JSON request through the real request path."""
+    sent = table.selectExpr(
+        KEY,
+        f"{feature_vector(bundle.feature_names)} AS stored",
+        f"to_json(struct({', '.join(requests.FIELD_NAMES)}), map('ignoreNullFields', 'true')) AS request_body",
+    )
+    scored = requests.align_features(requests.validate(sent), bundle.feature_names, output="served").withColumns(
+        {
+            "table_probability": scoring.probability(bundle, "stored"),
+            "request_probability": scoring.probability(bundle, "IF(accepted, served, NULL)"),
+        }
+    )
+    differs = f"(x, y) -> x IS NULL OR abs(y - x) > {double(tolerance)} * greatest(abs(x), 1D)"
+    return scored.selectExpr(
+        KEY,
+        "table_probability",
+        f"{policy.decision('table_probability', bundle.threshold)} AS table_decision",
+        "accepted",
+        "request_probability",
+        f"{policy.decision('request_probability', bundle.threshold)} AS request_decision",
+        f"IF(accepted, bigint(size(array_remove(zip_with(stored, served, {differs}), false))), NULL) AS n_features_changed",
+    )
+
+
+def letter_case_effect(accepted: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Decisions when feature names must match in letter case, and whether that changed them."""
+    relaxed = requests.align_features(accepted, bundle.feature_names, output="relaxed")
+    vectors = requests.align_features(relaxed, bundle.feature_names, case_sensitive=True)
+    decided = scoring.decide(vectors, bundle, policy).withColumn("usual", scoring.probability(bundle, "relaxed"))
+    changed = f"decision != {policy.decision('usual', bundle.threshold)} AS decision_changed"
+    return decided.selectExpr("request_id", "probability", "decision", changed)
+
+
+def swap_matrix(accepted: DataFrame, retired: Bundle, live: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How many requests, and how much credit, move between decisions when `live` replaces `retired`."""
+    roles = {"retired": retired, "live": live}
+    for role, bundle in roles.items():
+        accepted = requests.align_features(accepted, bundle.feature_names, output=f"{role}_features")
+    scored = accepted.withColumns({role: scoring.probability(b, f"{role}_features") for role, b in roles.items()})
+    decisions = {f"{role}_decision": policy.decision(role, bundle.threshold) for role, bundle in roles.items()}
+    return aggregate(
+        derive(scored, **decisions),
+        list(decisions),
+        n_requests="count(*)",
+        credit_asked="sum(amt_credit)",
+        **{f"mean_{role}_probability": f"avg({role})" for role in roles},
+    )
+
+
+def split_importance(models: DataFrame, nodes: DataFrame, n_features: int = 10) -> DataFrame:
+    """Each model's most used features by their share of its splits; ties keep the model's feature order."""
+    keys = ["model_name", "feature"]
+    used = aggregate(derive(nodes.where("left_no != -1"), feature="split_feature"), keys, n_splits="count(*)")
+    listed = models.selectExpr("model_name", "posexplode(feature_names) AS (place, feature)")
+    ranked = (
+        listed.join(used, keys, "left")
+        .fillna(0, ["n_splits"])
+        .selectExpr(
+            "model_name",
+            "bigint(row_number() OVER (PARTITION BY model_name ORDER BY n_splits DESC, place)) AS rank_no",
+            "feature",
+            "n_splits",
+            "bround(try_divide(100D * n_splits, sum(n_splits) OVER (PARTITION BY model_name)), 2) AS importance_pct",
+        )
+    )
+    return ranked.where(f"rank_no <= {n_features}")
