@@ -23,6 +23,15 @@ def derive(rows: DataFrame, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters from getting their own copies of the costly expressions behind `columns`.
+
+    Spark pushes a filter through any projection, but not through the generator that the columns pass here.
+    """
+    listed = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few known rows as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -2,9 +2,33 @@
 
 from __future__ import annotations
 
-from riskframe.functions.numbers import parse_decimal
+from collections.abc import Collection, Sequence
+
+from riskframe.functions.numbers import finite, parse_decimal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Short enough to be finite as a double.
+_PLAIN_NUMBER = r"-?+(?:0|[1-9][0-9]{0,20}+)(?:\.[0-9]{1,30}+)?+"
+
+
+def plain_opening(body: str, keys: Sequence[str], nullable_keys: Collection[str]) -> str:
+    """The members after the opening brace, as far as they give plain numbers to `keys` or null to `nullable_keys`.
+
+    Cutting them out leaves a body that is exactly as valid as before. Any order matches, that of `keys` fastest.
+    """
+    values = {key: f"(?:{_PLAIN_NUMBER}|null)" if key in nullable_keys else _PLAIN_NUMBER for key in keys}
+    members = "".join(rf'(?:"{key}": ?+{value}(?:, ?+(?=")|(?=\}})))?+' for key, value in values.items())
+    return rf"regexp_extract({body}, r'^\{{((?:{members})*+)', 1)"
+
+
+def plain_numbers(opening: str, keys: Sequence[str]) -> str:
+    """A `plain_opening` as a struct with one double per key."""
+    closing = f"""IF(endswith(rtrim({opening}), ','), '"":0}}', '}}')"""
+    return f"from_json(concat('{{', {opening}, {closing}), '{', '.join(f'{key} double' for key in keys)}')"
+
+
+def without_opening(body: str, opening: str) -> str:
+    return f"string(overlay(binary({body}), X'', 2, octet_length({opening})))"
 
 
 def object_members(body: str) -> str:
@@ -14,7 +38,7 @@ def object_members(body: str) -> str:
     of a list that must end with a marker, and the marker is the body's own hash, which the body cannot contain.
     """
     marker = f"string(xxhash64({body}))"
-    items = f"""from_json(concat('[', {body}, ',{{"end":', {marker}, '}}]'), 'array<map<string,string>>', {_STRICT})"""
+    items = f"""from_json(concat('[', {body}, ',{{"end":"', {marker}, '"}}]'), 'array<map<string,string>>', {_STRICT})"""
     return f"transform(array({items}), items -> IF(size(items) = 2 AND items[1]['end'] = {marker}, items[0], NULL))[0]"
 
 
@@ -25,12 +49,12 @@ def member_texts(body: str, members: str) -> str:
     """
     texts = f"map_values({members})"
     survivors = f"map_values(from_json(regexp_replace({body}, 'true|false', 'null'), 'map<string,string>'))"
-    return f"""IF(arrays_overlap({texts}, array('true', 'false')),
+    return f"""IF(array_contains({texts}, 'true') OR array_contains({texts}, 'false'),
         zip_with({texts}, {survivors},
             (text, survivor) -> IF(text IN ('true', 'false') AND survivor IS NOT NULL, concat('"', text, '"'), text)),
         {texts})"""
 
 
 def member_number(text: str) -> str:
-    """The double in one of `member_texts`: a number, a string holding one, or a boolean as 1 or 0."""
-    return f"CASE {text} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {parse_decimal(f'trim({text})')} END"
+    """The finite double in one of `member_texts`: a number, a string holding one, or a boolean as 1 or 0."""
+    return f"CASE {text} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {finite(parse_decimal(f'trim({text})'))} END"

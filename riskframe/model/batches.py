@@ -12,9 +12,13 @@ def to_columns(vectors: pa.Array, width: int) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(len(vectors) - vectors.null_count, width).T)
 
 
+def to_lists(values: pa.Array, width: int) -> pa.Array:
+    """Cut `values` into consecutive lists of `width` items."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
+
+
 def to_vectors(columns: np.ndarray) -> pa.Array:
-    width, count = columns.shape
-    return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, columns.T.ravel())
+    return to_lists(pa.array(columns.T.ravel()), len(columns))
 
 
 def with_nulls_of(vectors: pa.Array, results: pa.Array) -> pa.Array:

@@ -95,7 +95,7 @@ def decision_outcomes(decided: DataFrame) -> DataFrame:
 def adverse_reason_counts(accepted: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How often each feature is cited against requests that were not approved. Approved ones are never explained."""
     vectors = requests.align_features(accepted, bundle.feature_names)
-    unapproved = scoring.explain(scoring.decide(vectors, bundle, policy).where("decision != 'APPROVE'"), bundle)
+    unapproved = scoring.with_reasons(scoring.decide(vectors, bundle, policy).where("decision != 'APPROVE'"), bundle)
     cited = unapproved.selectExpr(
         "decision", "posexplode_outer(filter(top_risk_factors, r -> r.direction = 'increases_risk')) AS (place, reason)"
     )
@@ -142,7 +142,7 @@ def letter_case_effect(accepted: DataFrame, bundle: Bundle, policy: Policy = DEF
     """Decisions when feature names must match in letter case, and whether that changed them."""
     relaxed = requests.align_features(accepted, bundle.feature_names, output="relaxed")
     vectors = requests.align_features(relaxed, bundle.feature_names, case_sensitive=True)
-    decided = scoring.decide(vectors, bundle, policy).withColumn("usual", scoring.probability(bundle, "relaxed"))
+    decided = scoring.decide(vectors.withColumn("usual", scoring.probability(bundle, "relaxed")), bundle, policy)
     changed = f"decision != {policy.decision('usual', bundle.threshold)} AS decision_changed"
     return decided.selectExpr("request_id", "probability", "decision", changed)
 

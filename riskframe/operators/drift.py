@@ -19,6 +19,10 @@ from riskframe.functions.numbers import is_finite
 from riskframe.operators.ordering import running_totals
 
 P_VALUE_DECIMALS = 6
+TESTS = ("wasserstein", "jensen_shannon", "ks", "chi_square", "z_test")
+
+_SIZES = {"n_ref": "sum(n_ref)", "n_cur": "sum(n_cur)", "n_distinct": "count(*)"}
+_PAIR_SIZE = "try_divide(double(n_ref) * n_cur, n_ref + n_cur)"
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,8 @@ DEFAULT_RULES = DriftRules()
 def observations(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The finite values of `features` as rows of (feature, feature_value). Adding 0 turns -0 into 0."""
     pairs = ", ".join(f"{string(name)}, double({identifier(name)}) + 0D" for name in features)
-    stacked = table.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, feature_value)")
-    return stacked.where(is_finite("feature_value"))
+    stack = f"stack({len(features)}, {pairs})" if features else "stack(1, string(NULL), double(NULL))"
+    return table.selectExpr(*keep, f"{stack} AS (feature, feature_value)").where(is_finite("feature_value"))
 
 
 def value_counts(baseline: DataFrame, current: DataFrame, periods: DataFrame | None = None) -> DataFrame:
@@ -78,23 +82,22 @@ def numbered_value_counts(counts: DataFrame, always_shared: Collection[str]) ->
     return shared.selectExpr("feature", "one_so_far AS value_no", "feature_value", "n_ref", "n_cur")
 
 
-def with_shares(cumulative: DataFrame) -> DataFrame:
-    """Add a row's share of the baseline (`p`) and of the current side (`q`), and the `gap` between both CDFs after it."""
-    return derive(
-        cumulative,
-        p="try_divide(n_ref, n_ref_total)",
-        q="try_divide(n_cur, n_cur_total)",
-        gap="try_divide(n_ref_so_far, n_ref_total) - try_divide(n_cur_so_far, n_cur_total)",
-    )
+def with_shares(counts: DataFrame) -> DataFrame:
+    """Add a row's share of the baseline (`p`) and of the current side (`q`), given both sides' totals."""
+    return derive(counts, p="try_divide(n_ref, n_ref_total)", q="try_divide(n_cur, n_cur_total)")
+
+
+def with_gaps(cumulative: DataFrame) -> DataFrame:
+    """`with_shares`, and from the running totals the `gap` between both distribution functions after each row."""
+    gap = "try_divide(n_ref_so_far, n_ref_total) - try_divide(n_cur_so_far, n_cur_total)"
+    return derive(with_shares(cumulative), gap=gap)
 
 
 def share_statistics(value: str) -> dict[str, str]:
-    """The aggregates over `with_shares` that need only the order of `value`, not its size."""
+    """The aggregates over `with_shares` that the tests of few-valued features need."""
     entropy = "IF(p > 0, p * ln(2 * p / (p + q)), 0) + IF(q > 0, q * ln(2 * q / (p + q)), 0)"
     return {
-        "n_ref": "sum(n_ref)",
-        "n_cur": "sum(n_cur)",
-        "ks_statistic": "max(abs(gap))",
+        **_SIZES,
         "jensen_shannon_score": f"sqrt(greatest(sum({entropy}) / 2, 0))",
         "chi_square_statistic": "IF(min(n_ref) = 0, NULL, sum(n_cur_total * try_divide(power(q - p, 2), p)))",
         "ref_share": f"max_by(p, {value})",
@@ -103,73 +106,119 @@ def share_statistics(value: str) -> dict[str, str]:
 
 
 def drift_statistics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce `value_counts` to every test's statistic per feature. Spark computes only those that are selected."""
-    keys = [*by, "feature"]
+    """Reduce `value_counts` to every test's statistic per feature."""
+    keys, value = [*by, "feature"], ["feature_value"]
     weighted = derive(counts, ref_sum="n_ref * feature_value")
-    cumulative = running_totals(weighted, keys, ["feature_value"], ["n_ref", "n_cur", "ref_sum"], look_ahead=["feature_value"])
+    cumulative = running_totals(weighted, keys, value, ["n_ref", "n_cur", "ref_sum"], look_ahead=value)
+    deviation = "feature_value - try_divide(ref_sum_total, n_ref_total)"
     return aggregate(
-        with_shares(cumulative),
+        with_gaps(cumulative),
         keys,
         **share_statistics("feature_value"),
-        n_distinct="count(*)",
         ref_mean="try_divide(sum(ref_sum), sum(n_ref))",
         cur_mean="try_divide(sum(n_cur * feature_value), sum(n_cur))",
-        ref_std="sqrt(sum(p * power(feature_value - try_divide(ref_sum_total, n_ref_total), 2)) FILTER (WHERE p > 0))",
+        ref_std=f"sqrt(sum(p * power({deviation}, 2)) FILTER (WHERE p > 0))",
+        ks_statistic="max(abs(gap))",
         distance="coalesce(sum(abs(gap) * (feature_value_next - feature_value)), 0)",
     )
 
 
-def judge(statistics: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
-    """Add `<test>_score` and `<test>_drifted` for each test, and the fitting `test_name` with its `score` and `drifted`."""
-    pooled = "try_divide(ref_share * n_ref + cur_share * n_cur, n_ref + n_cur)"
-    pair_size = "try_divide(double(n_ref) * n_cur, n_ref + n_cur)"
-    measured = derive(
-        statistics,
-        wasserstein_score=f"distance / greatest(ref_std, {double(rules.min_std)})",
-        z_test_statistic=f"""IF(n_distinct = 1, 0D,
-            try_divide(ref_share - cur_share, sqrt(try_divide({pooled} * (1 - {pooled}), {pair_size}))))""",
-        ks_scaled=f"ks_statistic * sqrt({pair_size})",
-        test_name=f"""CASE
-            WHEN n_ref = 0 OR n_cur = 0 THEN 'none'
-            WHEN n_ref > {rules.max_small_baseline}
-                THEN IF(n_distinct > {rules.max_few_values}, 'wasserstein', 'jensen_shannon')
-            WHEN n_distinct > {rules.max_few_values} THEN 'ks'
-            ELSE IF(n_distinct > 2, 'chi_square', 'z_test')
-        END""",
+def possibly_few_valued(values: DataFrame, rules: DriftRules = DEFAULT_RULES) -> list[str]:
+    """The features whose `observations` on one side do not already rule out the tests for few values.
+
+    The sketch may count too few values but never doubles a handful, so no few-valued feature is lost.
+    """
+    sketches = aggregate(values, ["feature"], n_distinct="approx_count_distinct(feature_value, 0.1)")
+    return sorted(row.feature for row in sketches.where(f"n_distinct <= {2 * rules.max_few_values}").collect())
+
+
+def few_valued_statistics(counts: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """`share_statistics` of the features of `value_counts` that have few values, without ordering all the others."""
+    # One value too many proves that a feature has many. Spark applies such a limit in each task before it shuffles.
+    numbered = derive(counts, value_no="row_number() OVER (PARTITION BY feature ORDER BY feature_value)")
+    totalled = derive(
+        numbered.where(f"value_no <= {rules.max_few_values + 1}"),
+        n_ref_total="sum(n_ref) OVER (PARTITION BY feature)",
+        n_cur_total="sum(n_cur) OVER (PARTITION BY feature)",
     )
+    statistics = aggregate(with_shares(totalled), ["feature"], **share_statistics("feature_value"))
+    return statistics.where(f"n_distinct <= {rules.max_few_values}")
+
+
+def judge_few_valued(statistics: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """Add `<test>_score` and `<test>_drifted` for the tests that compare shares: Jensen-Shannon, chi-square and z."""
+    pooled = "try_divide(ref_share * n_ref + cur_share * n_cur, n_ref + n_cur)"
+    z = f"try_divide(ref_share - cur_share, sqrt(try_divide({pooled} * (1 - {pooled}), {_PAIR_SIZE})))"
     chi_square_tail = distributions.chi_square_tail("chi_square_statistic", "n_distinct - 1")
     tested = derive(
-        measured,
-        ks_p=distributions.kolmogorov_tail("ks_scaled"),
+        derive(statistics, z_test_statistic=f"IF(n_distinct = 1, 0D, {z})"),
         chi_square_p=f"IF(chi_square_statistic IS NULL, 0D, {chi_square_tail})",
         z_test_p=distributions.normal_two_sided_tail("z_test_statistic"),
     )
-    far, level = double(rules.distance_threshold), double(rules.significance)
-    verdicts = {
-        "wasserstein": f"wasserstein_score >= {far}",
-        "jensen_shannon": f"jensen_shannon_score >= {far}",
-        "ks": f"ks_p <= {level}",
-        "chi_square": f"chi_square_p < {level}",
-        "z_test": f"z_test_p < {level}",
-    }
-    judged = derive(
+    return derive(
+        tested,
+        jensen_shannon_drifted=f"jensen_shannon_score >= {double(rules.distance_threshold)}",
+        chi_square_score=f"bround(chi_square_p, {P_VALUE_DECIMALS})",
+        chi_square_drifted=f"chi_square_p < {double(rules.significance)}",
+        z_test_score=f"bround(z_test_p, {P_VALUE_DECIMALS})",
+        z_test_drifted=f"z_test_p < {double(rules.significance)}",
+    )
+
+
+def judge_many_valued(statistics: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """Add `<test>_score` and `<test>_drifted` for the tests that compare distribution functions: Wasserstein and KS."""
+    tested = derive(
+        statistics,
+        wasserstein_score=f"distance / greatest(ref_std, {double(rules.min_std)})",
+        ks_p=distributions.kolmogorov_tail(f"ks_statistic * sqrt({_PAIR_SIZE})"),
+    )
+    return derive(
         tested,
-        **{f"{test}_score": f"bround({test}_p, {P_VALUE_DECIMALS})" for test in ("ks", "chi_square", "z_test")},
-        **{f"{test}_drifted": verdict for test, verdict in verdicts.items()},
+        wasserstein_drifted=f"wasserstein_score >= {double(rules.distance_threshold)}",
+        ks_score=f"bround(ks_p, {P_VALUE_DECIMALS})",
+        ks_drifted=f"ks_p <= {double(rules.significance)}",
     )
 
+
+def with_test_name(sizes: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """Add the `test_name` that fits the baseline's size and the number of distinct values."""
+    has_many = f"n_distinct > {rules.max_few_values}"
+    test_name = f"""CASE
+        WHEN n_ref = 0 OR n_cur = 0 THEN 'none'
+        WHEN n_ref > {rules.max_small_baseline} THEN IF({has_many}, 'wasserstein', 'jensen_shannon')
+        WHEN {has_many} THEN 'ks'
+        ELSE IF(n_distinct > 2, 'chi_square', 'z_test')
+    END"""
+    return derive(sizes, test_name=test_name)
+
+
+def judge(statistics: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """Add the fitting `test_name` with its `score` and whether the feature `drifted`."""
+
     def of_chosen_test(suffix: str) -> str:
-        return f"CASE test_name {' '.join(f'WHEN {string(test)} THEN {test}_{suffix}' for test in verdicts)} END"
+        return f"CASE test_name {' '.join(f'WHEN {string(test)} THEN {test}_{suffix}' for test in TESTS)} END"
 
+    judged = judge_few_valued(judge_many_valued(with_test_name(statistics, rules), rules), rules)
     return derive(judged, score=of_chosen_test("score"), drifted=f"coalesce({of_chosen_test('drifted')}, false)")
 
 
+def _for_shared(statistics: DataFrame, features: Sequence[str], always_shared: Collection[str]) -> DataFrame:
+    """Keep the shared features' rows, adding one for each that has no value at all."""
+    return with_all_groups(statistics, "feature", features, list(_SIZES)).where(is_shared(always_shared))
+
+
+def choose_tests(
+    counts: DataFrame, features: Sequence[str], always_shared: Collection[str], rules: DriftRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per shared feature of `value_counts`: the size of both sides, its distinct values and the test that fits."""
+    return with_test_name(_for_shared(aggregate(counts, ["feature"], **_SIZES), features, always_shared), rules)
+
+
 def feature_drift(
     counts: DataFrame, features: Sequence[str], always_shared: Collection[str], rules: DriftRules = DEFAULT_RULES
 ) -> DataFrame:
-    """`judge` each shared feature of `value_counts`, including those without any value."""
-    statistics = with_all_groups(drift_statistics(counts), "feature", features, ["n_ref", "n_cur", "n_distinct"])
-    return judge(statistics.where(is_shared(always_shared)), rules)
+    """`judge` each shared feature of `value_counts`."""
+    return judge(_for_shared(drift_statistics(counts), features, always_shared), rules)
 
 
 def drift_report(judged: DataFrame) -> DataFrame:

@@ -77,21 +77,23 @@ def cell_statistics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         },
     )
     # Inside a cell the gap between the distribution functions stays within [-fall, rise].
-    ranges = derive(drift.with_shares(cumulative), rise="greatest(gap + q, 0)", fall="greatest(p - gap, 0)")
+    ranges = derive(drift.with_gaps(cumulative), rise="greatest(gap + q, 0)", fall="greatest(p - gap, 0)")
     inside = """IF(high = low, 0, gap * (high - low)
         - try_divide(ref_sum - n_ref * low, n_ref_total) + try_divide(cur_sum - n_cur * low, n_cur_total))"""
     statistics = aggregate(
         ranges,
         keys,
         **drift.share_statistics("cell"),
-        n_distinct="count(*) + count_if(high > low)",
-        is_exact="every(high = low)",
+        n_mixed="count_if(high > low)",
         ref_std="max(ref_std)",
         distance=f"sum(abs({inside}) + abs(gap) * (low_next - high))",
         crossings="sum(IF(rise * fall > 0, 2 * (high - low) * rise * fall / (rise + fall), 0))",
+        ks_statistic="max(abs(gap))",
         max_ks_statistic="max(IF(high = low, abs(gap), greatest(rise, fall)))",
     )
-    return derive(statistics, max_distance="distance + crossings")
+    return derive(
+        statistics, max_distance="distance + crossings", n_distinct="n_distinct + n_mixed", is_exact="n_mixed = 0"
+    )
 
 
 def approx_wasserstein(baseline: DataFrame, current: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
@@ -105,7 +107,7 @@ def approx_wasserstein(baseline: DataFrame, current: DataFrame, rules: DriftRule
         for values, side in ((baseline, "ref"), (current, "cur"))
     )
     statistics = cell_statistics(merge_cells(ref.unionByName(cur))).where("n_ref > 0 AND n_cur > 0")
-    return drift.judge(statistics, rules).selectExpr(
+    return drift.judge_many_valued(statistics, rules).selectExpr(
         "feature", "n_ref", "n_cur", "wasserstein_score AS score", "wasserstein_drifted AS drifted"
     )
 

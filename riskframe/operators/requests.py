@@ -11,10 +11,10 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from riskframe.frames import derive
+from riskframe.frames import computed_once, derive
 from riskframe.functions import json_text
 from riskframe.functions.literals import string, strings
-from riskframe.functions.numbers import finite, is_bigint
+from riskframe.functions.numbers import is_bigint, without_nan
 from riskframe.operators.features import EXTERNAL_SCORE_SUMMARY, MODEL_RATIOS
 from riskframe.schema import APPLICATION_COLUMNS
 
@@ -69,57 +69,61 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _numbers(texts: str) -> str:
-    return f"transform(transform({texts}, text -> {json_text.member_number('text')}), number -> {finite('number')})"
+def _with_members(requests: DataFrame) -> DataFrame:
+    """Read each body in two parts: `_plain`, a struct of the fields that open it, and `_later`, all other members.
 
-
-def _parse(requests: DataFrame) -> DataFrame:
-    """`parse`, plus `_sent`: per field null if absent, false for JSON null and true for any other value."""
-    fields = f"array({strings(FIELD_NAMES)})"
-    members = derive(requests, _members=json_text.object_members("request_body"))
-    # Reversed, so that a search finds the last of a repeated key.
-    entries = derive(
-        members,
-        _keys="reverse(map_keys(_members))",
-        _texts=f"reverse({json_text.member_texts('request_body', '_members')})",
-    )
-    located = derive(
-        entries,
-        _places=f"transform({fields}, name -> int(array_position(_keys, name)) - 1)",
-        _others=f"sort_array(array_except(_keys, {fields}))",
-    )
-    # Filters cannot be pushed through a generator. Without one, each would get its own copy of the JSON parsing.
-    parsed = located.selectExpr(
+    Callers mostly list their fields first and as plain numbers, which Spark reads straight into doubles. Only what
+    follows needs the slower treatment as text. `_later` is sorted by key and holds the last of a repeated key.
+    """
+    nullable = [field.name for field in FIELDS if field.nullable]
+    steps = {
+        "_opening": json_text.plain_opening("request_body", FIELD_NAMES, nullable),
+        "_plain": json_text.plain_numbers("_opening", FIELD_NAMES),
+        "_rest": json_text.without_opening("request_body", "_opening"),
+        "_members": f"IF(_rest = '{{}}', map(), {json_text.object_members('_rest')})",
+        "_texts": json_text.member_texts("_rest", "_members"),
+        "_sorted": "sort_array(transform(map_keys(_members), (key, i) -> struct(key, i, _texts[i] AS text)))",
+        "_later": "filter(_sorted, (member, i) -> NOT member.key <=> get(_sorted, i + 1).key)",
+    }
+    return requests.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
+
+
+def _read_fields(requests: DataFrame) -> DataFrame:
+    """Add `extras`, null unless the body is an object, and per field its number: null if absent, NaN if unreadable."""
+    is_field = f"member.key IN ({strings(FIELD_NAMES)})"
+    is_blank = f"member.text IS NULL AND member.key IN ({strings(field.name for field in FIELDS if field.nullable)})"
+    number = f"IF({is_blank}, NULL, coalesce({json_text.member_number('member.text')}, double('nan')))"
+
+    def by_key(condition: str, value: str) -> str:
+        return f"map_from_entries(transform(filter(_later, member -> {condition}), member -> (member.key, {value})))"
+
+    merged = ", ".join(f"IF(map_contains_key(_sent, '{f}'), _sent['{f}'], _plain.{f}) AS {f}" for f in FIELD_NAMES)
+    read = _with_members(requests).selectExpr(
         *requests.columns,
-        f"""inline(array(struct(
-            {_numbers("transform(_places, place -> get(_texts, place))")} AS _numbers,
-            transform(_places, place -> IF(place >= 0, _texts[place] IS NOT NULL, NULL)) AS _sent,
-            map_from_arrays(_others, transform(_others, key -> element_at(_texts, int(array_position(_keys, key)))))
-                AS extras)))""",
+        f"{by_key(is_field, number)} AS _sent",
+        f"CASE WHEN size(_sent) = 0 THEN _plain WHEN size(_sent) > 0 THEN struct({merged}) END AS _fields",
+        f"{by_key(f'NOT {is_field}', 'member.text')} AS extras",
     )
-    return parsed.selectExpr(
+    return computed_once(read, "_fields", "extras").select(*requests.columns, "_fields.*", "extras")
+
+
+def parse(requests: DataFrame) -> DataFrame:
+    """Add `is_object`, a double per field, and the other top-level members as `extras` and sorted `extra_keys`."""
+    return _read_fields(requests).selectExpr(
         *requests.columns,
-        "_sent",
         "extras IS NOT NULL AS is_object",
-        *(f"_numbers[{place}] AS {name}" for place, name in enumerate(FIELD_NAMES)),
+        *(f"{without_nan(name)} AS {name}" for name in FIELD_NAMES),
         "extras",
         "map_keys(extras) AS extra_keys",
     )
 
 
-def parse(requests: DataFrame) -> DataFrame:
-    """Add `is_object`, a double per field, and the other top-level members as `extras` and sorted `extra_keys`."""
-    return _parse(requests).drop("_sent")
-
-
-def _error(field: Field, place: int) -> str:
+def _error(field: Field) -> str:
     """SQL for the first thing that is wrong with a field, or null."""
-    sent, name = f"_sent[{place}]", field.name
-    has_value = sent if field.nullable else f"{sent} IS NOT NULL"
+    name = field.name
     checks = [
-        ("missing", field.required, f"{sent} IS NULL"),
-        ("type", True, f"{has_value} AND {name} IS NULL"),
-        ("type", field.kind == "bigint", f"NOT {is_bigint(name)}"),
+        ("missing", field.required, f"{name} IS NULL"),
+        ("type", True, f"NOT {is_bigint(name)}" if field.kind == "bigint" else f"isnan({name})"),
         ("range", field.above is not None, f"{name} <= {field.above}"),
         ("range", field.below is not None, f"{name} >= {field.below}"),
     ]
@@ -129,18 +133,16 @@ def _error(field: Field, place: int) -> str:
 
 def validate(requests: DataFrame) -> DataFrame:
     """`parse`, plus sorted `errors` and `accepted`. Fields get their types and defaults, and are null if rejected."""
-    errors = ", ".join(_error(field, place) for place, field in enumerate(FIELDS))
-    judged = _parse(requests).selectExpr(
-        "*", f"explode(array(IF(is_object, sort_array(array_compact(array({errors}))), array('body:malformed')))) AS errors"
-    )
+    errors = ", ".join(map(_error, sorted(FIELDS, key=lambda field: f"{field.name}:")))
+    judged = derive(_read_fields(requests), _errors=f"IF(extras IS NULL, 'body:malformed', concat_ws(',', {errors}))")
     values = {field: field.name if field.nullable else f"coalesce({field.name}, 0D)" for field in FIELDS}
-    return derive(judged, accepted="size(errors) = 0").selectExpr(
+    return derive(computed_once(judged, "_errors"), accepted="_errors = ''").selectExpr(
         *requests.columns,
         "accepted",
-        "errors",
+        "IF(accepted, array(), split(_errors, ',')) AS errors",
         *(f"IF(accepted, {field.kind}({value}), NULL) AS {field.name}" for field, value in values.items()),
         "extras",
-        "extra_keys",
+        "map_keys(extras) AS extra_keys",
     )
 
 
@@ -160,11 +162,16 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 def _with_numeric_extras(requests: DataFrame, case_sensitive: bool) -> DataFrame:
     """Add the names and values of the extras that are numbers, the last in code point order first."""
-    folded = f"translate(key, '{ascii_uppercase}', '{ascii_lowercase}')"
-    pairs = f"""zip_with(map_keys(extras), {_numbers("map_values(extras)")},
-        (key, number) -> IF(number IS NULL, NULL, struct(key, {"key" if case_sensitive else folded} AS name, number)))"""
-    numeric = derive(requests, _numeric=f"sort_array(array_compact({pairs}), false)")
-    return derive(numeric, _extra_names="_numeric.name", _extra_numbers="_numeric.number")
+    name = "key" if case_sensitive else f"translate(key, '{ascii_uppercase}', '{ascii_lowercase}')"
+    numbers = f"transform_values(extras, (key, text) -> {json_text.member_number('text')})"
+    numeric = f"sort_array(map_entries(map_filter({numbers}, (key, number) -> number IS NOT NULL)), false)"
+    listed = requests.selectExpr(
+        "*",
+        f"{numeric} AS _numeric",
+        f"transform(_numeric.key, key -> {name}) AS _extra_names",
+        "_numeric.value AS _extra_numbers",
+    )
+    return computed_once(listed, "_extra_names", "_extra_numbers")
 
 
 def _extra(name: str) -> str:

@@ -11,35 +11,44 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.frames import aggregate, derive
-from riskframe.functions.decisions import DEFAULT_POLICY, Policy, strongest_reasons
+from riskframe.frames import aggregate, computed_once, derive
+from riskframe.functions.decisions import DEFAULT_POLICY, REPORTED_DECIMALS, Policy
 from riskframe.functions.literals import strings
-from riskframe.model.batches import to_columns, to_vectors, with_nulls_of
+from riskframe.model.batches import to_columns, to_lists, to_vectors, with_nulls_of
 from riskframe.model.bundle import Bundle, Member
 from riskframe.model.forest import Forest, sigmoid
 from riskframe.model.shapley import ShapleyTables
 from riskframe.operators.features import feature_vector
+from riskframe.schema import REASONS_TYPE
 
 N_REASONS = 5
 N_SUMMARY_FEATURES = 15
 
 
-def _per_vector(compute: Callable[[np.ndarray], np.ndarray], vector: str, width: int, result_type: str) -> Column:
-    """Apply a function of feature columns that returns one value, or one column of values, per row."""
+def _per_vector(compute: Callable[[np.ndarray], pa.Array], vector: str, width: int, result_type: str) -> Column:
+    """Apply a function of a batch's feature columns that returns one result per row."""
 
     def apply(vectors: pa.Array) -> pa.Array:
-        results = compute(to_columns(vectors, width))
-        return with_nulls_of(vectors, to_vectors(results) if results.ndim == 2 else pa.array(results))
+        return with_nulls_of(vectors, compute(to_columns(vectors, width)))
 
     return F.arrow_udf(apply, result_type)(F.expr(vector))
 
 
+def _number_per_vector(compute: Callable[[np.ndarray], np.ndarray], vector: str, width: int) -> Column:
+    return _per_vector(lambda columns: pa.array(compute(columns)), vector, width, "double")
+
+
+def _numbers_per_vector(compute: Callable[[np.ndarray], np.ndarray], vector: str, width: int) -> Column:
+    return _per_vector(lambda columns: to_vectors(compute(columns)), vector, width, "array<double>")
+
+
 def staged_margins(forest: Forest, width: int, stages: Sequence[int], vector: str = "features") -> Column:
     """An array of the margins after each number of trees in `stages`, from one walk through the forest."""
-    return _per_vector(lambda columns: forest.staged_margins(columns, stages), vector, width, "array<double>")
+    return _numbers_per_vector(lambda columns: forest.staged_margins(columns, stages), vector, width)
 
 
 def out_of_fold_probability(forests: Sequence[Forest], width: int, vector: str = "features") -> Column:
@@ -52,7 +61,7 @@ def out_of_fold_probability(forests: Sequence[Forest], width: int, vector: str =
             margins[mine] = forest.margin(columns.take(mine, axis=1))
         return sigmoid(margins)
 
-    return _per_vector(compute, f"array_append({vector}, double(fold))", width + 1, "double")
+    return _number_per_vector(compute, f"array_append({vector}, double(fold))", width + 1)
 
 
 def _calibrated(members: Sequence[Member], columns: np.ndarray) -> np.ndarray:
@@ -60,18 +69,13 @@ def _calibrated(members: Sequence[Member], columns: np.ndarray) -> np.ndarray:
 
 
 def member_probabilities(members: Sequence[Member], width: int, vector: str = "features") -> Column:
-    return _per_vector(lambda columns: _calibrated(members, columns), vector, width, "array<double>")
+    return _numbers_per_vector(lambda columns: _calibrated(members, columns), vector, width)
 
 
 def probability(bundle: Bundle, vector: str = "features") -> Column:
     """The calibrated default probability."""
     members, width = bundle.members, len(bundle.feature_names)
-    return _per_vector(lambda columns: sum(_calibrated(members, columns)) / len(members), vector, width, "double")
-
-
-def attributions(forest: Forest, width: int, vector: str = "features") -> Column:
-    """Exact Shapley values in feature order. They add up to the margin minus `forest.expected_margin`."""
-    return _per_vector(ShapleyTables(forest), vector, width, "array<double>")
+    return _number_per_vector(lambda columns: sum(_calibrated(members, columns)) / len(members), vector, width)
 
 
 def with_features(table: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -88,14 +92,14 @@ def predict(vectors: DataFrame, bundle: Bundle) -> DataFrame:
         calibrated = [member.calibration(sigmoid(margins[member.forest])) for member in bundle.members]
         return np.array([margins[bundle.explainer], sigmoid(margins[bundle.explainer]), sum(calibrated) / len(calibrated)])
 
-    predicted = vectors.withColumn("_all", _per_vector(compute, "features", len(bundle.feature_names), "array<double>"))
+    predicted = vectors.withColumn("_all", _numbers_per_vector(compute, "features", len(bundle.feature_names)))
     return derive(predicted, margin="_all[0]", raw_probability="_all[1]", probability="_all[2]").drop("_all")
 
 
 def decide(vectors: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add `probability`, unrounded, and the `decision`, `risk_tier` and `credit_limit_factor` that follow from it."""
     return derive(
-        vectors.withColumn("probability", probability(bundle)),
+        computed_once(vectors.withColumn("probability", probability(bundle)), "probability"),
         decision=policy.decision("probability", bundle.threshold),
         risk_tier=policy.risk_tier("probability"),
         credit_limit_factor=policy.credit_limit_factor("probability"),
@@ -107,10 +111,28 @@ def decide_table(table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLI
     return decide(with_features(table, bundle.feature_names), bundle, policy)
 
 
-def explain(vectors: DataFrame, bundle: Bundle, n_reasons: int = N_REASONS) -> DataFrame:
-    """Add `attributions` and `top_risk_factors`, the strongest of them."""
-    explained = vectors.withColumn("attributions", attributions(bundle.explainer, len(bundle.feature_names)))
-    return derive(explained, top_risk_factors=strongest_reasons("attributions", bundle.feature_names, n_reasons))
+def with_attributions(vectors: DataFrame, bundle: Bundle) -> DataFrame:
+    """Add `attributions`: exact Shapley values in feature order, which add up to the margin minus the expected one."""
+    tables = ShapleyTables(bundle.explainer)
+    return vectors.withColumn("attributions", _numbers_per_vector(tables, "features", len(bundle.feature_names)))
+
+
+def with_reasons(vectors: DataFrame, bundle: Bundle, n_reasons: int = N_REASONS) -> DataFrame:
+    """Add `top_risk_factors`: the attributions of largest size, strongest first. Ties keep feature order."""
+    tables, names = ShapleyTables(bundle.explainer), bundle.feature_names
+
+    def strongest(columns: np.ndarray) -> pa.Array:
+        attributions = np.ascontiguousarray(tables(columns).T)
+        places = np.argsort(-np.abs(attributions), axis=1, kind="stable")[:, :n_reasons]
+        impacts = np.take_along_axis(attributions, places, axis=1).ravel()
+        reasons = {
+            "feature": pa.array(names).take(places.ravel()),
+            "impact": pa.array(impacts.round(REPORTED_DECIMALS) + 0.0),
+            "direction": pc.if_else(impacts > 0, "increases_risk", "decreases_risk"),
+        }
+        return to_lists(pa.StructArray.from_arrays(list(reasons.values()), list(reasons)), places.shape[1])
+
+    return vectors.withColumn("top_risk_factors", _per_vector(strongest, "features", len(names), REASONS_TYPE))
 
 
 def attribution_summary(

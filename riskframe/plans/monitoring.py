@@ -22,6 +22,8 @@ SUMMARY_SCHEMA = (
     "n_features_total bigint, n_features_drifted bigint, drift_share double, dataset_drift boolean, should_retrain boolean"
 )
 
+_ON_BOTH_SIDES = "n_ref > 0 AND n_cur > 0"
+
 
 def write_baseline(training_rows: DataFrame, feature_names: Sequence[str], path: str) -> DataFrame:
     """Store the training features, nulls intact and without key or label, replacing an earlier baseline."""
@@ -46,6 +48,22 @@ def request_drift(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAU
     return drift.feature_drift(request_value_counts(log, baseline), baseline.columns, requests.FIELD_NAMES, rules)
 
 
+def many_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """The Wasserstein and Kolmogorov-Smirnov results of every feature that has values on both sides."""
+    statistics = drift.drift_statistics(request_value_counts(log, baseline))
+    return drift.judge_many_valued(statistics.where(_ON_BOTH_SIDES), rules)
+
+
+def few_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """The Jensen-Shannon, chi-square and z results of every feature that has few values and some on both sides.
+
+    A first scan of the stored baseline rules out the many-valued features, so their values are never shuffled.
+    """
+    candidates = drift.possibly_few_valued(baseline_values(baseline), rules)
+    statistics = drift.few_valued_statistics(request_value_counts(log, baseline.select(candidates)), rules)
+    return drift.judge_few_valued(statistics.where(_ON_BOTH_SIDES), rules)
+
+
 def write_drift_report(log: DataFrame, baseline: DataFrame, path: str, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
     return tables.store(drift.drift_report(request_drift(log, baseline, rules)), path)
 

@@ -60,7 +60,7 @@ def uncalibrated(forest: Forest, features: Iterable[str], name: str | None = Non
 
 def sampled_attributions(sample: DataFrame, bundle: Bundle) -> DataFrame:
     """The features that move the scores of the sampled rows most."""
-    explained = scoring.explain(scoring.with_features(sample, bundle.feature_names), bundle)
+    explained = scoring.with_attributions(scoring.with_features(sample, bundle.feature_names), bundle)
     summary = scoring.attribution_summary(explained, bundle.feature_names)
     return summary.selectExpr("rank_no", "feature", "mean_abs_attribution", "n_rows AS n_sampled")
 

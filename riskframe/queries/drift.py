@@ -11,22 +11,18 @@ from riskframe.plans import monitoring
 from riskframe.queries import inputs
 from riskframe.session import materialize, scratch_folder
 
-_FEW_VALUES = f"n_distinct <= {DEFAULT_RULES.max_few_values}"
-
 
 def _log_and_baseline(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return inputs.gather(spark, data_dir, inputs.accepted_requests, inputs.baseline)
 
 
-def _testable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All tests of the features that have values on both sides."""
-    counts = monitoring.request_value_counts(*_log_and_baseline(spark, data_dir))
-    return drift.judge(drift.drift_statistics(counts).where("n_ref > 0 AND n_cur > 0"))
+def _log_and_stored_baseline(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return inputs.gather(spark, data_dir, inputs.accepted_requests, inputs.stored_baseline)
 
 
 def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monitoring job and say whether to retrain."""
-    log, baseline_path = inputs.gather(spark, data_dir, inputs.stored_log, inputs.stored_baseline)
+    log, baseline_path = inputs.gather(spark, data_dir, inputs.stored_log, inputs.baseline_path)
     return monitoring.check_drift(log, baseline_path, scratch_folder(spark, "drift-report"))
 
 
@@ -37,54 +33,45 @@ def drift_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_test_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test that fits each shared feature, given the baseline's size and the number of distinct values."""
-    judged = monitoring.request_drift(*_log_and_baseline(spark, data_dir))
-    return judged.select("feature", "n_ref", "n_cur", "n_distinct", "test_name")
+    log, baseline = _log_and_baseline(spark, data_dir)
+    return drift.choose_tests(monitoring.request_value_counts(log, baseline), baseline.columns, FIELD_NAMES)
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's shift as the Wasserstein distance, in baseline standard deviations."""
-    return _testable(spark, data_dir).selectExpr(
+    return monitoring.many_valued_tests(*_log_and_baseline(spark, data_dir)).selectExpr(
         "feature", "distance", "ref_std", "wasserstein_score AS score", "wasserstein_drifted AS drifted"
     )
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shift of few-valued features as the Jensen-Shannon distance."""
-    tested = _testable(spark, data_dir).where(_FEW_VALUES)
-    return tested.selectExpr("feature", "n_distinct", "jensen_shannon_score AS score", "jensen_shannon_drifted AS drifted")
+    return monitoring.few_valued_tests(*_log_and_stored_baseline(spark, data_dir)).selectExpr(
+        "feature", "n_distinct", "jensen_shannon_score AS score", "jensen_shannon_drifted AS drifted"
+    )
+
+
+def _outcome_of(test: str) -> list[str]:
+    return [f"{test}_statistic AS statistic", f"{test}_score AS p_value", f"{test}_drifted AS drifted"]
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of many-valued features."""
-    tested = _testable(spark, data_dir).where(f"NOT {_FEW_VALUES}")
-    return tested.selectExpr(
-        "feature", "n_ref", "n_cur", "ks_statistic AS statistic", "ks_score AS p_value", "ks_drifted AS drifted"
-    )
+    tested = monitoring.many_valued_tests(*_log_and_baseline(spark, data_dir))
+    has_many = f"n_distinct > {DEFAULT_RULES.max_few_values}"
+    return tested.where(has_many).selectExpr("feature", "n_ref", "n_cur", *_outcome_of("ks"))
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chi-square test of features with three to five values against the baseline's shares."""
-    tested = _testable(spark, data_dir).where(f"{_FEW_VALUES} AND n_distinct > 2")
-    return tested.selectExpr(
-        "feature",
-        "n_distinct",
-        "chi_square_statistic AS statistic",
-        "chi_square_score AS p_value",
-        "chi_square_drifted AS drifted",
-    )
+    tested = monitoring.few_valued_tests(*_log_and_stored_baseline(spark, data_dir))
+    return tested.where("n_distinct > 2").selectExpr("feature", "n_distinct", *_outcome_of("chi_square"))
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled two-proportion z-test of two-valued features."""
-    tested = _testable(spark, data_dir).where("n_distinct <= 2")
-    return tested.selectExpr(
-        "feature",
-        "ref_share",
-        "cur_share",
-        "z_test_statistic AS statistic",
-        "z_test_score AS p_value",
-        "z_test_drifted AS drifted",
-    )
+    tested = monitoring.few_valued_tests(*_log_and_stored_baseline(spark, data_dir))
+    return tested.where("n_distinct <= 2").selectExpr("feature", "ref_share", "cur_share", *_outcome_of("z_test"))
 
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +100,6 @@ def train_holdout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's Wasserstein score within a stated error, for frequent checks of very large logs."""
-    log, baseline = _log_and_baseline(spark, data_dir)
-    values = monitoring.baseline_values(materialize(baseline))
-    return drift_cells.approx_wasserstein(values, monitoring.logged_values(log, baseline.columns))
+    log, baseline = _log_and_stored_baseline(spark, data_dir)
+    logged = monitoring.logged_values(log, baseline.columns)
+    return drift_cells.approx_wasserstein(monitoring.baseline_values(baseline), logged)

@@ -60,8 +60,14 @@ def baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*features.feature_names(rows))
 
 
-def stored_baseline(spark: SparkSession, data_dir: str) -> str:
-    """The path of the baseline as training would have stored it."""
+def stored_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline as training would have stored it."""
+    rows = baseline(spark, data_dir)
+    return write_baseline(rows, rows.columns, scratch_folder(spark, "baseline"))
+
+
+def baseline_path(spark: SparkSession, data_dir: str) -> str:
+    """Like `stored_baseline`, for jobs that are given its location."""
     rows, path = baseline(spark, data_dir), scratch_folder(spark, "baseline")
     write_baseline(rows, rows.columns, path)
     return path

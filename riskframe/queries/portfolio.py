@@ -36,7 +36,7 @@ def portfolio_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Shapley value of every feature for every application, in log-odds."""
     vectors, live = _live_vectors(spark, data_dir)
-    explained = scoring.explain(vectors, live).selectExpr(KEY, "features", "posexplode_outer(attributions) AS (place, attribution)")
+    explained = scoring.with_attributions(vectors, live).selectExpr(KEY, "features", "posexplode_outer(attributions) AS (place, attribution)")
     return explained.selectExpr(
         KEY, f"array({strings(live.feature_names)})[place] AS feature", "features[place] AS feature_value", "attribution"
     )
@@ -44,7 +44,7 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest reasons behind every application's score."""
-    explained = scoring.explain(*_live_vectors(spark, data_dir))
+    explained = scoring.with_reasons(*_live_vectors(spark, data_dir))
     reasons = explained.selectExpr(KEY, "posexplode_outer(top_risk_factors) AS (place, reason)")
     return reasons.selectExpr(KEY, "place + 1L AS rank_no", "reason.*")
 
@@ -52,7 +52,7 @@ def top_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that move the live model's scores most, over the whole holdout."""
     vectors, live = _live_vectors(spark, data_dir, inputs.holdout_rows)
-    return scoring.attribution_summary(scoring.explain(vectors, live), live.feature_names).drop("n_rows")
+    return scoring.attribution_summary(scoring.with_attributions(vectors, live), live.feature_names).drop("n_rows")
 
 
 def sampled_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:

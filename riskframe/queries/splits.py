@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import features, profiles, splits
 from riskframe.operators.folds import Folds
-from riskframe.plans import monitoring
 from riskframe.queries import inputs
 from riskframe.schema import KEY, LABEL
-from riskframe.session import scratch_folder
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +46,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features, stored for drift checks and read back."""
-    baseline = inputs.baseline(spark, data_dir)
-    return monitoring.write_baseline(baseline, baseline.columns, scratch_folder(spark, "baseline"))
+    return inputs.stored_baseline(spark, data_dir)
 
 
 def baseline_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def explain_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive attributions of freshly fitted trees for every holdout application. The trees are saved too."""
     bundle, holdout = _fit_on_training_rows(spark, data_dir)
     bundles.save_bundle(spark, bundle, scratch_folder(spark, "bundle"))
-    explained = scoring.explain(scoring.predict(holdout, bundle), bundle)
+    explained = scoring.with_attributions(scoring.predict(holdout, bundle), bundle)
     return explained.selectExpr(KEY, "margin", f"{double(bundle.explainer.expected_margin)} AS base_value", "attributions")
 
 
@@ -99,6 +99,6 @@ def train_disjoint_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the latest applications if the drift check advises it, and compare with the live model."""
     log, baseline_path, latest, live = inputs.gather(
-        spark, data_dir, inputs.stored_log, inputs.stored_baseline, feature_table_upsert, inputs.live_bundle
+        spark, data_dir, inputs.stored_log, inputs.baseline_path, feature_table_upsert, inputs.live_bundle
     )
     return lifecycle.retrain_on_drift(log, baseline_path, latest, live, Workspace.scratch(spark, "challenger"))

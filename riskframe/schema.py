@@ -33,6 +33,8 @@ APPLICATION_COLUMNS = {
 
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp_ntz, request_body string"
 
+REASONS_TYPE = "array<struct<feature: string, impact: double, direction: string>>"
+
 PAYMENT_SCHEMA = (
     "sk_id_curr bigint, sk_id_prev bigint, num_instalment_number bigint, days_instalment double, "
     "days_entry_payment double, amt_instalment double, amt_payment double"
