@@ -47,10 +47,14 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: str, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def is_small(rows: DataFrame, row_bytes: str) -> bool:
+    """Whether the rows may be sent to every task, going by the sum of the SQL expression `row_bytes` over them."""
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
     """Hint a broadcast if the measured size allows; a larger side is left to a skew-aware shuffle join."""
-    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if is_small(rows, row_bytes) else rows
 
 
 def partition_by(columns: Sequence[str]) -> str:

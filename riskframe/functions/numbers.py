@@ -29,7 +29,8 @@ def is_bigint(value: str) -> str:
 
 def spells_bigint(text: str) -> str:
     """Whether the text is digits with an optional sign and fits 64 bits."""
-    return f"({_matches(text, _INTEGER)} AND try_cast({text} AS BIGINT) IS NOT NULL)"
+    fits = f"octet_length({text}) < 19 OR try_cast({text} AS BIGINT) IS NOT NULL"
+    return f"(NOT contains({text}, '.') AND {_matches(text, _INTEGER)} AND ({fits}))"
 
 
 def spells_decimal(text: str) -> str:

@@ -114,13 +114,9 @@ def adverse_reason_counts(accepted: DataFrame, bundle: Bundle, policy: Policy =
 
 
 def serving_skew(table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY, tolerance: float = 1e-9) -> DataFrame:
-    """Score each application from the feature table and again as a JSON request through the real request path."""
-    sent = table.selectExpr(
-        KEY,
-        f"{feature_vector(bundle.feature_names)} AS stored",
-        f"to_json(struct({', '.join(requests.FIELD_NAMES)}), map('ignoreNullFields', 'true')) AS request_body",
-    )
-    scored = requests.align_features(requests.validate(sent), bundle.feature_names, output="served").withColumns(
+    """Score each application from the feature table and again as a request, under the rules for requests."""
+    sent = requests.validate_columns(derive(table, stored=feature_vector(bundle.feature_names)), [KEY, "stored"])
+    scored = requests.align_features(sent, bundle.feature_names, output="served").withColumns(
         {
             "table_probability": scoring.probability(bundle, "stored"),
             "request_probability": scoring.probability(bundle, "IF(accepted, served, NULL)"),

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.frames import aggregate, derive, with_all_groups
+from riskframe.frames import aggregate, broadcast_if_small, derive, with_all_groups
 from riskframe.functions import distributions
 from riskframe.functions.literals import double, identifier, string, strings
 from riskframe.functions.numbers import is_finite
@@ -20,6 +20,7 @@ from riskframe.operators.ordering import running_totals
 
 P_VALUE_DECIMALS = 6
 TESTS = ("wasserstein", "jensen_shannon", "ks", "chi_square", "z_test")
+ON_BOTH_SIDES = "n_ref > 0 AND n_cur > 0"
 
 _SIZES = {"n_ref": "sum(n_ref)", "n_cur": "sum(n_cur)", "n_distinct": "count(*)"}
 _PAIR_SIZE = "try_divide(double(n_ref) * n_cur, n_ref + n_cur)"
@@ -49,25 +50,37 @@ def observations(table: DataFrame, features: Sequence[str], keep: Sequence[str]
     return table.selectExpr(*keep, f"{stack} AS (feature, feature_value)").where(is_finite("feature_value"))
 
 
-def value_counts(baseline: DataFrame, current: DataFrame, periods: DataFrame | None = None) -> DataFrame:
-    """Count two sets of `observations` per feature and value, as `n_ref` and `n_cur`.
+def as_baseline(values: DataFrame) -> DataFrame:
+    """Count each of the `observations` once, on the baseline's side."""
+    return values.selectExpr("*", "1L AS n_ref", "0L AS n_cur")
 
-    To compare several periods at once, `periods` lists the wanted pairs of period and feature, and `current` has the
-    period column too. Each period then gets its own copy of the baseline's counts, not of its rows.
+
+def as_current(values: DataFrame) -> DataFrame:
+    return values.selectExpr("*", "0L AS n_ref", "1L AS n_cur")
+
+
+def _add_up(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return aggregate(counted, [*by, "feature", "feature_value"], n_ref="sum(n_ref)", n_cur="sum(n_cur)")
+
+
+def value_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Count two sets of `observations` per feature and value, as `n_ref` and `n_cur`."""
+    return _add_up(as_baseline(baseline).unionByName(as_current(current)))
+
+
+def period_value_counts(baseline: DataFrame, current: DataFrame, period: str, pairs: DataFrame) -> DataFrame:
+    """`value_counts` per value of the current side's column `period`.
+
+    Each of the stored `pairs` of period and feature gets its own copy of the baseline's counts, not of its rows.
     """
-    keys = ["feature", "feature_value"]
-    baseline_side = baseline.selectExpr(*keys, "1L AS n_ref", "0L AS n_cur")
-    if periods is not None:
-        baseline_side = aggregate(baseline_side, keys, n_ref="sum(n_ref)", n_cur="0L").join(periods, "feature")
-        keys = [*periods.columns, "feature_value"]
-    sides = baseline_side.unionByName(current.selectExpr(*keys, "0L AS n_ref", "1L AS n_cur"))
-    return aggregate(sides, keys, n_ref="sum(n_ref)", n_cur="sum(n_cur)")
+    copies = _add_up(as_baseline(baseline)).join(broadcast_if_small(pairs, "octet_length(feature) + 64"), "feature")
+    return _add_up(copies.unionByName(as_current(current)), [period])
 
 
 def split_value_counts(table: DataFrame, features: Sequence[str], is_baseline: str) -> DataFrame:
     """`value_counts` of two parts of one table, told apart by a SQL condition, from a single scan."""
     values = observations(derive(table, _is_baseline=is_baseline), features, ["_is_baseline"])
-    return aggregate(values, ["feature", "feature_value"], n_ref="count_if(_is_baseline)", n_cur="count_if(NOT _is_baseline)")
+    return _add_up(derive(values, n_ref="bigint(_is_baseline)", n_cur="bigint(NOT _is_baseline)"))
 
 
 def is_shared(always_shared: Collection[str], n_cur: str = "n_cur") -> str:

@@ -9,7 +9,7 @@ most w * (sqrt(2) + s / 2), whatever the ties and outliers.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,11 @@ from riskframe.frames import aggregate, derive, partition_by
 from riskframe.functions.literals import double
 from riskframe.operators import drift
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
-from riskframe.session import materialize
 
 ESTIMATE_CELL_WIDTH = 0.005
-VERDICT_CELL_WIDTH = 0.02
 
-_ROUNDING_MARGIN = 1e-6
-_TOTALS = {"n_ref": "sum", "n_cur": "sum", "ref_sum": "sum", "cur_sum": "sum", "low": "min", "high": "max"}
-_CELL_KEYS = ["feature", "ref_std", "cell"]
+CELL_KEYS = ("feature", "ref_std", "cell")
+CELL_TOTALS = {"n_ref": "sum", "n_cur": "sum", "ref_sum": "sum", "cur_sum": "sum", "low": "min", "high": "max"}
 
 
 def baseline_scales(baseline: DataFrame) -> DataFrame:
@@ -33,56 +30,59 @@ def baseline_scales(baseline: DataFrame) -> DataFrame:
     return aggregate(baseline, ["feature"], ref_mean="avg(feature_value)", ref_std="stddev_pop(feature_value)")
 
 
-def to_cells(
-    values: DataFrame,
-    side: str,
-    scales: DataFrame,
-    width: float,
-    by: Sequence[str] = (),
-    rules: DriftRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Summarise the `observations` of one side, "ref" or "cur", on the grid that `baseline_scales` defines."""
+def with_cells(values: DataFrame, scales: DataFrame, width: float, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
+    """Add each value's `cell` on the grid that `baseline_scales` defines. Zero, the usual default, gets its own."""
     z = f"(feature_value - coalesce(ref_mean, 0)) / greatest(ref_std, {double(rules.min_std)})"
+    cell = f"floor(sign(z) * asinh(least(abs(z), 1e150)) / {double(width)}) + bigint(sign(feature_value))"
     # One row per feature, so the broadcast is as small as the list of features.
-    placed = derive(values.join(F.broadcast(scales), "feature", "left"), z=z)
-    own = {f"n_{side}": "count(*)", f"{side}_sum": "sum(feature_value)"}
+    scaled = derive(values.join(F.broadcast(scales), "feature", "left"), z=z)
+    return derive(scaled, cell=cell).drop("ref_mean", "z")
+
+
+def summarize_cells(placed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce counted values `with_cells` to one row per cell."""
     return aggregate(
-        derive(placed, cell=f"floor(sign(z) * asinh(least(abs(z), 1e150)) / {double(width)})"),
-        [*by, *_CELL_KEYS],
-        **{"n_ref": "0L", "n_cur": "0L", "ref_sum": "0D", "cur_sum": "0D", **own},
+        placed,
+        [*by, *CELL_KEYS],
+        n_ref="sum(n_ref)",
+        n_cur="sum(n_cur)",
+        ref_sum="sum(n_ref * feature_value)",
+        cur_sum="sum(n_cur * feature_value)",
         low="min(feature_value)",
         high="max(feature_value)",
     )
 
 
 def merge_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return aggregate(cells, [*by, *_CELL_KEYS], **{name: f"{merge}({name})" for name, merge in _TOTALS.items()})
+    return aggregate(cells, [*by, *CELL_KEYS], **{name: f"{merge}({name})" for name, merge in CELL_TOTALS.items()})
 
 
-def cell_statistics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The statistics of `drift.drift_statistics` as lower bounds, plus `max_distance` and `max_ks_statistic`.
+def with_gap_ranges(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`drift.with_gaps` for cells. Inside a cell, the gap between the distribution functions is within [-fall, rise].
 
-    Where `is_exact`, no cell mixes two values and nothing was left out. A window here spans the cells of one
-    feature: a few thousand as a rule, and under 700 / width at worst.
+    The window spans the cells of one feature: a few thousand as a rule, and under 700 / width at worst.
     """
-    keys = [*by, "feature"]
-    in_order = f"{partition_by(keys)} ORDER BY cell"
+    in_order = f"{partition_by([*by, 'feature'])} ORDER BY cell"
+    up_to = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     cumulative = derive(
         cells,
         low_next=f"lead(low, 1, high) OVER ({in_order})",
-        **{f"{n}_so_far": f"sum({n}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)" for n in ("n_ref", "n_cur")},
-        **{
-            f"{n}_total": f"sum({n}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-            for n in ("n_ref", "n_cur")
-        },
+        **{f"{count}_so_far": f"sum({count}) OVER ({up_to} CURRENT ROW)" for count in ("n_ref", "n_cur")},
+        **{f"{count}_total": f"sum({count}) OVER ({up_to} UNBOUNDED FOLLOWING)" for count in ("n_ref", "n_cur")},
     )
-    # Inside a cell the gap between the distribution functions stays within [-fall, rise].
-    ranges = derive(drift.with_gaps(cumulative), rise="greatest(gap + q, 0)", fall="greatest(p - gap, 0)")
+    return derive(drift.with_gaps(cumulative), rise="greatest(gap + q, 0)", fall="greatest(p - gap, 0)")
+
+
+def cell_statistics(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The statistics of `drift.drift_statistics` as lower bounds, plus `max_distance` and `max_ks_statistic`.
+
+    Where `is_exact`, no cell mixes two values and nothing was left out.
+    """
     inside = """IF(high = low, 0, gap * (high - low)
         - try_divide(ref_sum - n_ref * low, n_ref_total) + try_divide(cur_sum - n_cur * low, n_cur_total))"""
     statistics = aggregate(
-        ranges,
-        keys,
+        with_gap_ranges(cells, by),
+        [*by, "feature"],
         **drift.share_statistics("cell"),
         n_mixed="count_if(high > low)",
         ref_std="max(ref_std)",
@@ -101,64 +101,8 @@ def approx_wasserstein(baseline: DataFrame, current: DataFrame, rules: DriftRule
 
     The baseline's `observations` are scanned twice and the current ones once.
     """
-    scales = baseline_scales(baseline)
-    ref, cur = (
-        to_cells(values, side, scales, ESTIMATE_CELL_WIDTH, rules=rules)
-        for values, side in ((baseline, "ref"), (current, "cur"))
-    )
-    statistics = cell_statistics(merge_cells(ref.unionByName(cur))).where("n_ref > 0 AND n_cur > 0")
-    return drift.judge_many_valued(statistics, rules).selectExpr(
+    values = drift.as_baseline(baseline).unionByName(drift.as_current(current))
+    cells = summarize_cells(with_cells(values, baseline_scales(baseline), ESTIMATE_CELL_WIDTH, rules))
+    return drift.judge_many_valued(cell_statistics(cells).where(drift.ON_BOTH_SIDES), rules).selectExpr(
         "feature", "n_ref", "n_cur", "wasserstein_score AS score", "wasserstein_drifted AS drifted"
     )
-
-
-def cells_at_checks(increments: DataFrame, last_check: int) -> DataFrame:
-    """From cells that each `check_no` adds, the accumulated cells at every check up to `last_check`."""
-    over_checks = f"{partition_by(['feature', 'cell'])} ORDER BY check_no"
-    accumulated = merge_cells(increments.where(f"check_no <= {last_check}"), ["check_no"]).selectExpr(
-        *_CELL_KEYS,
-        *(f"{merge}({name}) OVER ({over_checks}) AS {name}" for name, merge in _TOTALS.items()),
-        "check_no AS since",
-        f"lead(check_no, 1, {last_check + 1}) OVER ({over_checks}) - 1 AS until",
-    )
-    return derive(accumulated, check_no="explode(sequence(since, until))").drop("since", "until")
-
-
-def verdicts_at_checks(
-    cells: DataFrame,
-    read_baseline: Callable[[], DataFrame],
-    read_logged: Callable[[], DataFrame],
-    rules: DriftRules = DEFAULT_RULES,
-) -> DataFrame:
-    """The exact verdict per `check_no` and feature of `cells_at_checks`, as (check_no, feature, n_cur, drifted).
-
-    Nearly always both bounds give the same verdict, at a cost per check that is independent of the log's length.
-    Only for the remaining pairs are both sides' `observations` read; each logged one carries the first `check_no`
-    that includes it.
-    """
-    keys = ["check_no", "feature"]
-    bounds = cell_statistics(cells, ["check_no"]).selectExpr(
-        "* EXCEPT (distance, ks_statistic)",
-        f"""stack(2, distance * {double(1 - _ROUNDING_MARGIN)}, ks_statistic,
-            max_distance * {double(1 + _ROUNDING_MARGIN)}, max_ks_statistic) AS (least_or_most, widest_gap)""",
-    )
-    judged = drift.judge(derive(bounds, distance="least_or_most", ks_statistic="widest_gap"), rules)
-    verdicts = materialize(
-        aggregate(
-            judged,
-            keys,
-            n_cur="max(n_cur)",
-            drifted="max(drifted)",
-            is_open="min(drifted) != max(drifted) OR NOT every(is_exact OR test_name IN ('none', 'wasserstein', 'ks'))",
-        )
-    )
-    decided, open_pairs = verdicts.where("NOT is_open").drop("is_open"), verdicts.where("is_open").select(*keys)
-    open_features = [row.feature for row in open_pairs.select("feature").distinct().collect()]
-    if not open_features:
-        return decided
-
-    is_open = F.col("feature").isin(open_features)
-    earlier = read_logged().where(is_open).withColumnRenamed("check_no", "since")
-    current = earlier.join(open_pairs, "feature").where("since <= check_no")
-    counts = drift.value_counts(read_baseline().where(is_open), current, open_pairs)
-    return decided.unionByName(drift.judge(drift.drift_statistics(counts, ["check_no"]), rules).select(decided.columns))

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.frames import aggregate, partition_by
+from riskframe.frames import aggregate, broadcast_if_small, partition_by
 from riskframe.functions.literals import double
 from riskframe.session import materialize
 
@@ -50,7 +50,7 @@ def running_totals(
     """Accumulate columns within each group `by`, along `order_by`, which must be unique within a group.
 
     Adds `<name>_so_far` (this row included) and `<name>_total` for each of `sums`, and `<name>_next`, the value in
-    the following row, for each of `look_ahead`.
+    the following row, for each of `look_ahead`. None of these columns may hold a null.
     """
     direction, sort_key, first_by = ("DESC", F.desc, "max_by") if descending else ("ASC", F.asc, "min_by")
     ranged = rows.repartitionByRange(*by, *map(sort_key, order_by))
@@ -73,13 +73,19 @@ def running_totals(
         *(f"lead(_first_{name}) OVER ({slices}) AS _after_{name}" for name in look_ahead),
     )
 
-    within = f"PARTITION BY _part ORDER BY {', '.join(f'{name} {direction}' for name in order_by)}"
-    placed = sliced.selectExpr("*", part).join(offsets, "_part")
-    return placed.selectExpr(
+    within = f"{partition_by([*by, '_slice'])} ORDER BY {', '.join(f'{name} {direction}' for name in order_by)}"
+    # Hashing would put several slices into some tasks and none into others.
+    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").selectExpr(
+        "*",
+        part,
+        *(f"sum({name}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS _local_{name}" for name in sums),
+        *(f"lead({name}) OVER ({within}) AS _next_{name}" for name in look_ahead),
+    )
+    return local.join(broadcast_if_small(materialize(offsets), "octet_length(string(_part)) + 256"), "_part").selectExpr(
         *rows.columns,
-        *(f"_before_{name} + sum({name}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS {name}_so_far" for name in sums),
+        *(f"_before_{name} + _local_{name} AS {name}_so_far" for name in sums),
         *(f"{name}_total" for name in sums),
-        *(f"lead({name}, 1, _after_{name}) OVER ({within}) AS {name}_next" for name in look_ahead),
+        *(f"coalesce(_next_{name}, _after_{name}) AS {name}_next" for name in look_ahead),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from riskframe.frames import computed_once, derive
 from riskframe.functions import json_text
 from riskframe.functions.literals import string, strings
-from riskframe.functions.numbers import is_bigint, without_nan
+from riskframe.functions.numbers import is_bigint, is_finite, without_nan
 from riskframe.operators.features import EXTERNAL_SCORE_SUMMARY, MODEL_RATIOS
 from riskframe.schema import APPLICATION_COLUMNS
 
@@ -131,13 +131,12 @@ def _error(field: Field) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def validate(requests: DataFrame) -> DataFrame:
-    """`parse`, plus sorted `errors` and `accepted`. Fields get their types and defaults, and are null if rejected."""
+def _judge(fields: DataFrame, keep: Sequence[str]) -> DataFrame:
     errors = ", ".join(map(_error, sorted(FIELDS, key=lambda field: f"{field.name}:")))
-    judged = derive(_read_fields(requests), _errors=f"IF(extras IS NULL, 'body:malformed', concat_ws(',', {errors}))")
+    judged = derive(fields, _errors=f"IF(extras IS NULL, 'body:malformed', concat_ws(',', {errors}))")
     values = {field: field.name if field.nullable else f"coalesce({field.name}, 0D)" for field in FIELDS}
     return derive(computed_once(judged, "_errors"), accepted="_errors = ''").selectExpr(
-        *requests.columns,
+        *keep,
         "accepted",
         "IF(accepted, array(), split(_errors, ',')) AS errors",
         *(f"IF(accepted, {field.kind}({value}), NULL) AS {field.name}" for field, value in values.items()),
@@ -146,6 +145,17 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
+def validate(requests: DataFrame) -> DataFrame:
+    """`parse`, plus sorted `errors` and `accepted`. Fields get their types and defaults, and are null if rejected."""
+    return _judge(_read_fields(requests), requests.columns)
+
+
+def validate_columns(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`validate` for requests that have a numeric column per field instead of a body. Null stands for absent."""
+    numbers = (f"IF(NOT {is_finite(f'double({name})')}, double('nan'), {name}) AS {name}" for name in FIELD_NAMES)
+    return _judge(table.selectExpr(*keep, *numbers, "CAST(map() AS map<string, string>) AS extras"), keep)
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     return validated.where("accepted").drop("accepted", "errors", "request_body")
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.frames import derive
+from riskframe.frames import derive, is_small
 from riskframe.operators import features
 from riskframe.schema import KEY
 from riskframe.session import materialize
@@ -16,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 FEATURE_SOURCES = ("application_train", "bureau", "previous_application", "installments_payments")
 
+_BYTES_PER_ID = "32"
+
 
 def load_feature_table(spark: SparkSession, location: str) -> DataFrame:
     """One row of 36 risk features per applicant, from the application table and three histories stored at `location`."""
@@ -40,9 +43,14 @@ def merge_delivery(
     """
     applications, *histories = tables.read_tables(spark, location, FEATURE_SOURCES)
     lines = deliveries.read_delivery(spark, delivery_path)
-    winners = deliveries.last_per_applicant(deliveries.scan_applications(lines, quarantine_path))
-    known = applications.selectExpr(f"bigint({KEY}) AS {KEY}", "'updated' AS merge_action")
+    winners = materialize(deliveries.last_per_applicant(deliveries.scan_applications(lines, quarantine_path)))
+    ids = winners.select(KEY)
+    # Raw histories are filtered only if that takes no shuffle, which would send a busy account to a single task.
+    if is_small(ids, _BYTES_PER_ID):
+        ids = F.broadcast(ids)
+        histories = [history.join(ids, KEY, "left_semi") for history in histories]
+
+    known = applications.selectExpr(f"bigint({KEY}) AS {KEY}", "'updated' AS merge_action").join(ids, KEY, "left_semi")
     delivered = features.flat_feature_table(winners, *histories).join(known, KEY, "left")
-    changes = materialize(delivered.fillna("inserted", ["merge_action"]))
-    kept = tables.read_latest(spark, table_path).join(changes, KEY, "left_anti")
-    return tables.store(derive(kept, merge_action="'kept'").unionByName(changes), table_path)
+    kept = derive(tables.read_latest(spark, table_path).join(ids, KEY, "left_anti"), merge_action="'kept'")
+    return tables.store(kept.unionByName(delivered.fillna("inserted", ["merge_action"])), table_path)

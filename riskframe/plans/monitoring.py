@@ -22,8 +22,6 @@ SUMMARY_SCHEMA = (
     "n_features_total bigint, n_features_drifted bigint, drift_share double, dataset_drift boolean, should_retrain boolean"
 )
 
-_ON_BOTH_SIDES = "n_ref > 0 AND n_cur > 0"
-
 
 def write_baseline(training_rows: DataFrame, feature_names: Sequence[str], path: str) -> DataFrame:
     """Store the training features, nulls intact and without key or label, replacing an earlier baseline."""
@@ -51,7 +49,7 @@ def request_drift(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAU
 def many_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
     """The Wasserstein and Kolmogorov-Smirnov results of every feature that has values on both sides."""
     statistics = drift.drift_statistics(request_value_counts(log, baseline))
-    return drift.judge_many_valued(statistics.where(_ON_BOTH_SIDES), rules)
+    return drift.judge_many_valued(statistics.where(drift.ON_BOTH_SIDES), rules)
 
 
 def few_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
@@ -61,7 +59,7 @@ def few_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DE
     """
     candidates = drift.possibly_few_valued(baseline_values(baseline), rules)
     statistics = drift.few_valued_statistics(request_value_counts(log, baseline.select(candidates)), rules)
-    return drift.judge_few_valued(statistics.where(_ON_BOTH_SIDES), rules)
+    return drift.judge_few_valued(statistics.where(drift.ON_BOTH_SIDES), rules)
 
 
 def write_drift_report(log: DataFrame, baseline: DataFrame, path: str, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
@@ -109,7 +107,7 @@ def weekly_drift(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAUL
     wanted = materialize(derive(weeks, feature=f"explode(IF({enough}, shared, array('all')))").drop("shared"))
 
     current = drift.observations(sent, baseline.columns, ["week_start"])
-    counts = drift.value_counts(baseline_values(baseline), current, wanted.select(*keys))
+    counts = drift.period_value_counts(baseline_values(baseline), current, "week_start", wanted.select(*keys))
     judged = drift.judge(drift.drift_statistics(counts, ["week_start"]), rules)
     return wanted.join(judged, keys, "left").selectExpr(
         *keys,

@@ -18,7 +18,7 @@ from riskframe.operators import audits, ranking, scoring, splits
 from riskframe.operators.boosting import DEFAULT_PARAMS, fit_forest, fit_forests
 from riskframe.operators.calibration import fit_calibrations
 from riskframe.operators.features import feature_matrix, feature_names
-from riskframe.operators.folds import Folds
+from riskframe.operators.folds import Folds, with_folds
 from riskframe.plans.feature_table import load_feature_table
 from riskframe.plans.monitoring import write_baseline
 from riskframe.plans.workspace import Workspace
@@ -91,7 +91,8 @@ def train(
         lambda: write_baseline(split.train(table), features, workspace.baseline),
     )
     subsets = [split.is_train, *validation.subsets, *calibration.subsets]
-    final, *per_fold = fit_forests(table, features, subsets, params, balance.scale_pos_weight)
+    folded = with_folds(table, validation, calibration)
+    final, *per_fold = fit_forests(folded, features, subsets, params, balance.scale_pos_weight)
     trees = uncalibrated(final, features, name)
 
     def calibrate_and_save() -> tuple[Bundle, DataFrame, Row]:

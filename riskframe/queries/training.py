@@ -38,7 +38,7 @@ def _fit_per_fold(
     table, split = inputs.split_feature_table(spark, data_dir)
     table, names = materialize(table), features.feature_names(table)
     folds, weight = make_folds(table, split), splits.class_balance(split.train(table)).first().scale_pos_weight
-    return table, names, folds, fit_forests(table, names, folds.subsets, positive_weight=weight)
+    return table, names, folds, fit_forests(folds.label(table), names, folds.subsets, positive_weight=weight)
 
 
 def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:

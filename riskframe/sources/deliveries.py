@@ -7,6 +7,8 @@ large file is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.frames import aggregate, broadcast_if_small, derive
@@ -66,19 +68,31 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_applications(lines: DataFrame) -> DataFrame:
-    """Bind each data line to the application columns by its own header. `reason` tells why a line is bad, if it is."""
-    headers = derive(
-        _headers(lines), places=f"transform(array({strings(APPLICATION_COLUMNS)}), n -> int(array_position(names, n)) - 1)"
+def _with_columns_of(lines: DataFrame, kind: str) -> DataFrame:
+    """Add the application columns of one type, each beside `_sent_<column>`, the text that it was read from."""
+    names = [name for name, its_kind in APPLICATION_COLUMNS.items() if its_kind == kind]
+    fields = f"transform(_{kind}_places, place -> get(fields, place))"
+    return lines.selectExpr(
+        "*",
+        f"transform({fields}, field -> {csv_text.present('field')}) AS _{kind}_texts",
+        f"transform(_{kind}_texts, text -> {_PARSERS[kind]('text')}) AS _{kind}_values",
+        *(f"_{kind}_texts[{place}] AS _sent_{name}" for place, name in enumerate(names)),
+        *(f"_{kind}_values[{place}] AS {name}" for place, name in enumerate(names)),
     )
-    bound = derive(
-        _with_fields(lines.where("line_no > 1"), headers),
-        texts=f"transform(transform(places, place -> get(fields, place)), field -> {csv_text.present('field')})",
-    )
-    texts = {name: f"texts[{place}]" for place, name in enumerate(APPLICATION_COLUMNS)}
-    typed = derive(bound, **{name: _PARSERS[kind](texts[name]) for name, kind in APPLICATION_COLUMNS.items()})
+
+
+def _places(kind: str) -> str:
+    """SQL for where a header has the application columns of one type; -1 where it lacks one."""
+    wanted = strings(name for name, its_kind in APPLICATION_COLUMNS.items() if its_kind == kind)
+    return f"transform(array({wanted}), name -> int(array_position(names, name)) - 1)"
+
+
+def check_applications(lines: DataFrame) -> DataFrame:
+    """Bind each data line to the application columns by its own header. A bad line gets the `reason` why it is bad."""
+    headers = derive(_headers(lines), **{f"_{kind}_places": _places(kind) for kind in _PARSERS})
+    typed = reduce(_with_columns_of, _PARSERS, _with_fields(lines.where("line_no > 1"), headers))
     unfit = " ".join(
-        f"WHEN {texts[name]} IS NOT NULL AND ({is_finite(f'double({name})')}) IS NOT TRUE THEN 'unfit_value:{name}'"
+        f"WHEN _sent_{name} IS NOT NULL AND ({is_finite(f'double({name})')}) IS NOT TRUE THEN 'unfit_value:{name}'"
         for name, kind in APPLICATION_COLUMNS.items()
         if kind != "string"
     )

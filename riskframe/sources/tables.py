@@ -83,9 +83,9 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(latest_folder(spark, path))
 
 
-def read_appended(spark: SparkSession, path: str, since: int = 0) -> DataFrame:
-    """The rows of all finished versions from number `since` on."""
-    folders = [folder for number, folder in versions(spark, path).items() if number >= since]
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all finished versions."""
+    folders = versions(spark, path).values()
     if not folders:
         raise FileNotFoundError(f"No finished table at {path}")
     return spark.read.parquet(*folders)
@@ -103,9 +103,17 @@ def upsert(changes: DataFrame, path: str, keys: Sequence[str], number: int | Non
 
 
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """For each key, its newest row since the last snapshot."""
-    snapshot = max((number for number in versions(spark, path) if number % SNAPSHOT_INTERVAL == 0), default=0)
-    changes = read_appended(spark, path, snapshot)
-    values = ", ".join(identifier(name) for name in changes.columns if name not in keys)
-    numbered = changes.selectExpr("*", f"bigint(substr(split_part(_metadata.file_path, '/', -2), 2, {_VERSION_DIGITS})) AS _v")
-    return aggregate(numbered, keys, newest=f"max_by(struct({values}), _v)").select(*keys, "newest.*")
+    """For each key, its newest row. The last snapshot is not shuffled as long as the changes since then are small."""
+    finished = versions(spark, path)
+    if not finished:
+        raise FileNotFoundError(f"No finished table at {path}")
+    start = max((number for number in finished if number % SNAPSHOT_INTERVAL == 0), default=min(finished))
+    snapshot = spark.read.parquet(finished[start])
+    if start == max(finished):
+        return snapshot
+
+    changes = spark.read.schema(snapshot.schema).parquet(*(finished[number] for number in finished if number > start))
+    version = f"bigint(substr(split_part(_metadata.file_path, '/', -2), 2, {_VERSION_DIGITS})) AS _version"
+    values = ", ".join(identifier(name) for name in snapshot.columns if name not in keys)
+    newest = aggregate(changes.selectExpr("*", version), keys, newest=f"max_by(struct({values}), _version)")
+    return snapshot.join(changes, list(keys), "left_anti").unionByName(newest.select(*keys, "newest.*"))

@@ -1,25 +1,25 @@
 """A drift check over all requests so far, each time the log grows by a fixed number of requests.
 
-Testing the whole log at every check would take time quadratic in its length. Instead the stream carries the cell
-summaries of `operators.drift_cells` from batch to batch. They decide nearly every verdict, and the log is read again
-only for a feature whose score is too close to its limit to call. The verdicts equal those of the exact tests.
+The stream carries cell summaries from batch to batch, and `operators.drift_checks` turns them into exact verdicts.
+The log is read again only for a feature whose score is too close to its limit to call.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.frames import aggregate, derive, literal_rows
 from riskframe.functions.literals import string
-from riskframe.operators import drift, drift_cells, requests
+from riskframe.operators import drift, drift_cells, drift_checks, requests
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 from riskframe.operators.ordering import number_rows
 from riskframe.plans import monitoring
-from riskframe.session import concurrently
+from riskframe.session import concurrently, materialize
 from riskframe.sources import tables
 from riskframe.streaming import runtime
 
@@ -43,14 +43,21 @@ class _Watch:
     cell_width: float
     rules: DriftRules
 
-    def cells_of(self, values: DataFrame, side: str, by: tuple[str, ...] = ()) -> DataFrame:
+    def _with_cells(self, values: DataFrame) -> DataFrame:
         scales = literal_rows(values.sparkSession, self.scales, _SCALES_SCHEMA)
-        return drift_cells.to_cells(values, side, scales, self.cell_width, by, self.rules)
+        return drift_cells.with_cells(values, scales, self.cell_width, self.rules)
 
-    def values_by_check(self, log: DataFrame) -> DataFrame:
+    def baseline_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
+        return self._with_cells(drift.as_baseline(drift.observations(spark.read.parquet(self.baseline_folder), features)))
+
+    def logged_values(self, log: DataFrame, features: list[str]) -> DataFrame:
         """The logged values, each with the number of the first check that includes it."""
         checked = derive(log, check_no=f"(log_no - 1) DIV {self.every} + 1")
-        return monitoring.logged_values(checked, self.features, ["check_no"])
+        return self._with_cells(drift.as_current(monitoring.logged_values(checked, features, ["check_no"])))
+
+    def all_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
+        baseline = derive(self.baseline_values(spark, features), check_no="0L")
+        return baseline.unionByName(self.logged_values(read_log(spark, self.folder), features))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -59,25 +66,21 @@ class _Watch:
         numbered, n_new = number_rows(batch, ["request_id"], "log_no", start=n_before + 1)
         first_check, last_check = n_before // self.every + 1, (n_before + n_new) // self.every
 
-        added = self.cells_of(self.values_by_check(numbered), "cur", ("check_no",))
-        increments = derive(before, check_no=f"{first_check}L").drop("n_logged").unionByName(added)
-        after = derive(drift_cells.merge_cells(increments), n_logged=f"{n_before + n_new}L")
-        concurrently(
+        added = drift_cells.summarize_cells(self.logged_values(numbered, self.features), ["check_no"])
+        carried = derive(before, check_no=f"{first_check}L").drop("n_logged")
+        increments, _ = concurrently(
             spark,
+            lambda: materialize(carried.unionByName(added)),
             lambda: tables.write_version(numbered, f"{self.folder}/log", batch_id),
-            lambda: tables.write_version(after, f"{self.folder}/cells", batch_id + 1),
         )
+        after = derive(drift_cells.merge_cells(increments), n_logged=f"{n_before + n_new}L")
+        outputs = [lambda: tables.write_version(after, f"{self.folder}/cells", batch_id + 1)]
         if last_check >= first_check:
-            self.alert(drift_cells.cells_at_checks(increments, last_check), numbered, batch_id)
+            outputs.append(lambda: self.alert(drift_checks.cells_at_checks(increments, last_check), numbered, batch_id))
+        concurrently(spark, *outputs)
 
     def alert(self, cells: DataFrame, numbered: DataFrame, batch_id: int) -> None:
-        spark = cells.sparkSession
-        verdicts = drift_cells.verdicts_at_checks(
-            cells,
-            lambda: monitoring.baseline_values(spark.read.parquet(self.baseline_folder)),
-            lambda: self.values_by_check(read_log(spark, self.folder)),
-            self.rules,
-        )
+        verdicts = drift_checks.verdicts_at_checks(cells, partial(self.all_values, cells.sparkSession), self.rules)
         summaries = drift.drift_summary(verdicts.where(drift.is_shared(requests.FIELD_NAMES)), ["check_no"], self.rules)
         moments = numbered.where(f"log_no % {self.every} = 0").selectExpr(
             f"log_no DIV {self.every} AS check_no", "log_no AS n_logged", "request_id AS last_request_id"
@@ -94,7 +97,7 @@ def start_drift_alerts(
     folder: str,
     every: int = CHECK_EVERY,
     rules: DriftRules = DEFAULT_RULES,
-    cell_width: float = drift_cells.VERDICT_CELL_WIDTH,
+    cell_width: float = drift_checks.CELL_WIDTH,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Log accepted requests, numbered by batch and id, and store a verdict at each multiple of `every`.
@@ -109,7 +112,7 @@ def start_drift_alerts(
 
     baseline = spark.read.parquet(setup.baseline)
     watch = _Watch(folder, setup.baseline, baseline.columns, setup.scales, every, setup.width, rules)
-    baseline_cells = watch.cells_of(monitoring.baseline_values(baseline), "ref")
+    baseline_cells = drift_cells.summarize_cells(watch.baseline_values(spark, watch.features))
     tables.write_version(derive(baseline_cells, n_logged="0L"), f"{folder}/cells", 0)
 
     accepted = requests.accepted(requests.validate(runtime.first_copies(stream)))
