@@ -1 +1 @@
-"""Scalar building blocks. Each returns Spark SQL text for `selectExpr`, `where` or `expr`."""
+"""Building blocks for single columns. Most return Spark SQL text for `selectExpr`, `where` or `expr`."""

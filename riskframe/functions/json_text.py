@@ -38,7 +38,8 @@ def object_members(body: str) -> str:
     of a list that must end with a marker, and the marker is the body's own hash, which the body cannot contain.
     """
     marker = f"string(xxhash64({body}))"
-    items = f"""from_json(concat('[', {body}, ',{{"end":"', {marker}, '"}}]'), 'array<map<string,string>>', {_STRICT})"""
+    listed = f"""concat('[', {body}, ',{{"end":"', {marker}, '"}}]')"""
+    items = f"from_json({listed}, 'array<map<string,string>>', {_STRICT})"
     return f"transform(array({items}), items -> IF(size(items) = 2 AND items[1]['end'] = {marker}, items[0], NULL))[0]"
 
 

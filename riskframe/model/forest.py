@@ -69,7 +69,8 @@ class Forest:
             if left == LEAF:
                 return integer(index - root)
             on_left, on_right = leaf_reached(left, root, integer), leaf_reached(right, root, integer)
-            return on_right + goes_left(columns[feature], split_value, missing_left).view(np.int8) * (on_left - on_right)
+            is_left = goes_left(columns[feature], split_value, missing_left).view(np.int8)
+            return on_right + is_left * (on_left - on_right)
 
         for root, end in zip(roots, [*roots[1:], len(nodes)]):
             integer = np.int8 if end - root <= np.iinfo(np.int8).max else np.int32

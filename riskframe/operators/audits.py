@@ -11,7 +11,7 @@ from riskframe.frames import aggregate, derive, with_all_groups
 from riskframe.functions.decisions import DEFAULT_POLICY, Policy
 from riskframe.functions.literals import double, string, strings
 from riskframe.model.bundle import Bundle
-from riskframe.operators import ranking, requests, scoring
+from riskframe.operators import explaining, ranking, requests, scoring
 from riskframe.operators.features import feature_vector
 from riskframe.schema import KEY, LABEL
 from riskframe.session import concurrently, materialize
@@ -95,8 +95,8 @@ def decision_outcomes(decided: DataFrame) -> DataFrame:
 def adverse_reason_counts(accepted: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """How often each feature is cited against requests that were not approved. Approved ones are never explained."""
     vectors = requests.align_features(accepted, bundle.feature_names)
-    unapproved = scoring.with_reasons(scoring.decide(vectors, bundle, policy).where("decision != 'APPROVE'"), bundle)
-    cited = unapproved.selectExpr(
+    unapproved = scoring.decide(vectors, bundle, policy).where("decision != 'APPROVE'")
+    cited = explaining.with_reasons(unapproved, bundle).selectExpr(
         "decision", "posexplode_outer(filter(top_risk_factors, r -> r.direction = 'increases_risk')) AS (place, reason)"
     )
     # Every request has one leading row, even without an adverse reason, so these add up to the decision's requests.
@@ -113,7 +113,9 @@ def adverse_reason_counts(accepted: DataFrame, bundle: Bundle, policy: Policy =
     )
 
 
-def serving_skew(table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY, tolerance: float = 1e-9) -> DataFrame:
+def serving_skew(
+    table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY, tolerance: float = 1e-9
+) -> DataFrame:
     """Score each application from the feature table and again as a request, under the rules for requests."""
     sent = requests.validate_columns(derive(table, stored=feature_vector(bundle.feature_names)), [KEY, "stored"])
     scored = requests.align_features(sent, bundle.feature_names, output="served").withColumns(
@@ -123,6 +125,7 @@ def serving_skew(table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLI
         }
     )
     differs = f"(x, y) -> x IS NULL OR abs(y - x) > {double(tolerance)} * greatest(abs(x), 1D)"
+    n_changed = f"size(array_remove(zip_with(stored, served, {differs}), false))"
     return scored.selectExpr(
         KEY,
         "table_probability",
@@ -130,15 +133,21 @@ def serving_skew(table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLI
         "accepted",
         "request_probability",
         f"{policy.decision('request_probability', bundle.threshold)} AS request_decision",
-        f"IF(accepted, bigint(size(array_remove(zip_with(stored, served, {differs}), false))), NULL) AS n_features_changed",
+        f"IF(accepted, bigint({n_changed}), NULL) AS n_features_changed",
     )
 
 
-def letter_case_effect(accepted: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Decisions when feature names must match in letter case, and whether that changed them."""
-    relaxed = requests.align_features(accepted, bundle.feature_names, output="relaxed")
-    vectors = requests.align_features(relaxed, bundle.feature_names, case_sensitive=True)
-    decided = scoring.decide(vectors.withColumn("usual", scoring.probability(bundle, "relaxed")), bundle, policy)
+def alignment_effect(
+    accepted: DataFrame,
+    bundle: Bundle,
+    case_sensitive: bool = False,
+    keep_missing: bool = False,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Decisions under the given options of `requests.align_features`, and whether they differ from the usual ones."""
+    usual = requests.align_features(accepted, bundle.feature_names, output="usual_features")
+    vectors = requests.align_features(usual, bundle.feature_names, case_sensitive, keep_missing)
+    decided = scoring.decide(vectors.withColumn("usual", scoring.probability(bundle, "usual_features")), bundle, policy)
     changed = f"decision != {policy.decision('usual', bundle.threshold)} AS decision_changed"
     return decided.selectExpr("request_id", "probability", "decision", changed)
 

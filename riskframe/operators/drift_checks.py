@@ -55,7 +55,8 @@ def verdicts_at_checks(
     doubted = cells.where(F.col("feature").isin(features)).join(in_doubt.select(*_PAIR, "by_area"), _PAIR)
     ranges = drift_cells.with_gap_ranges(doubted, ["check_no"])
     marked = materialize(derive(ranges, is_open="high > low AND (rise * fall > 0 OR NOT by_area)"))
-    values = _stand_ins(marked.where("NOT is_open")).unionByName(_opened(marked.where("is_open"), read_values(features)))
+    opened = _opened(marked.where("is_open"), read_values(features))
+    values = opened.unionByName(_stand_ins(marked.where("NOT is_open")))
     statistics = drift.drift_statistics(aggregate(values, [*_PAIR, "feature_value"], **_COUNTS), ["check_no"])
     # Stand-ins keep the area, but neither the spread nor the number of values.
     restored = derive(
@@ -89,7 +90,8 @@ def _bounded_verdicts(cells: DataFrame, rules: DriftRules) -> DataFrame:
 def _stand_ins(cells: DataFrame) -> DataFrame:
     """Each side's values in a cell, moved to their mean. That keeps the area as long as the sides do not cross."""
     ref_mean, cur_mean = (f"least(greatest(try_divide({s}_sum, n_{s}), low), high)" for s in ("ref", "cur"))
-    return cells.selectExpr(*_PAIR, f"stack(2, {ref_mean}, n_ref, 0L, {cur_mean}, 0L, n_cur) AS (feature_value, n_ref, n_cur)")
+    sides = f"stack(2, {ref_mean}, n_ref, 0L, {cur_mean}, 0L, n_cur)"
+    return cells.selectExpr(*_PAIR, f"{sides} AS (feature_value, n_ref, n_cur)")
 
 
 def _opened(cells: DataFrame, values: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def running_totals(
         *(f"sum({name}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS _local_{name}" for name in sums),
         *(f"lead({name}) OVER ({within}) AS _next_{name}" for name in look_ahead),
     )
-    return local.join(broadcast_if_small(materialize(offsets), "octet_length(string(_part)) + 256"), "_part").selectExpr(
+    offsets = broadcast_if_small(materialize(offsets), "octet_length(string(_part)) + 256")
+    return local.join(offsets, "_part").selectExpr(
         *rows.columns,
         *(f"_before_{name} + _local_{name} AS {name}_so_far" for name in sums),
         *(f"{name}_total" for name in sums),

@@ -188,6 +188,18 @@ def _extra(name: str) -> str:
     return f"get(_extra_numbers, int(array_position(_extra_names, {string(name)})) - 1)"
 
 
+def _spelling(feature: str, case_sensitive: bool) -> str:
+    """The key that supplies a feature. In exact case, columns of the application file go by their header names."""
+    if not case_sensitive:
+        return feature.lower()
+    return feature.upper() if feature.lower() in APPLICATION_COLUMNS else feature
+
+
+def fields_among(feature_names: Sequence[str], case_sensitive: bool = False) -> list[str]:
+    """The features that a request field supplies."""
+    return [name for name in feature_names if _spelling(name, case_sensitive) in FIELD_NAMES]
+
+
 def align_features(
     requests: DataFrame,
     feature_names: Sequence[str],
@@ -203,9 +215,7 @@ def align_features(
     known = {**{name: name for name in FIELD_NAMES}, **DERIVED_FEATURES}
 
     def value(feature: str) -> str:
-        spelling = feature.lower()
-        if case_sensitive:
-            spelling = feature.upper() if spelling in APPLICATION_COLUMNS else feature
+        spelling = _spelling(feature, case_sensitive)
         found = f"double({known.get(spelling) or _extra(spelling)})"
         return found if keep_missing else f"coalesce({found}, 0D)"
 
@@ -213,7 +223,10 @@ def align_features(
     return _with_numeric_extras(requests, case_sensitive).selectExpr(*requests.columns, vector)
 
 
-def sent_features(requests: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One column per feature with what the caller sent for it, as a field or an extra. Nothing is derived or filled."""
-    columns = (name if name.lower() in FIELD_NAMES else f"{_extra(name.lower())} AS {name}" for name in feature_names)
-    return _with_numeric_extras(requests, case_sensitive=False).selectExpr(*keep, *columns)
+def sent_features(
+    requests: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = (), case_sensitive: bool = False
+) -> DataFrame:
+    """One column per feature with what the caller sent for it, as a field or an extra. Nothing is derived."""
+    fields = fields_among(feature_names, case_sensitive)
+    columns = (f if f in fields else f"{_extra(_spelling(f, case_sensitive))} AS {f}" for f in feature_names)
+    return _with_numeric_extras(requests, case_sensitive).selectExpr(*keep, *columns)

@@ -1,54 +1,27 @@
-"""Applying a bundle to feature vectors: probabilities, decisions and reasons.
+"""Applying a bundle to feature vectors: margins, probabilities and decisions.
 
-Every function adds columns row by row, without a shuffle, so tables and streams are scored alike. A null vector
-gives null results. The trees run over Arrow batches: as SQL, their thousands of branches would be too large for
-Spark's generated code.
+Every function adds columns row by row, without a shuffle, so tables and streams are scored alike. The trees run over
+Arrow batches: as SQL, their thousands of branches would be too large for Spark's generated code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from riskframe.frames import aggregate, computed_once, derive
-from riskframe.functions.decisions import DEFAULT_POLICY, REPORTED_DECIMALS, Policy
-from riskframe.functions.literals import strings
-from riskframe.model.batches import to_columns, to_lists, to_vectors, with_nulls_of
+from riskframe.frames import computed_once, derive
+from riskframe.functions.decisions import DEFAULT_POLICY, Policy
+from riskframe.functions.vectors import number_per_vector, numbers_per_vector
 from riskframe.model.bundle import Bundle, Member
 from riskframe.model.forest import Forest, sigmoid
-from riskframe.model.shapley import ShapleyTables
 from riskframe.operators.features import feature_vector
-from riskframe.schema import REASONS_TYPE
-
-N_REASONS = 5
-N_SUMMARY_FEATURES = 15
-
-
-def _per_vector(compute: Callable[[np.ndarray], pa.Array], vector: str, width: int, result_type: str) -> Column:
-    """Apply a function of a batch's feature columns that returns one result per row."""
-
-    def apply(vectors: pa.Array) -> pa.Array:
-        return with_nulls_of(vectors, compute(to_columns(vectors, width)))
-
-    return F.arrow_udf(apply, result_type)(F.expr(vector))
-
-
-def _number_per_vector(compute: Callable[[np.ndarray], np.ndarray], vector: str, width: int) -> Column:
-    return _per_vector(lambda columns: pa.array(compute(columns)), vector, width, "double")
-
-
-def _numbers_per_vector(compute: Callable[[np.ndarray], np.ndarray], vector: str, width: int) -> Column:
-    return _per_vector(lambda columns: to_vectors(compute(columns)), vector, width, "array<double>")
 
 
 def staged_margins(forest: Forest, width: int, stages: Sequence[int], vector: str = "features") -> Column:
     """An array of the margins after each number of trees in `stages`, from one walk through the forest."""
-    return _numbers_per_vector(lambda columns: forest.staged_margins(columns, stages), vector, width)
+    return numbers_per_vector(lambda columns: forest.staged_margins(columns, stages), vector, width)
 
 
 def out_of_fold_probability(forests: Sequence[Forest], width: int, vector: str = "features") -> Column:
@@ -61,7 +34,7 @@ def out_of_fold_probability(forests: Sequence[Forest], width: int, vector: str =
             margins[mine] = forest.margin(columns.take(mine, axis=1))
         return sigmoid(margins)
 
-    return _number_per_vector(compute, f"array_append({vector}, double(fold))", width + 1)
+    return number_per_vector(compute, f"array_append({vector}, double(fold))", width + 1)
 
 
 def _calibrated(members: Sequence[Member], columns: np.ndarray) -> np.ndarray:
@@ -69,13 +42,14 @@ def _calibrated(members: Sequence[Member], columns: np.ndarray) -> np.ndarray:
 
 
 def member_probabilities(members: Sequence[Member], width: int, vector: str = "features") -> Column:
-    return _numbers_per_vector(lambda columns: _calibrated(members, columns), vector, width)
+    """An array of each member's calibrated probability."""
+    return numbers_per_vector(lambda columns: _calibrated(members, columns), vector, width)
 
 
 def probability(bundle: Bundle, vector: str = "features") -> Column:
     """The calibrated default probability."""
     members, width = bundle.members, len(bundle.feature_names)
-    return _number_per_vector(lambda columns: sum(_calibrated(members, columns)) / len(members), vector, width)
+    return number_per_vector(lambda columns: sum(_calibrated(members, columns)) / len(members), vector, width)
 
 
 def with_features(table: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -90,9 +64,10 @@ def predict(vectors: DataFrame, bundle: Bundle) -> DataFrame:
         forests = {bundle.explainer, *(member.forest for member in bundle.members)}
         margins = {forest: forest.margin(columns) for forest in forests}
         calibrated = [member.calibration(sigmoid(margins[member.forest])) for member in bundle.members]
-        return np.array([margins[bundle.explainer], sigmoid(margins[bundle.explainer]), sum(calibrated) / len(calibrated)])
+        margin = margins[bundle.explainer]
+        return np.array([margin, sigmoid(margin), sum(calibrated) / len(calibrated)])
 
-    predicted = vectors.withColumn("_all", _numbers_per_vector(compute, "features", len(bundle.feature_names)))
+    predicted = vectors.withColumn("_all", numbers_per_vector(compute, "features", len(bundle.feature_names)))
     return derive(predicted, margin="_all[0]", raw_probability="_all[1]", probability="_all[2]").drop("_all")
 
 
@@ -109,47 +84,3 @@ def decide(vectors: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY)
 def decide_table(table: DataFrame, bundle: Bundle, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """`decide` for the rows of a feature table."""
     return decide(with_features(table, bundle.feature_names), bundle, policy)
-
-
-def with_attributions(vectors: DataFrame, bundle: Bundle) -> DataFrame:
-    """Add `attributions`: exact Shapley values in feature order, which add up to the margin minus the expected one."""
-    tables = ShapleyTables(bundle.explainer)
-    return vectors.withColumn("attributions", _numbers_per_vector(tables, "features", len(bundle.feature_names)))
-
-
-def with_reasons(vectors: DataFrame, bundle: Bundle, n_reasons: int = N_REASONS) -> DataFrame:
-    """Add `top_risk_factors`: the attributions of largest size, strongest first. Ties keep feature order."""
-    tables, names = ShapleyTables(bundle.explainer), bundle.feature_names
-
-    def strongest(columns: np.ndarray) -> pa.Array:
-        attributions = np.ascontiguousarray(tables(columns).T)
-        places = np.argsort(-np.abs(attributions), axis=1, kind="stable")[:, :n_reasons]
-        impacts = np.take_along_axis(attributions, places, axis=1).ravel()
-        reasons = {
-            "feature": pa.array(names).take(places.ravel()),
-            "impact": pa.array(impacts.round(REPORTED_DECIMALS) + 0.0),
-            "direction": pc.if_else(impacts > 0, "increases_risk", "decreases_risk"),
-        }
-        return to_lists(pa.StructArray.from_arrays(list(reasons.values()), list(reasons)), places.shape[1])
-
-    return vectors.withColumn("top_risk_factors", _per_vector(strongest, "features", len(names), REASONS_TYPE))
-
-
-def attribution_summary(
-    explained: DataFrame, feature_names: Sequence[str], n_features: int = N_SUMMARY_FEATURES
-) -> DataFrame:
-    """Rank the features by their mean absolute attribution; ties keep feature order."""
-    per_feature = aggregate(
-        explained.selectExpr("posexplode_outer(attributions) AS (place, attribution)").where("place >= 0"),
-        ["place"],
-        mean_abs_attribution="avg(abs(attribution))",
-        min_attribution="min(attribution)",
-        max_attribution="max(attribution)",
-        n_rows="count(*)",
-    )
-    ranking = per_feature.selectExpr("sort_array(collect_list(struct(-mean_abs_attribution AS weakness, *))) AS ranking")
-    return ranking.selectExpr(f"posexplode(slice(ranking, 1, {n_features})) AS (index, entry)").selectExpr(
-        "index + 1L AS rank_no",
-        f"array({strings(feature_names)})[entry.place] AS feature",
-        *(f"entry.{name}" for name in per_feature.columns[1:]),
-    )

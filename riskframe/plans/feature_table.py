@@ -21,7 +21,7 @@ _BYTES_PER_ID = "32"
 
 
 def load_feature_table(spark: SparkSession, location: str) -> DataFrame:
-    """One row of 36 risk features per applicant, from the application table and three histories stored at `location`."""
+    """One row of 36 risk features per applicant, from the applications and three histories stored at `location`."""
     applications, *histories = tables.read_tables(spark, location, FEATURE_SOURCES)
     table = features.flat_feature_table(applications, *histories)
     if logger.isEnabledFor(logging.INFO):

@@ -19,7 +19,8 @@ from riskframe.sources import tables
 logger = logging.getLogger(__name__)
 
 SUMMARY_SCHEMA = (
-    "n_features_total bigint, n_features_drifted bigint, drift_share double, dataset_drift boolean, should_retrain boolean"
+    "n_features_total bigint, n_features_drifted bigint, drift_share double, "
+    "dataset_drift boolean, should_retrain boolean"
 )
 
 
@@ -41,9 +42,15 @@ def request_value_counts(log: DataFrame, baseline: DataFrame) -> DataFrame:
     return drift.value_counts(baseline_values(baseline), logged_values(log, baseline.columns))
 
 
-def request_drift(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
-    """All drift tests for the request fields and for any other feature that some request supplied as an extra."""
-    return drift.feature_drift(request_value_counts(log, baseline), baseline.columns, requests.FIELD_NAMES, rules)
+def request_drift(
+    log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES, case_sensitive: bool = False
+) -> DataFrame:
+    """The fitting test of each request field, and of any other feature that some request supplied as an extra."""
+    features = baseline.columns
+    sent = requests.sent_features(log, features, case_sensitive=case_sensitive)
+    counts = drift.value_counts(baseline_values(baseline), drift.observations(sent, features))
+    always_shared = requests.fields_among(features, case_sensitive)
+    return drift.drift_report(drift.feature_drift(counts, features, always_shared, rules))
 
 
 def many_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
@@ -63,7 +70,8 @@ def few_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DE
 
 
 def write_drift_report(log: DataFrame, baseline: DataFrame, path: str, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
-    return tables.store(drift.drift_report(request_drift(log, baseline, rules)), path)
+    """Store `request_drift`, replacing the last report."""
+    return tables.store(request_drift(log, baseline, rules), path)
 
 
 def check_drift(
@@ -86,7 +94,8 @@ def check_drift(
     report = write_drift_report(log, tables.read_latest(spark, baseline_path), report_path, rules)
     [summary] = drift.drift_summary(report, rules=rules).collect()
     if summary.should_retrain:
-        logger.warning("Retraining is advised: %d of %d features drifted", summary.n_features_drifted, summary.n_features_total)
+        counts = summary.n_features_drifted, summary.n_features_total
+        logger.warning("Retraining is advised: %d of %d features drifted", *counts)
     return literal_rows(spark, [("ok", n_logged, *summary)], schema)
 
 

@@ -14,12 +14,12 @@ from riskframe.frames import derive, literal_rows
 from riskframe.model.bundle import Bundle, Calibration, Member
 from riskframe.model.forest import Forest
 from riskframe.model.growth import BoostingParams
-from riskframe.operators import audits, ranking, scoring, splits
+from riskframe.operators import audits, explaining, ranking, scoring, splits
 from riskframe.operators.boosting import DEFAULT_PARAMS, fit_forest, fit_forests
 from riskframe.operators.calibration import fit_calibrations
 from riskframe.operators.features import feature_matrix, feature_names
 from riskframe.operators.folds import Folds, with_folds
-from riskframe.plans.feature_table import load_feature_table
+from riskframe.plans.feature_table import store_feature_table
 from riskframe.plans.monitoring import write_baseline
 from riskframe.plans.workspace import Workspace
 from riskframe.session import concurrently, materialize
@@ -60,28 +60,33 @@ def uncalibrated(forest: Forest, features: Iterable[str], name: str | None = Non
 
 def sampled_attributions(sample: DataFrame, bundle: Bundle) -> DataFrame:
     """The features that move the scores of the sampled rows most."""
-    explained = scoring.with_attributions(scoring.with_features(sample, bundle.feature_names), bundle)
-    summary = scoring.attribution_summary(explained, bundle.feature_names)
+    explained = explaining.with_attributions(scoring.with_features(sample, bundle.feature_names), bundle)
+    summary = explaining.attribution_summary(explained, bundle.feature_names)
     return summary.selectExpr("rank_no", "feature", "mean_abs_attribution", "n_rows AS n_sampled")
 
 
 def train(
-    spark: SparkSession,
-    location: str,
+    spark: SparkSession, location: str, workspace: Workspace, params: BoostingParams = DEFAULT_PARAMS
+) -> TrainingRun:
+    """The whole job: store the feature table of the tables at `location`, then `train_cross_fitted` on it."""
+    return train_cross_fitted(store_feature_table(spark, location, workspace.features), workspace, params)
+
+
+def train_cross_fitted(
+    table: DataFrame,
     workspace: Workspace,
     params: BoostingParams = DEFAULT_PARAMS,
-    make_split: Callable[[DataFrame], splits.Split] = splits.ordered_split,
     exclude: Iterable[str] = (),
+    make_split: Callable[[DataFrame], splits.Split] = splits.ordered_split,
     name: str | None = None,
 ) -> TrainingRun:
-    """Cross-validate and fit on the training rows, then calibrate by cross-fitting on the holdout rows.
+    """Cross-validate and fit on a stored feature table, then calibrate by cross-fitting on its holdout rows.
 
     The trees fitted on the training rows supply the reasons. The probabilities come from five further models that
     were fitted and calibrated within the holdout, so the holdout metrics flatter the model: trust `cv_auc`, or use
     `train_on_disjoint_slices`.
     """
-    table = materialize(load_feature_table(spark, location))
-    features, split = feature_names(table, exclude), make_split(table)
+    spark, features, split = table.sparkSession, feature_names(table, exclude), make_split(table)
     validation, calibration, balance, sample, _ = concurrently(
         spark,
         lambda: Folds.shuffled(table, split.is_train),
@@ -120,9 +125,11 @@ def train(
     return TrainingRun(bundle, scores, literal_rows(spark, [(*sizes, *quality)], _SUMMARY_SCHEMA))
 
 
-def study(spark: SparkSession, location: str, workspace: Workspace, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
-    """`train` on a random split, and store the tables behind an analyst's charts: ROC, CAP and importances."""
-    run = train(spark, location, workspace, params, splits.random_split)
+def study(
+    table: DataFrame, workspace: Workspace, params: BoostingParams = DEFAULT_PARAMS, exclude: Iterable[str] = ()
+) -> DataFrame:
+    """Train on a random split, and store the tables behind an analyst's charts: ROC, CAP and importances."""
+    spark, run = table.sparkSession, train_cross_fitted(table, workspace, params, exclude, splits.random_split)
     scores = run.holdout_scores
     thresholds, ranked = concurrently(spark, lambda: ranking.thresholds(scores), lambda: ranking.review_order(scores))
     reports = {

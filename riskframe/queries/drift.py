@@ -28,7 +28,8 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline and requests lined up as counts per shared feature and value."""
-    return drift.numbered_value_counts(monitoring.request_value_counts(*_log_and_baseline(spark, data_dir)), FIELD_NAMES)
+    counts = monitoring.request_value_counts(*_log_and_baseline(spark, data_dir))
+    return drift.numbered_value_counts(counts, FIELD_NAMES)
 
 
 def drift_test_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,11 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.write_drift_report(*_log_and_baseline(spark, data_dir), scratch_folder(spark, "drift-report"))
 
 
+def drift_case_sensitive_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift report if feature names had to match in letter case, which leaves seven request fields unwatched."""
+    return monitoring.request_drift(*_log_and_baseline(spark, data_dir), case_sensitive=True)
+
+
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both distributions of every shared feature on ten common bins, to show where it moved."""
     counts = materialize(monitoring.request_value_counts(*_log_and_baseline(spark, data_dir)))

@@ -2,17 +2,25 @@
 
 from riskframe.queries.features_sql import FEATURE_VECTOR, FEATURES
 from riskframe.queries.portfolio_sql import REQUEST_FIELDS
-from riskframe.queries.requests_sql import with_extras
+from riskframe.queries.requests_sql import HEADER_SPELLINGS, sent_value, with_extras
 from riskframe.queries.splits_sql import HOLDOUT_ROWS, TRAINING_ROWS
 
-_SENT = ", ".join(f"{name}::DOUBLE" if name in REQUEST_FIELDS else f"extras['{name}']" for name in FEATURES)
-_LOG = f"WITH log AS MATERIALIZED (SELECT *, 0 AS period FROM ({with_extras()}))"
 
-# Each (period, feature, x) of the relation `log`. A null x only marks a request field as shared.
-LOGGED_VALUES = f"""
-SELECT * FROM (SELECT period, unnest({FEATURES}) AS feature, unnest([{_SENT}]) AS x FROM log)
-WHERE x IS NOT NULL OR feature IN {tuple(REQUEST_FIELDS)}
-"""
+def _log(requests: str) -> str:
+    return f"WITH log AS MATERIALIZED (SELECT *, 0 AS period FROM ({requests}))"
+
+
+def _logged_values(spellings: list[str]) -> str:
+    """Each (period, feature, x) of the relation `log`. A null x only marks a request field as shared."""
+    sent = ", ".join(f"{sent_value(name)}::DOUBLE" for name in spellings)
+    return f"""
+    SELECT * FROM (SELECT period, unnest({FEATURES}) AS feature, unnest([{sent}]) AS x FROM log)
+    WHERE x IS NOT NULL OR feature IN {tuple(name for name in REQUEST_FIELDS if name in spellings)}
+    """
+
+
+_LOG = _log(with_extras())
+LOGGED_VALUES = _logged_values(FEATURES)
 
 
 def _table_values(rows: str) -> str:
@@ -83,7 +91,8 @@ def feature_tests(current: str) -> str:
 PERIOD_VERDICTS = f"""
 SELECT period, count(*) AS n_features_total, count(*) FILTER (drifted) AS n_features_drifted,
     round_even(1000 * n_features_drifted / n_features_total, 0) / 1000 AS drift_share,
-    2 * n_features_drifted >= n_features_total AS dataset_drift, 4 * n_features_drifted >= n_features_total AS should_retrain
+    2 * n_features_drifted >= n_features_total AS dataset_drift,
+    4 * n_features_drifted >= n_features_total AS should_retrain
 FROM ({feature_tests(LOGGED_VALUES)}) GROUP BY period
 """
 
@@ -91,15 +100,20 @@ _TESTS = f"({_LOG} FROM ({feature_tests(LOGGED_VALUES)}))"
 _TESTABLE = f"{_TESTS} WHERE test_name != 'none'"
 
 DRIFT_VALUE_COUNTS = f"""
-{_LOG} SELECT feature, row_number() OVER (PARTITION BY feature ORDER BY v) AS value_no, v AS feature_value, a AS n_ref, b AS n_cur
+{_LOG} SELECT feature, row_number() OVER (PARTITION BY feature ORDER BY v) AS value_no,
+    v AS feature_value, a AS n_ref, b AS n_cur
 FROM ({_counts(LOGGED_VALUES)}) WHERE v IS NOT NULL
 """
 
 DRIFT_TEST_SELECTION = f"SELECT feature, n_ref, n_cur, n_distinct, test_name FROM {_TESTS}"
 
-DRIFT_WASSERSTEIN = f"SELECT feature, distance, ref_std, wasserstein AS score, wasserstein >= 0.1 AS drifted FROM {_TESTABLE}"
+DRIFT_WASSERSTEIN = f"""
+SELECT feature, distance, ref_std, wasserstein AS score, wasserstein >= 0.1 AS drifted FROM {_TESTABLE}
+"""
 
-DRIFT_JENSEN_SHANNON = f"SELECT feature, n_distinct, js AS score, js >= 0.1 AS drifted FROM {_TESTABLE} AND n_distinct <= 5"
+DRIFT_JENSEN_SHANNON = f"""
+SELECT feature, n_distinct, js AS score, js >= 0.1 AS drifted FROM {_TESTABLE} AND n_distinct <= 5
+"""
 
 DRIFT_KS = f"""
 SELECT feature, n_ref, n_cur, ks AS statistic, round(ks_p, 6) AS p_value, ks_p <= 0.05 AS drifted
@@ -118,6 +132,11 @@ FROM {_TESTABLE} AND n_distinct <= 2
 
 DRIFT_REPORT = f"SELECT feature, test_name, n_ref, n_cur, ref_mean, cur_mean, score, drifted FROM {_TESTS}"
 
+DRIFT_CASE_SENSITIVE_NAMES = f"""
+{_log(with_extras("key"))} SELECT feature, test_name, n_ref, n_cur, ref_mean, cur_mean, score, drifted
+FROM ({feature_tests(_logged_values(HEADER_SPELLINGS))})
+"""
+
 DRIFT_CHECK = f"""
 {_LOG} SELECT if(n_logged < 100, 'insufficient_data', 'ok') AS status, * EXCLUDE (period)
 FROM (SELECT count(*) AS n_logged FROM log) LEFT JOIN ({PERIOD_VERDICTS}) ON n_logged >= 100

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.frames import literal_rows
 from riskframe.operators import features, profiles
-from riskframe.plans import feature_table
+from riskframe.plans import feature_table, ingest
 from riskframe.plans.workspace import Workspace
 from riskframe.queries import inputs
 from riskframe.session import scratch_folder
@@ -19,6 +19,16 @@ def _delivery_path(data_dir: str) -> str:
     return tables.table_path(data_dir, "application_csv_lines")
 
 
+def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the seven lending tables, with its type, row count and missing values."""
+    return ingest.describe_columns(spark, data_dir)
+
+
+def flat_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of 36 risk features per applicant, from the application and three histories."""
+    return feature_table.load_feature_table(spark, data_dir)
+
+
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affordability, age, employment, outside-score and category features of each application."""
     return features.application_features(inputs.applications(spark, data_dir))
@@ -48,7 +58,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered vectors and labels for a learner. The order is saved, since a vector means nothing without it."""
     table = feature_table.load_feature_table(spark, data_dir)
     names = features.feature_names(table)
-    tables.write_version(literal_rows(spark, [[names]], "feature_names array<string>"), scratch_folder(spark, "feature-names"))
+    order = literal_rows(spark, [[names]], "feature_names array<string>")
+    tables.write_version(order, scratch_folder(spark, "feature-names"))
     return features.feature_matrix(table, names)
 
 
@@ -71,6 +82,6 @@ def csv_scan_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after the delivery of new and corrected applications was merged into it."""
-    workspace = Workspace.scratch(spark, "upsert")
+    workspace, delivery = Workspace.scratch(spark, "upsert"), _delivery_path(data_dir)
     feature_table.store_feature_table(spark, data_dir, workspace.features)
-    return feature_table.merge_delivery(spark, data_dir, _delivery_path(data_dir), workspace.features, workspace.bad_lines)
+    return feature_table.merge_delivery(spark, data_dir, delivery, workspace.features, workspace.bad_lines)

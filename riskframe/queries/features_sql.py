@@ -1,5 +1,6 @@
 """DuckDB statements of the feature queries."""
 
+from riskframe.plans.ingest import SOURCE_FILES
 from riskframe.schema import APPLICATION_COLUMNS
 
 FEATURES = (
@@ -120,12 +121,14 @@ _CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _CSV_CELLS = f"""
 WITH split AS (
     SELECT file_name, line_no,
-        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)]
+        [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1)]
             AS fields
     FROM application_csv_lines
     WHERE line_text != '' AND regexp_full_match(line_text, '{_CSV_FIELD}(,{_CSV_FIELD})*')
 ), header AS (
-    SELECT file_name, len(fields) AS width, lower(unnest(fields)) AS column_name, generate_subscripts(fields, 1) AS column_no
+    SELECT file_name, len(fields) AS width, lower(unnest(fields)) AS column_name,
+        generate_subscripts(fields, 1) AS column_no
     FROM split WHERE line_no = 1
 )
 SELECT header.file_name, line_no, column_no, column_name,
@@ -158,10 +161,12 @@ WITH known AS (
 )
 SELECT * FROM (
     SELECT file_name, line_no,
-        {", ".join(f"try_cast(max(text) FILTER (column_name = '{n}') AS {t}) AS {n}" for n, t in APPLICATION_COLUMNS.items())}
+        {", ".join(f"try_cast(max(text) FILTER (column_name = '{n}') AS {t}) AS {n}"
+            for n, t in APPLICATION_COLUMNS.items())}
     FROM known GROUP BY file_name, line_no
     HAVING bool_and(text IS NULL OR kind = 'string' OR coalesce(
-        regexp_full_match(text, '{DECIMAL_NUMBER}') AND isfinite(number) AND (kind = 'double' OR number = floor(number)), false))
+        regexp_full_match(text, '{DECIMAL_NUMBER}') AND isfinite(number)
+        AND (kind = 'double' OR number = floor(number)), false))
 ) WHERE sk_id_curr IS NOT NULL AND target IN (0, 1)
 """
 
@@ -178,3 +183,25 @@ SELECT *, CASE
     ELSE 'kept' END AS merge_action
 FROM ({flat_feature_table("merged")})
 """
+
+
+def columns_of(table: str) -> str:
+    return f"""
+    SELECT name AS column_name, cid + 1::BIGINT AS column_no, replace(lower(type), 'varchar', 'string') AS stored_type
+    FROM pragma_table_info('{table}')
+    """
+
+
+TABLE_CATALOG = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, column_name, column_no, stored_type AS column_type,
+        (SELECT count(*) FROM {table}) AS n_rows,
+        (SELECT count(*) FROM {table}) - count(text) FILTER (stored_type = 'string' OR text NOT LIKE '%nan')
+            AS n_missing,
+        if(stored_type = 'string', coalesce(sum(length(text)), 0), NULL)::BIGINT AS n_chars
+    FROM ({columns_of(table)}) LEFT JOIN (
+        UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE text
+    ) USING (column_name) GROUP BY column_name, column_no, stored_type
+    """
+    for table in SOURCE_FILES
+)

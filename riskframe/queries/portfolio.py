@@ -6,9 +6,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.literals import string, strings
+from riskframe.frames import derive
+from riskframe.functions.literals import string
 from riskframe.model.bundle import Bundle
-from riskframe.operators import audits, scoring
+from riskframe.operators import audits, explaining, scoring
 from riskframe.plans import training
 from riskframe.plans.feature_table import load_feature_table
 from riskframe.queries import inputs
@@ -36,15 +37,12 @@ def portfolio_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Shapley value of every feature for every application, in log-odds."""
     vectors, live = _live_vectors(spark, data_dir)
-    explained = scoring.with_attributions(vectors, live).selectExpr(KEY, "features", "posexplode_outer(attributions) AS (place, attribution)")
-    return explained.selectExpr(
-        KEY, f"array({strings(live.feature_names)})[place] AS feature", "features[place] AS feature_value", "attribution"
-    )
+    return explaining.attribution_rows(explaining.with_attributions(vectors, live), live.feature_names, [KEY])
 
 
 def top_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five strongest reasons behind every application's score."""
-    explained = scoring.with_reasons(*_live_vectors(spark, data_dir))
+    explained = explaining.with_reasons(*_live_vectors(spark, data_dir))
     reasons = explained.selectExpr(KEY, "posexplode_outer(top_risk_factors) AS (place, reason)")
     return reasons.selectExpr(KEY, "place + 1L AS rank_no", "reason.*")
 
@@ -52,7 +50,14 @@ def top_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that move the live model's scores most, over the whole holdout."""
     vectors, live = _live_vectors(spark, data_dir, inputs.holdout_rows)
-    return scoring.attribution_summary(scoring.with_attributions(vectors, live), live.feature_names).drop("n_rows")
+    summary = explaining.attribution_summary(explaining.with_attributions(vectors, live), live.feature_names)
+    return summary.drop("n_rows")
+
+
+def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether low, high or missing values of each feature raise the live model's scores, over all applications."""
+    vectors, live = _live_vectors(spark, data_dir)
+    return explaining.attribution_by_value(explaining.with_attributions(vectors, live), live.feature_names)
 
 
 def sampled_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +98,8 @@ def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(inputs.holdout_rows(spark, data_dir)),
         *(partial(reload, bundle) for bundle in bundles.read_bundles(spark, data_dir)),
     )
-    decided = (
-        scoring.decide_table(holdout, bundle).selectExpr(f"{string(bundle.name)} AS model_name", KEY, "probability", "decision")
-        for bundle in loaded
-    )
-    return reduce(DataFrame.union, decided)
+    decided = (derive(scoring.decide_table(holdout, bundle), model_name=string(bundle.name)) for bundle in loaded)
+    return reduce(DataFrame.union, decided).select("model_name", KEY, "probability", "decision")
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

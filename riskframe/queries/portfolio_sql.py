@@ -32,7 +32,8 @@ def _leaves(vectors: str, models: str) -> str:
         SELECT id, model_name, tree_no, if(coalesce(value <= split_value, missing_left), left_no, right_no)
         FROM walk JOIN nodes USING (model_name, tree_no, node_no) JOIN cells USING (id, place)
     )
-    SELECT id, model_name, tree_no, leaf_value FROM walk JOIN nodes USING (model_name, tree_no, node_no) WHERE left_no = -1
+    SELECT id, model_name, tree_no, leaf_value
+    FROM walk JOIN nodes USING (model_name, tree_no, node_no) WHERE left_no = -1
     """
 
 
@@ -77,7 +78,8 @@ EVALUATE_STORED_MODELS = f"""
 WITH scored AS MATERIALIZED ({_scored(HOLDOUT_ROWS, "%")})
 SELECT model_name, n_rows, n_defaults, auc AS holdout_auc, 2 * auc - 1 AS gini, ap + 0 * auc AS ap,
     best_threshold + 0 * auc AS best_threshold, capture_pct + 0 * auc AS capture_pct
-FROM ({metrics("FROM scored", "model_name")}) JOIN ({capture_rate("FROM scored", "model_name")}) USING (model_name, n_rows)
+FROM ({metrics("FROM scored", "model_name")})
+JOIN ({capture_rate("FROM scored", "model_name")}) USING (model_name, n_rows)
 """
 
 RUN_METRICS_LOG = f"""
@@ -124,14 +126,16 @@ FROM ({_scored(HOLDOUT_ROWS)}) GROUP BY ALL
 """
 
 _SERVED = ", ".join(
-    f"coalesce({DERIVED_WHEN_SCORING.get(name, name if name in REQUEST_FIELDS else 'NULL')}, 0)::DOUBLE" for name in FEATURES
+    f"coalesce({DERIVED_WHEN_SCORING.get(name, name if name in REQUEST_FIELDS else 'NULL')}, 0)::DOUBLE"
+    for name in FEATURES
 )
 SERVING_SKEW_AUDIT = f"""
 WITH stored AS MATERIALIZED ({_scored(FLAT_FEATURE_TABLE)}), served AS MATERIALIZED (
     SELECT id, [{_SERVED}] AS x, {FEATURE_VECTOR} AS y FROM stored
     WHERE amt_credit > 0 AND amt_annuity > 0 AND amt_income_total > 0 AND age_years > 18 AND age_years < 100
 )
-SELECT sk_id_curr, stored.probability AS table_probability, stored.decision AS table_decision, x IS NOT NULL AS accepted,
+SELECT sk_id_curr, stored.probability AS table_probability, stored.decision AS table_decision,
+    x IS NOT NULL AS accepted,
     request.probability AS request_probability, request.decision AS request_decision,
     len([i FOR i IN range(1, len(x) + 1) IF y[i] IS NULL OR abs(x[i] - y[i]) > 1e-9 * greatest(1, abs(y[i]))])
         AS n_features_changed
@@ -139,10 +143,13 @@ FROM stored LEFT JOIN served USING (id) LEFT JOIN ({predictions("FROM served")})
 """
 
 FEATURE_IMPORTANCE = """
-SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY n_splits DESC, place) AS rank_no, feature, n_splits,
+SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY n_splits DESC, place) AS rank_no,
+    feature, n_splits,
     round_even(10000 * n_splits / nullif(sum(n_splits) OVER (PARTITION BY model_name), 0), 0) / 100 AS importance_pct
 FROM (
-    SELECT *, (SELECT count(*) FROM model_nodes n WHERE n.model_name = b.model_name AND split_feature = feature) AS n_splits
-    FROM (SELECT model_name, unnest(feature_names) AS feature, generate_subscripts(feature_names, 1) AS place FROM model_bundles) b
+    SELECT *, (SELECT count(*) FROM model_nodes n WHERE n.model_name = b.model_name AND split_feature = feature)
+        AS n_splits
+    FROM (SELECT model_name, unnest(feature_names) AS feature, generate_subscripts(feature_names, 1) AS place
+        FROM model_bundles) b
 ) QUALIFY rank_no <= 10
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.frames import with_all_groups
+from riskframe.frames import aggregate, derive, with_all_groups
 from riskframe.operators import calibration, ranking, splits
 from riskframe.queries import inputs
 from riskframe.schema import EXTERNAL_SCORES, KEY
@@ -26,21 +26,31 @@ def roc_auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_every_scorer(metrics.select("scorer", "n_positive", "n_negative", "auc", "gini"))
 
 
+def _with_unused_scorers(curve: DataFrame, scores: DataFrame, **origin: str) -> DataFrame:
+    """A scorer that rated nobody still gets the point that flags nothing."""
+    used = aggregate(scores, _BY, n_flagged="count(*)")
+    unused = with_all_groups(used, "scorer", EXTERNAL_SCORES, ["n_flagged"]).where("n_flagged = 0")
+    return curve.unionByName(derive(unused, **origin), allowMissingColumns=True)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each ROC curve, without redundant ones."""
-    return ranking.roc_curve(_thresholds(spark, data_dir), _BY)
+    scores = inputs.external_scores(spark, data_dir)
+    return _with_unused_scorers(ranking.roc_curve(ranking.thresholds(scores, _BY), _BY), scores, tp="0L", fp="0L")
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at every threshold."""
-    return ranking.pr_curve(_thresholds(spark, data_dir), _BY)
+    scores = inputs.external_scores(spark, data_dir)
+    curve = ranking.pr_curve(ranking.thresholds(scores, _BY), _BY)
+    return _with_unused_scorers(curve, scores, precision="1D", recall="0D")
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average precision beside the default rate, which a random ranking would reach."""
     metrics = ranking.ranking_metrics(_thresholds(spark, data_dir), _BY)
     return _for_every_scorer(metrics.select("scorer", "n_positive", "n_negative", "ap")).selectExpr(
-        "scorer", "n_positive + n_negative AS n_rows", "try_divide(n_positive, n_positive + n_negative) AS base_rate", "ap"
+        "scorer", "n_positive + n_negative AS n_rows", "try_divide(n_positive, n_rows) AS base_rate", "ap"
     )
 
 

@@ -27,8 +27,10 @@ def _flagged(scored: str, by: str) -> str:
 def metrics(scored: str, by: str) -> str:
     """Per group: ROC area from the defaulters' mid-ranks, average precision and the best threshold."""
     return f"""
-    SELECT {by}, count(*) AS n_rows, sum(target)::BIGINT AS n_defaults, avg(target) AS default_rate, avg(score) AS mean_score,
-        (avg(n_rows - n_flagged + n_tied / 2) FILTER (target = 1) - sum(target) / 2) / nullif(sum(1 - target), 0) AS auc,
+    SELECT {by}, count(*) AS n_rows, sum(target)::BIGINT AS n_defaults, avg(target) AS default_rate,
+        avg(score) AS mean_score,
+        (avg(n_rows - n_flagged + n_tied / 2) FILTER (target = 1) - sum(target) / 2)
+            / nullif(sum(1 - target), 0) AS auc,
         avg("precision") FILTER (target = 1) AS ap,
         first(score ORDER BY f1 DESC, score) AS best_threshold
     FROM ({_flagged(scored, by)}) GROUP BY {by}
@@ -45,7 +47,8 @@ def _reviewed(scored: str, by: str) -> str:
 
 def capture_rate(scored: str, by: str) -> str:
     return f"""
-    SELECT {by}, n_rows, rank_no AS n_reviewed, n_caught, 100 * n_caught / n_positive AS capture_pct, score AS cutoff_score
+    SELECT {by}, n_rows, rank_no AS n_reviewed, n_caught, 100 * n_caught / n_positive AS capture_pct,
+        score AS cutoff_score
     FROM ({_reviewed(scored, by)}) WHERE rank_no = n_rows // 5 + 1
     """
 
@@ -58,7 +61,8 @@ FROM ({_flagged(EXTERNAL_SCORES, "scorer")})
 """
 
 ROC_AUC_GINI = f"""
-SELECT scorer, coalesce(n_defaults, 0) AS n_positive, coalesce(n_rows - n_defaults, 0) AS n_negative, auc, 2 * auc - 1 AS gini
+SELECT scorer, coalesce(n_defaults, 0) AS n_positive, coalesce(n_rows - n_defaults, 0) AS n_negative,
+    auc, 2 * auc - 1 AS gini
 FROM {_METRICS}
 """
 
@@ -69,7 +73,8 @@ WITH points AS (SELECT *, fp / nullif(n_negative, 0) AS fpr FROM ({_THRESHOLDS})
 SELECT scorer, n_flagged, threshold, tp, fp, recall AS tpr, fpr FROM points
 WINDOW w AS (PARTITION BY scorer ORDER BY n_flagged)
 QUALIFY coalesce(lag(tp) OVER w + lead(tp) OVER w != 2 * tp OR lag(fp) OVER w + lead(fp) OVER w != 2 * fp, true)
-UNION ALL SELECT scorer, 0, NULL, 0, 0, 0 * max(recall), 0 * max(fpr) FROM {_EVERY_SCORER} LEFT JOIN points USING (scorer)
+UNION ALL SELECT scorer, 0, NULL, 0, 0, 0 * max(recall), 0 * max(fpr)
+FROM {_EVERY_SCORER} LEFT JOIN points USING (scorer)
 GROUP BY scorer
 """
 

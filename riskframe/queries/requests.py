@@ -69,7 +69,12 @@ def scoring_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_case_sensitive_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions if feature names had to match in letter case, which loses seven inputs, and which of them change."""
-    return audits.letter_case_effect(*_accepted_and_live(spark, data_dir))
+    return audits.alignment_effect(*_accepted_and_live(spark, data_dir), case_sensitive=True)
+
+
+def score_with_gaps_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisions if absent features reached the model as missing, as in training, and which of them change."""
+    return audits.alignment_effect(*_accepted_and_live(spark, data_dir), keep_missing=True)
 
 
 def decline_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

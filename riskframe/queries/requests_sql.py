@@ -29,7 +29,8 @@ FROM ({_REQUESTS}) LEFT JOIN ({MEMBERS}) USING (request_id) GROUP BY request_id,
 VALIDATE_REQUESTS = f"""
 SELECT request_id, errors = [] AS accepted, errors FROM (
     SELECT request_id, if(is_object,
-        list_sort(coalesce(faults, []) || [name || ':missing' FOR name IN {_REQUIRED} IF NOT list_contains(keys, name)]),
+        list_sort(coalesce(faults, [])
+            || [name || ':missing' FOR name IN {_REQUIRED} IF NOT list_contains(keys, name)]),
         ['body:malformed']) AS errors
     FROM (
         SELECT request_id, is_object, list(key) AS keys, list(key || ':' || fault) FILTER (fault IS NOT NULL) AS faults
@@ -56,7 +57,8 @@ FROM ({PARSE_REQUESTS}) JOIN ({VALIDATE_REQUESTS}) USING (request_id) WHERE acce
 """
 
 REQUEST_FEATURES = f"""
-SELECT request_id, {", ".join(f"{sql} AS {name}" for name, sql in DERIVED_WHEN_SCORING.items())} FROM ({ACCEPTED_REQUESTS})
+SELECT request_id, {", ".join(f"{sql} AS {name}" for name, sql in DERIVED_WHEN_SCORING.items())}
+FROM ({ACCEPTED_REQUESTS})
 """
 
 
@@ -74,9 +76,13 @@ def with_extras(name: str = "lower(key)") -> str:
     """
 
 
-def _vectors(spellings: list[str], requests: str) -> str:
-    values = (DERIVED_WHEN_SCORING.get(name, name if name in REQUEST_FIELDS else f"extras['{name}']") for name in spellings)
-    return f"SELECT request_id AS id, [{', '.join(f'coalesce({value}, 0)::DOUBLE' for value in values)}] AS x FROM ({requests})"
+def sent_value(name: str) -> str:
+    return name if name in REQUEST_FIELDS else f"extras['{name}']"
+
+
+def _vectors(spellings: list[str], requests: str, gap: str = "0") -> str:
+    values = (f"coalesce({DERIVED_WHEN_SCORING.get(name, sent_value(name))}, {gap})::DOUBLE" for name in spellings)
+    return f"SELECT request_id AS id, [{', '.join(values)}] AS x FROM ({requests})"
 
 
 _VECTORS = _vectors(FEATURES, with_extras())
@@ -101,14 +107,22 @@ SELECT 'ok' AS status, (SELECT count(*) FROM ({VALIDATE_REQUESTS}) WHERE accepte
 FROM model_bundles WHERE model_name = 'live'
 """
 
-_HEADER_SPELLINGS = [
-    name.upper() if name.startswith(("amt_", "region_", "flag_")) or name[:-1] == "ext_source_" else name for name in FEATURES
+HEADER_SPELLINGS = [
+    name.upper() if name.startswith(("amt_", "region_", "flag_")) or name[:-1] == "ext_source_" else name
+    for name in FEATURES
 ]
-SCORE_CASE_SENSITIVE_NAMES = f"""
-SELECT id AS request_id, strict.probability, strict.decision, strict.decision != usual.decision AS decision_changed
-FROM ({predictions(_vectors(_HEADER_SPELLINGS, with_extras("key")))}) AS "strict"
-JOIN ({predictions(_VECTORS)}) AS usual USING (id)
-"""
+
+
+def _against_usual(vectors: str) -> str:
+    return f"""
+    SELECT id AS request_id, other.probability, other.decision, other.decision != usual.decision AS decision_changed
+    FROM ({predictions(vectors)}) AS other JOIN ({predictions(_VECTORS)}) AS usual USING (id)
+    """
+
+
+SCORE_CASE_SENSITIVE_NAMES = _against_usual(_vectors(HEADER_SPELLINGS, with_extras("key")))
+
+SCORE_WITH_GAPS_KEPT = _against_usual(_vectors(FEATURES, with_extras(), gap="NULL"))
 
 BUNDLE_SWAP_MATRIX = f"""
 WITH scored AS MATERIALIZED ({scored_requests("%")})

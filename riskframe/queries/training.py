@@ -10,11 +10,11 @@ from riskframe.functions.decisions import DEFAULT_POLICY
 from riskframe.functions.literals import double
 from riskframe.model.bundle import Bundle
 from riskframe.model.forest import Forest
-from riskframe.operators import features, scoring, splits
+from riskframe.operators import explaining, features, scoring, splits
 from riskframe.operators.boosting import fit_forest, fit_forests
 from riskframe.operators.folds import Folds
 from riskframe.plans import lifecycle, training
-from riskframe.plans.feature_table import load_feature_table
+from riskframe.plans.feature_table import store_feature_table
 from riskframe.plans.workspace import Workspace
 from riskframe.queries import inputs
 from riskframe.queries.features import feature_table_upsert
@@ -48,7 +48,8 @@ def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_random_split_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analyst's study on a random split and report quality, capture rate and the ten most used features."""
-    return training.study(spark, data_dir, Workspace.scratch(spark, "study"))
+    workspace = Workspace.scratch(spark, "study")
+    return training.study(store_feature_table(spark, data_dir, workspace.features), workspace)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,16 @@ def explain_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additive attributions of freshly fitted trees for every holdout application. The trees are saved too."""
     bundle, holdout = _fit_on_training_rows(spark, data_dir)
     bundles.save_bundle(spark, bundle, scratch_folder(spark, "bundle"))
-    explained = scoring.with_attributions(scoring.predict(holdout, bundle), bundle)
-    return explained.selectExpr(KEY, "margin", f"{double(bundle.explainer.expected_margin)} AS base_value", "attributions")
+    explained = explaining.with_attributions(scoring.predict(holdout, bundle), bundle)
+    base_value = double(bundle.explainer.expected_margin)
+    return explained.selectExpr(KEY, "margin", f"{base_value} AS base_value", "attributions")
 
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area and average precision of five stratified folds of the training rows, and their means."""
-    table, names, folds, forests = _fit_per_fold(spark, data_dir, lambda rows, split: Folds.shuffled(rows, split.is_train))
+    table, names, folds, forests = _fit_per_fold(
+        spark, data_dir, lambda rows, split: Folds.shuffled(rows, split.is_train)
+    )
     return folds.metrics(table, names, forests)
 
 
@@ -84,8 +88,9 @@ def cross_fitted_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_disjoint_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Honest holdout probabilities and decisions: trees, calibration and holdout each have rows of their own."""
-    table = materialize(load_feature_table(spark, data_dir))
-    bundle, split = training.train_on_disjoint_slices(table, Workspace.scratch(spark, "training"))
+    workspace = Workspace.scratch(spark, "training")
+    table = store_feature_table(spark, data_dir, workspace.features)
+    bundle, split = training.train_on_disjoint_slices(table, workspace)
     return scoring.predict(features.feature_matrix(split.holdout(table), bundle.feature_names), bundle).selectExpr(
         KEY,
         LABEL,

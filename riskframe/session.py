@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -18,13 +19,29 @@ SESSION_DEFAULTS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, so Spark had better split its generated code than fuse it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream runs the same few hundred generated classes for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On a cluster these are the administrator's to choose.
+LOCAL_DEFAULTS = {
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("riskframe").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("riskframe").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -32,7 +49,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="riskframe-")
     if not context.getCheckpointDir():

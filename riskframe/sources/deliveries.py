@@ -37,7 +37,9 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
         *keys, "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split) - last_id AS offset"
     )
     numbered = lines.join(broadcast_if_small(materialize(offsets), "octet_length(file_name) + 64"), keys)
-    return numbered.selectExpr("file_name", "id + offset AS line_no", "value AS line_text")
+    # Spark spells file names as in a URI, where a plus sign stands for itself.
+    file_name = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
+    return numbered.selectExpr(file_name, "id + offset AS line_no", "value AS line_text")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Split each line and attach its file's header. Many headers are joined by shuffle, where Spark splits big files."""
+    """Split each line and attach its file's header."""
     headers = broadcast_if_small(headers, "octet_length(concat_ws(',', file_name, names)) + 32 * size(names) + 256")
     # Filters cannot be pushed through a generator, so each line is split only once.
     split = derive(lines.where("line_text != ''"), fields=f"explode(array({csv_text.split_fields('line_text')}))")
@@ -118,4 +120,5 @@ def scan_applications(lines: DataFrame, quarantine_path: str) -> DataFrame:
 def last_per_applicant(applications: DataFrame) -> DataFrame:
     """Of several delivered lines for one id, the last by file name and line number."""
     others = ", ".join(name for name in APPLICATION_COLUMNS if name != KEY)
-    return aggregate(applications, [KEY], winner=f"max_by(struct({others}), (file_name, line_no))").select(KEY, "winner.*")
+    winners = aggregate(applications, [KEY], winner=f"max_by(struct({others}), (file_name, line_no))")
+    return winners.select(KEY, "winner.*")

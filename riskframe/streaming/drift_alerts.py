@@ -48,7 +48,8 @@ class _Watch:
         return drift_cells.with_cells(values, scales, self.cell_width, self.rules)
 
     def baseline_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
-        return self._with_cells(drift.as_baseline(drift.observations(spark.read.parquet(self.baseline_folder), features)))
+        baseline = spark.read.parquet(self.baseline_folder)
+        return self._with_cells(drift.as_baseline(drift.observations(baseline, features)))
 
     def logged_values(self, log: DataFrame, features: list[str]) -> DataFrame:
         """The logged values, each with the number of the first check that includes it."""

@@ -13,7 +13,9 @@ from riskframe.schema import PAYMENT_SCHEMA, REQUEST_SCHEMA
 
 # State has one entry per request or applicant, so it is kept on disk and checkpointed by its changes.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -47,7 +49,7 @@ def first_copies(requests: DataFrame) -> DataFrame:
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch to `handle` fully computed, so that its state is committed once, even if a replay stores nothing."""
+    """Hand each batch to `handle` fully computed, so its state is committed even if a replay stores nothing."""
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         try:

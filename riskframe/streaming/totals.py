@@ -60,7 +60,9 @@ def start_rejection_counts(stream: DataFrame, folder: str, interval: str | None
         )
         if earlier := tables.version_before(validated.sparkSession, f"{folder}/counts", batch_id):
             outcomes = outcomes.unionByName(validated.sparkSession.read.schema(outcomes.schema).parquet(earlier))
-        counts = aggregate(outcomes, _OUTCOME_KEYS, n_requests="sum(n_requests)", first_request_id="min(first_request_id)")
+        counts = aggregate(
+            outcomes, _OUTCOME_KEYS, n_requests="sum(n_requests)", first_request_id="min(first_request_id)"
+        )
         tables.write_version(counts, f"{folder}/counts", batch_id)
 
     def record(validated: DataFrame, batch_id: int) -> None:
@@ -71,7 +73,8 @@ def start_rejection_counts(stream: DataFrame, folder: str, interval: str | None
         )
 
     verdicts = requests.verdicts(requests.validate(runtime.first_copies(stream)))
-    return runtime.start(stream.sparkSession, runtime.for_each_batch(verdicts, record), f"{folder}/checkpoint", interval)
+    writer = runtime.for_each_batch(verdicts, record)
+    return runtime.start(stream.sparkSession, writer, f"{folder}/checkpoint", interval)
 
 
 def read_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
