@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from riskframe.functions.literals import double, string
+from riskframe.functions.sql_text import double, string
 
 REPORTED_DECIMALS = 4
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from riskframe.functions.literals import double
+from riskframe.functions.sql_text import double
 
 MAX_DEGREES_OF_FREEDOM = 20
 

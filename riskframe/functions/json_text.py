@@ -2,49 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable
 
 from riskframe.functions.numbers import finite, parse_decimal
+from riskframe.functions.sql_text import let
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# Short enough to be finite as a double.
-_PLAIN_NUMBER = r"-?+(?:0|[1-9][0-9]{0,20}+)(?:\.[0-9]{1,30}+)?+"
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
-def plain_opening(body: str, keys: Sequence[str], nullable_keys: Collection[str]) -> str:
-    """The members after the opening brace, as far as they give plain numbers to `keys` or null to `nullable_keys`.
+def plain_numbers(body: str, keys: Iterable[str]) -> str:
+    """A struct with a double per key, and `unfit`, which is set if the body is broken or gives a key another type."""
+    schema = ", ".join([*(f"{key} double" for key in keys), "unfit string"])
+    return f"from_json({body}, '{schema}', map({_STRICT}, 'columnNameOfCorruptRecord', 'unfit'))"
 
-    Cutting them out leaves a body that is exactly as valid as before. Any order matches, that of `keys` fastest.
-    """
-    values = {key: f"(?:{_PLAIN_NUMBER}|null)" if key in nullable_keys else _PLAIN_NUMBER for key in keys}
-    members = "".join(rf'(?:"{key}": ?+{value}(?:, ?+(?=")|(?=\}})))?+' for key, value in values.items())
-    return rf"regexp_extract({body}, r'^\{{((?:{members})*+)', 1)"
-
-
-def plain_numbers(opening: str, keys: Sequence[str]) -> str:
-    """A `plain_opening` as a struct with one double per key."""
-    closing = f"""IF(endswith(rtrim({opening}), ','), '"":0}}', '}}')"""
-    return f"from_json(concat('{{', {opening}, {closing}), '{', '.join(f'{key} double' for key in keys)}')"
 
+def ends_at_first_brace(body: str) -> str:
+    """A cheap proof that nothing follows an object, which works for those without nested ones."""
+    return f"(endswith({body}, '}}') AND octet_length(substring_index({body}, '}}', 1)) = octet_length({body}) - 1)"
 
-def without_opening(body: str, opening: str) -> str:
-    return f"string(overlay(binary({body}), X'', 2, octet_length({opening})))"
 
-
-def object_members(body: str) -> str:
-    """The top-level members as a map of texts, repeated keys included; null unless the body is exactly one object.
+def is_object(body: str) -> str:
+    """Whether the body is exactly one object.
 
     `from_json` stops after the first value and would overlook trailing text. So the body is read as the first item
     of a list that must end with a marker, and the marker is the body's own hash, which the body cannot contain.
     """
     marker = f"string(xxhash64({body}))"
     listed = f"""concat('[', {body}, ',{{"end":"', {marker}, '"}}]')"""
-    items = f"from_json({listed}, 'array<map<string,string>>', {_STRICT})"
-    return f"transform(array({items}), items -> IF(size(items) = 2 AND items[1]['end'] = {marker}, items[0], NULL))[0]"
+    items = f"from_json({listed}, 'array<map<string,string>>', map({_STRICT}))"
+    return let("items", items, f"(size(items) = 2 AND items[0] IS NOT NULL AND items[1]['end'] = {marker}) IS TRUE")
 
 
-def member_texts(body: str, members: str) -> str:
-    """The values of `object_members`, with the strings "true" and "false" kept in quotes to tell them from booleans.
+def _texts(body: str, members: str) -> str:
+    """The values of `members`, with the strings "true" and "false" kept in quotes to tell them from booleans.
 
     Only bodies with such a value are read a second time, with both words spelt `null`: booleans vanish, strings stay.
     """
@@ -56,6 +46,13 @@ def member_texts(body: str, members: str) -> str:
         {texts})"""
 
 
+def member_texts(body: str, keys: str) -> str:
+    """For each of the array `keys`, the last value that a valid object gives it, as text; null if absent or null."""
+    looked_up = f"transform({keys}, key -> get(last_first.texts, int(array_position(last_first.keys, key)) - 1))"
+    last_first = f"struct(reverse(map_keys(members)) AS keys, reverse({_texts(body, 'members')}) AS texts)"
+    return let("members", f"from_json({body}, 'map<string,string>')", let("last_first", last_first, looked_up))
+
+
 def member_number(text: str) -> str:
     """The finite double in one of `member_texts`: a number, a string holding one, or a boolean as 1 or 0."""
     return f"CASE {text} WHEN 'true' THEN 1D WHEN 'false' THEN 0D ELSE {finite(parse_decimal(f'trim({text})'))} END"

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 # Spark's casts also accept "NaN", "1d", hexadecimal and padded text, so spellings are checked first.
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+INTEGER = r"[+-]?[0-9]++"
+DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
 _ZERO = r"[+-]?(?:0++\.?0*+|\.0++)(?:[eE][+-]?[0-9]++)?"
 
 
@@ -30,11 +30,11 @@ def is_bigint(value: str) -> str:
 def spells_bigint(text: str) -> str:
     """Whether the text is digits with an optional sign and fits 64 bits."""
     fits = f"octet_length({text}) < 19 OR try_cast({text} AS BIGINT) IS NOT NULL"
-    return f"(NOT contains({text}, '.') AND {_matches(text, _INTEGER)} AND ({fits}))"
+    return f"(NOT contains({text}, '.') AND {_matches(text, INTEGER)} AND ({fits}))"
 
 
 def spells_decimal(text: str) -> str:
-    return _matches(text, _DECIMAL)
+    return _matches(text, DECIMAL)
 
 
 def parse_decimal(text: str) -> str:
@@ -46,7 +46,7 @@ def parse_whole(text: str) -> str:
     """The bigint that text such as `7`, `-12.0` or `1e3` spells, keeping all 64 bits; otherwise null."""
     exact = f"try_cast({text} AS DECIMAL(38, 18))"
     return f"""CASE
-        WHEN {_matches(text, _INTEGER)} THEN try_cast({text} AS BIGINT)
+        WHEN {_matches(text, INTEGER)} THEN try_cast({text} AS BIGINT)
         WHEN {_matches(text, _ZERO)} THEN 0
         WHEN abs({parse_decimal(text)}) BETWEEN 1 AND 1e19 THEN IF({exact} % 1 = 0, try_cast({exact} AS BIGINT), NULL)
     END"""

@@ -1,4 +1,4 @@
-"""Python values spelt as SQL."""
+"""Small pieces of Spark SQL text."""
 
 from __future__ import annotations
 
@@ -21,3 +21,8 @@ def strings(texts: Iterable[str]) -> str:
 def double(value: float) -> str:
     """A double at full precision; without the suffix Spark would read a decimal."""
     return f"{float(value)!r}D"
+
+
+def let(name: str, value: str, result: str) -> str:
+    """`result` with `name` bound to `value`, which is evaluated once."""
+    return f"transform(array({value}), {name} -> {result})[0]"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import aggregate, derive, with_all_groups
 from riskframe.functions.decisions import DEFAULT_POLICY, Policy
-from riskframe.functions.literals import double, string, strings
+from riskframe.functions.sql_text import double, string, strings
 from riskframe.model.bundle import Bundle
 from riskframe.operators import explaining, ranking, requests, scoring
 from riskframe.operators.features import feature_vector

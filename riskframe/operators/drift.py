@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import aggregate, broadcast_if_small, derive, with_all_groups
 from riskframe.functions import distributions
-from riskframe.functions.literals import double, identifier, string, strings
 from riskframe.functions.numbers import is_finite
+from riskframe.functions.sql_text import double, identifier, string, strings
 from riskframe.operators.ordering import running_totals
 
 P_VALUE_DECIMALS = 6

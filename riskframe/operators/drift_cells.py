@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.frames import aggregate, derive, partition_by
-from riskframe.functions.literals import double
+from riskframe.functions.sql_text import double
 from riskframe.operators import drift
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 

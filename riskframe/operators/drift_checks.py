@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.frames import aggregate, broadcast_if_small, derive
-from riskframe.functions.literals import double
+from riskframe.functions.sql_text import double
 from riskframe.operators import drift, drift_cells
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 from riskframe.session import materialize

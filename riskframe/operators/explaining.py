@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.frames import aggregate, derive
 from riskframe.functions.decisions import REPORTED_DECIMALS
-from riskframe.functions.literals import strings
+from riskframe.functions.sql_text import strings
 from riskframe.functions.vectors import numbers_per_vector, per_vector
 from riskframe.model.batches import to_lists
 from riskframe.model.bundle import Bundle

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from riskframe.frames import aggregate
-from riskframe.functions.literals import identifier, string
 from riskframe.functions.numbers import without_nan
+from riskframe.functions.sql_text import identifier, string
 from riskframe.schema import APPLICATION_COLUMNS, EXTERNAL_SCORES, KEY, LABEL
 
 DAYS_PER_YEAR = 365

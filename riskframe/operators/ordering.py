@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.frames import aggregate, broadcast_if_small, partition_by
-from riskframe.functions.literals import double
+from riskframe.functions.sql_text import double
 from riskframe.session import materialize
 
 MAX_BRACKET_ROWS = 100_000

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from riskframe.frames import aggregate, derive, with_all_groups
-from riskframe.functions.literals import double, string, strings
 from riskframe.functions.numbers import finite
+from riskframe.functions.sql_text import double, string, strings
 from riskframe.operators.drift import observations
 from riskframe.operators.features import feature_vector
 from riskframe.operators.ranking import SKETCH_ACCURACY

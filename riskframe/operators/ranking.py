@@ -12,8 +12,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from riskframe.frames import aggregate, derive, partition_by
-from riskframe.functions.literals import double, string
 from riskframe.functions.numbers import is_finite
+from riskframe.functions.sql_text import double, string
 from riskframe.operators.ordering import running_totals
 from riskframe.schema import EXTERNAL_SCORES, KEY, LABEL
 

@@ -5,7 +5,8 @@ Apart from `distinct_requests`, everything here works row by row inside the JVM,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from riskframe.frames import computed_once, derive
 from riskframe.functions import json_text
-from riskframe.functions.literals import string, strings
-from riskframe.functions.numbers import is_bigint, is_finite, without_nan
+from riskframe.functions.numbers import finite, is_bigint, is_finite
+from riskframe.functions.sql_text import identifier, let, string, strings
 from riskframe.operators.features import EXTERNAL_SCORE_SUMMARY, MODEL_RATIOS
 from riskframe.schema import APPLICATION_COLUMNS
 
@@ -63,59 +64,54 @@ DERIVED_FEATURES = {
     "is_unemployed": "bigint(years_employed <= 0)",
 }
 
+_BODY = "request_body"
+_UNREADABLE = "double('nan')"
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Drop redelivered copies. They are merged map-side first, so a request sent a million times is no hot key."""
     return requests.dropDuplicates(["request_id"])
 
 
-def _with_members(requests: DataFrame) -> DataFrame:
-    """Read each body in two parts: `_plain`, a struct of the fields that open it, and `_later`, all other members.
+def _read_fields(requests: DataFrame) -> DataFrame:
+    """Add per field its number, null if absent and not finite if unreadable, and `extra_keys`, null without an object.
 
-    Callers mostly list their fields first and as plain numbers, which Spark reads straight into doubles. Only what
-    follows needs the slower treatment as text. `_later` is sorted by key and holds the last of a repeated key.
+    Fields are nearly always sent as plain numbers, which Spark reads straight into doubles. Only the other bodies
+    take the slower way through text.
     """
-    nullable = [field.name for field in FIELDS if field.nullable]
-    steps = {
-        "_opening": json_text.plain_opening("request_body", FIELD_NAMES, nullable),
-        "_plain": json_text.plain_numbers("_opening", FIELD_NAMES),
-        "_rest": json_text.without_opening("request_body", "_opening"),
-        "_members": f"IF(_rest = '{{}}', map(), {json_text.object_members('_rest')})",
-        "_texts": json_text.member_texts("_rest", "_members"),
-        "_sorted": "sort_array(transform(map_keys(_members), (key, i) -> struct(key, i, _texts[i] AS text)))",
-        "_later": "filter(_sorted, (member, i) -> NOT member.key <=> get(_sorted, i + 1).key)",
-    }
-    return requests.selectExpr("*", *(f"{sql} AS {name}" for name, sql in steps.items()))
+    fields = f"array({strings(FIELD_NAMES)})"
+    is_plain = "_plain IS NOT NULL AND _plain.unfit IS NULL"
+    is_object = f"{is_plain} AND {json_text.ends_at_first_brace(_BODY)} OR {json_text.is_object(_BODY)}"
+    number = f"IF(text IS NULL, NULL, coalesce({json_text.member_number('text')}, {_UNREADABLE}))"
+    through_text = f"transform({json_text.member_texts(_BODY, fields)}, text -> {number})"
+    plain = f"array({', '.join(f'_plain.{name}' for name in FIELD_NAMES)})"
+
+    def value(place: int, field: Field) -> str:
+        if_null = "NULL" if field.nullable else f"IF(array_contains(_keys, '{field.name}'), {_UNREADABLE}, NULL)"
+        return f"coalesce(_numbers[{place}], {if_null}) AS {field.name}"
+
+    read = requests.selectExpr(
+        "*",
+        f"{json_text.plain_numbers(_BODY, FIELD_NAMES)} AS _plain",
+        f"IF({is_object}, json_object_keys({_BODY}), NULL) AS _keys",
+        f"CASE WHEN _keys IS NULL THEN NULL WHEN {is_plain} THEN {plain} ELSE {through_text} END AS _numbers",
+        f"struct({', '.join(value(place, field) for place, field in enumerate(FIELDS))}) AS _fields",
+        f"sort_array(array_distinct(filter(_keys, key -> key NOT IN ({strings(FIELD_NAMES)})))) AS extra_keys",
+    )
+    return computed_once(read, "_fields", "extra_keys").select(*requests.columns, "_fields.*", "extra_keys")
 
 
-def _read_fields(requests: DataFrame) -> DataFrame:
-    """Add `extras`, null unless the body is an object, and per field its number: null if absent, NaN if unreadable."""
-    is_field = f"member.key IN ({strings(FIELD_NAMES)})"
-    is_blank = f"member.text IS NULL AND member.key IN ({strings(field.name for field in FIELDS if field.nullable)})"
-    number = f"IF({is_blank}, NULL, coalesce({json_text.member_number('member.text')}, double('nan')))"
-
-    def by_key(condition: str, value: str) -> str:
-        return f"map_from_entries(transform(filter(_later, member -> {condition}), member -> (member.key, {value})))"
-
-    merged = ", ".join(f"IF(map_contains_key(_sent, '{f}'), _sent['{f}'], _plain.{f}) AS {f}" for f in FIELD_NAMES)
-    read = _with_members(requests).selectExpr(
-        *requests.columns,
-        f"{by_key(is_field, number)} AS _sent",
-        f"CASE WHEN size(_sent) = 0 THEN _plain WHEN size(_sent) > 0 THEN struct({merged}) END AS _fields",
-        f"{by_key(f'NOT {is_field}', 'member.text')} AS extras",
-    )
-    return computed_once(read, "_fields", "extras").select(*requests.columns, "_fields.*", "extras")
+def _with_extras(requests: DataFrame) -> DataFrame:
+    """Add `extras`, the text of each of `extra_keys`. As a last step, it is computed only where a job looks at it."""
+    texts = f"IF(size(extra_keys) = 0, array(), {json_text.member_texts(_BODY, 'extra_keys')})"
+    return derive(requests, extras=f"map_from_arrays(extra_keys, {texts})")
 
 
 def parse(requests: DataFrame) -> DataFrame:
-    """Add `is_object`, a double per field, and the other top-level members as `extras` and sorted `extra_keys`."""
-    return _read_fields(requests).selectExpr(
-        *requests.columns,
-        "extras IS NOT NULL AS is_object",
-        *(f"{without_nan(name)} AS {name}" for name in FIELD_NAMES),
-        "extras",
-        "map_keys(extras) AS extra_keys",
-    )
+    """Add `is_object`, a double per field, and the other top-level members as sorted `extra_keys` and `extras`."""
+    numbers = (f"{finite(name)} AS {name}" for name in FIELD_NAMES)
+    is_object = "extra_keys IS NOT NULL AS is_object"
+    return _with_extras(_read_fields(requests).selectExpr(*requests.columns, is_object, *numbers, "extra_keys"))
 
 
 def _error(field: Field) -> str:
@@ -123,7 +119,7 @@ def _error(field: Field) -> str:
     name = field.name
     checks = [
         ("missing", field.required, f"{name} IS NULL"),
-        ("type", True, f"NOT {is_bigint(name)}" if field.kind == "bigint" else f"isnan({name})"),
+        ("type", True, f"NOT {is_bigint(name) if field.kind == 'bigint' else is_finite(name)}"),
         ("range", field.above is not None, f"{name} <= {field.above}"),
         ("range", field.below is not None, f"{name} >= {field.below}"),
     ]
@@ -133,27 +129,27 @@ def _error(field: Field) -> str:
 
 def _judge(fields: DataFrame, keep: Sequence[str]) -> DataFrame:
     errors = ", ".join(map(_error, sorted(FIELDS, key=lambda field: f"{field.name}:")))
-    judged = derive(fields, _errors=f"IF(extras IS NULL, 'body:malformed', concat_ws(',', {errors}))")
+    judged = derive(fields, _errors=f"IF(extra_keys IS NULL, 'body:malformed', concat_ws(',', {errors}))")
     values = {field: field.name if field.nullable else f"coalesce({field.name}, 0D)" for field in FIELDS}
     return derive(computed_once(judged, "_errors"), accepted="_errors = ''").selectExpr(
         *keep,
         "accepted",
         "IF(accepted, array(), split(_errors, ',')) AS errors",
         *(f"IF(accepted, {field.kind}({value}), NULL) AS {field.name}" for field, value in values.items()),
-        "extras",
-        "map_keys(extras) AS extra_keys",
+        "extra_keys",
     )
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """`parse`, plus sorted `errors` and `accepted`. Fields get their types and defaults, and are null if rejected."""
-    return _judge(_read_fields(requests), requests.columns)
+    return _with_extras(_judge(_read_fields(requests), requests.columns))
 
 
 def validate_columns(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`validate` for requests that have a numeric column per field instead of a body. Null stands for absent."""
-    numbers = (f"IF(NOT {is_finite(f'double({name})')}, double('nan'), {name}) AS {name}" for name in FIELD_NAMES)
-    return _judge(table.selectExpr(*keep, *numbers, "CAST(map() AS map<string, string>) AS extras"), keep)
+    numbers = (f"double({name}) AS {name}" for name in FIELD_NAMES)
+    judged = _judge(table.selectExpr(*keep, *numbers, "CAST(array() AS array<string>) AS extra_keys"), keep)
+    return derive(judged, extras="CAST(map() AS map<string, string>)")
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -170,22 +166,20 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where("NOT accepted").select("request_id", "requested_at", "request_body", "errors")
 
 
-def _with_numeric_extras(requests: DataFrame, case_sensitive: bool) -> DataFrame:
-    """Add the names and values of the extras that are numbers, the last in code point order first."""
-    name = "key" if case_sensitive else f"translate(key, '{ascii_uppercase}', '{ascii_lowercase}')"
-    numbers = f"transform_values(extras, (key, text) -> {json_text.member_number('text')})"
-    numeric = f"sort_array(map_entries(map_filter({numbers}, (key, number) -> number IS NOT NULL)), false)"
-    listed = requests.selectExpr(
-        "*",
-        f"{numeric} AS _numeric",
-        f"transform(_numeric.key, key -> {name}) AS _extra_names",
-        "_numeric.value AS _extra_numbers",
+def _with_numeric_extras(requests: DataFrame, names: Sequence[str], case_sensitive: bool) -> DataFrame:
+    """Add `_supplied`: per name, the number of the last extra in code point order that has this name and a number."""
+    if not names:
+        return requests
+    # Unlike `lower`, the flag and `translate` both fold ASCII letters only.
+    flag, key = ("", "key") if case_sensitive else ("(?i)", f"translate(key, '{ascii_uppercase}', '{ascii_lowercase}')")
+    any_name = string(f"{flag}^(?:{'|'.join(map(re.escape, names))})$")
+    named = f"map_filter(numbers, (key, number) -> number IS NOT NULL AND {key} = name)"
+    supplied = let(
+        "numbers",
+        f"transform_values(extras, (key, text) -> {json_text.member_number('text')})",
+        f"transform(array({strings(names)}), name -> array_max(map_entries({named})).value)",
     )
-    return computed_once(listed, "_extra_names", "_extra_numbers")
-
-
-def _extra(name: str) -> str:
-    return f"get(_extra_numbers, int(array_position(_extra_names, {string(name)})) - 1)"
+    return derive(requests, _supplied=f"IF(exists(extra_keys, key -> key RLIKE {any_name}), {supplied}, NULL)")
 
 
 def _spelling(feature: str, case_sensitive: bool) -> str:
@@ -200,6 +194,16 @@ def fields_among(feature_names: Sequence[str], case_sensitive: bool = False) ->
     return [name for name in feature_names if _spelling(name, case_sensitive) in FIELD_NAMES]
 
 
+def _feature_values(
+    requests: DataFrame, feature_names: Sequence[str], known: Mapping[str, str], case_sensitive: bool
+) -> tuple[DataFrame, list[str]]:
+    """SQL for each feature, from the `known` expressions or else from the extras, and the rows to evaluate it on."""
+    spellings = [_spelling(name, case_sensitive) for name in feature_names]
+    others = [spelling for spelling in spellings if spelling not in known]
+    values = {**known, **{spelling: f"_supplied[{place}]" for place, spelling in enumerate(others)}}
+    return _with_numeric_extras(requests, others, case_sensitive), [f"double({values[s]})" for s in spellings]
+
+
 def align_features(
     requests: DataFrame,
     feature_names: Sequence[str],
@@ -213,20 +217,14 @@ def align_features(
     names, so no lower-case field reaches them. With `keep_missing`, gaps stay null, as they were in training.
     """
     known = {**{name: name for name in FIELD_NAMES}, **DERIVED_FEATURES}
-
-    def value(feature: str) -> str:
-        spelling = _spelling(feature, case_sensitive)
-        found = f"double({known.get(spelling) or _extra(spelling)})"
-        return found if keep_missing else f"coalesce({found}, 0D)"
-
-    vector = f"array({', '.join(map(value, feature_names))}) AS {output}"
-    return _with_numeric_extras(requests, case_sensitive).selectExpr(*requests.columns, vector)
+    supplied, values = _feature_values(requests, feature_names, known, case_sensitive)
+    vector = ", ".join(value if keep_missing else f"coalesce({value}, 0D)" for value in values)
+    return supplied.selectExpr(*requests.columns, f"array({vector}) AS {output}")
 
 
 def sent_features(
     requests: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = (), case_sensitive: bool = False
 ) -> DataFrame:
     """One column per feature with what the caller sent for it, as a field or an extra. Nothing is derived."""
-    fields = fields_among(feature_names, case_sensitive)
-    columns = (f if f in fields else f"{_extra(_spelling(f, case_sensitive))} AS {f}" for f in feature_names)
-    return _with_numeric_extras(requests, case_sensitive).selectExpr(*keep, *columns)
+    supplied, values = _feature_values(requests, feature_names, {name: name for name in FIELD_NAMES}, case_sensitive)
+    return supplied.selectExpr(*keep, *(f"{value} AS {identifier(name)}" for name, value in zip(feature_names, values)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.frames import aggregate, derive, literal_rows
 from riskframe.functions.decisions import reported
-from riskframe.functions.literals import double, string
+from riskframe.functions.sql_text import double, string
 from riskframe.operators import drift, requests
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 from riskframe.session import materialize

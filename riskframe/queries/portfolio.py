@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.frames import derive
-from riskframe.functions.literals import string
+from riskframe.functions.sql_text import string
 from riskframe.model.bundle import Bundle
 from riskframe.operators import audits, explaining, scoring
 from riskframe.plans import training

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.decisions import DEFAULT_POLICY
-from riskframe.functions.literals import double
+from riskframe.functions.sql_text import double
 from riskframe.model.bundle import Bundle
 from riskframe.model.forest import Forest
 from riskframe.operators import explaining, features, scoring, splits

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.frames import collect_bounded, literal_rows
-from riskframe.functions.literals import strings
+from riskframe.functions.sql_text import strings
 from riskframe.model.bundle import MAX_KNOTS, MAX_NODES, Bundle, Calibration, Member
 from riskframe.model.forest import LEAF, NODE_DTYPE, Forest
 from riskframe.session import concurrently

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.frames import aggregate, broadcast_if_small, derive
 from riskframe.functions import csv_text
-from riskframe.functions.literals import strings
 from riskframe.functions.numbers import is_finite, parse_decimal, parse_whole
+from riskframe.functions.sql_text import strings
 from riskframe.schema import APPLICATION_COLUMNS, KEY, LABEL
 from riskframe.session import materialize
 from riskframe.sources import tables
@@ -64,7 +64,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     return aggregate(
         derive(texts, column_no="place + 1L", value=csv_text.present("text")),
         ["file_name", "column_no", "column_name"],
-        column_type=csv_text.inferred_type("value"),
+        column_type=f"coalesce({csv_text.narrowest_type('value')}, '{csv_text.TYPE_WITHOUT_VALUES}')",
         n_rows="count_if(line_no > 1)",
         n_missing="count_if(line_no > 1 AND value IS NULL)",
     )

@@ -15,14 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.frames import aggregate
-from riskframe.functions.literals import identifier
+from riskframe.functions.sql_text import identifier
 from riskframe.session import concurrently
 from riskframe.sources import files
 
 SNAPSHOT_INTERVAL = 32
 
 _VERSION_DIGITS = 10
-_VERSION_FOLDER = "v" + "[0-9]" * _VERSION_DIGITS + "-*"
 
 
 def table_path(location: str, name: str) -> str:
@@ -38,28 +37,33 @@ def read_tables(spark: SparkSession, location: str, names: Sequence[str]) -> lis
     return concurrently(spark, *(partial(read_table, spark, location, name) for name in names))
 
 
-def versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folder of each finished version, by rising number."""
-    names = (marker.split("/")[-2] for marker in files.matching(spark, path, f"{_VERSION_FOLDER}/_SUCCESS"))
+def _name_pattern(number: int | None) -> str:
+    return f"v{'[0-9]' * _VERSION_DIGITS if number is None else str(number).zfill(_VERSION_DIGITS)}-*"
+
+
+def versions(spark: SparkSession, path: str, number: int | None = None) -> dict[int, str]:
+    """The folder of each finished version by rising number. Asking for one `number` spares a look into all others."""
+    names = (marker.split("/")[-2] for marker in files.matching(spark, path, f"{_name_pattern(number)}/_SUCCESS"))
     return {int(name[1 : 1 + _VERSION_DIGITS]): f"{path}/{name}" for name in names}
 
 
-def version_before(spark: SparkSession, path: str, number: int) -> str | None:
-    """The folder of the last finished version below `number`, which a replayed batch must start from again."""
-    earlier = [folder for version, folder in versions(spark, path).items() if version < number]
-    return earlier[-1] if earlier else None
+def version_folder(spark: SparkSession, path: str, number: int) -> str | None:
+    return versions(spark, path, number).get(number)
+
+
+def _next_number(spark: SparkSession, path: str) -> int:
+    return max(versions(spark, path), default=-1) + 1
 
 
 def write_version(
     rows: DataFrame, path: str, number: int | None = None, file_format: str = "parquet", partition: str | None = None
 ) -> str:
     """Store `rows` as the next version, or as version `number` unless that is finished already; return its folder."""
-    finished = versions(rows.sparkSession, path)
     if number is None:
-        number = max(finished, default=-1) + 1
-    if number in finished:
-        return finished[number]
-    folder = f"{path}/v{number:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex[:8]}"
+        number = _next_number(rows.sparkSession, path)
+    elif finished := version_folder(rows.sparkSession, path, number):
+        return finished
+    folder = f"{path}/{_name_pattern(number).replace('*', uuid.uuid4().hex[:8])}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.save(folder, file_format, partitionBy=partition)
     return folder
@@ -74,7 +78,7 @@ def latest_folder(spark: SparkSession, path: str) -> str:
     """The newest finished version, or `path` itself if it holds plain files from another writer."""
     if finished := versions(spark, path):
         return finished[max(finished)]
-    if not files.exists(spark, path) or files.matching(spark, path, _VERSION_FOLDER):
+    if not files.exists(spark, path) or files.matching(spark, path, _name_pattern(None)):
         raise FileNotFoundError(f"No finished table at {path}")
     return path
 
@@ -93,10 +97,9 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert(changes: DataFrame, path: str, keys: Sequence[str], number: int | None = None) -> None:
     """Store changed rows as a version. Every `SNAPSHOT_INTERVAL`-th version takes along all unchanged rows too."""
-    finished = versions(changes.sparkSession, path)
     if number is None:
-        number = max(finished, default=-1) + 1
-    if finished and number % SNAPSHOT_INTERVAL == 0:
+        number = _next_number(changes.sparkSession, path)
+    if number > 0 and number % SNAPSHOT_INTERVAL == 0:
         unchanged = read_upserted(changes.sparkSession, path, keys).join(changes, list(keys), "left_anti")
         changes = changes.unionByName(unchanged)
     write_version(changes, path, number)

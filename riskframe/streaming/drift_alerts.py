@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.frames import aggregate, derive, literal_rows
-from riskframe.functions.literals import string
+from riskframe.functions.sql_text import string
 from riskframe.operators import drift, drift_cells, drift_checks, requests
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 from riskframe.operators.ordering import number_rows
@@ -62,7 +62,7 @@ class _Watch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = spark.read.parquet(tables.version_before(spark, f"{self.folder}/cells", batch_id + 1))
+        before = spark.read.parquet(tables.version_folder(spark, f"{self.folder}/cells", batch_id))
         n_before = before.selectExpr("coalesce(max(n_logged), 0)").collect()[0][0]
         numbered, n_new = number_rows(batch, ["request_id"], "log_no", start=n_before + 1)
         first_check, last_check = n_before // self.every + 1, (n_before + n_new) // self.every

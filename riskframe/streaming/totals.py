@@ -58,7 +58,7 @@ def start_rejection_counts(stream: DataFrame, folder: str, interval: str | None
             "1L AS n_requests",
             "request_id AS first_request_id",
         )
-        if earlier := tables.version_before(validated.sparkSession, f"{folder}/counts", batch_id):
+        if earlier := tables.version_folder(validated.sparkSession, f"{folder}/counts", batch_id - 1):
             outcomes = outcomes.unionByName(validated.sparkSession.read.schema(outcomes.schema).parquet(earlier))
         counts = aggregate(
             outcomes, _OUTCOME_KEYS, n_requests="sum(n_requests)", first_request_id="min(first_request_id)"

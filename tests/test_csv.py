@@ -16,8 +16,31 @@ def lines_of(spark, *texts: str):
     return literal_rows(spark, rows, "file_name string, line_no bigint, line_text string")
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, 10**6])
-def test_each_column_gets_the_narrowest_type(spark, tmp_path, caplog, split_above_bytes):
+@pytest.fixture(params=["small", "large"])
+def source_size(request, monkeypatch):
+    """Treat the source once as small and once as large, with its types guessed from one record."""
+    if request.param == "large":
+        monkeypatch.setattr("riskframe.sources.csv_tables.SMALL_SOURCE_BYTES", 0)
+        monkeypatch.setattr("riskframe.sources.csv_tables.RECORDS_PER_GUESS", 1)
+
+
+@pytest.mark.parametrize(
+    ("last_line", "types"),
+    [
+        ('NA,7,"",", x"', "bigint double double string"),
+        ("2.5,1,,x", "double double double string"),
+        ("99999999999999999999,1,,x", "double double double string"),
+        ('"2",one,3', "bigint string bigint string"),
+        ("a,b,c,d", "string string string string"),
+    ],
+)
+def test_the_last_line_can_still_change_the_types(spark, tmp_path, source_size, last_line, types):
+    (tmp_path / "t.csv").write_text(f"a,b,c,d\n1,0.5,NA,x\n{last_line}\n")
+    table = read_csv(spark, str(tmp_path / "t.csv"))
+    assert [kind for _, kind in table.dtypes] == types.split() and len(table.collect()) == 2
+
+
+def test_each_column_gets_the_narrowest_type(spark, tmp_path, caplog, source_size):
     source = tmp_path / "t.csv"
     source.write_text(
         "ID,Huge,Mixed,Blank,Padded,Note\n"
@@ -26,7 +49,7 @@ def test_each_column_gets_the_narrowest_type(spark, tmp_path, caplog, split_abov
         "3\n"
         "four,1,1,1,1,1,surplus\n"
     )
-    table = read_csv(spark, str(source), split_above_bytes)
+    table = read_csv(spark, str(source))
     assert table.columns == ["id", "huge", "mixed", "blank", "padded", "note"]
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "double", "string", "string"]
     expected = [(-1, 2.0**63, 1.0, None, " 5", 'a "b", c\\'), (2, 1.0, 0.001, None, "6", None), (3, *[None] * 5)]
@@ -35,11 +58,11 @@ def test_each_column_gets_the_narrowest_type(spark, tmp_path, caplog, split_abov
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_line_breaks_inside_quotes_survive(spark, tmp_path, line_end):
+def test_line_breaks_inside_quotes_survive(spark, tmp_path, source_size, line_end):
     notes = ["two\nlines", "old\rstyle", "both\r\nkinds", " Größe 😀 ", "#hash"]
     lines = ["note,id", *(f'"{note}",{number}' for number, note in enumerate(notes)), ""]
     (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
-    table = read_csv(spark, str(tmp_path / "t.csv"), split_above_bytes=0)
+    table = read_csv(spark, str(tmp_path / "t.csv"))
     assert_same_rows(table, [(note.replace(line_end, "\n"), number) for number, note in enumerate(notes)])
 
 
