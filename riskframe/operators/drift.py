@@ -45,9 +45,10 @@ DEFAULT_RULES = DriftRules()
 
 def observations(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The finite values of `features` as rows of (feature, feature_value). Adding 0 turns -0 into 0."""
-    pairs = ", ".join(f"{string(name)}, double({identifier(name)}) + 0D" for name in features)
-    stack = f"stack({len(features)}, {pairs})" if features else "stack(1, string(NULL), double(NULL))"
-    return table.selectExpr(*keep, f"{stack} AS (feature, feature_value)").where(is_finite("feature_value"))
+    values = ", ".join(f"double({identifier(name)}) + 0D" for name in features)
+    exploded = table.selectExpr(*keep, f"posexplode(CAST(array({values}) AS array<double>)) AS (_place, feature_value)")
+    feature = f"string(array({strings(features)})[_place]) AS feature"
+    return exploded.where(is_finite("feature_value")).selectExpr(*keep, feature, "feature_value")
 
 
 def as_baseline(values: DataFrame) -> DataFrame:

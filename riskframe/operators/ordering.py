@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import aggregate, broadcast_if_small, partition_by
 from riskframe.functions.sql_text import double
-from riskframe.session import materialize
+from riskframe.session import materialize, shuffle_partitions
 
 MAX_BRACKET_ROWS = 100_000
 _GRID_STEPS = 256
@@ -75,7 +75,7 @@ def running_totals(
 
     within = f"{partition_by([*by, '_slice'])} ORDER BY {', '.join(f'{name} {direction}' for name in order_by)}"
     # Hashing would put several slices into some tasks and none into others.
-    local = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").selectExpr(
+    local = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").selectExpr(
         "*",
         part,
         *(f"sum({name}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS _local_{name}" for name in sums),

@@ -29,9 +29,9 @@ def out_of_fold_probability(forests: Sequence[Forest], width: int, vector: str =
 
     def compute(columns: np.ndarray) -> np.ndarray:
         margins = np.zeros(columns.shape[1])
-        for fold, forest in enumerate(forests):
+        for fold in np.unique(columns[-1]):
             mine = np.flatnonzero(columns[-1] == fold)
-            margins[mine] = forest.margin(columns.take(mine, axis=1))
+            margins[mine] = forests[int(fold)].margin(columns.take(mine, axis=1))
         return sigmoid(margins)
 
     return number_per_vector(compute, f"array_append({vector}, double(fold))", width + 1)

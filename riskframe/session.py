@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,23 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("riskframe").config(map=SESSION_DEFAULTS)
     if master:
-        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local(master) else {})
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if master.startswith("local") else {})
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def _is_local(master: str) -> bool:
-    return master == "local" or master.startswith("local[")
-
-
 def scratch_root(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may fall back to a temporary one."""
+    """The folder that all executors share, made ready for checkpoints. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not _is_local(context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="riskframe-")
-    if not context.getCheckpointDir():
+    if urlparse(root).path not in (context.getCheckpointDir() or ()):
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -68,6 +65,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
