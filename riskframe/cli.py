@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.model.bundle import Bundle
 from riskframe.model.growth import BoostingParams
-from riskframe.operators import audits
+from riskframe.operators import backtests
 from riskframe.operators.drift import DriftRules
+from riskframe.operators.request_features import Alignment
 from riskframe.plans import feature_table, ingest, lifecycle, monitoring, scoring, training
 from riskframe.plans.workspace import Workspace
 from riskframe.queries import catalog
 from riskframe.session import build_session
 from riskframe.sources import answers, bundles, runs, tables
+from riskframe.sources.request_files import read_requests
 from riskframe.streaming import drift_alerts, runtime, totals
 from riskframe.streaming.scoring import answers_path, start_scoring
 
 _ROWS_SHOWN = 40
+_REQUESTS_HELP = "a Parquet table of requests, or a .jsonl file with one request body per line"
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -40,9 +43,8 @@ def _params(args: Namespace) -> BoostingParams:
 
 
 def _options(args: Namespace) -> scoring.ScoringOptions:
-    return scoring.ScoringOptions(
-        explain=not args.no_reasons, case_sensitive=args.case_sensitive, keep_missing=args.keep_missing
-    )
+    alignment = Alignment(args.case_sensitive, args.keep_missing)
+    return scoring.ScoringOptions(alignment=alignment, explain=not args.no_reasons)
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -77,7 +79,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.method == "cross-fit":
         return training.train_cross_fitted(table, args.workspace, _params(args), args.exclude).summary
     bundle, split = training.train_on_disjoint_slices(table, args.workspace, _params(args), args.exclude)
-    return audits.evaluate_bundles(split.holdout(table), [bundle])
+    return backtests.evaluate_bundles(split.holdout(table), [bundle])
 
 
 def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -87,7 +89,7 @@ def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a table of requests."""
-    raw = tables.read_latest(spark, args.requests)
+    raw = read_requests(spark, args.requests)
     results = scoring.score_requests(raw, _bundle(spark, args), args.workspace.answers, _options(args))
     if args.responses:
         answers.write_responses(results, args.workspace.responses)
@@ -114,7 +116,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, train, score and check for drift, going on after the last finished stage."""
-    lifecycle.run_all(spark, args.sources, tables.read_latest(spark, args.requests), args.workspace, _params(args))
+    lifecycle.run_all(spark, args.sources, read_requests(spark, args.requests), args.workspace, _params(args))
     return tables.read_latest(spark, args.workspace.drift_verdict)
 
 
@@ -188,7 +190,7 @@ def build_parser() -> ArgumentParser:
     add("runs", _runs)
 
     score = add("score", _score, _add_model_option, _add_scoring_options)
-    score.add_argument("requests", help="a Parquet table of requests")
+    score.add_argument("requests", help=_REQUESTS_HELP)
     score.add_argument("--responses", action="store_true", help="also write the results as JSON lines")
     add("status", _status, _add_model_option, _add_log_option)
     add("drift", _drift, _add_log_option).add_argument("--retrain-share", type=float, default=DriftRules.retrain_share)
@@ -198,7 +200,7 @@ def build_parser() -> ArgumentParser:
 
     run_all = add("run-all", _run_all, _add_training_options)
     run_all.add_argument("sources", help="the folder of CSV sources")
-    run_all.add_argument("requests", help="a Parquet table of requests")
+    run_all.add_argument("requests", help=_REQUESTS_HELP)
 
     stream = add("stream", _stream, _add_model_option, _add_scoring_options)
     stream.add_argument("job", choices=["score", "alerts", "decisions", "rejections", "installments"])

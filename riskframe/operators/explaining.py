@@ -108,3 +108,41 @@ def attribution_by_value(explained: DataFrame, feature_names: Sequence[str], n_b
         max_attribution="max(highest)",
     )
     return bands.selectExpr(_feature_at("place", feature_names), *bands.columns[1:])
+
+
+def adverse_reason_counts(decided: DataFrame, bundle: Bundle) -> DataFrame:
+    """How often each feature is cited against rows that were not approved. Approved ones are never explained."""
+    cited = with_reasons(decided.where("decision != 'APPROVE'"), bundle).selectExpr(
+        "decision", "posexplode_outer(filter(top_risk_factors, r -> r.direction = 'increases_risk')) AS (place, reason)"
+    )
+    # Every request has one leading row, even without an adverse reason, so these add up to the decision's requests.
+    counts = aggregate(
+        derive(cited, feature="reason.feature"),
+        ["decision", "feature"],
+        n_requests="count(*)",
+        n_first="count_if(coalesce(place, 0) = 0)",
+        mean_impact="avg(reason.impact)",
+    )
+    shares = derive(counts, request_share="n_requests / sum(n_first) OVER (PARTITION BY decision)")
+    return shares.where("feature IS NOT NULL").select(
+        "decision", "feature", "n_requests", "n_first", "request_share", "mean_impact"
+    )
+
+
+def split_importance(models: DataFrame, nodes: DataFrame, n_features: int = 10) -> DataFrame:
+    """Each model's most used features by their share of its splits; ties keep the model's feature order."""
+    keys = ["model_name", "feature"]
+    used = aggregate(derive(nodes.where("left_no != -1"), feature="split_feature"), keys, n_splits="count(*)")
+    listed = models.selectExpr("model_name", "posexplode(feature_names) AS (place, feature)")
+    ranked = (
+        listed.join(used, keys, "left")
+        .fillna(0, ["n_splits"])
+        .selectExpr(
+            "model_name",
+            "bigint(row_number() OVER (PARTITION BY model_name ORDER BY n_splits DESC, place)) AS rank_no",
+            "feature",
+            "n_splits",
+            "bround(try_divide(100D * n_splits, sum(n_splits) OVER (PARTITION BY model_name)), 2) AS importance_pct",
+        )
+    )
+    return ranked.where(f"rank_no <= {n_features}")

@@ -1,23 +1,19 @@
-"""From raw JSON scoring requests to validated fields and model vectors.
+"""From raw JSON scoring requests to validated fields.
 
 Apart from `distinct_requests`, everything here works row by row inside the JVM, on tables and streams alike.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
 from riskframe.frames import computed_once, derive
 from riskframe.functions import json_text
 from riskframe.functions.numbers import finite, is_bigint, is_finite
-from riskframe.functions.sql_text import identifier, let, string, strings
-from riskframe.operators.features import EXTERNAL_SCORE_SUMMARY, MODEL_RATIOS
-from riskframe.schema import APPLICATION_COLUMNS
+from riskframe.functions.sql_text import strings
 
 
 @dataclass(frozen=True)
@@ -57,13 +53,6 @@ FIELDS = (
 )
 FIELD_NAMES = tuple(field.name for field in FIELDS)
 
-# Unlike in training, a divisor is raised to 1 rather than giving null, and no time in a job means unemployed.
-DERIVED_FEATURES = {
-    **{name: f"{top} / greatest({bottom}, 1D)" for name, (top, bottom) in MODEL_RATIOS.items()},
-    **EXTERNAL_SCORE_SUMMARY,
-    "is_unemployed": "bigint(years_employed <= 0)",
-}
-
 _BODY = "request_body"
 _UNREADABLE = "double('nan')"
 
@@ -128,6 +117,7 @@ def _error(field: Field) -> str:
 
 
 def _judge(fields: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Check the numbers of `_read_fields`. The checks are listed in the order that sorts their errors."""
     errors = ", ".join(map(_error, sorted(FIELDS, key=lambda field: f"{field.name}:")))
     judged = derive(fields, _errors=f"IF(extra_keys IS NULL, 'body:malformed', concat_ws(',', {errors}))")
     values = {field: field.name if field.nullable else f"coalesce({field.name}, 0D)" for field in FIELDS}
@@ -153,6 +143,7 @@ def validate_columns(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
+    """The valid requests as the prediction log keeps them: typed fields and extras, without the body."""
     return validated.where("accepted").drop("accepted", "errors", "request_body")
 
 
@@ -163,68 +154,5 @@ def verdicts(validated: DataFrame) -> DataFrame:
 
 
 def rejected(validated: DataFrame) -> DataFrame:
+    """The invalid requests as a quarantine keeps them."""
     return validated.where("NOT accepted").select("request_id", "requested_at", "request_body", "errors")
-
-
-def _with_numeric_extras(requests: DataFrame, names: Sequence[str], case_sensitive: bool) -> DataFrame:
-    """Add `_supplied`: per name, the number of the last extra in code point order that has this name and a number."""
-    if not names:
-        return requests
-    # Unlike `lower`, the flag and `translate` both fold ASCII letters only.
-    flag, key = ("", "key") if case_sensitive else ("(?i)", f"translate(key, '{ascii_uppercase}', '{ascii_lowercase}')")
-    any_name = string(f"{flag}^(?:{'|'.join(map(re.escape, names))})$")
-    named = f"map_filter(numbers, (key, number) -> number IS NOT NULL AND {key} = name)"
-    supplied = let(
-        "numbers",
-        f"transform_values(extras, (key, text) -> {json_text.member_number('text')})",
-        f"transform(array({strings(names)}), name -> array_max(map_entries({named})).value)",
-    )
-    return derive(requests, _supplied=f"IF(exists(extra_keys, key -> key RLIKE {any_name}), {supplied}, NULL)")
-
-
-def _spelling(feature: str, case_sensitive: bool) -> str:
-    """The key that supplies a feature. In exact case, columns of the application file go by their header names."""
-    if not case_sensitive:
-        return feature.lower()
-    return feature.upper() if feature.lower() in APPLICATION_COLUMNS else feature
-
-
-def fields_among(feature_names: Sequence[str], case_sensitive: bool = False) -> list[str]:
-    """The features that a request field supplies."""
-    return [name for name in feature_names if _spelling(name, case_sensitive) in FIELD_NAMES]
-
-
-def _feature_values(
-    requests: DataFrame, feature_names: Sequence[str], known: Mapping[str, str], case_sensitive: bool
-) -> tuple[DataFrame, list[str]]:
-    """SQL for each feature, from the `known` expressions or else from the extras, and the rows to evaluate it on."""
-    spellings = [_spelling(name, case_sensitive) for name in feature_names]
-    others = [spelling for spelling in spellings if spelling not in known]
-    values = {**known, **{spelling: f"_supplied[{place}]" for place, spelling in enumerate(others)}}
-    return _with_numeric_extras(requests, others, case_sensitive), [f"double({values[s]})" for s in spellings]
-
-
-def align_features(
-    requests: DataFrame,
-    feature_names: Sequence[str],
-    case_sensitive: bool = False,
-    keep_missing: bool = False,
-    output: str = "features",
-) -> DataFrame:
-    """Add the vector that a model expects: per name a derived feature, else a field, else a numeric extra, else 0.
-
-    With `case_sensitive`, the columns that come straight from the application file go by their upper-case header
-    names, so no lower-case field reaches them. With `keep_missing`, gaps stay null, as they were in training.
-    """
-    known = {**{name: name for name in FIELD_NAMES}, **DERIVED_FEATURES}
-    supplied, values = _feature_values(requests, feature_names, known, case_sensitive)
-    vector = ", ".join(value if keep_missing else f"coalesce({value}, 0D)" for value in values)
-    return supplied.selectExpr(*requests.columns, f"array({vector}) AS {output}")
-
-
-def sent_features(
-    requests: DataFrame, feature_names: Sequence[str], keep: Sequence[str] = (), case_sensitive: bool = False
-) -> DataFrame:
-    """One column per feature with what the caller sent for it, as a field or an extra. Nothing is derived."""
-    supplied, values = _feature_values(requests, feature_names, {name: name for name in FIELD_NAMES}, case_sensitive)
-    return supplied.selectExpr(*keep, *(f"{value} AS {identifier(name)}" for name, value in zip(feature_names, values)))

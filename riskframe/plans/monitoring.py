@@ -13,6 +13,7 @@ from riskframe.functions.decisions import reported
 from riskframe.functions.sql_text import double, string
 from riskframe.operators import drift, requests
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
+from riskframe.operators.request_features import DEFAULT_ALIGNMENT, Alignment, sent_features
 from riskframe.session import materialize
 from riskframe.sources import tables
 
@@ -35,7 +36,7 @@ def baseline_values(baseline: DataFrame) -> DataFrame:
 
 def logged_values(log: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """What accepted requests sent for the baseline's features."""
-    return drift.observations(requests.sent_features(log, features, keep), features, keep)
+    return drift.observations(sent_features(log, features, keep), features, keep)
 
 
 def request_value_counts(log: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -43,13 +44,13 @@ def request_value_counts(log: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def request_drift(
-    log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES, case_sensitive: bool = False
+    log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES, alignment: Alignment = DEFAULT_ALIGNMENT
 ) -> DataFrame:
     """The fitting test of each request field, and of any other feature that some request supplied as an extra."""
     features = baseline.columns
-    sent = requests.sent_features(log, features, case_sensitive=case_sensitive)
+    sent = sent_features(log, features, alignment=alignment)
     counts = drift.value_counts(baseline_values(baseline), drift.observations(sent, features))
-    always_shared = requests.fields_among(features, case_sensitive)
+    always_shared = alignment.fields_among(features)
     return drift.drift_report(drift.feature_drift(counts, features, always_shared, rules))
 
 
@@ -106,7 +107,7 @@ def weekly_drift(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAUL
     """
     keys = ["week_start", "feature"]
     dated = derive(log, week_start="trunc(to_date(requested_at), 'week')")
-    sent = materialize(requests.sent_features(dated, baseline.columns, ["week_start"]))
+    sent = materialize(sent_features(dated, baseline.columns, ["week_start"]))
     shared = ", ".join(
         string(name) if name in requests.FIELD_NAMES else f"IF(count({name}) > 0, {string(name)}, NULL)"
         for name in baseline.columns

@@ -14,7 +14,7 @@ from riskframe.frames import derive, literal_rows
 from riskframe.model.bundle import Bundle, Calibration, Member
 from riskframe.model.forest import Forest
 from riskframe.model.growth import BoostingParams
-from riskframe.operators import audits, explaining, ranking, scoring, splits
+from riskframe.operators import explaining, ranking, scoring, splits
 from riskframe.operators.boosting import DEFAULT_PARAMS, fit_forest, fit_forests
 from riskframe.operators.calibration import fit_calibrations
 from riskframe.operators.features import feature_matrix, feature_names
@@ -133,7 +133,7 @@ def study(
     scores = run.holdout_scores
     thresholds, ranked = concurrently(spark, lambda: ranking.thresholds(scores), lambda: ranking.review_order(scores))
     reports = {
-        "importances": audits.split_importance(*bundles.as_model_tables(spark, run.bundle)),
+        "importances": explaining.split_importance(*bundles.as_model_tables(spark, run.bundle)),
         "roc_curve": ranking.roc_curve(thresholds),
         "cap_curve": ranking.cap_curve(ranked),
         "cap_baselines": ranking.cap_baselines(scores),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import drift, drift_cells, features
 from riskframe.operators.drift import DEFAULT_RULES
+from riskframe.operators.request_features import Alignment
 from riskframe.operators.requests import FIELD_NAMES
 from riskframe.plans import monitoring
 from riskframe.queries import inputs
@@ -82,7 +83,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_case_sensitive_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift report if feature names had to match in letter case, which leaves seven request fields unwatched."""
-    return monitoring.request_drift(*_log_and_baseline(spark, data_dir), case_sensitive=True)
+    return monitoring.request_drift(*_log_and_baseline(spark, data_dir), alignment=Alignment(case_sensitive=True))
 
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.frames import derive
 from riskframe.functions.sql_text import string
 from riskframe.model.bundle import Bundle
-from riskframe.operators import audits, explaining, scoring
+from riskframe.operators import backtests, explaining, replays, scoring
 from riskframe.plans import training
 from riskframe.plans.feature_table import load_feature_table
 from riskframe.queries import inputs
@@ -67,18 +67,18 @@ def sampled_attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored model's ten most used features, by their share of its splits."""
-    return audits.split_importance(*bundles.model_tables(spark, data_dir))
+    return explaining.split_importance(*bundles.model_tables(spark, data_dir))
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area, Gini, average precision, best threshold and capture rate of every stored model on the holdout."""
-    return audits.evaluate_bundles(*inputs.gather(spark, data_dir, inputs.holdout_rows, bundles.read_bundles))
+    return backtests.evaluate_bundles(*inputs.gather(spark, data_dir, inputs.holdout_rows, bundles.read_bundles))
 
 
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run table with one evaluation per stored model. The live model's run is recorded twice, as a retry would."""
     holdout, stored = inputs.gather(spark, data_dir, inputs.holdout_rows, bundles.read_bundles)
-    evaluations = audits.bundle_metrics(audits.score_with_each(holdout, stored), stored).collect()
+    evaluations = backtests.bundle_metrics(backtests.score_with_each(holdout, stored), stored).collect()
     path = scratch_folder(spark, "runs")
     for run in [*evaluations, *(run for run in evaluations if run.model_name == inputs.LIVE)]:
         runs.record_run(spark, path, run.model_name, {name: run[name] for name in ("holdout_auc", "gini", "ap")})
@@ -104,24 +104,24 @@ def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking and calibration of the live model within applicant groups of the holdout."""
-    return audits.segment_metrics(scoring.decide(*_live_vectors(spark, data_dir, inputs.holdout_rows)))
+    return backtests.segment_metrics(scoring.decide(*_live_vectors(spark, data_dir, inputs.holdout_rows)))
 
 
 def boosting_stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How holdout quality grows with the number of trees."""
-    return audits.boosting_stage_metrics(*inputs.gather(spark, data_dir, inputs.holdout_rows, inputs.live_bundle))
+    return backtests.boosting_stage_metrics(*inputs.gather(spark, data_dir, inputs.holdout_rows, inputs.live_bundle))
 
 
 def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a predicted 35% means about 35% defaults in the holdout, before and after calibration."""
-    return audits.calibration_reliability(scoring.predict(*_live_vectors(spark, data_dir, inputs.holdout_rows)))
+    return backtests.calibration_reliability(scoring.predict(*_live_vectors(spark, data_dir, inputs.holdout_rows)))
 
 
 def decision_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A back-test of the decision rules on the holdout."""
-    return audits.decision_outcomes(scoring.decide(*_live_vectors(spark, data_dir, inputs.holdout_rows)))
+    return backtests.decision_outcomes(scoring.decide(*_live_vectors(spark, data_dir, inputs.holdout_rows)))
 
 
 def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application scored from the feature table and again as a request, side by side."""
-    return audits.serving_skew(*inputs.gather(spark, data_dir, load_feature_table, inputs.live_bundle))
+    return replays.serving_skew(*inputs.gather(spark, data_dir, load_feature_table, inputs.live_bundle))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import audits, requests
+from riskframe.operators import explaining, replays, requests
+from riskframe.operators.request_features import Alignment, align_features, derived_features
+from riskframe.operators.scoring import decide
 from riskframe.plans import monitoring, scoring
 from riskframe.queries import inputs
 from riskframe.session import materialize, scratch_folder
@@ -36,14 +38,13 @@ def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six features that scoring derives from an accepted request."""
-    derived = (f"{sql} AS {name}" for name, sql in requests.DERIVED_FEATURES.items())
-    return inputs.accepted_requests(spark, data_dir).selectExpr("request_id", *derived)
+    return derived_features(inputs.accepted_requests(spark, data_dir))
 
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request as the vector that the live model expects."""
     accepted, live = _accepted_and_live(spark, data_dir)
-    return requests.align_features(accepted, live.feature_names).select("request_id", "features")
+    return align_features(accepted, live.feature_names).select("request_id", "features")
 
 
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +70,21 @@ def scoring_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_case_sensitive_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions if feature names had to match in letter case, which loses seven inputs, and which of them change."""
-    return audits.alignment_effect(*_accepted_and_live(spark, data_dir), case_sensitive=True)
+    return replays.alignment_effect(*_accepted_and_live(spark, data_dir), Alignment(case_sensitive=True))
 
 
 def score_with_gaps_kept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions if absent features reached the model as missing, as in training, and which of them change."""
-    return audits.alignment_effect(*_accepted_and_live(spark, data_dir), keep_missing=True)
+    return replays.alignment_effect(*_accepted_and_live(spark, data_dir), Alignment(keep_missing=True))
 
 
 def decline_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverse reasons given for declined and manually reviewed requests."""
-    return audits.adverse_reason_counts(*_accepted_and_live(spark, data_dir))
+    accepted, live = _accepted_and_live(spark, data_dir)
+    return explaining.adverse_reason_counts(decide(align_features(accepted, live.feature_names), live), live)
 
 
 def bundle_swap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How decisions move when all requests are replayed under the retired and the live model."""
     retired, live = bundles.read_bundles(spark, data_dir, [inputs.RETIRED, inputs.LIVE])
-    return audits.swap_matrix(inputs.accepted_requests(spark, data_dir), retired, live)
+    return replays.swap_matrix(inputs.accepted_requests(spark, data_dir), retired, live)

@@ -2,6 +2,9 @@
 
 The stream carries cell summaries from batch to batch, and `operators.drift_checks` turns them into exact verdicts.
 The log is read again only for a feature whose score is too close to its limit to call.
+
+Its folder holds four tables. `grid` ties it to a baseline. Version n of `log` and of `alerts` is the output of batch n,
+and version n of `cells` is what batch n starts from, so a replayed batch starts from the same state again.
 """
 
 from __future__ import annotations
@@ -10,11 +13,11 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.frames import aggregate, derive, literal_rows
-from riskframe.functions.sql_text import string
+from riskframe.functions.sql_text import double, string
 from riskframe.operators import drift, drift_cells, drift_checks, requests
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 from riskframe.operators.ordering import number_rows
@@ -32,58 +35,66 @@ _SCALES_SCHEMA = "feature string, ref_mean double, ref_std double"
 
 
 @dataclass(frozen=True)
-class _Watch:
-    """Version n of `log` and `alerts` is the output of batch n; version n of `cells` is what batch n starts from."""
+class _Grid:
+    """The cells of one stream. Summaries can be merged only as long as these stay the same."""
 
-    folder: str
     baseline_folder: str
-    features: list[str]
-    scales: list[tuple]
-    every: int
-    cell_width: float
-    rules: DriftRules
+    width: float
+    scales: list[Row]
 
-    def _with_cells(self, values: DataFrame) -> DataFrame:
+    @classmethod
+    def of_first_start(cls, spark: SparkSession, folder: str, baseline_path: str, width: float) -> _Grid:
+        newest = tables.latest_folder(spark, baseline_path)
+        scales = drift_cells.baseline_scales(monitoring.baseline_values(spark.read.parquet(newest)))
+        grid = aggregate(scales, [], baseline=string(newest), width=double(width), scales="collect_list(struct(*))")
+        return cls(*tables.store(grid, f"{folder}/grid", 0).first())
+
+    def baseline(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.baseline_folder)
+
+    def place(self, values: DataFrame) -> DataFrame:
         scales = literal_rows(values.sparkSession, self.scales, _SCALES_SCHEMA)
-        return drift_cells.with_cells(values, scales, self.cell_width, self.rules)
+        return drift_cells.with_cells(values, scales, self.width)
 
-    def baseline_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
-        baseline = spark.read.parquet(self.baseline_folder)
-        return self._with_cells(drift.as_baseline(drift.observations(baseline, features)))
 
-    def logged_values(self, log: DataFrame, features: list[str]) -> DataFrame:
-        """The logged values, each with the number of the first check that includes it."""
-        checked = derive(log, check_no=f"(log_no - 1) DIV {self.every} + 1")
-        return self._with_cells(drift.as_current(monitoring.logged_values(checked, features, ["check_no"])))
+@dataclass(frozen=True)
+class _Watch:
+    folder: str
+    grid: _Grid
+    features: list[str]
+    every: int
+    rules: DriftRules
 
-    def all_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
-        baseline = derive(self.baseline_values(spark, features), check_no="0L")
-        return baseline.unionByName(self.logged_values(read_log(spark, self.folder), features))
+    def store_baseline_cells(self, spark: SparkSession) -> None:
+        self._store_cells(drift_cells.summarize_cells(self._baseline_values(spark, self.features)), 0, 0)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = spark.read.parquet(tables.version_folder(spark, f"{self.folder}/cells", batch_id))
-        n_before = before.selectExpr("coalesce(max(n_logged), 0)").collect()[0][0]
-        numbered, n_new = number_rows(batch, ["request_id"], "log_no", start=n_before + 1)
+    def add_batch(self, accepted: DataFrame, batch_id: int) -> None:
+        spark = accepted.sparkSession
+        carried = spark.read.parquet(tables.version_folder(spark, f"{self.folder}/cells", batch_id))
+        n_before = carried.selectExpr("coalesce(max(n_logged), 0)").collect()[0][0]
+        logged, n_new = number_rows(accepted, ["request_id"], "log_no", start=n_before + 1)
         first_check, last_check = n_before // self.every + 1, (n_before + n_new) // self.every
 
-        added = drift_cells.summarize_cells(self.logged_values(numbered, self.features), ["check_no"])
-        carried = derive(before, check_no=f"{first_check}L").drop("n_logged")
+        # Everything from before this batch counts as added by the first check that is still to come.
+        earlier = derive(carried, check_no=f"{first_check}L").drop("n_logged")
+        added = drift_cells.summarize_cells(self._logged_values(logged, self.features), ["check_no"])
         increments, _ = concurrently(
             spark,
-            lambda: materialize(carried.unionByName(added)),
-            lambda: tables.write_version(numbered, f"{self.folder}/log", batch_id),
+            partial(materialize, earlier.unionByName(added)),
+            partial(tables.write_version, logged, f"{self.folder}/log", batch_id),
         )
-        after = derive(drift_cells.merge_cells(increments), n_logged=f"{n_before + n_new}L")
-        outputs = [lambda: tables.write_version(after, f"{self.folder}/cells", batch_id + 1)]
+        outputs = [partial(self._store_cells, drift_cells.merge_cells(increments), n_before + n_new, batch_id + 1)]
         if last_check >= first_check:
-            outputs.append(lambda: self.alert(drift_checks.cells_at_checks(increments, last_check), numbered, batch_id))
+            outputs.append(partial(self._alert, drift_checks.cells_at_checks(increments, last_check), logged, batch_id))
         concurrently(spark, *outputs)
 
-    def alert(self, cells: DataFrame, numbered: DataFrame, batch_id: int) -> None:
-        verdicts = drift_checks.verdicts_at_checks(cells, partial(self.all_values, cells.sparkSession), self.rules)
+    def _store_cells(self, cells: DataFrame, n_logged: int, for_batch: int) -> None:
+        tables.write_version(derive(cells, n_logged=f"{n_logged}L"), f"{self.folder}/cells", for_batch)
+
+    def _alert(self, cells: DataFrame, logged: DataFrame, batch_id: int) -> None:
+        verdicts = drift_checks.verdicts_at_checks(cells, partial(self._all_values, cells.sparkSession), self.rules)
         summaries = drift.drift_summary(verdicts.where(drift.is_shared(requests.FIELD_NAMES)), ["check_no"], self.rules)
-        moments = numbered.where(f"log_no % {self.every} = 0").selectExpr(
+        moments = logged.where(f"log_no % {self.every} = 0 AND log_no >= {self.rules.min_logged}").selectExpr(
             f"log_no DIV {self.every} AS check_no", "log_no AS n_logged", "request_id AS last_request_id"
         )
         alerts = tables.store(moments.join(summaries, "check_no").drop("check_no"), f"{self.folder}/alerts", batch_id)
@@ -91,6 +102,18 @@ class _Watch:
         if n_advised:
             logger.warning("Retraining is advised by %d new drift checks, the last at %d requests", n_advised, latest)
 
+    def _baseline_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
+        return self.grid.place(drift.as_baseline(drift.observations(self.grid.baseline(spark), features)))
+
+    def _logged_values(self, log: DataFrame, features: list[str]) -> DataFrame:
+        """The logged values, each with the number of the first check that includes it."""
+        checked = derive(log, check_no=f"(log_no - 1) DIV {self.every} + 1")
+        return self.grid.place(drift.as_current(monitoring.logged_values(checked, features, ["check_no"])))
+
+    def _all_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
+        baseline = derive(self._baseline_values(spark, features), check_no="0L")
+        return baseline.unionByName(self._logged_values(read_log(spark, self.folder), features))
+
 
 def start_drift_alerts(
     stream: DataFrame,
@@ -106,18 +129,12 @@ def start_drift_alerts(
     A folder stays tied to the baseline and cell width of its first start; use a new folder for a new model.
     """
     spark = stream.sparkSession
-    newest = tables.latest_folder(spark, baseline_path)
-    scales = drift_cells.baseline_scales(monitoring.baseline_values(spark.read.parquet(newest)))
-    pinned = aggregate(scales, [], baseline=string(newest), width=f"{cell_width}D", scales="collect_list(struct(*))")
-    [setup] = tables.store(pinned, f"{folder}/setup", 0).collect()
-
-    baseline = spark.read.parquet(setup.baseline)
-    watch = _Watch(folder, setup.baseline, baseline.columns, setup.scales, every, setup.width, rules)
-    baseline_cells = drift_cells.summarize_cells(watch.baseline_values(spark, watch.features))
-    tables.write_version(derive(baseline_cells, n_logged="0L"), f"{folder}/cells", 0)
+    grid = _Grid.of_first_start(spark, folder, baseline_path, cell_width)
+    watch = _Watch(folder, grid, grid.baseline(spark).columns, every, rules)
+    watch.store_baseline_cells(spark)
 
     accepted = requests.accepted(requests.validate(runtime.first_copies(stream)))
-    return runtime.start(spark, runtime.for_each_batch(accepted, watch), f"{folder}/checkpoint", interval)
+    return runtime.start(spark, runtime.for_each_batch(accepted, watch.add_batch), f"{folder}/checkpoint", interval)
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from riskframe.frames import aggregate, derive
 from riskframe.functions.decisions import DEFAULT_POLICY, Policy
 from riskframe.model.bundle import Bundle
 from riskframe.operators import features, requests, scoring
+from riskframe.operators.request_features import align_features
 from riskframe.schema import KEY
 from riskframe.session import concurrently
 from riskframe.sources import tables
@@ -28,7 +29,7 @@ def start_daily_decisions(
 ) -> StreamingQuery:
     """Keep requests, credit asked and mean risk per day and decision, upserting the totals that each batch changes."""
     accepted = requests.accepted(requests.validate(runtime.first_copies(stream)))
-    decided = scoring.decide(requests.align_features(accepted, bundle.feature_names), bundle, policy)
+    decided = scoring.decide(align_features(accepted, bundle.feature_names), bundle, policy)
     totals = aggregate(
         derive(decided, request_date=_REQUEST_DATE),
         _DECISION_KEYS,

@@ -11,6 +11,7 @@ import pytest
 
 from riskframe.frames import literal_rows
 from riskframe.operators import requests
+from riskframe.operators.request_features import Alignment, align_features
 from tests.odd_tables import VALID_REQUEST
 
 VALID = json.dumps(VALID_REQUEST)
@@ -54,7 +55,7 @@ def table_of(spark, bodies):
 
 
 def vector_of(spark, body: str, names: list[str], **options) -> list:
-    return requests.align_features(requests.validate(table_of(spark, [body])), names, **options).first().features
+    return align_features(requests.validate(table_of(spark, [body])), names, Alignment(**options)).first().features
 
 
 def random_body(rng: random.Random) -> str:

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskframe.operators import audits, scoring
+from riskframe.operators import backtests, scoring
 from riskframe.plans.workspace import Workspace
 from riskframe.queries import features, inputs, training
 from riskframe.sources import bundles, runs, tables
@@ -89,7 +89,7 @@ def test_the_training_job_stores_what_it_reports(spark, medium_dir, applicants,
     assert run.cv_auc > quality_floor(applicants[: run.n_train]) and run.holdout_auc > quality_floor(holdout)
 
     bundle = bundles.load_bundle(spark, workspace.bundle)
-    again = audits.evaluate_bundles(inputs.holdout_rows(spark, medium_dir), [bundle]).first()
+    again = backtests.evaluate_bundles(inputs.holdout_rows(spark, medium_dir), [bundle]).first()
     assert (len(bundle.members), len(bundle.explainer.roots), bundle.threshold) == (5, 300, run.threshold)
     assert (again.holdout_auc, again.ap) == pytest.approx((run.holdout_auc, run.ap))
     assert again.best_threshold == run.threshold
