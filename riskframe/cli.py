@@ -79,7 +79,10 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.method == "cross-fit":
         return training.train_cross_fitted(table, args.workspace, _params(args), args.exclude).summary
     bundle, split = training.train_on_disjoint_slices(table, args.workspace, _params(args), args.exclude)
-    return backtests.evaluate_bundles(split.holdout(table), [bundle])
+    evaluation = backtests.evaluate_bundles(split.holdout(table), [bundle])
+    stored = tables.store(evaluation, args.workspace.report("evaluation"))
+    runs.record_evaluation(spark, args.workspace.runs, stored.first())
+    return stored
 
 
 def _runs(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.session import materialize
+
 BROADCAST_LIMIT_BYTES = 64 << 20
 
 
@@ -39,6 +41,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def one_row(spark: SparkSession, schema: str, **values: object) -> DataFrame:
+    """A single known row, null in the columns that `values` leaves out."""
+    names = StructType.fromDDL(schema).names
+    if unknown := values.keys() - names:
+        raise ValueError(f"No column named {', '.join(sorted(unknown))}")
+    return literal_rows(spark, [[values.get(name) for name in names]], schema)
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a part of a model, refusing one that is too large to be sent to every task."""
     table = rows.limit(max_rows + 1).toArrow()
@@ -57,6 +67,11 @@ def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
     return F.broadcast(rows) if is_small(rows, row_bytes) else rows
 
 
+def as_lookup(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """Compute a side that is usually small, so that it can be measured before the large side is shuffled to meet it."""
+    return broadcast_if_small(materialize(rows), row_bytes)
+
+
 def partition_by(columns: Sequence[str]) -> str:
     """The partition clause of a window, empty without columns."""
     return f"PARTITION BY {', '.join(columns)}" if columns else ""

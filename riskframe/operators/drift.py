@@ -60,13 +60,17 @@ def as_current(values: DataFrame) -> DataFrame:
     return values.selectExpr("*", "0L AS n_ref", "1L AS n_cur")
 
 
+def both_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    return as_baseline(baseline).unionByName(as_current(current))
+
+
 def _add_up(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(counted, [*by, "feature", "feature_value"], n_ref="sum(n_ref)", n_cur="sum(n_cur)")
 
 
 def value_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
     """Count two sets of `observations` per feature and value, as `n_ref` and `n_cur`."""
-    return _add_up(as_baseline(baseline).unionByName(as_current(current)))
+    return _add_up(both_sides(baseline, current))
 
 
 def period_value_counts(baseline: DataFrame, current: DataFrame, period: str, pairs: DataFrame) -> DataFrame:
@@ -253,20 +257,21 @@ def drift_summary(report: DataFrame, by: Sequence[str] = (), rules: DriftRules =
     )
 
 
-def drift_histograms(counts: DataFrame, always_shared: Collection[str], n_bins: int = 10) -> DataFrame:
-    """Both sides of each shared feature of `value_counts` on common bins of equal width, empty bins included."""
-    ranges = aggregate(counts, ["feature"], low="min(feature_value)", high="max(feature_value)", total="sum(n_cur)")
+def drift_histograms(counted: DataFrame, always_shared: Collection[str], n_bins: int = 10) -> DataFrame:
+    """Both sides of each shared feature on common bins of equal width, empty bins included.
+
+    It takes `both_sides` or `value_counts`, scans them twice and shuffles only the bins.
+    """
+    ranges = aggregate(counted, ["feature"], low="min(feature_value)", high="max(feature_value)", total="sum(n_cur)")
     # One row per feature, so the broadcast is as small as the list of features.
-    placed = counts.join(F.broadcast(ranges.where(is_shared(always_shared, "total"))), "feature")
+    placed = counted.join(F.broadcast(ranges.where(is_shared(always_shared, "total"))), "feature")
     bin_no = f"IF(high = low, 0, least(floor({n_bins} * (feature_value - low) / (high - low)), {n_bins - 1}))"
-    sides = {
-        side: f"array({', '.join(f'sum(IF(bin_no = {place}, {side}, 0))' for place in range(n_bins))})"
-        for side in ("n_ref", "n_cur")
-    }
-    binned = aggregate(derive(placed, bin_no=bin_no), ["feature", "low", "high"], **sides)
-    return derive(binned, place=f"explode(sequence(0, IF(high = low, 0, {n_bins - 1})))").selectExpr(
+    keys = ["feature", "low", "high"]
+    filled = aggregate(derive(placed, bin_no=bin_no), [*keys, "bin_no"], n_ref="sum(n_ref)", n_cur="sum(n_cur)")
+    per_feature = aggregate(filled, keys, bins="map_from_entries(collect_list((bin_no, (n_ref, n_cur))))")
+    return derive(per_feature, bin_no=f"explode(sequence(0L, IF(high = low, 0L, {n_bins - 1}L)))").selectExpr(
         "feature",
-        "bigint(place) AS bin_no",
-        f"low + place * (high - low) / {n_bins} AS bin_low",
-        *(f"{side}[place] AS {side}" for side in sides),
+        "bin_no",
+        f"low + bin_no * (high - low) / {n_bins} AS bin_low",
+        *(f"coalesce(bins[bin_no].{side}, 0) AS {side}" for side in ("n_ref", "n_cur")),
     )

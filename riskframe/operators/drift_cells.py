@@ -101,7 +101,7 @@ def approx_wasserstein(baseline: DataFrame, current: DataFrame, rules: DriftRule
 
     The baseline's `observations` are scanned twice and the current ones once.
     """
-    values = drift.as_baseline(baseline).unionByName(drift.as_current(current))
+    values = drift.both_sides(baseline, current)
     cells = summarize_cells(with_cells(values, baseline_scales(baseline), ESTIMATE_CELL_WIDTH, rules))
     return drift.judge_many_valued(cell_statistics(cells).where(drift.ON_BOTH_SIDES), rules).selectExpr(
         "feature", "n_ref", "n_cur", "wasserstein_score AS score", "wasserstein_drifted AS drifted"

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.frames import aggregate, broadcast_if_small, partition_by
+from riskframe.frames import aggregate, as_lookup, partition_by
 from riskframe.functions.sql_text import double
 from riskframe.session import materialize, shuffle_partitions
 
@@ -52,37 +52,20 @@ def running_totals(
     Adds `<name>_so_far` (this row included) and `<name>_total` for each of `sums`, and `<name>_next`, the value in
     the following row, for each of `look_ahead`. None of these columns may hold a null.
     """
-    direction, sort_key, first_by = ("DESC", F.desc, "max_by") if descending else ("ASC", F.asc, "min_by")
-    ranged = rows.repartitionByRange(*by, *map(sort_key, order_by))
+    ranged = rows.repartitionByRange(*by, *map(F.desc if descending else F.asc, order_by))
     sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
-    # Structs compare null-safely, so a null group is a group like any other.
-    part = f"struct({', '.join([*by, '_slice'])}) AS _part"
+    offsets = _slice_offsets(sliced, by, order_by, sums, descending, look_ahead)
 
-    per_slice = aggregate(
-        sliced,
-        [*by, "_slice"],
-        **{f"_sum_{name}": f"sum({name})" for name in sums},
-        **{f"_first_{name}": f"{first_by}({name}, ({', '.join(order_by)}))" for name in look_ahead},
-    )
-    slices = f"{partition_by(by)} ORDER BY _slice"
-    up_to = f"{slices} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    offsets = per_slice.selectExpr(
-        part,
-        *(f"coalesce(sum(_sum_{name}) OVER ({up_to} 1 PRECEDING), 0) AS _before_{name}" for name in sums),
-        *(f"sum(_sum_{name}) OVER ({up_to} UNBOUNDED FOLLOWING) AS {name}_total" for name in sums),
-        *(f"lead(_first_{name}) OVER ({slices}) AS _after_{name}" for name in look_ahead),
-    )
-
-    within = f"{partition_by([*by, '_slice'])} ORDER BY {', '.join(f'{name} {direction}' for name in order_by)}"
+    order = ", ".join(f"{name} {'DESC' if descending else 'ASC'}" for name in order_by)
+    within = f"{partition_by([*by, '_slice'])} ORDER BY {order}"
     # Hashing would put several slices into some tasks and none into others.
     local = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice").selectExpr(
         "*",
-        part,
+        _part(by),
         *(f"sum({name}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS _local_{name}" for name in sums),
         *(f"lead({name}) OVER ({within}) AS _next_{name}" for name in look_ahead),
     )
-    offsets = broadcast_if_small(materialize(offsets), "octet_length(string(_part)) + 256")
-    return local.join(offsets, "_part").selectExpr(
+    return local.join(as_lookup(offsets, "octet_length(string(_part)) + 256"), "_part").selectExpr(
         *rows.columns,
         *(f"_before_{name} + _local_{name} AS {name}_so_far" for name in sums),
         *(f"{name}_total" for name in sums),
@@ -90,6 +73,38 @@ def running_totals(
     )
 
 
+def _part(by: Sequence[str]) -> str:
+    """A group's share of a slice, as a join key. Structs compare null-safely, so a null group is like any other."""
+    return f"struct({', '.join([*by, '_slice'])}) AS _part"
+
+
+def _slice_offsets(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    sums: Sequence[str],
+    descending: bool,
+    look_ahead: Sequence[str],
+) -> DataFrame:
+    """What each `_part` needs from the rest of its group: the sums before it, the totals and the values after it."""
+    first_by, position = "max_by" if descending else "min_by", f"({', '.join(order_by)})"
+    per_slice = aggregate(
+        sliced,
+        [*by, "_slice"],
+        **{f"_sum_{name}": f"sum({name})" for name in sums},
+        **{f"_first_{name}": f"{first_by}({name}, {position})" for name in look_ahead},
+    )
+    # This window sees one row per slice. Without groups, all of those rows form one on purpose.
+    slices = f"{partition_by(by or ['_slice >= 0'])} ORDER BY _slice"
+    up_to = f"{slices} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return per_slice.selectExpr(
+        _part(by),
+        *(f"coalesce(sum(_sum_{name}) OVER ({up_to} 1 PRECEDING), 0) AS _before_{name}" for name in sums),
+        *(f"sum(_sum_{name}) OVER ({up_to} UNBOUNDED FOLLOWING) AS {name}_total" for name in sums),
+        *(f"lead(_first_{name}) OVER ({slices}) AS _after_{name}" for name in look_ahead),
+    )
+
+
 @dataclass
 class _Search:
     """The hunt for the key of one rank: it lies in [low, high], a bracket of at most `size` rows."""

@@ -11,7 +11,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from riskframe.frames import aggregate, derive, partition_by
+from riskframe.frames import aggregate, as_lookup, derive, partition_by
 from riskframe.functions.numbers import is_finite
 from riskframe.functions.sql_text import double, string
 from riskframe.operators.ordering import running_totals
@@ -161,9 +161,10 @@ def cap_baselines(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_group_summary(scored: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """Give every row its group's aggregates. Spark broadcasts them if their measured size allows."""
+    """Give every row its group's aggregates, each an array of doubles."""
     grouped = scored.selectExpr("*", f"struct({', '.join([*by, 'score IS NULL AS unscored'])}) AS _group")
-    return grouped.join(aggregate(grouped, ["_group"], **measures), "_group")
+    row_bytes = " + ".join(["octet_length(string(_group))", *(f"8 * greatest(size({name}), 8)" for name in measures)])
+    return grouped.join(as_lookup(aggregate(grouped, ["_group"], **measures), row_bytes), "_group")
 
 
 def approx_ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

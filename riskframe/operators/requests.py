@@ -138,8 +138,8 @@ def validate(requests: DataFrame) -> DataFrame:
 def validate_columns(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`validate` for requests that have a numeric column per field instead of a body. Null stands for absent."""
     numbers = (f"double({name}) AS {name}" for name in FIELD_NAMES)
-    judged = _judge(table.selectExpr(*keep, *numbers, "CAST(array() AS array<string>) AS extra_keys"), keep)
-    return derive(judged, extras="CAST(map() AS map<string, string>)")
+    fields = table.selectExpr(*keep, *numbers, "CAST(array() AS array<string>) AS extra_keys")
+    return derive(_judge(computed_once(fields, *FIELD_NAMES), keep), extras="CAST(map() AS map<string, string>)")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from riskframe.frames import aggregate, derive, literal_rows
+from riskframe.frames import aggregate, derive, one_row
 from riskframe.functions.decisions import reported
 from riskframe.functions.sql_text import double, string
 from riskframe.operators import drift, requests
@@ -70,6 +70,12 @@ def few_valued_tests(log: DataFrame, baseline: DataFrame, rules: DriftRules = DE
     return drift.judge_few_valued(statistics.where(drift.ON_BOTH_SIDES), rules)
 
 
+def request_histograms(log: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The baseline's and the requests' distribution of every shared feature."""
+    sent = drift.observations(materialize(sent_features(log, baseline.columns)), baseline.columns)
+    return drift.drift_histograms(drift.both_sides(baseline_values(baseline), sent), requests.FIELD_NAMES)
+
+
 def write_drift_report(log: DataFrame, baseline: DataFrame, path: str, rules: DriftRules = DEFAULT_RULES) -> DataFrame:
     """Store `request_drift`, replacing the last report."""
     return tables.store(request_drift(log, baseline, rules), path)
@@ -89,7 +95,7 @@ def check_drift(
     spark, schema = log.sparkSession, f"status string, n_logged bigint, {SUMMARY_SCHEMA}"
     n_logged = log.count()
     if n_logged < rules.min_logged:
-        return literal_rows(spark, [("insufficient_data", n_logged, None, None, None, None, None)], schema)
+        return one_row(spark, schema, status="insufficient_data", n_logged=n_logged)
 
     rules = replace(rules, retrain_share=retrain_share)
     report = write_drift_report(log, tables.read_latest(spark, baseline_path), report_path, rules)
@@ -97,7 +103,7 @@ def check_drift(
     if summary.should_retrain:
         counts = summary.n_features_drifted, summary.n_features_total
         logger.warning("Retraining is advised: %d of %d features drifted", *counts)
-    return literal_rows(spark, [("ok", n_logged, *summary)], schema)
+    return one_row(spark, schema, status="ok", n_logged=n_logged, **summary.asDict())
 
 
 def weekly_drift(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAULT_RULES) -> DataFrame:

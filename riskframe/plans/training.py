@@ -1,4 +1,4 @@
-"""The training jobs: from stored tables to a saved bundle, its drift baseline and a record of its quality."""
+"""The training jobs: from a feature table to a saved bundle, its drift baseline and a record of its quality."""
 
 from __future__ import annotations
 
@@ -8,15 +8,15 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.frames import derive, literal_rows
+from riskframe.frames import one_row
 from riskframe.model.bundle import Bundle, Calibration, Member
 from riskframe.model.forest import Forest
 from riskframe.model.growth import BoostingParams
 from riskframe.operators import explaining, ranking, scoring, splits
 from riskframe.operators.boosting import DEFAULT_PARAMS, fit_forest, fit_forests
-from riskframe.operators.calibration import fit_calibrations
+from riskframe.operators.calibration import fit_calibration
 from riskframe.operators.features import feature_matrix, feature_names
 from riskframe.operators.folds import Folds, with_folds
 from riskframe.plans.feature_table import store_feature_table
@@ -45,26 +45,6 @@ class TrainingRun:
     summary: DataFrame
 
 
-def _new_name() -> str:
-    return f"run-{uuid.uuid4().hex[:12]}"
-
-
-def _calibrated_scores(rows: DataFrame, bundle: Bundle) -> DataFrame:
-    return feature_matrix(rows, bundle.feature_names).withColumn("score", scoring.probability(bundle)).drop("features")
-
-
-def uncalibrated(forest: Forest, features: Iterable[str], name: str | None = None) -> Bundle:
-    """Trees alone as a bundle, so that they can be saved, scored and explained."""
-    return Bundle(name or _new_name(), tuple(features), (Member(forest, Calibration.identity()),), forest)
-
-
-def sampled_attributions(sample: DataFrame, bundle: Bundle) -> DataFrame:
-    """The features that move the scores of the sampled rows most."""
-    explained = explaining.with_attributions(scoring.with_features(sample, bundle.feature_names), bundle)
-    summary = explaining.attribution_summary(explained, bundle.feature_names)
-    return summary.selectExpr("rank_no", "feature", "mean_abs_attribution", "n_rows AS n_sampled")
-
-
 def train(
     spark: SparkSession, location: str, workspace: Workspace, params: BoostingParams = DEFAULT_PARAMS
 ) -> TrainingRun:
@@ -78,7 +58,6 @@ def train_cross_fitted(
     params: BoostingParams = DEFAULT_PARAMS,
     exclude: Iterable[str] = (),
     make_split: Callable[[DataFrame], splits.Split] = splits.ordered_split,
-    name: str | None = None,
 ) -> TrainingRun:
     """Cross-validate and fit on a stored feature table, then calibrate by cross-fitting on its holdout rows.
 
@@ -87,42 +66,45 @@ def train_cross_fitted(
     `train_on_disjoint_slices`.
     """
     spark, features, split = table.sparkSession, feature_names(table, exclude), make_split(table)
-    validation, calibration, balance, sample, _ = concurrently(
+    cv_folds, calibration_folds, balance, sampled_ids = concurrently(
         spark,
-        lambda: Folds.shuffled(table, split.is_train),
-        lambda: Folds.consecutive(table, split.is_holdout),
-        lambda: splits.class_balance(split.train(table)).first(),
-        lambda: splits.take_sample(table, splits.sample_ids(split.holdout(table))),
-        lambda: write_baseline(split.train(table), features, workspace.baseline),
+        partial(Folds.shuffled, table, split.is_train),
+        partial(Folds.consecutive, table, split.is_holdout),
+        splits.class_balance(split.train(table)).first,
+        partial(splits.sample_ids, split.holdout(table)),
     )
-    subsets = [split.is_train, *validation.subsets, *calibration.subsets]
-    folded = with_folds(table, validation, calibration)
+
+    folded = with_folds(table, cv_folds, calibration_folds)
+    subsets = [split.is_train, *cv_folds.subsets, *calibration_folds.subsets]
     final, *per_fold = fit_forests(folded, features, subsets, params, balance.scale_pos_weight)
-    trees = uncalibrated(final, features, name)
-
-    def calibrate_and_save() -> tuple[Bundle, DataFrame, Row]:
-        members = calibration.members(table, features, per_fold[validation.n_folds :])
-        bundle = replace(trees, members=members or trees.members)
-        scores = materialize(_calibrated_scores(split.holdout(table), bundle))
-        metrics = ranking.model_metrics(scores).first()
-        if metrics.best_threshold is not None:
-            bundle = replace(bundle, threshold=metrics.best_threshold)
-        bundles.save_bundle(spark, bundle, workspace.bundle)
-        return bundle, scores, metrics
-
-    (bundle, scores, holdout), cv, _ = concurrently(
+    cv_forests, calibration_forests = per_fold[: cv_folds.n_folds], per_fold[cv_folds.n_folds :]
+
+    trees, sample = uncalibrated(final, features), splits.take_sample(table, sampled_ids)
+    members, cv, _ = concurrently(
         spark,
-        calibrate_and_save,
-        lambda: validation.metrics(table, features, per_fold[: validation.n_folds]).first(),
+        lambda: calibration_folds.members(table, features, calibration_forests),
+        lambda: cv_folds.metrics(table, features, cv_forests).first(),
         lambda: tables.write_version(sampled_attributions(sample, trees), workspace.report("attributions")),
     )
+    calibrated = replace(trees, members=members or trees.members)
+    scores = materialize(_calibrated_scores(split.holdout(table), calibrated))
+    holdout = ranking.model_metrics(scores).first()
+    bundle = _publish(calibrated, holdout.best_threshold, split.train(table), workspace)
+
     metrics = {"cv_auc": cv.mean_auc, "holdout_auc": holdout.auc, "gini": holdout.gini, "ap": holdout.ap}
     runs.record_run(spark, workspace.runs, bundle.name, metrics)
-    logger.info("Saved bundle %s with threshold %.4f and %s", bundle.name, bundle.threshold, metrics)
-
-    sizes = balance.n_negative + balance.n_positive, holdout.n_rows, len(features), balance.scale_pos_weight
-    quality = cv.mean_auc, cv.mean_ap, holdout.auc, holdout.gini, holdout.ap, holdout.best_threshold
-    return TrainingRun(bundle, scores, literal_rows(spark, [(*sizes, *quality)], _SUMMARY_SCHEMA))
+    summary = one_row(
+        spark,
+        _SUMMARY_SCHEMA,
+        n_train=balance.n_negative + balance.n_positive,
+        n_holdout=holdout.n_rows,
+        n_features=len(features),
+        scale_pos_weight=balance.scale_pos_weight,
+        cv_ap=cv.mean_ap,
+        threshold=holdout.best_threshold,
+        **metrics,
+    )
+    return TrainingRun(bundle, scores, summary)
 
 
 def study(
@@ -131,7 +113,7 @@ def study(
     """Train on a random split, and store the tables behind an analyst's charts: ROC, CAP and importances."""
     spark, run = table.sparkSession, train_cross_fitted(table, workspace, params, exclude, splits.random_split)
     scores = run.holdout_scores
-    thresholds, ranked = concurrently(spark, lambda: ranking.thresholds(scores), lambda: ranking.review_order(scores))
+    thresholds, ranked = concurrently(spark, partial(ranking.thresholds, scores), partial(ranking.review_order, scores))
     reports = {
         "importances": explaining.split_importance(*bundles.as_model_tables(spark, run.bundle)),
         "roc_curve": ranking.roc_curve(thresholds),
@@ -144,33 +126,55 @@ def study(
         *(partial(tables.store, rows, workspace.report(name)) for name, rows in reports.items()),
     )
     summary = run.summary.drop("n_features", "scale_pos_weight")
-    top_features = [row.feature for row in sorted(importances.select("rank_no", "feature").collect())]
-    row = *summary.first(), captured.capture_pct if captured else None, top_features
-    return literal_rows(spark, [row], f"{summary.schema.toDDL()}, capture_pct double, top_features array<string>")
+    return one_row(
+        spark,
+        f"{summary.schema.toDDL()}, capture_pct double, top_features array<string>",
+        **summary.first().asDict(),
+        capture_pct=captured.capture_pct if captured else None,
+        top_features=[row.feature for row in sorted(importances.select("rank_no", "feature").collect())],
+    )
 
 
 def train_on_disjoint_slices(
-    table: DataFrame,
-    workspace: Workspace,
-    params: BoostingParams = DEFAULT_PARAMS,
-    exclude: Iterable[str] = (),
-    name: str | None = None,
+    table: DataFrame, workspace: Workspace, params: BoostingParams = DEFAULT_PARAMS, exclude: Iterable[str] = ()
 ) -> tuple[Bundle, splits.Split]:
     """Fit trees on the oldest rows of a stored feature table, and calibration and threshold on the next ones.
 
     Saves the bundle and its baseline. The holdout of the returned split has had no influence on either.
     """
-    spark, features = table.sparkSession, feature_names(table, exclude)
+    features = feature_names(table, exclude)
     fitting, split = splits.ordered_splits(table, DISJOINT_SHARES)
-    bundle = uncalibrated(fit_forest(table, features, fitting.is_train, params), features, name)
+    trees = uncalibrated(fit_forest(table, features, fitting.is_train, params), features)
 
     middle = split.train(fitting.holdout(table))
-    for calibration in fit_calibrations(derive(_calibrated_scores(middle, bundle), slice_no="0"), "slice_no").values():
-        bundle = replace(bundle, members=(Member(bundle.explainer, calibration),))
-    best = ranking.ranking_metrics(ranking.thresholds(_calibrated_scores(middle, bundle))).first().best
-    if best is not None:
-        bundle = replace(bundle, threshold=best.threshold)
-
-    write_baseline(split.train(table), features, workspace.baseline)
-    bundles.save_bundle(spark, bundle, workspace.bundle)
-    return bundle, split
+    calibration = fit_calibration(_calibrated_scores(middle, trees))
+    calibrated = replace(trees, members=(Member(trees.explainer, calibration),))
+    metrics = ranking.ranking_metrics(ranking.thresholds(_calibrated_scores(middle, calibrated)))
+    threshold = metrics.select("best.threshold").first().threshold
+    return _publish(calibrated, threshold, split.train(table), workspace), split
+
+
+def uncalibrated(forest: Forest, features: Iterable[str]) -> Bundle:
+    """Trees alone as a newly named bundle, so that they can be saved, scored and explained."""
+    return Bundle(f"run-{uuid.uuid4().hex[:12]}", tuple(features), (Member(forest, Calibration.identity()),), forest)
+
+
+def sampled_attributions(sample: DataFrame, bundle: Bundle) -> DataFrame:
+    """The features that move the scores of the sampled rows most."""
+    explained = explaining.with_attributions(scoring.with_features(sample, bundle.feature_names), bundle)
+    summary = explaining.attribution_summary(explained, bundle.feature_names)
+    return summary.selectExpr("rank_no", "feature", "mean_abs_attribution", "n_rows AS n_sampled")
+
+
+def _calibrated_scores(rows: DataFrame, bundle: Bundle) -> DataFrame:
+    return feature_matrix(rows, bundle.feature_names).withColumn("score", scoring.probability(bundle)).drop("features")
+
+
+def _publish(bundle: Bundle, threshold: float | None, training_rows: DataFrame, workspace: Workspace) -> Bundle:
+    """Replace the workspace's baseline and bundle. This comes last, so a failed fit leaves the old pair in service."""
+    if threshold is not None:
+        bundle = replace(bundle, threshold=threshold)
+    write_baseline(training_rows, bundle.feature_names, workspace.baseline)
+    bundles.save_bundle(training_rows.sparkSession, bundle, workspace.bundle)
+    logger.info("Saved bundle %s with threshold %.4f", bundle.name, bundle.threshold)
+    return bundle

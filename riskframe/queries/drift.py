@@ -10,7 +10,7 @@ from riskframe.operators.request_features import Alignment
 from riskframe.operators.requests import FIELD_NAMES
 from riskframe.plans import monitoring
 from riskframe.queries import inputs
-from riskframe.session import materialize, scratch_folder
+from riskframe.session import scratch_folder
 
 
 def _log_and_baseline(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -88,8 +88,7 @@ def drift_case_sensitive_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both distributions of every shared feature on ten common bins, to show where it moved."""
-    counts = materialize(monitoring.request_value_counts(*_log_and_baseline(spark, data_dir)))
-    return drift.drift_histograms(counts, FIELD_NAMES)
+    return monitoring.request_histograms(*_log_and_stored_baseline(spark, data_dir))
 
 
 def drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     evaluations = backtests.bundle_metrics(backtests.score_with_each(holdout, stored), stored).collect()
     path = scratch_folder(spark, "runs")
     for run in [*evaluations, *(run for run in evaluations if run.model_name == inputs.LIVE)]:
-        runs.record_run(spark, path, run.model_name, {name: run[name] for name in ("holdout_auc", "gini", "ap")})
+        runs.record_evaluation(spark, path, run)
     return runs.read_runs(spark, path)
 
 

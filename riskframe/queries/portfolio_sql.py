@@ -133,6 +133,7 @@ SERVING_SKEW_AUDIT = f"""
 WITH stored AS MATERIALIZED ({_scored(FLAT_FEATURE_TABLE)}), served AS MATERIALIZED (
     SELECT id, [{_SERVED}] AS x, {FEATURE_VECTOR} AS y FROM stored
     WHERE amt_credit > 0 AND amt_annuity > 0 AND amt_income_total > 0 AND age_years > 18 AND age_years < 100
+        AND list_bool_and([isfinite(v) FOR v IN [{", ".join(REQUEST_FIELDS)}]])
 )
 SELECT sk_id_curr, stored.probability AS table_probability, stored.decision AS table_decision,
     x IS NOT NULL AS accepted,

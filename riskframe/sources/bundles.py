@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.frames import collect_bounded, literal_rows
+from riskframe.frames import collect_bounded, literal_rows, one_row
 from riskframe.functions.sql_text import strings
 from riskframe.model.bundle import MAX_KNOTS, MAX_NODES, Bundle, Calibration, Member
 from riskframe.model.forest import LEAF, NODE_DTYPE, Forest
@@ -130,17 +130,19 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
         _node_rows(forest, bundle.feature_names).add_column(0, "forest_no", pa.repeat(number, len(forest.nodes)))
         for number, forest in enumerate(forests)
     )
-    nodes_folder = tables.write_version(spark.createDataFrame(nodes.combine_chunks()).coalesce(1), f"{folder}/nodes")
-    manifest = (
-        bundle.name,
-        bundle.feature_names,
-        bundle.threshold,
-        [forest.base_margin for forest in forests],
-        [(forests.index(m.forest), m.calibration.scores, m.calibration.probabilities) for m in bundle.members],
-        nodes_folder.rsplit("/", 1)[1],
-        len(nodes),
+    nodes_folder = tables.write_version(spark.createDataFrame(nodes.combine_chunks()), f"{folder}/nodes")
+    manifest = one_row(
+        spark,
+        _MANIFEST_SCHEMA,
+        model_name=bundle.name,
+        feature_names=bundle.feature_names,
+        threshold=bundle.threshold,
+        base_margins=[forest.base_margin for forest in forests],
+        members=[(forests.index(m.forest), m.calibration.scores, m.calibration.probabilities) for m in bundle.members],
+        nodes_version=nodes_folder.rsplit("/", 1)[1],
+        n_nodes=len(nodes),
     )
-    tables.write_version(literal_rows(spark, [manifest], _MANIFEST_SCHEMA), f"{folder}/manifest")
+    tables.write_version(manifest, f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict:

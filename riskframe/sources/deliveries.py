@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.frames import aggregate, broadcast_if_small, derive
+from riskframe.frames import aggregate, as_lookup, broadcast_if_small, derive
 from riskframe.functions import csv_text
 from riskframe.functions.numbers import is_finite, parse_decimal, parse_whole
 from riskframe.functions.sql_text import strings
@@ -36,7 +36,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     offsets = aggregate(lines, keys, n_lines="count(*)", last_id="max(id)").selectExpr(
         *keys, "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split) - last_id AS offset"
     )
-    numbered = lines.join(broadcast_if_small(materialize(offsets), "octet_length(file_name) + 64"), keys)
+    numbered = lines.join(as_lookup(offsets, "octet_length(file_name) + 64"), keys)
     # Spark spells file names as in a URI, where a plus sign stands for itself.
     file_name = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
     return numbered.selectExpr(file_name, "id + offset AS line_no", "value AS line_text")

@@ -101,7 +101,7 @@ def start_installment_features(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         applicants = changed.sparkSession.read.schema(f"{KEY} bigint").parquet(start_folder)
-        tables.upsert(changed.join(applicants, KEY, "left_semi").fillna(0), path, [KEY], batch_id + 1)
+        tables.upsert(changed.join(applicants, KEY).fillna(0), path, [KEY], batch_id + 1)
 
     writer = runtime.for_each_batch(features.installment_summary(payments), upsert).outputMode("update")
     return runtime.start(payments.sparkSession, writer, f"{folder}/checkpoint", interval)

@@ -49,7 +49,7 @@ def application(rng: random.Random, number: int) -> dict:
         "flag_work_phone": rng.choice([0, 1, None]),
         "region_rating_client": rng.choice([1, 2, 3, None]),
         "organization_type": rng.choice(['Bolt, "Nut" & Co', "two\nlines", "N/A", "", "back\\slash", "Größe", None]),
-        "ext_source_1": rng.choice([None, math.nan, rng.random()]),
+        "ext_source_1": rng.choices([None, math.nan, math.inf, rng.random()], [4, 2, 1, 8])[0],
         "ext_source_2": safety,
         "ext_source_3": rng.choice([None, 0.5, 0.5, round(safety, 1)]),
         "flag_document_3": rng.randrange(2),

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that decide whether the jobs scale."""
+"""Properties of the physical plans that decide whether the jobs scale and survive."""
 
 from __future__ import annotations
 
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from riskframe.frames import broadcast_if_small
 from riskframe.operators import drift, ranking
 from riskframe.plans import scoring
-from riskframe.queries import features, inputs
+from riskframe.queries import catalog, features, inputs
 from riskframe.streaming import runtime
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -67,3 +68,12 @@ def test_copies_of_a_streamed_request_are_thinned_out_before_the_shuffle(spark,
 def test_only_a_side_measured_as_small_is_broadcast(spark, row_bytes, is_broadcast):
     joined = spark.range(9).join(broadcast_if_small(spark.range(9), row_bytes), "id")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
+@pytest.mark.parametrize("name", ["ordered_split", "cap_curve", "isotonic_calibration"])
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, odd_dir, name):
+    result = catalog.all_queries()[name](spark, odd_dir)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, before)
