@@ -11,13 +11,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.frames import aggregate, as_lookup, broadcast_if_small, derive
+from riskframe.frames import aggregate, broadcast_if_small, derive
 from riskframe.functions import csv_text
 from riskframe.functions.numbers import is_finite, parse_decimal, parse_whole
 from riskframe.functions.sql_text import strings
 from riskframe.schema import APPLICATION_COLUMNS, KEY, LABEL
 from riskframe.session import materialize
-from riskframe.sources import tables
+from riskframe.sources import tables, text_lines
 
 _PARSERS = {"bigint": parse_whole, "double": parse_decimal, "string": str}
 
@@ -26,20 +26,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of CSV files, or of a `.parquet` table in which a delivery has already landed as lines."""
     if path.rstrip("/").endswith(".parquet"):
         return tables.read_latest(spark, path).select("file_name", "line_no", "line_text")
-    # Ids are consecutive within a file split, so a line's number is its id plus an offset per split.
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_name", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS id", "value"
-        )
-    )
-    keys = ["file_name", "split"]
-    offsets = aggregate(lines, keys, n_lines="count(*)", last_id="max(id)").selectExpr(
-        *keys, "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split) - last_id AS offset"
-    )
-    numbered = lines.join(as_lookup(offsets, "octet_length(file_name) + 64"), keys)
-    # Spark spells file names as in a URI, where a plus sign stands for itself.
-    file_name = "url_decode(replace(file_name, '+', '%2B')) AS file_name"
-    return numbered.selectExpr(file_name, "id + offset AS line_no", "value AS line_text")
+    return text_lines.read_lines(spark, path)
 
 
 def _headers(lines: DataFrame) -> DataFrame:

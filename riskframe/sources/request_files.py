@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.sources import deliveries, tables
+from riskframe.sources import tables, text_lines
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of requests, or one `.jsonl` file with a body per line, numbered by line and dated now."""
     if not path.endswith(".jsonl"):
         return tables.read_latest(spark, path)
-    lines = deliveries.read_delivery(spark, path).where("line_text != ''")
+    lines = text_lines.read_lines(spark, path).where("line_text != ''")
     return lines.selectExpr("line_no AS request_id", "localtimestamp() AS requested_at", "line_text AS request_body")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import random
+
 import pytest
 
 from riskframe.frames import literal_rows
@@ -16,12 +19,15 @@ def lines_of(spark, *texts: str):
     return literal_rows(spark, rows, "file_name string, line_no bigint, line_text string")
 
 
-@pytest.fixture(params=["small", "large"])
-def source_size(request, monkeypatch):
-    """Treat the source once as small and once as large, with its types guessed from one record."""
-    if request.param == "large":
+@pytest.fixture(params=["small", "large", "huge"])
+def source_size(request, monkeypatch) -> str:
+    """A large source has its types guessed, here from one record; a huge one is also split where records span lines."""
+    if request.param != "small":
         monkeypatch.setattr("riskframe.sources.csv_tables.SMALL_SOURCE_BYTES", 0)
         monkeypatch.setattr("riskframe.sources.csv_tables.RECORDS_PER_GUESS", 1)
+    if request.param == "huge":
+        monkeypatch.setattr("riskframe.sources.csv_tables.MAX_UNSPLIT_FILE_BYTES", 0)
+    return request.param
 
 
 @pytest.mark.parametrize(
@@ -66,6 +72,22 @@ def test_line_breaks_inside_quotes_survive(spark, tmp_path, source_size, line_en
     assert_same_rows(table, [(note.replace(line_end, "\n"), number) for number, note in enumerate(notes)])
 
 
+def test_records_that_span_lines_may_also_span_tasks(spark, tmp_path, settings, source_size):
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    rng, pieces = random.Random(8), ["x", "x", ",", '"', "\n", "\n1,a,b\n"]
+    rows = [(n, *("".join(rng.choices(pieces, k=rng.randrange(1, 5))) for _ in "ab")) for n in range(300)]
+    with open(tmp_path / "t.csv", "w", newline="") as source:
+        csv.writer(source, lineterminator="\n").writerows([("id", "a", "b"), *rows, (300,), (1, 2, 3, "over\nlong")])
+    table = read_csv(spark, str(tmp_path / "t.csv"))
+    assert_same_rows(table, [*rows, (300, None, None)])
+    assert (table.rdd.getNumPartitions() > 1) == (source_size == "huge")
+
+
+def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path, source_size):
+    (tmp_path / "t.csv").write_text('id,note\n1,5" nail\n2,plain\n3,7" nail\n')
+    assert_same_rows(read_csv(spark, str(tmp_path / "t.csv")), [(1, '5" nail'), (2, "plain"), (3, '7" nail')])
+
+
 def test_ingest_replaces_delivered_tables_and_keeps_the_others(spark, tmp_path, caplog):
     sources, location = {"kept": "kept.csv", "replaced": "replaced.csv"}, str(tmp_path / "tables")
     for path, text in {"1/kept.csv": "a\n1\n1\n", "1/replaced.csv": "a\n1\n", "2/replaced.csv": "b,c\nx,2\n"}.items():
