@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.llm.text import text_slices
+from riskframe.frames import broadcast_if_small
+from riskframe.llm.text import SLICE_BYTES, text_slices
 from riskframe.session import scratch_folder
 
 KEY = ("doc_id", "variant")
-SLICE_BYTES = 1 << 19
 
 Kernel = Callable[[pa.Array], Sequence]
 
@@ -52,14 +52,23 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return _unpack(docs.select("*", F.explode(F.array(result)).alias(packed)), packed)
 
 
+def _join_on_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    doc_id, variant = unused_name(docs, "_id"), unused_name(docs, "_variant")
+    own_id, own_variant = key_columns()
+    same = own_id.eqNullSafe(F.col(doc_id)) & (own_variant == F.col(variant))
+    return docs.join(keyed.withColumnsRenamed(dict(zip(KEY, (doc_id, variant)))), same, how).drop(doc_id, variant)
+
+
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of `facts`, which has at most one row per `KEY`. They are null for documents it lacks."""
-    doc_id, variant, packed = (unused_name(docs, name) for name in ("_id", "_variant", "_facts"))
+    packed = unused_name(docs, "_facts")
     values = F.struct(*(name for name in facts.columns if name not in KEY))
-    lookup = facts.select(*KEY, values).toDF(doc_id, variant, packed)
-    own_id, own_variant = key_columns()
-    same = own_id.eqNullSafe(F.col(doc_id)) & (own_variant == F.col(variant))
-    return _unpack(docs.join(lookup, same, "left").drop(doc_id, variant), packed)
+    return _unpack(_join_on_key(docs, facts.select(*KEY, values.alias(packed)), "left"), packed)
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `KEY` is not in `unwanted`. Texts are shuffled only if the keys measure too large to broadcast."""
+    return _join_on_key(docs, broadcast_if_small(stored(unwanted.select(*KEY), "unwanted"), "64"), "left_anti")
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 
 LETTER, UPPER, DIGIT = 1, 2, 4
 
+# The arrays made from so much text still fit a processor's cache.
+SLICE_BYTES = 1 << 19
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -23,6 +26,14 @@ class Ragged:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray) -> Ragged:
+        return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+
+    def to_arrow(self) -> pa.ListArray:
+        """Lists of 64-bit values, read as signed because Spark has no other integers."""
+        return pa.ListArray.from_arrays(self.offsets, self.values.view(np.int64))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -149,10 +160,35 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, offsets)), ends
 
 
-def word_hashes(texts: pa.Array) -> Ragged:
-    """The hashes of each text's words: runs of anything but ASCII white space, with A-Z in lower case."""
+def _word_hashes(texts: pa.Array) -> Ragged:
     text = utf8_bytes(texts)
     data = text.values
     starts, ends = runs((data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t")), text.offsets)
     lowered = data | (data - ord("A") < 26) * np.uint8(ord("a") - ord("A"))
     return Ragged(hash_spans(lowered, starts.values, ends), starts.offsets)
+
+
+def word_hashes(texts: pa.Array) -> Ragged:
+    """The hashes of each text's words: runs of anything but ASCII white space, with A-Z in lower case."""
+    parts = [_word_hashes(texts[rows]) for rows in text_slices(texts, SLICE_BYTES)]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+class Alphabet:
+    """Finds terms, which are runs of letters and digits in any script, and hashes them without regard to case."""
+
+    def __init__(self) -> None:
+        self.classes = character_classes()
+        lower = np.arange(len(self.classes), dtype=np.uint32)
+        capitals = np.flatnonzero(self.classes & UPPER)
+        lower[capitals] = [ord(chr(capital).lower()[0]) for capital in capitals]
+        self._folded = (lower ^ (lower >> 16)).astype(np.uint16)
+
+    def hash_spans(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return hash_spans(self._folded.take(points), starts, ends)
+
+    def term_hashes(self, texts: pa.Array) -> Ragged:
+        points = code_points(texts)
+        starts, ends = runs(self.classes.take(points.values) > 0, points.offsets)
+        return Ragged(self.hash_spans(points.values, starts.values, ends), starts.offsets)
