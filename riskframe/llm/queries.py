@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import language_id, licenses, line_dedup, quality, substring_dedup
+from riskframe.llm import (
+    decontamination,
+    jaccard,
+    kneser_ney,
+    language_id,
+    licenses,
+    line_dedup,
+    packing,
+    pii,
+    quality,
+    substring_dedup,
+    tokens,
+)
+from riskframe.llm.pii_patterns import PATTERN_KINDS
 from riskframe.sources.tables import table_path
 
 
@@ -13,6 +26,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "benchmark"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
 
@@ -22,6 +39,16 @@ def _held_out(n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2).alias("held_out")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 512 to 8,192 tokens."""
+    return packing.pack(tokens.with_token_counts(_texts(spark, data_dir)))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds items of the `benchmark` table, and which."""
+    return decontamination.mark_contamination(_texts(spark, data_dir), read_benchmark(spark, data_dir)).drop("text")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has seen none of the held-out quarter."""
     docs = read_documents(spark, data_dir)
@@ -39,6 +66,31 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(_texts(spark, data_dir))
 
 
+def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a trigram model that has seen none of the held-out seventh."""
+    docs = _texts(spark, data_dir)
+    model = kneser_ney.fit(docs.where(~_held_out(7)))
+    counts = "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return kneser_ney.score(docs, model).select("doc_id", _held_out(7), *counts, "base_score", "score", "perplexity")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data in every document, with counts and a digest of the part that fixed patterns find."""
+    docs = _texts(spark, data_dir)
+    by_pattern = F.filter("pii_spans", lambda span: span.kind.isin(*PATTERN_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    lists = F.sha2(_listed(by_pattern), 256).alias("base_sha256"), _listed(F.col("pii_spans")).alias("spans")
+    found = pii.find_personal_data(docs, pii.fit_on_surrogates(docs))
+    return found.select("doc_id", *map(count, PATTERN_KINDS), *lists)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, whether it is kept, and what line cleaning takes from it."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -47,6 +99,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", *measures, "base_failed", "kept", "lost_share", *removed)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates at a Jaccard similarity of 0.75, and its number of links."""
+    return jaccard.near_duplicate_classes(_texts(spark, data_dir)).drop("text")
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's canonical digest, the licence that it is, and the licences that it holds."""
     return licenses.scan_licenses(_texts(spark, data_dir)).drop("text")
