@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,12 +75,12 @@ def failed_rule(line: Column, rules: QualityRules) -> Column:
         _count(line, _MENU_SEPARATOR), lambda n: (n > 0) & (length <= (n.cast("long") + 1) * rules.max_menu_entry_chars)
     )
     is_label = line.rlike(rf"(?iu)^\P{{L}}*+{_any_of(rules.menu_labels)}\P{{L}}*+\z")
-    is_boilerplate = (length <= rules.max_boilerplate_chars) & F.lower(line).rlike(_any_of(rules.boilerplate_phrases))
+    has_phrase = F.concat(F.lit(" "), F.lower(line)).rlike(f"[^a-z]{_any_of(rules.boilerplate_phrases)}")
     is_noisy = _count(line, _NOISE_MARK) > F.greatest(F.lit(2), length * rules.max_noise_share)
     return (
         F.when(~line.rlike(_WORD), F.lit(None).cast("string"))
         .when(is_label | is_menu, "navigation")
-        .when(is_boilerplate, "boilerplate")
+        .when((length <= rules.max_boilerplate_chars) & has_phrase, "boilerplate")
         .when(~line.rlike(r"\p{L}") | ~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
     )
 
@@ -100,16 +101,27 @@ def _covered_by_repeats(windows: Column, width: int) -> Column:
     return let(let(F.sort_array(entries), repeated_starts), covered)
 
 
-def repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of `width` words that occurs twice or more, its first occurrence included."""
+def _may_repeat(words: Column, width: int) -> Column:
+    """Whether two windows have the same hash. Each step doubles the words that a hash covers."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        return F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+
+    hashes, covered = words, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes, covered = let(hashes, partial(widened, step=step)), covered + step
+    return F.size(F.array_distinct(hashes)) < F.size(words)
 
-    def count(windows: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _covered_by_repeats(windows, width)).otherwise(0)
 
+def repeated_words(words: Column, width: int) -> Column:
+    """How many words lie in a window of `width` words that occurs twice or more, its first occurrence included.
+
+    Hashes clear most texts cheaply. For the others, the windows themselves are compared.
+    """
     starts = F.sequence(F.lit(0), F.size(words) - width)
     windows = F.transform(starts, lambda i: F.concat_ws(" ", *(F.get(words, i + shift) for shift in range(width))))
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    return F.when((F.size(words) > width) & _may_repeat(words, width), _covered_by_repeats(windows, width)).otherwise(0)
 
 
 def _measures(text: Column, words: Column, rules: QualityRules) -> Column:
