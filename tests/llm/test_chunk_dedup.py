@@ -56,7 +56,8 @@ def test_an_insertion_changes_only_the_chunks_around_it(chunks_of):
 
 def test_repeated_passages_stay_only_where_they_first_stand(spark, many_partitions):
     random = Random(5)
-    passages, footer = [corpus.sentence(random, 51) for _ in range(60)], corpus.sentence(random, 12)
+    passages = [corpus.sentence(random, 51) for _ in range(60)]
+    footer = "A sentence that ends every document, but is shorter than a passage has to be."
     quoted = [*passages, *passages, *[passages[0]] * 100]
     texts = [f"{corpus.prose(random, 3)} {passage} {corpus.prose(random, 3)}\n{footer}" for passage in quoted]
     twice = corpus.sentence(random, 80)
