@@ -17,9 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme and host."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    return file_system.makeQualified(hadoop_path).toUri().getPath()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

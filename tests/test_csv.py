@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import csv
 import random
+import re
+from itertools import cycle
 
 import pytest
 
 from riskframe.frames import literal_rows
 from riskframe.plans import ingest
-from riskframe.sources import deliveries, tables
-from riskframe.sources.csv_tables import read_csv
+from riskframe.sources import deliveries, tables, text_lines
+from riskframe.sources.csv_tables import CsvSource, read_csv
 from tests.comparing import assert_same_rows
 
 
@@ -19,15 +21,19 @@ def lines_of(spark, *texts: str):
     return literal_rows(spark, rows, "file_name string, line_no bigint, line_text string")
 
 
-@pytest.fixture(params=["small", "large", "huge"])
-def source_size(request, monkeypatch) -> str:
-    """A large source has its types guessed, here from one record; a huge one is also split where records span lines."""
-    if request.param != "small":
-        monkeypatch.setattr("riskframe.sources.csv_tables.SMALL_SOURCE_BYTES", 0)
-        monkeypatch.setattr("riskframe.sources.csv_tables.RECORDS_PER_GUESS", 1)
-    if request.param == "huge":
-        monkeypatch.setattr("riskframe.sources.csv_tables.MAX_UNSPLIT_FILE_BYTES", 0)
-    return request.param
+def read_text(spark, folder, text: str) -> CsvSource:
+    (folder / "t.csv").write_bytes(text.encode())
+    return read_csv(spark, str(folder / "t.csv"))
+
+
+@pytest.fixture(autouse=True)
+def types_are_guessed_from_one_record(monkeypatch) -> None:
+    monkeypatch.setattr("riskframe.sources.csv_tables.RECORDS_PER_GUESS", 1)
+
+
+@pytest.fixture
+def tiny_splits(settings) -> None:
+    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
 
 
 @pytest.mark.parametrize(
@@ -40,72 +46,99 @@ def source_size(request, monkeypatch) -> str:
         ("a,b,c,d", "string string string string"),
     ],
 )
-def test_the_last_line_can_still_change_the_types(spark, tmp_path, source_size, last_line, types):
-    (tmp_path / "t.csv").write_text(f"a,b,c,d\n1,0.5,NA,x\n{last_line}\n")
-    table = read_csv(spark, str(tmp_path / "t.csv"))
+def test_the_last_line_can_still_change_the_types(spark, tmp_path, last_line, types):
+    table = read_text(spark, tmp_path, f"a,b,c,d\n1,0.5,NA,x\n{last_line}\n").rows
     assert [kind for _, kind in table.dtypes] == types.split() and len(table.collect()) == 2
 
 
-def test_each_column_gets_the_narrowest_type(spark, tmp_path, caplog, source_size):
-    source = tmp_path / "t.csv"
-    source.write_text(
+def test_each_column_gets_the_narrowest_type(spark, tmp_path):
+    text = (
         "ID,Huge,Mixed,Blank,Padded,Note\n"
         '-1,9223372036854775808,1,NA, 5,"a ""b"", c\\"\n'
         '+2,1,1e-3,"",6,N/A\n'
         "3\n"
         "four,1,1,1,1,1,surplus\n"
     )
-    table = read_csv(spark, str(source))
+    table, rejected = read_text(spark, tmp_path, text)
     assert table.columns == ["id", "huge", "mixed", "blank", "padded", "note"]
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "double", "string", "string"]
     expected = [(-1, 2.0**63, 1.0, None, " 5", 'a "b", c\\'), (2, 1.0, 0.001, None, "6", None), (3, *[None] * 5)]
     assert_same_rows(table, expected)
-    assert "Skipping 1 records" in caplog.text
+    assert rejected.collect() == [("t.csv", 5, "too_many_fields", "four,1,1,1,1,1,surplus")]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_line_breaks_inside_quotes_survive(spark, tmp_path, source_size, line_end):
-    notes = ["two\nlines", "old\rstyle", "both\r\nkinds", " Größe 😀 ", "#hash"]
-    lines = ["note,id", *(f'"{note}",{number}' for number, note in enumerate(notes)), ""]
-    (tmp_path / "t.csv").write_bytes(line_end.join(lines).encode())
-    table = read_csv(spark, str(tmp_path / "t.csv"))
-    assert_same_rows(table, [(note.replace(line_end, "\n"), number) for number, note in enumerate(notes)])
+def test_quoted_text_is_unchanged_whatever_the_line_ends(spark, tmp_path):
+    notes = ["two\nlines", "old\rstyle", "both\r\nkinds", " Größe 😀 ", "#hash", "a\0b,c", "\n", "\n", "\r"]
+    lines = ["﻿note,id", *(f'"{note}",{number}' for number, note in enumerate(notes)), "", "   "]
+    text = "".join(line + end for line, end in zip(lines, cycle(["\r\n", "\r\n", "\n"])))
+    table, rejected = read_text(spark, tmp_path, text)
+    assert table.columns == ["note", "id"] and rejected.isEmpty()
+    assert_same_rows(table, [*((note, number) for number, note in enumerate(notes)), ("   ", None)])
 
 
-def test_records_that_span_lines_may_also_span_tasks(spark, tmp_path, settings, source_size):
-    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+def test_records_that_span_lines_may_also_span_tasks(spark, tmp_path, tiny_splits):
     rng, pieces = random.Random(8), ["x", "x", ",", '"', "\n", "\n1,a,b\n"]
     rows = [(n, *("".join(rng.choices(pieces, k=rng.randrange(1, 5))) for _ in "ab")) for n in range(300)]
     with open(tmp_path / "t.csv", "w", newline="") as source:
         csv.writer(source, lineterminator="\n").writerows([("id", "a", "b"), *rows, (300,), (1, 2, 3, "over\nlong")])
-    table = read_csv(spark, str(tmp_path / "t.csv"))
+    table, rejected = read_csv(spark, str(tmp_path / "t.csv"))
     assert_same_rows(table, [*rows, (300, None, None)])
-    assert (table.rdd.getNumPartitions() > 1) == (source_size == "huge")
+    assert table.rdd.getNumPartitions() > 4 and rejected.count() == 1
+
+
+def test_a_broken_quote_costs_only_its_own_line(spark, tmp_path):
+    table, rejected = read_text(spark, tmp_path, 'id,note\n1,ok\n2,"broken\n3,ok\n4,5" nail\n5,"ok"\n6,"open\n7,ok')
+    assert_same_rows(table, [(number, "ok") for number in (1, 3, 5, 7)])
+    assert_same_rows(rejected.select("line_no", "reason"), [(line_no, "broken_quoting") for line_no in (3, 5, 7)])
+
+
+def test_damaged_files_are_split_in_parallel_as_a_reader_from_the_top_would(spark, tmp_path, tiny_splits):
+    lines = "".join(random.Random(9).choices('x,""\n', k=6000)).split("\n")
+    (tmp_path / "t.csv").write_text("\n".join(lines) + "\n")
+    field = '(?:"(?:[^"]|"")*"|[^",\n]*)'
+    expected, start = [], 0
+    while start < len(lines):
+        stops = range(start + 1, len(lines) + 1)
+        whole = (stop for stop in stops if re.fullmatch(f"{field}(?:,{field})*", "\n".join(lines[start:stop])))
+        stop = next(whole, start + 1)
+        expected.append(("t.csv", start + 1, "\n".join(lines[start:stop])))
+        start = stop
+    records = text_lines.to_records(text_lines.read_lines(spark, str(tmp_path), "\n"))
+    assert_same_rows(records, expected)
+    assert records.rdd.getNumPartitions() > 4
 
 
-def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path, source_size):
-    (tmp_path / "t.csv").write_text('id,note\n1,5" nail\n2,plain\n3,7" nail\n')
-    assert_same_rows(read_csv(spark, str(tmp_path / "t.csv")), [(1, '5" nail'), (2, "plain"), (3, '7" nail')])
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    texts = {"1.csv": "id,amt\n1,100\n", "2.csv": "AMT,id\n200,2\n", "3.csv": "id,id\n3,x\n", "4.csv": 'i"d\n4\n'}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    table, rejected = read_csv(spark, str(tmp_path))
+    assert table.columns == ["id", "amt", "id__2"]
+    assert_same_rows(table, [(1, 100, None), (2, 200, None), (3, None, "x")])
+    assert rejected.collect() == [("4.csv", 2, "unreadable_header", "4")]
 
 
 def test_ingest_replaces_delivered_tables_and_keeps_the_others(spark, tmp_path, caplog):
     sources, location = {"kept": "kept.csv", "replaced": "replaced.csv"}, str(tmp_path / "tables")
-    for path, text in {"1/kept.csv": "a\n1\n1\n", "1/replaced.csv": "a\n1\n", "2/replaced.csv": "b,c\nx,2\n"}.items():
+    texts = {"1/kept.csv": "a\n1\n1\n", "1/replaced.csv": "a\n1\n", "2/replaced.csv": "b,c\nx,2\n1,2,3\n"}
+    for path, text in texts.items():
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(text)
     for delivery in "122":
         manifest = ingest.ingest(spark, str(tmp_path / delivery), location, sources)
 
-    assert manifest.collect() == [("kept", "skipped", None, None), ("replaced", "loaded", 1, "b STRING,c BIGINT")]
+    assert manifest.collect() == [("kept", "skipped", *[None] * 3), ("replaced", "loaded", 1, "b STRING,c BIGINT", 1)]
+    assert tables.read_latest(spark, ingest.quarantine_path(location, "replaced")).first().line_text == "1,2,3"
     assert tables.read_table(spark, location, "kept").collect() == [(1,), (1,)]
     assert tables.read_table(spark, location, "replaced").collect() == [("x", 2)]
-    assert "table kept stays as it is" in caplog.text
+    assert "table kept stays as it is" in caplog.text and "Set aside 1 records" in caplog.text
 
 
-def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path, tiny_splits):
     files = {"big.csv": [f"line {n}" if n % 7 else "" for n in range(1, 600)], "small +1%.csv": ["x", "y"]}
+    files |= {"day=d1/a.csv": ["one", "two"], "day=d2/a.csv": ["three"]}
     for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
     assert_same_rows(deliveries.read_delivery(spark, str(tmp_path)), expected)
