@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.frames import aggregate, broadcast_if_small, derive, with_all_groups
+from riskframe.frames import aggregate, derive, with_all_groups
 from riskframe.functions import distributions
 from riskframe.functions.numbers import is_finite
 from riskframe.functions.sql_text import double, identifier, string, strings
@@ -39,6 +39,10 @@ class DriftRules:
     retrain_share: float = 0.25
     min_logged: int = 100
 
+    def __post_init__(self) -> None:
+        if self.max_few_values > distributions.MAX_DEGREES_OF_FREEDOM + 1:
+            raise ValueError(f"The chi-square test takes at most {distributions.MAX_DEGREES_OF_FREEDOM + 1} values")
+
 
 DEFAULT_RULES = DriftRules()
 
@@ -64,8 +68,8 @@ def both_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return as_baseline(baseline).unionByName(as_current(current))
 
 
-def _add_up(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return aggregate(counted, [*by, "feature", "feature_value"], n_ref="sum(n_ref)", n_cur="sum(n_cur)")
+def _add_up(counted: DataFrame) -> DataFrame:
+    return aggregate(counted, ["feature", "feature_value"], n_ref="sum(n_ref)", n_cur="sum(n_cur)")
 
 
 def value_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -73,15 +77,6 @@ def value_counts(baseline: DataFrame, current: DataFrame) -> DataFrame:
     return _add_up(both_sides(baseline, current))
 
 
-def period_value_counts(baseline: DataFrame, current: DataFrame, period: str, pairs: DataFrame) -> DataFrame:
-    """`value_counts` per value of the current side's column `period`.
-
-    Each of the stored `pairs` of period and feature gets its own copy of the baseline's counts, not of its rows.
-    """
-    copies = _add_up(as_baseline(baseline)).join(broadcast_if_small(pairs, "octet_length(feature) + 64"), "feature")
-    return _add_up(copies.unionByName(as_current(current)), [period])
-
-
 def split_value_counts(table: DataFrame, features: Sequence[str], is_baseline: str) -> DataFrame:
     """`value_counts` of two parts of one table, told apart by a SQL condition, from a single scan."""
     values = observations(derive(table, _is_baseline=is_baseline), features, ["_is_baseline"])

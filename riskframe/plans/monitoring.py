@@ -13,6 +13,7 @@ from riskframe.functions.decisions import reported
 from riskframe.functions.sql_text import double, string
 from riskframe.operators import drift, requests
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
+from riskframe.operators.drift_periods import period_statistics
 from riskframe.operators.request_features import DEFAULT_ALIGNMENT, Alignment, sent_features
 from riskframe.session import materialize
 from riskframe.sources import tables
@@ -120,11 +121,10 @@ def weekly_drift(log: DataFrame, baseline: DataFrame, rules: DriftRules = DEFAUL
     )
     weeks = aggregate(sent, ["week_start"], n_logged="count(*)", shared=f"array_compact(array({shared}))")
     enough = f"n_logged >= {rules.min_logged}"
-    wanted = materialize(derive(weeks, feature=f"explode(IF({enough}, shared, array('all')))").drop("shared"))
+    wanted = derive(weeks, feature=f"explode(IF({enough}, shared, array('all')))").drop("shared")
 
     current = drift.observations(sent, baseline.columns, ["week_start"])
-    counts = drift.period_value_counts(baseline_values(baseline), current, "week_start", wanted.select(*keys))
-    judged = drift.judge(drift.drift_statistics(counts, ["week_start"]), rules)
+    judged = drift.judge(period_statistics(baseline_values(baseline), current, "week_start"), rules)
     return wanted.join(judged, keys, "left").selectExpr(
         *keys,
         "n_logged",

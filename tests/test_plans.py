@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskframe.frames import broadcast_if_small
-from riskframe.operators import drift, ranking
+from riskframe.operators import drift, drift_periods, ranking
+from riskframe.operators.ordering import running_totals
 from riskframe.plans import scoring
 from riskframe.queries import catalog, features, inputs
 from riskframe.streaming import runtime
@@ -59,6 +60,19 @@ def test_many_valued_features_are_cut_short_before_a_shuffle_by_feature(spark):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(drift.few_valued_statistics(counts)))
 
 
+def test_the_baseline_is_not_copied_for_each_period(spark, monkeypatch):
+    def counting(rows: DataFrame, *args, **options) -> DataFrame:
+        n_sorted.append(rows.count())
+        return running_totals(rows, *args, **options)
+
+    n_sorted = []
+    monkeypatch.setattr(drift_periods, "running_totals", counting)
+    baseline = spark.range(2000).selectExpr("'a' AS feature", "double(id) AS feature_value")
+    current = spark.range(500).selectExpr("id % 100 AS week", "'a' AS feature", "id * 3.5D AS feature_value")
+    assert drift_periods.period_statistics(baseline, current, "week").count() == 100
+    assert sum(n_sorted) <= 3 * (2000 + 500)
+
+
 def test_copies_of_a_streamed_request_are_thinned_out_before_the_shuffle(spark, tmp_path):
     plan = plan_of(runtime.first_copies(runtime.read_requests(spark, str(tmp_path))))
     assert plan.index("StreamingDeduplicate") < plan.index("Exchange") < plan.index("MapInArrow")
