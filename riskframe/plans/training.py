@@ -175,6 +175,8 @@ def _publish(bundle: Bundle, threshold: float | None, training_rows: DataFrame,
     if threshold is not None:
         bundle = replace(bundle, threshold=threshold)
     write_baseline(training_rows, bundle.feature_names, workspace.baseline)
-    bundles.save_bundle(training_rows.sparkSession, bundle, workspace.bundle)
+    spark = training_rows.sparkSession
+    baseline_version = tables.latest_folder(spark, workspace.baseline).rsplit("/", 1)[1]
+    bundles.save_bundle(spark, bundle, workspace.bundle, baseline_version)
     logger.info("Saved bundle %s with threshold %.4f", bundle.name, bundle.threshold)
     return bundle

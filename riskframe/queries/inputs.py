@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskframe.model.bundle import Bundle
 from riskframe.operators import features, ranking, requests, splits
@@ -92,3 +92,7 @@ def stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_bundle(spark: SparkSession, data_dir: str) -> Bundle:
     return bundles.read_bundle(spark, data_dir, LIVE)
+
+
+def live_settings(spark: SparkSession, data_dir: str) -> Row:
+    return bundles.read_settings(spark, data_dir, LIVE)

@@ -6,12 +6,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.frames import derive
+from riskframe.frames import derive, literal_rows
+from riskframe.functions.decisions import DEFAULT_POLICY
 from riskframe.functions.sql_text import string
 from riskframe.model.bundle import Bundle
 from riskframe.operators import backtests, explaining, replays, scoring
-from riskframe.plans import training
+from riskframe.plans import model_store, training
 from riskframe.plans.feature_table import load_feature_table
+from riskframe.plans.workspace import Workspace
 from riskframe.queries import inputs
 from riskframe.schema import KEY
 from riskframe.session import concurrently, materialize, scratch_folder
@@ -102,6 +104,39 @@ def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, decided).select("model_name", KEY, "probability", "decision")
 
 
+def _active_run(holdout: DataFrame, workspace: Workspace) -> tuple:
+    """What a job that knows only the store learns of the active run, and how its model does on the holdout."""
+    spark = holdout.sparkSession
+    bundle, recorded = bundles.load_bundle(spark, workspace.bundle), runs.read_runs(spark, workspace.runs)
+    own_auc = f"max(metric_value) FILTER (WHERE run_id = {string(bundle.name)} AND metric = 'holdout_auc')"
+    scored = materialize(backtests.score_with_each(holdout, [bundle]))
+    (n_runs, recorded_auc), metrics, n_declined = concurrently(
+        spark,
+        recorded.selectExpr("count(DISTINCT run_id)", own_auc).first,
+        lambda: backtests.bundle_metrics(scored, [bundle]).first(),
+        scored.where(f"{DEFAULT_POLICY.decision('score', bundle.threshold)} = 'DECLINE'").count,
+    )
+    model = len(bundle.explainer.roots), len(bundle.feature_names), bundle.threshold
+    return bundle.name, n_runs, *model, recorded_auc, metrics.holdout_auc, metrics.ap, n_declined
+
+
+def model_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active run of a model store after recording the retired model, then the live one, then going back."""
+    workspace, holdout = Workspace.scratch(spark, "model-store"), materialize(inputs.holdout_rows(spark, data_dir))
+    stages = []
+    for bundle in bundles.read_bundles(spark, data_dir, [inputs.RETIRED, inputs.LIVE]):
+        model_store.record_model(bundle, holdout, workspace)
+        stages.append(_active_run(holdout, workspace))
+    model_store.roll_back(spark, workspace, inputs.RETIRED)
+    stages.append(_active_run(holdout, workspace))
+    return literal_rows(
+        spark,
+        ((number, *stage) for number, stage in enumerate(stages, start=1)),
+        "stage_no bigint, run_id string, n_runs bigint, n_trees bigint, n_features bigint, threshold double, "
+        "recorded_auc double, holdout_auc double, ap double, n_declined bigint",
+    )
+
+
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking and calibration of the live model within applicant groups of the holdout."""
     return backtests.segment_metrics(scoring.decide(*_live_vectors(spark, data_dir, inputs.holdout_rows)))

@@ -88,6 +88,17 @@ SELECT 'default_risk' AS experiment, model_name AS run_id,
 FROM ({EVALUATE_STORED_MODELS})
 """
 
+MODEL_ROLLBACK = f"""
+WITH scored AS MATERIALIZED ({_scored(HOLDOUT_ROWS, "%")})
+SELECT stage_no, model_name AS run_id, n_runs, n_trees, len(feature_names) AS n_features, threshold,
+    auc AS recorded_auc, auc AS holdout_auc, ap + 0 * auc AS ap, n_declined
+FROM (VALUES (1, 'retired', 1), (2, 'live', 2), (3, 'retired', 2)) stages(stage_no, model_name, n_runs)
+JOIN model_bundles USING (model_name)
+JOIN (SELECT model_name, count(DISTINCT tree_no) AS n_trees FROM model_nodes GROUP BY ALL) USING (model_name)
+JOIN (SELECT model_name, auc, ap FROM ({metrics("FROM scored", "model_name")})) USING (model_name)
+JOIN (SELECT model_name, count(*) FILTER (decision = 'DECLINE') AS n_declined FROM scored GROUP BY 1) USING (model_name)
+"""
+
 _SEGMENTS = ["is_cash_loan", "education_encoded", "region_rating_client", "is_unemployed", "ext_source_nulls"]
 _SEGMENTED = f"""
 SELECT target, score, unnest({_SEGMENTS}) AS feature,

@@ -2,6 +2,7 @@
 
 A folder holds two tables. `nodes` has every tree node, and `manifest` has the feature order, calibrations and
 threshold. The manifest is written last and names the nodes it belongs to, so a reader never sees half a bundle.
+Every saved bundle stays in the folder under its name, the run id. The one with the newest manifest is active.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.frames import collect_bounded, literal_rows, one_row
 from riskframe.functions.sql_text import strings
@@ -20,8 +22,6 @@ from riskframe.model.forest import LEAF, NODE_DTYPE, Forest
 from riskframe.session import concurrently
 from riskframe.sources import files, tables
 
-MAX_BUNDLES = 100
-
 _NODE_SCHEMA = (
     "tree_no bigint, node_no bigint, left_no bigint, right_no bigint, split_feature string, split_value double, "
     "missing_left boolean, leaf_value double, cover bigint"
@@ -30,7 +30,8 @@ _KNOTS = "knot_scores array<double>, knot_probabilities array<double>"
 _MODEL_SCHEMA = f"model_name string, feature_names array<string>, base_margin double, {_KNOTS}, threshold double"
 _MANIFEST_SCHEMA = (
     "model_name string, feature_names array<string>, threshold double, base_margins array<double>, "
-    f"members array<struct<forest_no bigint, {_KNOTS}>>, nodes_version string, n_nodes bigint"
+    f"members array<struct<forest_no bigint, {_KNOTS}>>, nodes_version string, n_nodes bigint, "
+    "baseline_version string"
 )
 
 
@@ -100,13 +101,30 @@ def as_model_tables(spark: SparkSession, bundle: Bundle, member_no: int = 0) ->
     return literal_rows(spark, [model], _MODEL_SCHEMA), spark.createDataFrame(named)
 
 
+def _collect_models(models: DataFrame) -> pa.Table:
+    """Rows of `model_bundles`, however many, unless their lists are too long together to be sent to every task."""
+    n_entries = models.selectExpr("sum(size(feature_names) + size(knot_scores))").first()[0] or 0
+    if n_entries > 4 * MAX_KNOTS:
+        raise BundleError(f"The bundles have {n_entries:,} features and knots together; read fewer at a time")
+    return models.toArrow()
+
+
+def read_settings(spark: SparkSession, location: str, name: str) -> Row:
+    """The `feature_names` and `threshold` of a bundle in the shared model tables, without touching its trees."""
+    models = tables.read_table(spark, location, "model_bundles")
+    found = models.where(models.model_name == name).select("feature_names", "threshold").first()
+    if found is None:
+        raise BundleError(f"No bundle named {name} in {location}")
+    return found
+
+
 def read_bundles(spark: SparkSession, location: str, names: Sequence[str] | None = None) -> list[Bundle]:
     """The named bundles of the shared model tables in the given order, or all of them by name."""
     wanted = "true" if names is None else f"model_name IN ({strings(names)})"
     model_table, node_table = model_tables(spark, location)
     models, nodes = concurrently(
         spark,
-        lambda: collect_bounded(model_table.where(wanted), MAX_BUNDLES, "model_bundles"),
+        lambda: _collect_models(model_table.where(wanted)),
         lambda: collect_bounded(node_table.where(wanted), MAX_NODES, "model_nodes"),
     )
     found = {}
@@ -123,8 +141,8 @@ def read_bundle(spark: SparkSession, location: str, name: str) -> Bundle:
     return read_bundles(spark, location, [name])[0]
 
 
-def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
-    """Store a bundle, replacing an earlier one in `folder` at a single stroke. Forest 0 is the explainer."""
+def save_bundle(spark: SparkSession, bundle: Bundle, folder: str, baseline_version: str | None = None) -> None:
+    """Store a bundle and make it the active one of `folder` at a single stroke. Forest 0 is the explainer."""
     forests = list(dict.fromkeys([bundle.explainer, *(member.forest for member in bundle.members)]))
     nodes = pa.concat_tables(
         _node_rows(forest, bundle.feature_names).add_column(0, "forest_no", pa.repeat(number, len(forest.nodes)))
@@ -141,22 +159,32 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
         members=[(forests.index(m.forest), m.calibration.scores, m.calibration.probabilities) for m in bundle.members],
         nodes_version=nodes_folder.rsplit("/", 1)[1],
         n_nodes=len(nodes),
+        baseline_version=baseline_version,
     )
     tables.write_version(manifest, f"{folder}/manifest")
 
 
-def read_manifest(spark: SparkSession, folder: str) -> dict:
-    """A saved bundle's name, feature order, calibrations and threshold, without loading its trees."""
-    newest = list(tables.versions(spark, f"{folder}/manifest").values())[-1:]
-    manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(*newest).first()
-    if manifest is None:
-        raise BundleError(f"The bundle in {folder} lacks its manifest (feature order, calibration and threshold)")
-    return manifest.asDict(recursive=True)
+def activate(spark: SparkSession, folder: str, manifest: dict) -> None:
+    """Make a stored bundle the active one, by storing its manifest once more."""
+    tables.write_version(one_row(spark, _MANIFEST_SCHEMA, **manifest), f"{folder}/manifest")
+
+
+def read_manifest(spark: SparkSession, folder: str, run_id: str | None = None) -> dict:
+    """The name, feature order, calibrations and threshold of the active bundle or of a run, without its trees."""
+    stored = list(tables.versions(spark, f"{folder}/manifest").values())
+    manifests = spark.read.schema(_MANIFEST_SCHEMA).parquet(*(stored[-1:] if run_id is None else stored))
+    if run_id is not None:
+        manifests = manifests.where(manifests.model_name == run_id).orderBy(F.desc("_metadata.file_path"))
+    if manifest := manifests.first():
+        return manifest.asDict(recursive=True)
+    if run_id is not None:
+        raise BundleError(f"No run with the id {run_id} is stored in {folder}")
+    raise BundleError(f"The bundle in {folder} lacks its manifest (feature order, calibration and threshold)")
 
 
-def load_bundle(spark: SparkSession, folder: str) -> Bundle:
-    """Read what `save_bundle` stored, or raise a `BundleError` that names the missing piece."""
-    manifest = read_manifest(spark, folder)
+def load_bundle(spark: SparkSession, folder: str, run_id: str | None = None) -> Bundle:
+    """Read the active bundle or that of a run, or raise a `BundleError` that names the missing piece."""
+    manifest = read_manifest(spark, folder, run_id)
     nodes_folder = f"{folder}/nodes/{manifest['nodes_version']}"
     if not files.exists(spark, nodes_folder):
         raise BundleError(f"The bundle in {folder} lacks its trees")

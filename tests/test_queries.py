@@ -35,6 +35,7 @@ ROWS_WITHOUT_DATA = {
     "evaluate_stored_models": 2,
     "feature_importance": 20,
     "history_join_coverage": 5,
+    "model_rollback": 3,
     "pr_curve": 3,
     "retrain_on_drift": 1,
     "roc_auc_gini": 3,
