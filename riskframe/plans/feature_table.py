@@ -15,14 +15,25 @@ from riskframe.sources import deliveries, tables
 
 logger = logging.getLogger(__name__)
 
-FEATURE_SOURCES = ("application_train", "bureau", "previous_application", "installments_payments")
+HISTORIES = ("bureau", "previous_application", "installments_payments")
+FEATURE_SOURCES = ("application_train", *HISTORIES)
 
 _BYTES_PER_ID = "32"
 
 
-def load_feature_table(spark: SparkSession, location: str) -> DataFrame:
-    """One row of 36 risk features per applicant, from the applications and three histories stored at `location`."""
+def _delivered_path(table_path: str) -> str:
+    """Where a feature table keeps the applications that were merged into it."""
+    return f"{table_path}/delivered_applications"
+
+
+def load_feature_table(spark: SparkSession, location: str, delivered: DataFrame | None = None) -> DataFrame:
+    """One row of 36 risk features per applicant, from the applications and three histories stored at `location`.
+
+    `delivered` applications are added, and replace stored ones with the same id.
+    """
     applications, *histories = tables.read_tables(spark, location, FEATURE_SOURCES)
+    if delivered is not None:
+        applications = applications.join(delivered, KEY, "left_anti").unionByName(delivered, allowMissingColumns=True)
     table = features.flat_feature_table(applications, *histories)
     if logger.isEnabledFor(logging.INFO):
         logger.info("The feature table has %d rows and %d columns", applications.count(), len(table.columns))
@@ -30,7 +41,10 @@ def load_feature_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def store_feature_table(spark: SparkSession, location: str, table_path: str) -> DataFrame:
-    return tables.store(load_feature_table(spark, location), table_path)
+    """Build the table at `table_path` anew, with every application that has been merged into it."""
+    merged = _delivered_path(table_path)
+    delivered = tables.read_upserted(spark, merged, [KEY]) if tables.versions(spark, merged) else None
+    return tables.store(load_feature_table(spark, location, delivered), table_path)
 
 
 def merge_delivery(
@@ -38,13 +52,15 @@ def merge_delivery(
 ) -> DataFrame:
     """Upsert delivered applications into the feature table at `table_path`, and return the stored result.
 
-    The last good line of an id replaces its whole application. Features are computed for the delivered ids only.
-    `merge_action` compares with the application table at `location`, so running the merge again changes nothing.
+    The last good line of an id replaces its whole application, and is kept for later rebuilds. Features are computed
+    for the delivered ids only. `merge_action` compares with the application table at `location`, so running the merge
+    again changes nothing.
     """
     applications, *histories = tables.read_tables(spark, location, FEATURE_SOURCES)
     lines = deliveries.read_delivery(spark, delivery_path)
     winners = materialize(deliveries.last_per_applicant(deliveries.scan_applications(lines, quarantine_path)))
-    ids = winners.select(KEY)
+    stored, ids = tables.read_latest(spark, table_path), winners.select(KEY)
+    tables.upsert(winners, _delivered_path(table_path), [KEY])
     # Raw histories are filtered only if that takes no shuffle, which would send a busy account to a single task.
     if is_small(ids, _BYTES_PER_ID):
         ids = F.broadcast(ids)
@@ -52,5 +68,5 @@ def merge_delivery(
 
     known = applications.selectExpr(f"bigint({KEY}) AS {KEY}", "'updated' AS merge_action").join(ids, KEY, "left_semi")
     delivered = features.flat_feature_table(winners, *histories).join(known, KEY, "left")
-    kept = derive(tables.read_latest(spark, table_path).join(ids, KEY, "left_anti"), merge_action="'kept'")
+    kept = derive(stored.join(ids, KEY, "left_anti"), merge_action="'kept'")
     return tables.store(kept.unionByName(delivered.fillna("inserted", ["merge_action"])), table_path)

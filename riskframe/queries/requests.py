@@ -10,7 +10,7 @@ from riskframe.operators.scoring import decide
 from riskframe.plans import monitoring, scoring
 from riskframe.queries import inputs
 from riskframe.session import materialize, scratch_folder
-from riskframe.sources import answers, bundles, tables
+from riskframe.sources import answers, bundles, deliveries, tables
 
 
 def _accepted_and_live(spark: SparkSession, data_dir: str) -> list:
@@ -43,7 +43,7 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted request as the vector that the live model expects."""
-    accepted, live = _accepted_and_live(spark, data_dir)
+    accepted, live = inputs.gather(spark, data_dir, inputs.accepted_requests, inputs.live_settings)
     return align_features(accepted, live.feature_names).select("request_id", "features")
 
 
@@ -64,10 +64,17 @@ def response_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many predictions were served and which threshold is active."""
-    accepted, live = _accepted_and_live(spark, data_dir)
+    accepted, live = inputs.gather(spark, data_dir, inputs.accepted_requests, inputs.live_settings)
     return monitoring.scoring_status(accepted, live.threshold)
 
 
+def score_delivered_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A probability, decision and five reasons for each applicant of the delivery, using their stored history."""
+    lines = deliveries.read_delivery(spark, tables.table_path(data_dir, "application_csv_lines"))
+    live, folder = inputs.live_bundle(spark, data_dir), scratch_folder(spark, "delivery")
+    return scoring.score_delivery(lines, data_dir, live, folder)
+
+
 def score_case_sensitive_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions if feature names had to match in letter case, which loses seven inputs, and which of them change."""
     return replays.alignment_effect(*_accepted_and_live(spark, data_dir), Alignment(case_sensitive=True))

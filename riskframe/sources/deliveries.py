@@ -70,15 +70,19 @@ def _with_columns_of(lines: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _places(kind: str) -> str:
-    """SQL for where a header has the application columns of one type; -1 where it lacks one."""
+def _places(kind: str, labelled: bool) -> str:
+    """SQL for where a header has the application columns of one type; -1 where it lacks one or it is not wanted."""
     wanted = strings(name for name, its_kind in APPLICATION_COLUMNS.items() if its_kind == kind)
-    return f"transform(array({wanted}), name -> int(array_position(names, name)) - 1)"
+    place = f"IF({labelled} OR name != '{LABEL}', int(array_position(names, name)), 0) - 1"
+    return f"transform(array({wanted}), name -> {place})"
 
 
-def check_applications(lines: DataFrame) -> DataFrame:
-    """Bind each data line to the application columns by its own header. A bad line gets the `reason` why it is bad."""
-    headers = derive(_headers(lines), **{f"_{kind}_places": _places(kind) for kind in _PARSERS})
+def check_applications(lines: DataFrame, labelled: bool = True) -> DataFrame:
+    """Bind each data line to the application columns by its own header. A bad line gets the `reason` why it is bad.
+
+    Unless the delivery is `labelled`, a label is ignored like any unknown column.
+    """
+    headers = derive(_headers(lines), **{f"_{kind}_places": _places(kind, labelled) for kind in _PARSERS})
     typed = reduce(_with_columns_of, _PARSERS, _with_fields(lines.where("line_no > 1"), headers))
     unfit = " ".join(
         f"WHEN _sent_{name} IS NOT NULL AND ({is_finite(f'double({name})')}) IS NOT TRUE THEN 'unfit_value:{name}'"
@@ -91,14 +95,14 @@ def check_applications(lines: DataFrame) -> DataFrame:
         WHEN size(fields) > size(names) THEN 'too_many_fields'
         {unfit}
         WHEN {KEY} IS NULL THEN 'missing_id'
-        WHEN ({LABEL} IN (0, 1)) IS NOT TRUE THEN 'bad_target'
+        WHEN {labelled} AND ({LABEL} IN (0, 1)) IS NOT TRUE THEN 'bad_target'
     END"""
     return typed.selectExpr("file_name", "line_no", "line_text", f"{reason} AS reason", *APPLICATION_COLUMNS)
 
 
-def scan_applications(lines: DataFrame, quarantine_path: str) -> DataFrame:
+def scan_applications(lines: DataFrame, quarantine_path: str, labelled: bool = True) -> DataFrame:
     """The good lines as typed applications. Bad lines replace the table at `quarantine_path`, with their reasons."""
-    checked = materialize(derive(check_applications(lines), line_text="IF(reason IS NULL, NULL, line_text)"))
+    checked = materialize(derive(check_applications(lines, labelled), line_text="IF(reason IS NULL, NULL, line_text)"))
     bad = checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
     tables.write_version(bad, quarantine_path)
     return checked.where("reason IS NULL").drop("reason", "line_text")
@@ -106,6 +110,6 @@ def scan_applications(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 def last_per_applicant(applications: DataFrame) -> DataFrame:
     """Of several delivered lines for one id, the last by file name and line number."""
-    others = ", ".join(name for name in APPLICATION_COLUMNS if name != KEY)
-    winners = aggregate(applications, [KEY], winner=f"max_by(struct({others}), (file_name, line_no))")
+    others, place = ", ".join(name for name in APPLICATION_COLUMNS if name != KEY), "file_name, line_no"
+    winners = aggregate(applications, [KEY], winner=f"max_by(struct({others}, {place}), ({place}))")
     return winners.select(KEY, "winner.*")

@@ -4,12 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.frames import one_row
 from riskframe.sources import tables, text_lines
 
+LINES_PER_FILE = 10**12
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of requests, or one `.jsonl` file with a body per line, numbered by line and dated now."""
+_REGISTER_SCHEMA = "file_no bigint, path string, digest bigint"
+
+
+def _file_number(lines: DataFrame, path: str, register_path: str) -> int:
+    """The number that the register has for a file of this name and content, or else the next free one."""
+    spark = lines.sparkSession
+    digest = lines.selectExpr("coalesce(bit_xor(xxhash64(file_name, line_no, line_text)), 0)").first()[0]
+    entries = tables.versions(spark, register_path)
+    if known := spark.read.schema(_REGISTER_SCHEMA).parquet(*entries.values()).where(f"digest = {digest}").first():
+        return known.file_no
+    number = max(entries, default=0) + 1
+    entry = one_row(spark, _REGISTER_SCHEMA, file_no=number, path=path, digest=digest)
+    tables.write_version(entry, register_path, number)
+    return number
+
+
+def read_requests(spark: SparkSession, path: str, register_path: str) -> DataFrame:
+    """A Parquet table of requests, or one `.jsonl` file with a body per line, dated now.
+
+    A line's id is its number plus `LINES_PER_FILE` times the file's number in the table at `register_path`. So ids of
+    different files never meet, and a file that is read again gets the same ones.
+    """
     if not path.endswith(".jsonl"):
         return tables.read_latest(spark, path)
     lines = text_lines.read_lines(spark, path).where("line_text != ''")
-    return lines.selectExpr("line_no AS request_id", "localtimestamp() AS requested_at", "line_text AS request_body")
+    request_id = f"{_file_number(lines, path, register_path) * LINES_PER_FILE}L + line_no AS request_id"
+    return lines.selectExpr(request_id, "localtimestamp() AS requested_at", "line_text AS request_body")
