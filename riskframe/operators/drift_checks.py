@@ -23,6 +23,7 @@ CELL_WIDTH = 0.02
 _ROUNDING_MARGIN = 1e-6
 _PAIR = ["check_no", "feature"]
 _CELL = ["feature", "cell"]
+_VERDICT = ["test_name", "n_ref", "n_cur", "drifted"]
 _COUNTS = {"n_ref": "sum(n_ref)", "n_cur": "sum(n_cur)"}
 
 
@@ -39,15 +40,15 @@ def cells_at_checks(increments: DataFrame, last_check: int) -> DataFrame:
 
 
 def verdicts_at_checks(
-    cells: DataFrame, read_values: Callable[[list[str]], DataFrame], rules: DriftRules = DEFAULT_RULES
+    cells: DataFrame, read_values: Callable[[DataFrame], DataFrame], rules: DriftRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The exact verdict per check and feature of `cells_at_checks`, as (check_no, feature, n_cur, drifted).
+    """The exact verdict per check and feature of `cells_at_checks`, with its test and the sizes of both sides.
 
-    `read_values` is called only if some verdict is in doubt. It gives the named features' counted values of both
-    sides `with_cells`, each with the first `check_no` that includes it.
+    `read_values` is called only if some verdict is in doubt. For rows of feature and cell, it gives at least those
+    cells' counted values of both sides, each with the first `check_no` that includes it.
     """
     bounded = materialize(_bounded_verdicts(cells, rules))
-    decided, in_doubt = bounded.where("NOT in_doubt").select(*_PAIR, "n_cur", "drifted"), bounded.where("in_doubt")
+    decided, in_doubt = bounded.where("NOT in_doubt").select(*_PAIR, *_VERDICT), bounded.where("in_doubt")
     features = [row.feature for row in in_doubt.select("feature").distinct().collect()]
     if not features:
         return decided
@@ -55,7 +56,8 @@ def verdicts_at_checks(
     doubted = cells.where(F.col("feature").isin(features)).join(in_doubt.select(*_PAIR, "by_area"), _PAIR)
     ranges = drift_cells.with_gap_ranges(doubted, ["check_no"])
     marked = materialize(derive(ranges, is_open="high > low AND (rise * fall > 0 OR NOT by_area)"))
-    opened = _opened(marked.where("is_open"), read_values(features))
+    open_cells = marked.where("is_open")
+    opened = _opened(open_cells, read_values(open_cells.select(*_CELL)))
     values = opened.unionByName(_stand_ins(marked.where("NOT is_open")))
     statistics = drift.drift_statistics(aggregate(values, [*_PAIR, "feature_value"], **_COUNTS), ["check_no"])
     # Stand-ins keep the area, but neither the spread nor the number of values.
@@ -73,8 +75,7 @@ def _bounded_verdicts(cells: DataFrame, rules: DriftRules) -> DataFrame:
     most = derive(least, distance=f"max_distance * {double(1 + _ROUNDING_MARGIN)}", ks_statistic="max_ks_statistic")
     return drift.judge_many_valued(most, rules).selectExpr(
         *_PAIR,
-        "n_cur",
-        "drifted",
+        *_VERDICT,
         "ref_std",
         "n_distinct AS min_distinct",
         "test_name = 'wasserstein' AS by_area",

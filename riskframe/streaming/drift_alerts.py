@@ -1,10 +1,11 @@
 """A drift check over all requests so far, each time the log grows by a fixed number of requests.
 
 The stream carries cell summaries from batch to batch, and `operators.drift_checks` turns them into exact verdicts.
-The log is read again only for a feature whose score is too close to its limit to call.
+The log is never read again. A score too close to its limit to call is settled from stored counts per value, of which
+only the cells in doubt are read.
 
-Its folder holds four tables. `grid` ties it to a baseline. Version n of `log` and of `alerts` is the output of batch n,
-and version n of `cells` is what batch n starts from, so a replayed batch starts from the same state again.
+In the stream's folder, `grid` ties it to a baseline. Version n of `alerts` and `report` is the output of batch n, and
+version n of `cells` and `values` is what batch n starts from, so a replayed batch starts from the same state again.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 from riskframe.operators.ordering import number_rows
 from riskframe.plans import monitoring
 from riskframe.session import concurrently, materialize
-from riskframe.sources import tables
+from riskframe.sources import cell_values, tables
 from riskframe.streaming import runtime
 
 logger = logging.getLogger(__name__)
@@ -58,62 +59,79 @@ class _Grid:
 
 
 @dataclass(frozen=True)
-class _Watch:
+class DriftWatch:
+    """The drift checks of one log, to be fed with each of its batches."""
+
     folder: str
     grid: _Grid
     features: list[str]
     every: int
     rules: DriftRules
 
-    def store_baseline_cells(self, spark: SparkSession) -> None:
-        self._store_cells(drift_cells.summarize_cells(self._baseline_values(spark, self.features)), 0, 0)
+    @classmethod
+    def open(
+        cls, spark: SparkSession, folder: str, baseline_path: str, every: int, rules: DriftRules, cell_width: float
+    ) -> DriftWatch:
+        """A folder stays tied to the baseline and cell width of its first start; use a new folder for a new model."""
+        grid = _Grid.of_first_start(spark, folder, baseline_path, cell_width)
+        baseline = grid.baseline(spark)
+        watch = cls(folder, grid, baseline.columns, every, rules)
+        values = grid.place(drift.as_baseline(monitoring.baseline_values(baseline)))
+        concurrently(
+            spark,
+            partial(watch._store_cells, drift_cells.summarize_cells(values), 0, 0),
+            partial(cell_values.add, values, f"{folder}/values", 0),
+        )
+        return watch
 
-    def add_batch(self, accepted: DataFrame, batch_id: int) -> None:
-        spark = accepted.sparkSession
-        carried = spark.read.parquet(tables.version_folder(spark, f"{self.folder}/cells", batch_id))
-        n_before = carried.selectExpr("coalesce(max(n_logged), 0)").collect()[0][0]
-        logged, n_new = number_rows(accepted, ["request_id"], "log_no", start=n_before + 1)
+    def n_logged_before(self, spark: SparkSession, batch_id: int) -> int:
+        return self._carried(spark, batch_id).selectExpr("coalesce(max(n_logged), 0)").collect()[0][0]
+
+    def add_batch(self, logged: DataFrame, n_before: int, n_new: int, batch_id: int) -> None:
+        """Take the batch's `n_new` log entries, with `log_no` from `n_before + 1`, and make the checks that are due."""
+        spark = logged.sparkSession
         first_check, last_check = n_before // self.every + 1, (n_before + n_new) // self.every
+        checked = derive(logged, check_no=f"(log_no - 1) DIV {self.every} + 1")
+        values = self.grid.place(drift.as_current(monitoring.logged_values(checked, self.features, ["check_no"])))
 
         # Everything from before this batch counts as added by the first check that is still to come.
-        earlier = derive(carried, check_no=f"{first_check}L").drop("n_logged")
-        added = drift_cells.summarize_cells(self._logged_values(logged, self.features), ["check_no"])
-        increments, _ = concurrently(
-            spark,
-            partial(materialize, earlier.unionByName(added)),
-            partial(tables.write_version, logged, f"{self.folder}/log", batch_id),
-        )
-        outputs = [partial(self._store_cells, drift_cells.merge_cells(increments), n_before + n_new, batch_id + 1)]
+        earlier = derive(self._carried(spark, batch_id), check_no=f"{first_check}L").drop("n_logged")
+        increments = materialize(earlier.unionByName(drift_cells.summarize_cells(values, ["check_no"])))
+        outputs = [
+            partial(self._store_cells, drift_cells.merge_cells(increments), n_before + n_new, batch_id + 1),
+            partial(cell_values.add, values, f"{self.folder}/values", batch_id + 1),
+        ]
         if last_check >= first_check:
-            outputs.append(partial(self._alert, drift_checks.cells_at_checks(increments, last_check), logged, batch_id))
+            outputs.append(partial(self._check, increments, values, logged, last_check, batch_id))
         concurrently(spark, *outputs)
 
+    def _carried(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(tables.version_folder(spark, f"{self.folder}/cells", batch_id))
+
     def _store_cells(self, cells: DataFrame, n_logged: int, for_batch: int) -> None:
         tables.write_version(derive(cells, n_logged=f"{n_logged}L"), f"{self.folder}/cells", for_batch)
 
-    def _alert(self, cells: DataFrame, logged: DataFrame, batch_id: int) -> None:
-        verdicts = drift_checks.verdicts_at_checks(cells, partial(self._all_values, cells.sparkSession), self.rules)
-        summaries = drift.drift_summary(verdicts.where(drift.is_shared(requests.FIELD_NAMES)), ["check_no"], self.rules)
+    def _check(self, increments: DataFrame, values: DataFrame, logged: DataFrame, last_check: int, batch_id: int):
+        def read_values(cells: DataFrame) -> DataFrame:
+            earlier = derive(cell_values.read(cells, f"{self.folder}/values", batch_id), check_no="0L")
+            return earlier.unionByName(values.select(earlier.columns))
+
+        cells = drift_checks.cells_at_checks(increments, last_check)
+        verdicts = drift_checks.verdicts_at_checks(cells, read_values, self.rules)
+        shared = materialize(verdicts.where(drift.is_shared(requests.FIELD_NAMES)))
         moments = logged.where(f"log_no % {self.every} = 0 AND log_no >= {self.rules.min_logged}").selectExpr(
             f"log_no DIV {self.every} AS check_no", "log_no AS n_logged", "request_id AS last_request_id"
         )
-        alerts = tables.store(moments.join(summaries, "check_no").drop("check_no"), f"{self.folder}/alerts", batch_id)
+        summaries = moments.join(drift.drift_summary(shared, ["check_no"], self.rules), "check_no").drop("check_no")
+        alerts, _ = concurrently(
+            logged.sparkSession,
+            partial(tables.store, summaries, f"{self.folder}/alerts", batch_id),
+            partial(tables.write_version, shared.where(f"check_no = {last_check}"), f"{self.folder}/report", batch_id),
+        )
         n_advised, latest = alerts.where("should_retrain").selectExpr("count(*)", "max(n_logged)").collect()[0]
         if n_advised:
             logger.warning("Retraining is advised by %d new drift checks, the last at %d requests", n_advised, latest)
 
-    def _baseline_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
-        return self.grid.place(drift.as_baseline(drift.observations(self.grid.baseline(spark), features)))
-
-    def _logged_values(self, log: DataFrame, features: list[str]) -> DataFrame:
-        """The logged values, each with the number of the first check that includes it."""
-        checked = derive(log, check_no=f"(log_no - 1) DIV {self.every} + 1")
-        return self.grid.place(drift.as_current(monitoring.logged_values(checked, features, ["check_no"])))
-
-    def _all_values(self, spark: SparkSession, features: list[str]) -> DataFrame:
-        baseline = derive(self._baseline_values(spark, features), check_no="0L")
-        return baseline.unionByName(self._logged_values(read_log(spark, self.folder), features))
-
 
 def start_drift_alerts(
     stream: DataFrame,
@@ -126,15 +144,22 @@ def start_drift_alerts(
 ) -> StreamingQuery:
     """Log accepted requests, numbered by batch and id, and store a verdict at each multiple of `every`.
 
-    A folder stays tied to the baseline and cell width of its first start; use a new folder for a new model.
+    This only watches. `streaming.service` also answers the requests, and checks the log of its own answers.
     """
     spark = stream.sparkSession
-    grid = _Grid.of_first_start(spark, folder, baseline_path, cell_width)
-    watch = _Watch(folder, grid, grid.baseline(spark).columns, every, rules)
-    watch.store_baseline_cells(spark)
+    watch = DriftWatch.open(spark, folder, baseline_path, every, rules, cell_width)
+
+    def log_and_check(accepted: DataFrame, batch_id: int) -> None:
+        n_before = watch.n_logged_before(accepted.sparkSession, batch_id)
+        logged, n_new = number_rows(accepted, ["request_id"], "log_no", start=n_before + 1)
+        concurrently(
+            accepted.sparkSession,
+            partial(tables.write_version, logged, f"{folder}/log", batch_id),
+            partial(watch.add_batch, logged, n_before, n_new, batch_id),
+        )
 
     accepted = requests.accepted(requests.validate(runtime.first_copies(stream)))
-    return runtime.start(spark, runtime.for_each_batch(accepted, watch.add_batch), f"{folder}/checkpoint", interval)
+    return runtime.start(spark, runtime.for_each_batch(accepted, log_and_check), f"{folder}/checkpoint", interval)
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,3 +172,8 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     if not tables.versions(spark, f"{folder}/alerts"):
         return literal_rows(spark, [], _ALERT_SCHEMA)
     return tables.read_appended(spark, f"{folder}/alerts")
+
+
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shared feature's test and verdict at the latest check."""
+    return tables.read_latest(spark, f"{folder}/report")

@@ -91,21 +91,23 @@ def start_installment_features(
 ) -> StreamingQuery:
     """Keep every applicant's repayment features current, starting from zeros. Payments of unknown ids add no row.
 
-    Running sums live in the state store, merged map-side first, and each batch writes only the applicants it changed.
+    Running sums live in the state store, merged map-side first, and each batch writes only the ids it changed.
+    Unknown ids are left out on reading, which spares every batch a scan of all applicants.
     """
     path = f"{folder}/features"
     zeros = applications.selectExpr(
         f"bigint({KEY}) AS {KEY}", "0L AS install_count", "0L AS install_late_count", "0D AS install_avg_delay_days"
     )
-    start_folder = tables.write_version(zeros, path, 0)
+    tables.write_version(zeros, path, 0)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        applicants = changed.sparkSession.read.schema(f"{KEY} bigint").parquet(start_folder)
-        tables.upsert(changed.join(applicants, KEY).fillna(0), path, [KEY], batch_id + 1)
+        tables.upsert(changed.fillna(0), path, [KEY], batch_id + 1)
 
     writer = runtime.for_each_batch(features.installment_summary(payments), upsert).outputMode("update")
     return runtime.start(payments.sparkSession, writer, f"{folder}/checkpoint", interval)
 
 
 def read_installment_features(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_upserted(spark, f"{folder}/features", [KEY])
+    path = f"{folder}/features"
+    applicants = spark.read.schema(f"{KEY} bigint").parquet(tables.version_folder(spark, path, 0))
+    return tables.read_upserted(spark, path, [KEY]).join(applicants, KEY, "left_semi")

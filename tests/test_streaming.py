@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +17,8 @@ from riskframe.operators.drift import DriftRules
 from riskframe.plans import monitoring
 from riskframe.plans.scoring import score_requests
 from riskframe.queries import features, inputs
-from riskframe.sources import answers, tables
-from riskframe.streaming import drift_alerts, runtime, scoring, totals
+from riskframe.sources import answers, cell_values, tables
+from riskframe.streaming import drift_alerts, runtime, scoring, service, totals
 from tests.comparing import assert_same_rows
 
 
@@ -100,10 +101,17 @@ def test_installment_features_catch_up_with_the_feature_table(spark, odd_dir, tm
     def start(rows: DataFrame) -> StreamingQuery:
         return totals.start_installment_features(rows, applications, str(tmp_path))
 
+    def upsert(changes: DataFrame, *where) -> None:
+        scanned.extend(name for name in changes.inputFiles() if "/inbox/" not in name)
+        store(changes, *where)
+
+    scanned, store = [], tables.upsert
+    monkeypatch.setattr(tables, "upsert", upsert)
     batches = [payments.where(f"num_instalment_number % 3 = {number}") for number in range(3)]
     run_with_a_crash(tmp_path, batches, start, runtime.read_payments)
     streamed = totals.read_installment_features(spark, str(tmp_path))
     assert_same_rows(streamed, features.flat_feature_table(spark, odd_dir).select(streamed.columns))
+    assert not scanned
 
 
 def test_each_alert_equals_a_check_of_all_requests_until_then(spark, odd_dir, tmp_path, request_batches, caplog):
@@ -124,3 +132,60 @@ def test_each_alert_equals_a_check_of_all_requests_until_then(spark, odd_dir, tm
     assert_same_rows(drift_alerts.read_alerts(spark, str(tmp_path)), expected)
     numbered = drift_alerts.read_log(spark, str(tmp_path)).select("log_no", "request_id")
     assert_same_rows(numbered, enumerate(ids, start=1))
+
+
+def test_the_service_checks_its_own_log_even_if_stopped_between_logging_and_checking(
+    spark, odd_dir, tmp_path, live, request_batches, batch_answers, monkeypatch
+):
+    baseline_path, inbox, folder = inputs.baseline_path(spark, odd_dir), str(tmp_path / "inbox"), str(tmp_path)
+    for rows in request_batches[2:]:
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+
+    def serve() -> None:
+        stream = runtime.read_requests(spark, inbox, 1)
+        service.start_service(stream, live, baseline_path, folder, every=250).awaitTermination()
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(drift_alerts.DriftWatch, "add_batch")
+        serve()
+    assert answers.read_results(spark, scoring.answers_path(folder)).count() > 250
+    serve()
+
+    for read in (answers.read_results, answers.read_prediction_log, answers.read_quarantine):
+        assert_same_rows(*(read(spark, path).drop("extras") for path in (scoring.answers_path(folder), batch_answers)))
+    rows = sorted(service.read_monitored_answers(spark, folder).collect())
+    assert [row.log_no for row in rows] == list(range(1, len(rows) + 1))
+    assert [row.log_no for row in rows if row.should_retrain is not None] == [250, 500]
+    log = answers.read_prediction_log(spark, batch_answers).where(f"request_id <= {rows[499].request_id}")
+    report = drift_alerts.read_report(spark, folder).drop("check_no")
+    expected = monitoring.request_drift(log, tables.read_latest(spark, baseline_path)).select(report.columns).collect()
+    assert_same_rows(report, expected)
+    assert rows[499].n_features_drifted == sum(row.drifted for row in expected)
+
+
+def test_a_score_held_at_its_limit_is_settled_without_the_log(spark, tmp_path, monkeypatch):
+    """Each batch is the baseline shifted by about a tenth of its deviation. No log is stored at all."""
+    baseline_path, shifts, reads = str(tmp_path / "baseline"), (1 + 1e-7, 1 - 4e-7, 1 + 6e-7, 1 - 9e-7), []
+    baseline = spark.range(1200).selectExpr("id", "double(id) AS amt_credit")
+    tables.write_version(baseline.drop("id"), baseline_path)
+    limit, read = baseline.selectExpr("0.1D * stddev_pop(amt_credit)").first()[0], cell_values.read
+    monkeypatch.setattr(cell_values, "read", lambda *asked: reads.append(read(*asked)) or reads[-1])
+
+    watch = drift_alerts.DriftWatch.open(spark, str(tmp_path), baseline_path, 1200, DriftRules(), 0.02)
+    for batch, shift in enumerate(shifts):
+        columns = f"id + {1200 * batch + 1} AS log_no", "id AS request_id", f"id + {limit * shift}D AS amt_credit"
+        extras = "CAST(map() AS map<string, string>) AS extras", "CAST(array() AS array<string>) AS extra_keys"
+        watch.add_batch(baseline.selectExpr(*columns, *extras), 1200 * batch, 1200, batch)
+    alerts = sorted(drift_alerts.read_alerts(spark, str(tmp_path)).collect())
+    assert [alert.n_features_drifted for alert in alerts] == [1, 0, 1, 0]
+    assert len(reads) == len(shifts) and sum(rows.count() for rows in reads) < 1200
+
+
+def test_a_few_versions_hold_any_prefix_of_cell_values_and_the_cells_are_pushed_down(spark, tmp_path, capsys):
+    for number in range(7):
+        values = spark.range(4).selectExpr("'a' AS feature", "id AS cell", "double(id) AS feature_value", "0L AS n_ref")
+        cell_values.add(derive(values, n_cur=f"{10**number}L"), str(tmp_path), number)
+    rows = cell_values.read(values.where("cell = 2"), str(tmp_path), 5)
+    assert sorted(row.n_cur for row in rows.collect()) == [1, 11_110, 100_000]
+    rows.explain("formatted")
+    assert "EqualTo(cell,2)" in capsys.readouterr().out
