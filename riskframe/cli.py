@@ -13,13 +13,13 @@ from riskframe.model.growth import BoostingParams
 from riskframe.operators import backtests
 from riskframe.operators.drift import DriftRules
 from riskframe.operators.request_features import Alignment
-from riskframe.plans import feature_table, ingest, lifecycle, monitoring, scoring, training
+from riskframe.plans import feature_table, ingest, lifecycle, model_store, monitoring, scoring, training
 from riskframe.plans.workspace import Workspace
 from riskframe.queries import catalog
 from riskframe.session import build_session
-from riskframe.sources import answers, bundles, runs, tables
+from riskframe.sources import answers, bundles, deliveries, runs, tables
 from riskframe.sources.request_files import read_requests
-from riskframe.streaming import drift_alerts, runtime, totals
+from riskframe.streaming import drift_alerts, runtime, service, totals
 from riskframe.streaming.scoring import answers_path, start_scoring
 
 _ROWS_SHOWN = 40
@@ -35,11 +35,11 @@ def _tables(args: Namespace) -> str:
 def _bundle(spark: SparkSession, args: Namespace) -> Bundle:
     if args.model:
         return bundles.read_bundle(spark, _tables(args), args.model)
-    return bundles.load_bundle(spark, args.workspace.bundle)
+    return bundles.load_bundle(spark, args.workspace.bundle, args.run_id)
 
 
 def _params(args: Namespace) -> BoostingParams:
-    return BoostingParams(n_trees=args.trees, learning_rate=args.learning_rate, overlap=args.overlap)
+    return BoostingParams(n_trees=args.trees, learning_rate=args.learning_rate)
 
 
 def _options(args: Namespace) -> scoring.ScoringOptions:
@@ -48,10 +48,14 @@ def _options(args: Namespace) -> scoring.ScoringOptions:
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    path = answers_path(args.workspace.stream("score")) if args.streamed else args.workspace.answers
+    path = answers_path(args.workspace.stream(args.streamed)) if args.streamed else args.workspace.answers
     return answers.read_prediction_log(spark, path)
 
 
+def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_requests(spark, args.requests, args.workspace.request_files)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the CSV sources into stored tables."""
     return ingest.ingest(spark, args.sources, _tables(args))
@@ -90,9 +94,21 @@ def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
     return runs.read_runs(spark, args.workspace.runs).orderBy("run_id", "metric")
 
 
+def _rollback(spark: SparkSession, args: Namespace) -> None:
+    """Make the model of an earlier run active again, with its drift baseline."""
+    model_store.roll_back(spark, args.workspace, args.run_id)
+
+
+def _decide(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Decide a delivery of applications, using each applicant's stored history."""
+    lines = deliveries.read_delivery(spark, args.delivery)
+    results = scoring.score_delivery(lines, _tables(args), _bundle(spark, args), args.workspace.delivery)
+    return results.groupBy("decision").count()
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer a table of requests."""
-    raw = read_requests(spark, args.requests)
+    """Answer a table of requests, and add those not seen before to the prediction log."""
+    raw = _requests(spark, args)
     results = scoring.score_requests(raw, _bundle(spark, args), args.workspace.answers, _options(args))
     if args.responses:
         answers.write_responses(results, args.workspace.responses)
@@ -119,7 +135,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest, train, score and check for drift, going on after the last finished stage."""
-    lifecycle.run_all(spark, args.sources, read_requests(spark, args.requests), args.workspace, _params(args))
+    lifecycle.run_all(spark, args.sources, _requests(spark, args), args.workspace, _params(args))
     return tables.read_latest(spark, args.workspace.drift_verdict)
 
 
@@ -130,6 +146,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     output = {"folder": args.workspace.stream(args.job), "interval": args.interval}
     if args.job == "score":
         query = start_scoring(rows, _bundle(spark, args), options=_options(args), **output)
+    elif args.job == "serve":
+        settings = {"options": _options(args), "every": args.check_every}
+        query = service.start_service(rows, _bundle(spark, args), args.workspace.baseline, **settings, **output)
     elif args.job == "alerts":
         query = drift_alerts.start_drift_alerts(rows, args.workspace.baseline, every=args.check_every, **output)
     elif args.job == "decisions":
@@ -151,7 +170,6 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _add_training_options(command: ArgumentParser) -> None:
     command.add_argument("--trees", type=int, default=BoostingParams.n_trees)
     command.add_argument("--learning-rate", type=float, default=BoostingParams.learning_rate)
-    command.add_argument("--overlap", type=int, default=BoostingParams.overlap, help="trees that may grow at once")
 
 
 def _add_scoring_options(command: ArgumentParser) -> None:
@@ -162,10 +180,12 @@ def _add_scoring_options(command: ArgumentParser) -> None:
 
 def _add_model_option(command: ArgumentParser) -> None:
     command.add_argument("--model", help="a bundle in the model tables, instead of the workspace's own")
+    command.add_argument("--run-id", help="an earlier run of the workspace, instead of the active one")
 
 
 def _add_log_option(command: ArgumentParser) -> None:
-    command.add_argument("--streamed", action="store_true", help="read the log of `stream score`, not of `score`")
+    jobs = {"nargs": "?", "const": "score", "choices": ["score", "serve"]}
+    command.add_argument("--streamed", **jobs, help="read the log of this streaming job, not that of `score`")
 
 
 def build_parser() -> ArgumentParser:
@@ -191,6 +211,8 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--exclude", nargs="+", default=(), metavar="FEATURE", help="features to leave out")
     train.add_argument("--stored-features", action="store_true", help="do not rebuild the feature table first")
     add("runs", _runs)
+    add("rollback", _rollback).add_argument("run_id", help="as listed by `runs`")
+    add("decide", _decide, _add_model_option).add_argument("delivery", help="a folder of headed CSV files")
 
     score = add("score", _score, _add_model_option, _add_scoring_options)
     score.add_argument("requests", help=_REQUESTS_HELP)
@@ -206,7 +228,7 @@ def build_parser() -> ArgumentParser:
     run_all.add_argument("requests", help=_REQUESTS_HELP)
 
     stream = add("stream", _stream, _add_model_option, _add_scoring_options)
-    stream.add_argument("job", choices=["score", "alerts", "decisions", "rejections", "installments"])
+    stream.add_argument("job", choices=["serve", "score", "alerts", "decisions", "rejections", "installments"])
     stream.add_argument("inbox", help="the folder in which requests or payments land")
     stream.add_argument("--interval", help='such as "30 seconds"; without it, the job drains the inbox and stops')
     stream.add_argument("--files-per-batch", type=int)
