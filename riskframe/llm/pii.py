@@ -62,9 +62,11 @@ def fit_on_surrogates(docs: DataFrame, n_examples: int = 3000, passage_chars: in
     """
     content = documents.text_or_empty()
     draw = F.xxhash64("doc_id", content, F.lit(seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length(content) - passage_chars, F.lit(1)))
+    start = 1 + F.pmod(F.xxhash64(draw), F.greatest(F.length(content) - passage_chars, F.lit(1)))
     drawn = docs.select(draw.alias("draw"), F.substring(content, start, passage_chars).alias("passage"))
-    passages, random = [row.passage for row in drawn.orderBy("draw").limit(n_examples).collect()], Random(seed)
+    # Without this filter, every task would send its own `n_examples` rows.
+    likely = drawn.where(F.pmod("draw", F.lit(max(docs.count() // (2 * n_examples), 1))) == 0).distinct()
+    passages, random = [row.passage for row in likely.orderBy("draw").limit(n_examples).collect()], Random(seed)
     return fit([with_surrogates(passage, random) for passage in islice(cycle(passages), n_examples)])
 
 
