@@ -125,7 +125,8 @@ class BlockMaxIndex:
             aligned = current[firsts] == pivots
             scored = np.flatnonzero(current == np.repeat(np.where(aligned, pivots, -1), n_cursors))
             scores = np.add.reduceat(self.weights[positions[scored]], text.run_offsets(current[scored])[:-1])
-            for pivot, score in zip(pivots[aligned][scores >= threshold].tolist(), scores[scores >= threshold].tolist()):
+            hits = scores >= threshold
+            for pivot, score in zip(pivots[aligned][hits].tolist(), scores[hits].tolist()):
                 yield *divmod(pivot, self.n_entries), score
 
             going_on = np.repeat(pivots < beyond, n_cursors)

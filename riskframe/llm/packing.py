@@ -43,7 +43,7 @@ class SequenceLengths:
         return self.overhead + capacity * (1 + capacity / self.attention_parity)
 
     def cheapest(self, needed: int, available: int) -> int:
-        """Of the lengths that hold `needed` tokens, the one of least cost per token if `available` are there to pack."""
+        """Of the lengths that hold `needed` tokens, the cheapest per token if `available` are there to pack."""
         fitting = (capacity for capacity in self.capacities if capacity >= needed)
         return min(fitting, key=lambda capacity: (self.cost(capacity) / min(capacity, available), capacity))
 

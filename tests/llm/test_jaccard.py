@@ -39,7 +39,8 @@ def families() -> list[str | None]:
     texts += [scroll[start : start + 100] for start in range(0, 300, 10)]
     at_limit, below_limit = [f"a{i}" for i in range(104)], [f"b{i}" for i in range(104)]
     texts += [at_limit, at_limit[:79], below_limit, below_limit[:78]]
-    texts = [*map(" ".join, texts), None, None, "", " \n", "Two words", "two\tWORDS ", "two", "É", "é", "x " * 5, "x " * 99]
+    texts = [*map(" ".join, texts), None, None, "", " \n", "Two words", "two\tWORDS ", "two", "É", "é"]
+    texts += ["x " * 5, "x " * 99]
     random.shuffle(texts)
     return texts
 

@@ -56,7 +56,8 @@ def test_scores_equal_the_textbook_model(spark, many_partitions, order):
     for row, text in zip(corpus.by_id(kneser_ney.score(corpus.table(spark, scored), model)), scored, strict=True):
         own = [counts[gram[-1]] for gram in textbook.grams(text)]
         assert (row.n_tokens, row.n_known, model.n_tokens) == (len(own), sum(map(bool, own)), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own))
+        add_one = [(count + 1) / (counts.total() + len(counts) + 1) for count in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, add_one)))
         assert row.score == pytest.approx(sum(math.log10(textbook.probability(gram)) for gram in textbook.grams(text)))
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
@@ -73,5 +74,6 @@ def test_without_training_texts_every_word_is_the_unknown_one(spark):
 
 
 def test_the_model_beats_unigrams_on_held_out_documents(spark, medium_dir):
-    sums = {row.held_out: row for row in queries.perplexity_scores(spark, medium_dir).groupBy("held_out").sum().collect()}
-    assert sums[True]["sum(base_score)"] < sums[True]["sum(score)"] < 0
+    held_out = queries.perplexity_scores(spark, medium_dir).where("held_out")
+    base_score, score = held_out.groupBy().sum("base_score", "score").first()
+    assert base_score < score < 0

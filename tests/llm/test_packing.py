@@ -54,7 +54,7 @@ def test_every_token_has_one_place_and_little_is_padding(spark):
 
 def test_token_counts_equal_those_of_whole_texts(spark):
     random = Random(3)
-    texts = ["".join(random.choices("ab's 12  \n\t\xa0　é漢!", k=random.randint(0, 80))) for _ in range(300)]
+    texts = ["".join(random.choices("ab's 12  \n\t\xa0\u3000é漢!", k=random.randint(0, 80))) for _ in range(300)]
     texts += [None, "<|endoftext|> is ordinary text", corpus.prose(random, 200)]
     encoding = tokens.encoding_of(tokens.read_ranks())
     counted = corpus.by_id(tokens.with_token_counts(corpus.table(spark, texts)))

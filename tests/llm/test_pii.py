@@ -51,7 +51,8 @@ def found_in(spark, texts: list[str], model: pii.PiiModel) -> list[list]:
 
 def test_patterns_match_their_plain_forms():
     random = Random(1)
-    pieces = ["a", "_", "@", "@b.c", ".", ".", "1", "0025", "256", "1.2", " ", "-", "+1", "(", "😀", "4111 1111 1111 1111"]
+    pieces = ["a", "_", "@", "@b.c", ".", ".", "1", "0025", "256", "1.2", " ", "-", "+1", "(", "😀"]
+    pieces.append("4111 1111 1111 1111")
     texts = ["".join(random.choices(pieces, k=25)) for _ in range(3000)]
     assert list(map(pattern_spans, texts)) == list(map(plain_spans, texts))
     assert {span[0] for text in texts for span in pattern_spans(text)} == set(PATTERN_KINDS)
@@ -94,7 +95,8 @@ def test_skip_edges_raise_recall_on_held_out_examples(spark, model, small_dir):
 
     chain_only = replace(model.weights, pairwise=model.weights.pairwise * np.float32([1, 0, 0])[:, None, None])
     precision, recall = precision_and_recall(model)
-    assert precision > 0.9 and recall > 0.8 and recall > precision_and_recall(replace(model, weights=chain_only))[1] + 0.1
+    assert precision > 0.9 and recall > 0.8
+    assert recall > precision_and_recall(replace(model, weights=chain_only))[1] + 0.1
 
 
 def test_masking_replaces_spans_by_code_point(spark, model):

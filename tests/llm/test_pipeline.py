@@ -34,7 +34,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         None: corpus.prose(random, 3),
     }
     texts[99] = texts[10]
-    rows = [(doc_id, text, "north" if doc_id else None, None, text and len(text) or None) for doc_id, text in texts.items()]
+    rows = [(key, text, "north" if key else None, None, len(text) if text else None) for key, text in texts.items()]
     docs = literal_rows(spark, [*rows, rows[0]], SCHEMA).withColumns(dict.fromkeys(CLASHING, F.lit("mine"))).coalesce(2)
     write_benchmark(spark, str(tmp_path), [item])
 

@@ -38,7 +38,8 @@ def test_each_line_fails_its_rule(spark):
 def test_failing_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     random = Random(1)
     first, second, menu = corpus.prose(random, 4), corpus.prose(random, 4), " | ".join(corpus.words(random, 90))
-    texts = [f"Home | Shop\n{first}\n\nPrivacy policy.\n{second}\n???", f"{first}\n{menu}", "Too short.", first * 3, None]
+    texts = [f"Home | Shop\n{first}\n\nPrivacy policy.\n{second}\n???", f"{first}\n{menu}"]
+    texts += ["Too short.", first * 3, None]
     rows = corpus.by_id(quality.clean_lines(corpus.table(spark, texts)))
     assert [row.clean_text for row in rows] == [f"{first}\n\n{second}", first, "Too short.", first * 3, ""]
     assert [(row.base_failed, row.kept) for row in rows] == [(False, True), (False, False), *[(True, False)] * 3]
@@ -62,7 +63,8 @@ def test_measures_match_their_statement(spark, request, tables):
 
 
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
-    judged = queries.quality_verdicts(spark, medium_dir).join(spark.read.parquet(table_path(medium_dir, "labels")), "doc_id")
+    labels = spark.read.parquet(table_path(medium_dir, "labels"))
+    judged = queries.quality_verdicts(spark, medium_dir).join(labels, "doc_id")
     kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
 

@@ -35,7 +35,8 @@ def test_terms_ignore_case_and_punctuation(texts):
 
 
 def test_slices_respect_the_limit_and_lose_nothing():
-    assert list(text.bounded_slices(np.array([2, 3, 9, 1, 4, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    slices = text.bounded_slices(np.array([2, 3, 9, 1, 4, 1]), 5)
+    assert list(slices) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 @unhurried
