@@ -24,14 +24,12 @@ from riskframe.llm import blocks, text
 _DIRECTORY_BITS = 16
 
 
-def _is_mounted(folder: str) -> bool:
-    return urlparse(folder).scheme in ("", "file")
+def _file_name(shard: int) -> str:
+    return f"shard-{shard:06d}.arrow"
 
 
-def make_mappable(context: SparkContext, folder: str) -> None:
-    """A mounted shared folder is mapped where it is. From any other store, Spark fetches it for each executor."""
-    if not _is_mounted(folder):
-        context.addFile(folder, recursive=True)
+def _is_mounted(folder: str) -> bool:
+    return urlparse(folder).scheme in ("", "file")
 
 
 @dataclass(frozen=True)
@@ -39,14 +37,10 @@ class HashTable:
     """Where a table's shards are. With a remainder of 4 bytes, about one absent hash in 250 million is found."""
 
     folder: str
-    name: str
     n_shards: int
     n_values: int
     remainder_bytes: int = 4
 
-    def _file_name(self, shard: int) -> str:
-        return f"{self.name}-{shard:06d}.arrow"
-
     def write_shard(self, shard: int, hashes: np.ndarray, values: Sequence[np.ndarray]) -> None:
         """Store distinct hashes. The file appears whole or not at all, and a repeated task writes the same table."""
         slots, remainders = _slots(hashes), hashes.astype(f"u{self.remainder_bytes}")
@@ -67,12 +61,17 @@ class HashTable:
         attempt = f"{folder}/_{uuid.uuid4().hex}"
         with store.open_output_stream(attempt) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write_batch(batch)
-        store.move(attempt, f"{folder}/{self._file_name(shard)}")
+        store.move(attempt, f"{folder}/{_file_name(shard)}")
+
+    def publish(self, context: SparkContext) -> None:
+        """Let workers map the finished table: in place if it is mounted, else from a copy that Spark fetches."""
+        if not _is_mounted(self.folder):
+            context.addFile(self.folder, recursive=True)
 
     def map_shard(self, shard: int) -> MappedShard:
         folder = urlparse(self.folder).path
         local = folder if _is_mounted(self.folder) else SparkFiles.get(os.path.basename(folder))
-        with pa.memory_map(os.path.join(local, self._file_name(shard))) as source:
+        with pa.memory_map(os.path.join(local, _file_name(shard))) as source:
             *arrays, values = (column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0).columns)
         return MappedShard(*arrays, values.reshape(self.n_values, -1))
 

@@ -8,8 +8,10 @@ the whole n-gram, so a frequent word crowds no shard. Scoring maps the stored sh
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -18,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.frames import one_row
 from riskframe.llm import blocks, documents, text
-from riskframe.llm.hash_arrays import HashTable, MappedTable, make_mappable
+from riskframe.llm.hash_arrays import HashTable, MappedTable
 from riskframe.session import scratch_folder
+from riskframe.sources.tables import read_latest, write_version
 
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -140,8 +144,29 @@ def _orders(spark: SparkSession, tables: list[HashTable]) -> tuple[Order, ...]:
     return tuple(Order(table, tuple(n_grams), sum(totals)) for table, (n_grams, totals) in zip(tables, sums.tolist()))
 
 
+def _count_vocabulary(texts: DataFrame, vocabulary: HashTable) -> tuple[int, int]:
+    """Store each word's count and id; return the numbers of tokens and of words."""
+    dealt = texts.mapInArrow(partial(_count_words, vocabulary=vocabulary), blocks.BLOCKS)
+    store = partial(_store_words, vocabulary=vocabulary)
+    totals = blocks.reduce_shards(dealt, vocabulary.n_shards, 2, store, "n_tokens long, n_words long")
+    n_tokens, n_words = totals.groupBy().sum().first()
+    vocabulary.publish(texts.sparkSession.sparkContext)
+    return n_tokens, n_words
+
+
+def _count_grams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTable]) -> None:
+    count = partial(_count_longest, vocabulary=vocabulary, table=tables[-1], order=len(tables))
+    dealt = texts.mapInArrow(count, blocks.BLOCKS)
+    for n, table in reversed(list(enumerate(tables, 1))):
+        store = partial(_store_grams, table=table, lower=tables[n - 2] if n > 1 else None)
+        dealt = blocks.reduce_shards(dealt, table.n_shards, n + table.n_values, store, blocks.BLOCKS)
+    dealt.write.save(format="noop", mode="append")
+    for table in tables:
+        table.publish(texts.sparkSession.sparkContext)
+
+
 def fit(docs: DataFrame, order: int = 3, shard_size: int = 1_000_000, folder: str | None = None) -> KneserNeyModel:
-    """Count all n-grams of all texts into a new `folder`, by default in the session's shared one.
+    """Count all n-grams of all texts into `folder`, by default a new one in the session's shared folder.
 
     A text is its words (A-Z in lower case, split at ASCII white space) and an end mark, after `order - 1` begin marks.
     A null text is empty, and repeated rows count each time. A task holds about `shard_size` n-grams at once.
@@ -150,27 +175,32 @@ def fit(docs: DataFrame, order: int = 3, shard_size: int = 1_000_000, folder: st
         raise ValueError("order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(documents.text_or_empty().alias("text"))
     folder = (folder or scratch_folder(spark, "language-model")).rstrip("/")
+    prefix = f"{folder}/{uuid.uuid4().hex}"
 
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    vocabulary = HashTable(folder, "words", n_bytes // (shard_size * _TEXT_BYTES_PER_VOCABULARY_RECORD) + 1, 2, 8)
-    dealt = texts.mapInArrow(partial(_count_words, vocabulary=vocabulary), blocks.BLOCKS)
-    store_words = partial(_store_words, vocabulary=vocabulary)
-    totals = blocks.reduce_shards(dealt, vocabulary.n_shards, 2, store_words, "n_tokens long, n_words long")
-    n_tokens, n_words = totals.groupBy().sum().first()
+    n_word_shards = n_bytes // (shard_size * _TEXT_BYTES_PER_VOCABULARY_RECORD) + 1
+    vocabulary = HashTable(f"{prefix}-words", n_word_shards, n_values=2, remainder_bytes=8)
+    n_tokens, n_words = _count_vocabulary(texts, vocabulary)
 
     tables = []
     for n in range(1, order + 1):
-        n_shards = n_tokens // shard_size + 1 if n > 1 else vocabulary.n_shards
-        tables.append(HashTable(folder, f"{n}-grams", n_shards, _N_VALUES if n < order else 1))
-    count = partial(_count_longest, vocabulary=vocabulary, table=tables[-1], order=order)
-    dealt = texts.mapInArrow(count, blocks.BLOCKS)
-    for n, table in reversed(list(enumerate(tables, 1))):
-        store = partial(_store_grams, table=table, lower=tables[n - 2] if n > 1 else None)
-        dealt = blocks.reduce_shards(dealt, table.n_shards, n + table.n_values, store, blocks.BLOCKS)
-    dealt.write.save(format="noop", mode="append")
-
-    make_mappable(spark.sparkContext, folder)
-    return KneserNeyModel(vocabulary, _orders(spark, tables), n_tokens, n_words)
+        n_shards = n_tokens // shard_size + 1 if n > 1 else n_word_shards
+        tables.append(HashTable(f"{prefix}-{n}-grams", n_shards, _N_VALUES if n < order else 1))
+    _count_grams(texts, vocabulary, tables)
+
+    model = KneserNeyModel(vocabulary, _orders(spark, tables), n_tokens, n_words)
+    write_version(one_row(spark, "model string", model=json.dumps(asdict(model))), f"{folder}/manifest")
+    return model
+
+
+def load(spark: SparkSession, folder: str) -> KneserNeyModel:
+    """The last model that `fit` finished in `folder`."""
+    stored = json.loads(read_latest(spark, f"{folder.rstrip('/')}/manifest").first().model)
+    orders = [Order(HashTable(**own["table"]), tuple(own["n_with_count"]), own["total"]) for own in stored["orders"]]
+    model = KneserNeyModel(HashTable(**stored["vocabulary"]), tuple(orders), stored["n_tokens"], stored["n_words"])
+    for table in (model.vocabulary, *(own.table for own in orders)):
+        table.publish(spark.sparkContext)
+    return model
 
 
 def _weights(values: np.ndarray, own: tuple[float, ...], above: tuple[float, ...] | None) -> np.ndarray:

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from riskframe.llm import kneser_ney, queries
+from riskframe.llm import hash_arrays, kneser_ney, queries
 from tests.llm import corpus
 
 BEGIN, END = " begin", " end"
@@ -68,6 +68,15 @@ def test_the_textbook_model_is_a_distribution(context):
     assert sum(model.probability((*context, word)) for word in [*model.following[()], "unseen"]) == pytest.approx(1)
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_fetched_and_can_be_loaded_again(spark, tmp_path, monkeypatch):
+    docs = corpus.table(spark, zipfian_texts(Random(3), 30))
+    expected = corpus.by_id(kneser_ney.score(docs, kneser_ney.fit(docs, order=2)))
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda folder: False)
+    model = kneser_ney.fit(docs, order=2, folder=tmp_path.as_uri())
+    assert kneser_ney.load(spark, tmp_path.as_uri()) == model
+    assert corpus.by_id(kneser_ney.score(docs, model)) == expected
+
+
 def test_without_training_texts_every_word_is_the_unknown_one(spark):
     row = kneser_ney.score(corpus.table(spark, ["a b"]), kneser_ney.fit(corpus.table(spark, []))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)

@@ -51,7 +51,7 @@ def test_blocks_return_each_shard_its_records_in_order(records):
 def test_mapped_table_finds_exactly_what_was_stored(tmp_path):
     hashes = text.mix(np.arange(600_000, dtype=np.uint64))
     counts = (np.arange(len(hashes)) % 1000 * (np.arange(len(hashes)) % 3 > 0)).astype(np.uint16)
-    table = HashTable(f"file://{tmp_path}/model", "counts", n_shards=3, n_values=1)
+    table = HashTable(f"file://{tmp_path}/model", n_shards=3, n_values=1)
     counts[blocks.shard_of(hashes, 3) == 2] = 0
     for shard in (0, 1, 2, 1):
         own = (blocks.shard_of(hashes, 3) == shard) & (counts > 0)
