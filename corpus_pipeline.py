@@ -1,17 +1,19 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept. Its result is written as Parquet to the session's shared folder and
-read again, so a lost executor costs at most part of one stage.
+Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so a lost executor
+costs at most part of one stage.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm import decontamination, jaccard, language_id, line_dedup, packing, tokens
-from riskframe.llm.documents import stored
 from riskframe.llm.queries import read_benchmark, read_documents
+from riskframe.session import build_session, scratch_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token of every document its place in a training sequence."""
-    return packing.pack(tokens.with_token_counts(docs))
+    return packing.pack(tokens.with_token_counts(docs)).drop("variant")
 
 
 STAGES = [
@@ -59,9 +61,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the `documents` table of a folder."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply `STAGES` to the `documents` table of a folder. Their tables go below `output`, or to the shared folder."""
+    docs, output = read_documents(spark, sf_dir), output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    parser.add_argument("--master", help="the Spark master, if `spark-submit` names none")
+    args = parser.parse_args()
+    with build_session(args.master) as spark:
+        run(spark, args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -12,14 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm import documents
 
-_PIECE_COLUMNS = ("doc_id", "piece_no", "token_start", "n_tokens")
+_PIECE_COLUMNS = (*documents.KEY, "piece_no", "token_start", "n_tokens")
 _PLACEMENTS = (
-    "doc_id long, piece_no long, token_start long, n_tokens long, "
+    "doc_id long, variant int, piece_no long, token_start long, n_tokens long, "
     "sequence_id long, sequence_offset long, sequence_tokens long, capacity long"
 )
 
@@ -105,3 +105,20 @@ def pack(docs: DataFrame, lengths: SequenceLengths = SequenceLengths(), group_si
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64(*documents.KEY, "piece_no"), F.lit(n_groups)))
     return dealt.groupBy("group").applyInArrow(pack_group, _PLACEMENTS)
+
+
+def assemble(docs: DataFrame, placements: DataFrame, token_ids: Column) -> DataFrame:
+    """The sequences that `pack` planned for `docs`: their `token_ids`, unpadded, and the `piece_offsets` within them.
+
+    `token_ids` is computed once per document, after its text has met its placements.
+    """
+    piece = F.struct("sequence_id", "capacity", "sequence_offset", "token_start", "n_tokens")
+    plans = placements.groupBy(*documents.KEY).agg(F.collect_list(piece).alias("pieces"))
+    planned = documents.with_facts(docs.select("doc_id", "text"), plans)
+    pieces = documents.with_fields(planned, F.struct(token_ids.alias("ids"))).selectExpr(
+        "inline(transform(pieces, piece -> (piece, slice(ids, piece.token_start + 1, piece.n_tokens) AS ids)))"
+    )
+    in_order = F.sort_array(F.collect_set(F.struct("piece.sequence_offset", "ids"))).alias("pieces")
+    sequences = pieces.groupBy("piece.sequence_id", "piece.capacity").agg(in_order)
+    columns = "flatten(pieces.ids) AS token_ids", "pieces.sequence_offset AS piece_offsets"
+    return sequences.selectExpr("sequence_id", "capacity", *columns)

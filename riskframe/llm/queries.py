@@ -41,7 +41,7 @@ def _held_out(n_folds: int) -> Column:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 512 to 8,192 tokens."""
-    return packing.pack(tokens.with_token_counts(_texts(spark, data_dir)))
+    return packing.pack(tokens.with_token_counts(_texts(spark, data_dir))).drop("variant")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

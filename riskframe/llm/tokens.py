@@ -1,4 +1,4 @@
-"""Token counts under a published byte-level BPE vocabulary."""
+"""Tokens and their counts under a published byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.llm import documents, text
 
@@ -55,3 +55,14 @@ def with_token_counts(docs: DataFrame, ranks_path: str | None = None) -> DataFra
         return partial(_count, encoding=encoding_of(ranks.value))
 
     return documents.with_fields(docs, documents.per_text(make_kernel, "n_tokens long", _BATCH_BYTES))
+
+
+def token_ids(spark: SparkSession, ranks_path: str | None = None) -> Column:
+    """The tokens that `with_token_counts` counts. The end-of-text token has the first id after the vocabulary."""
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def make_kernel() -> documents.Kernel:
+        encoding, end = encoding_of(ranks.value), len(ranks.value)
+        return lambda texts: [[[*encoding.encode_ordinary(own), end] for own in texts.to_pylist()]]
+
+    return documents.per_text(make_kernel, "ids array<int>")["ids"]

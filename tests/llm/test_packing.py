@@ -59,3 +59,20 @@ def test_token_counts_equal_those_of_whole_texts(spark):
     encoding = tokens.encoding_of(tokens.read_ranks())
     counted = corpus.by_id(tokens.with_token_counts(corpus.table(spark, texts)))
     assert [row.n_tokens for row in counted] == [len(encoding.encode_ordinary(text or "")) + 1 for text in texts]
+
+
+def test_assembled_sequences_give_every_text_back(spark):
+    random = Random(4)
+    texts = [None, *(corpus.prose(random, random.randint(0, 20)) for _ in range(60))]
+    docs = corpus.table(spark, texts)
+    docs = docs.union(docs.where("doc_id = 3"))
+    placements = packing.pack(tokens.with_token_counts(docs), LENGTHS)
+    sequences = {row.sequence_id: row for row in packing.assemble(docs, placements, tokens.token_ids(spark)).collect()}
+
+    found = [[] for _ in texts]
+    for piece in sorted(placements.collect()):
+        sequence = sequences[piece.sequence_id]
+        assert len(sequence.token_ids) == piece.sequence_tokens and piece.sequence_offset in sequence.piece_offsets
+        found[piece.doc_id] += sequence.token_ids[piece.sequence_offset :][: piece.n_tokens]
+    encoding = tokens.encoding_of(tokens.read_ranks())
+    assert [encoding.decode(ids[:-1]) for ids in found] == [text or "" for text in texts]
