@@ -43,14 +43,14 @@ def _integrals(steps: DataFrame, probes: DataFrame, period: str) -> DataFrame:
 def period_statistics(baseline: DataFrame, current: DataFrame, period: str) -> DataFrame:
     """What `drift.judge` needs, per `period` of the current `observations` and feature with values on both sides."""
     spark, keys = baseline.sparkSession, [period, "feature"]
-    reference = materialize(aggregate(baseline, _VALUE, n_ref="count(*)"))
+    known = materialize(aggregate(baseline, _VALUE, n_ref="count(*)"))
     counted = aggregate(current, [period, *_VALUE], n_cur="count(*)", n_ref="0L")
-    matched = counted.join(reference.withColumnRenamed("n_ref", "n_equal"), _VALUE, "left")
-    merged = derive(reference.unionByName(matched, allowMissingColumns=True), ref_sum="n_ref * feature_value")
+    matched = counted.join(known.withColumnRenamed("n_ref", "n_equal"), _VALUE, "left")
+    merged = derive(known.unionByName(matched, allowMissingColumns=True), ref_sum="n_ref * feature_value")
     accumulated, summary = concurrently(
         spark,
         lambda: materialize(running_totals(merged, ["feature"], ["feature_value", period], ["n_ref", "ref_sum"])),
-        lambda: materialize(_baseline_summary(reference).drop("n_ref_total")),
+        lambda: materialize(_baseline_summary(known).drop("n_ref_total")),
     )
 
     values = accumulated.where("n_cur > 0 AND n_ref_total > 0")

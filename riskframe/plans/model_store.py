@@ -1,4 +1,4 @@
-"""Every run's model stays in its workspace, and one of them is active: the latest, unless an earlier one is restored."""
+"""Every run's model stays in its workspace, and one is active: the latest, unless an earlier one is restored."""
 
 from __future__ import annotations
 

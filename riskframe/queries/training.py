@@ -10,8 +10,9 @@ from riskframe.functions.decisions import DEFAULT_POLICY
 from riskframe.functions.sql_text import double
 from riskframe.model.bundle import Bundle
 from riskframe.model.forest import Forest
+from riskframe.model.growth import BoostingParams
 from riskframe.operators import explaining, features, scoring, splits
-from riskframe.operators.boosting import fit_forest, fit_forests
+from riskframe.operators.boosting import DEFAULT_PARAMS, fit_forest, fit_forests
 from riskframe.operators.folds import Folds
 from riskframe.plans import lifecycle, training
 from riskframe.plans.feature_table import store_feature_table
@@ -23,62 +24,62 @@ from riskframe.session import materialize, scratch_folder
 from riskframe.sources import bundles
 
 
-def _fit_on_training_rows(spark: SparkSession, data_dir: str) -> tuple[Bundle, DataFrame]:
+def _fit_on_training_rows(spark: SparkSession, data_dir: str, params: BoostingParams) -> tuple[Bundle, DataFrame]:
     """Freshly fitted trees, and the holdout's vectors."""
     table, split = inputs.split_feature_table(spark, data_dir)
     table, names = materialize(table), features.feature_names(table)
-    bundle = training.uncalibrated(fit_forest(table, names, split.is_train), names)
+    bundle = training.uncalibrated(fit_forest(table, names, split.is_train, params), names)
     return bundle, features.feature_matrix(split.holdout(table), names)
 
 
 def _fit_per_fold(
-    spark: SparkSession, data_dir: str, make_folds: Callable[[DataFrame, splits.Split], Folds]
+    spark: SparkSession, data_dir: str, params: BoostingParams, make_folds: Callable[[DataFrame, splits.Split], Folds]
 ) -> tuple[DataFrame, list[str], Folds, list[Forest]]:
     """One model per left-out fold, all with the class weight of the training rows."""
     table, split = inputs.split_feature_table(spark, data_dir)
     table, names = materialize(table), features.feature_names(table)
     folds, weight = make_folds(table, split), splits.class_balance(split.train(table)).first().scale_pos_weight
-    return table, names, folds, fit_forests(folds.label(table), names, folds.subsets, positive_weight=weight)
+    return table, names, folds, fit_forests(folds.label(table), names, folds.subsets, params, weight)
 
 
-def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_default_model(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Run the whole training job and report its sizes, quality and threshold."""
-    return training.train(spark, data_dir, Workspace.scratch(spark, "training")).summary
+    return training.train(spark, data_dir, Workspace.scratch(spark, "training"), params).summary
 
 
-def train_random_split_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_random_split_study(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Run the analyst's study on a random split and report quality, capture rate and the ten most used features."""
     workspace = Workspace.scratch(spark, "study")
-    return training.study(store_feature_table(spark, data_dir, workspace.features), workspace)
+    return training.study(store_feature_table(spark, data_dir, workspace.features), workspace, params)
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """The holdout's uncalibrated probabilities from class-weighted trees fitted on the training rows."""
-    bundle, holdout = _fit_on_training_rows(spark, data_dir)
+    bundle, holdout = _fit_on_training_rows(spark, data_dir, params)
     return scoring.predict(holdout, bundle).select(KEY, LABEL, "raw_probability")
 
 
-def explain_fitted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_fitted_model(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Additive attributions of freshly fitted trees for every holdout application. The trees are saved too."""
-    bundle, holdout = _fit_on_training_rows(spark, data_dir)
+    bundle, holdout = _fit_on_training_rows(spark, data_dir, params)
     bundles.save_bundle(spark, bundle, scratch_folder(spark, "bundle"))
     explained = explaining.with_attributions(scoring.predict(holdout, bundle), bundle)
     base_value = double(bundle.explainer.expected_margin)
     return explained.selectExpr(KEY, "margin", f"{base_value} AS base_value", "attributions")
 
 
-def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_model(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """ROC area and average precision of five stratified folds of the training rows, and their means."""
     table, names, folds, forests = _fit_per_fold(
-        spark, data_dir, lambda rows, split: Folds.shuffled(rows, split.is_train)
+        spark, data_dir, params, lambda rows, split: Folds.shuffled(rows, split.is_train)
     )
     return folds.metrics(table, names, forests)
 
 
-def cross_fitted_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_fitted_calibration(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Each holdout application's probability from five pairs of trees and calibration, and their mean."""
     table, names, folds, forests = _fit_per_fold(
-        spark, data_dir, lambda rows, split: Folds.consecutive(rows, split.is_holdout)
+        spark, data_dir, params, lambda rows, split: Folds.consecutive(rows, split.is_holdout)
     )
     predictions = scoring.member_probabilities(folds.members(table, names, forests), len(names))
     predicted = scoring.with_features(folds.label(table), names).withColumn("member_probabilities", predictions)
@@ -86,11 +87,11 @@ def cross_fitted_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr(KEY, LABEL, "fold", "member_probabilities", f"{mean} AS probability")
 
 
-def train_disjoint_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_disjoint_calibration(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Honest holdout probabilities and decisions: trees, calibration and holdout each have rows of their own."""
     workspace = Workspace.scratch(spark, "training")
     table = store_feature_table(spark, data_dir, workspace.features)
-    bundle, split = training.train_on_disjoint_slices(table, workspace)
+    bundle, split = training.train_on_disjoint_slices(table, workspace, params)
     return scoring.predict(features.feature_matrix(split.holdout(table), bundle.feature_names), bundle).selectExpr(
         KEY,
         LABEL,
@@ -101,9 +102,9 @@ def train_disjoint_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_on_drift(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Retrain on the latest applications if the drift check advises it, and compare with the live model."""
     log, baseline_path, latest, live = inputs.gather(
         spark, data_dir, inputs.stored_log, inputs.baseline_path, feature_table_upsert, inputs.live_bundle
     )
-    return lifecycle.retrain_on_drift(log, baseline_path, latest, live, Workspace.scratch(spark, "challenger"))
+    return lifecycle.retrain_on_drift(log, baseline_path, latest, live, Workspace.scratch(spark, "challenger"), params)

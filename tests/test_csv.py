@@ -69,7 +69,7 @@ def test_each_column_gets_the_narrowest_type(spark, tmp_path):
 
 def test_quoted_text_is_unchanged_whatever_the_line_ends(spark, tmp_path):
     notes = ["two\nlines", "old\rstyle", "both\r\nkinds", " Größe 😀 ", "#hash", "a\0b,c", "\n", "\n", "\r"]
-    lines = ["﻿note,id", *(f'"{note}",{number}' for number, note in enumerate(notes)), "", "   "]
+    lines = ["\ufeffnote,id", *(f'"{note}",{number}' for number, note in enumerate(notes)), "", "   "]
     text = "".join(line + end for line, end in zip(lines, cycle(["\r\n", "\r\n", "\n"])))
     table, rejected = read_text(spark, tmp_path, text)
     assert table.columns == ["note", "id"] and rejected.isEmpty()

@@ -8,12 +8,13 @@ import pytest
 
 from riskframe.frames import derive, literal_rows
 from riskframe.functions import distributions
-from riskframe.operators import drift, drift_cells, drift_checks
+from riskframe.operators import drift, drift_cells, drift_checks, drift_periods
 from riskframe.operators.drift import DriftRules
 from riskframe.plans import monitoring
 from riskframe.queries import inputs
 from riskframe.sources import tables
 from tests import brute_force
+from tests.comparing import assert_same_rows
 
 # Per feature, the baseline's and the current values.
 KNOWN_CASES = {
@@ -140,3 +141,24 @@ def test_a_short_log_is_not_tested_and_a_drifted_one_raises_a_warning(spark, odd
     assert "Retraining is advised" in caplog.text
     assert not monitoring.check_drift(log, baseline, report, retrain_share=1.0).first().should_retrain
     assert tables.read_latest(spark, report).count() == verdict.n_features_total
+
+
+def test_rules_beyond_the_reach_of_the_chi_square_test_are_refused():
+    with pytest.raises(ValueError, match="at most 21 values"):
+        DriftRules(max_few_values=22)
+
+
+def test_period_statistics_equal_a_separate_test_of_each_period(spark, many_partitions):
+    rng = np.random.default_rng(11)
+    cases = {name: sides for name, sides in KNOWN_CASES.items() if all(sides)}
+    cases |= {"tied": (rng.poisson(5, 300), rng.poisson(5, 70)), "wide": (rng.normal(0, 1, 300), rng.normal(0, 3, 90))}
+    cases |= {"lower": ([0, 1, 1], [0])}
+    baseline, current = values_of(spark, cases, 0), values_of(spark, cases, 1)
+    periods = derive(current, period="1").unionByName(derive(baseline, period="2"))
+    found = drift_periods.period_statistics(baseline, periods, "period")
+
+    names = "feature n_ref n_cur n_distinct ref_std distance ks_statistic chi_square_statistic".split()
+    names += "jensen_shannon_score", "ref_share", "cur_share"
+    for period, values in ((1, current), (2, baseline)):
+        expected = drift.drift_statistics(drift.value_counts(baseline, values))
+        assert_same_rows(found.where(f"period = {period}").select(names), expected.select(names))

@@ -118,3 +118,11 @@ def test_extras_supply_only_features_that_nothing_else_does(spark, case_sensitiv
     spellings = '"flag_mobil": "none", "Flag_Mobil": 2, "FLAG_MOBIL": true'
     names = ["amt_credit", "is_male", "credit_income_ratio", "flag_mobil", "prev_refused"]
     assert vector_of(spark, extended(f"{extras}, {spellings}"), names, case_sensitive=case_sensitive) == expected
+
+
+@pytest.mark.parametrize(("size", "errors"), [(900, []), (1200, ["body:malformed"])])
+def test_an_extra_beyond_the_json_parsers_limits_sends_the_request_to_quarantine(spark, size, errors):
+    """Spark's parser takes 1,000 levels of nesting and numbers of 1,000 digits."""
+    bodies = extended(f'"deep": {"[" * size}{"]" * size}'), extended(f'"long": {"1" * size}')
+    raw = literal_rows(spark, enumerate(bodies), "request_id bigint, request_body string")
+    assert [row.errors for row in requests.validate(raw).collect()] == [errors, errors]

@@ -1,4 +1,4 @@
-"""The training queries with their full 300 trees, judged by held-out quality and by what they store."""
+"""The training queries, judged by held-out quality and by what they store."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskframe.operators import backtests, scoring
+from riskframe.model.growth import BoostingParams
+from riskframe.operators import backtests, ranking, scoring
 from riskframe.plans.workspace import Workspace
 from riskframe.queries import features, inputs, training
 from riskframe.sources import bundles, runs, tables
 from tests import brute_force
 
+# The default model takes 1,800 passes, so one test fits it and the others a shorter one.
+SHORT = BoostingParams(n_trees=25, max_depth=4, learning_rate=0.15)
+
 
 @pytest.fixture(scope="module")
 def applicants(spark, medium_dir) -> list:
@@ -42,18 +46,25 @@ def assert_ranks_well(predictions: list, column: str, rows: list) -> None:
     assert brute_force.auc([(found[column], row.target) for found, row in zip(predictions, rows)]) > quality_floor(rows)
 
 
+def test_with_400_defaults_the_default_model_beats_the_outside_scores(spark, large_dir):
+    predicted = training.train_boosted_trees(spark, large_dir).withColumnRenamed("raw_probability", "score")
+    outside = inputs.holdout_rows(spark, large_dir).selectExpr("target", "-ext_source_mean AS score")
+    model, floor = (ranking.model_metrics(scores).first() for scores in (predicted, outside))
+    assert model.n_defaults >= 400 and model.auc >= floor.auc
+
+
 def test_boosted_trees_rank_the_holdout(spark, medium_dir, holdout):
-    assert_ranks_well(sorted(training.train_boosted_trees(spark, medium_dir).collect()), "raw_probability", holdout)
+    assert_ranks_well(sorted(training.train_boosted_trees(spark, medium_dir, SHORT).collect()), "raw_probability", holdout)
 
 
 def test_attributions_of_a_fitted_model_add_up(spark, medium_dir, holdout):
-    rows = sorted(training.explain_fitted_model(spark, medium_dir).collect())
+    rows = sorted(training.explain_fitted_model(spark, medium_dir, SHORT).collect())
     assert_ranks_well(rows, "margin", holdout)
     assert [row.base_value + sum(row.attributions) for row in rows] == pytest.approx([row.margin for row in rows])
 
 
 def test_cross_validation_scores_each_training_row_with_a_model_that_never_saw_it(spark, medium_dir, applicants):
-    folds = sorted(training.cross_validate_model(spark, medium_dir).collect())
+    folds = sorted(training.cross_validate_model(spark, medium_dir, SHORT).collect())
     rows = applicants[: len(applicants) * 4 // 5]
     assert [fold.fold for fold in folds] == [0, 1, 2, 3, 4]
     assert sum(fold.n_rows for fold in folds) == len(rows)
@@ -63,7 +74,7 @@ def test_cross_validation_scores_each_training_row_with_a_model_that_never_saw_i
 
 
 def test_each_cross_fitted_member_is_calibrated_on_its_own_fold(spark, medium_dir, holdout):
-    rows = sorted(training.cross_fitted_calibration(spark, medium_dir).collect())
+    rows = sorted(training.cross_fitted_calibration(spark, medium_dir, SHORT).collect())
     assert_ranks_well(rows, "probability", holdout)
     assert [row.probability for row in rows] == pytest.approx([np.mean(row.member_probabilities) for row in rows])
     for fold in range(5):
@@ -72,7 +83,7 @@ def test_each_cross_fitted_member_is_calibrated_on_its_own_fold(spark, medium_di
 
 
 def test_disjoint_training_calibrates_on_the_middle_slice(spark, medium_dir, applicants, holdout, workspace):
-    rows = sorted(training.train_disjoint_calibration(spark, medium_dir).collect())
+    rows = sorted(training.train_disjoint_calibration(spark, medium_dir, SHORT).collect())
     assert_ranks_well(rows, "probability", holdout)
     assert np.all(np.diff([row.probability for row in sorted(rows, key=lambda row: row.raw_probability)]) >= 0)
 
@@ -84,13 +95,13 @@ def test_disjoint_training_calibrates_on_the_middle_slice(spark, medium_dir, app
 
 
 def test_the_training_job_stores_what_it_reports(spark, medium_dir, applicants, holdout, workspace):
-    run = training.train_default_model(spark, medium_dir).first()
+    run = training.train_default_model(spark, medium_dir, SHORT).first()
     assert (run.n_train + run.n_holdout, run.n_holdout, run.n_features) == (len(applicants), len(holdout), 36)
     assert run.cv_auc > quality_floor(applicants[: run.n_train]) and run.holdout_auc > quality_floor(holdout)
 
     bundle = bundles.load_bundle(spark, workspace.bundle)
     again = backtests.evaluate_bundles(inputs.holdout_rows(spark, medium_dir), [bundle]).first()
-    assert (len(bundle.members), len(bundle.explainer.roots), bundle.threshold) == (5, 300, run.threshold)
+    assert (len(bundle.members), len(bundle.explainer.roots), bundle.threshold) == (5, SHORT.n_trees, run.threshold)
     assert (again.holdout_auc, again.ap) == pytest.approx((run.holdout_auc, run.ap))
     assert again.best_threshold == run.threshold
 
@@ -101,7 +112,7 @@ def test_the_training_job_stores_what_it_reports(spark, medium_dir, applicants,
 
 
 def test_the_study_writes_curves_that_agree_with_its_summary(spark, medium_dir, applicants, workspace):
-    study = training.train_random_split_study(spark, medium_dir).first()
+    study = training.train_random_split_study(spark, medium_dir, SHORT).first()
     roc, cap, baselines = (
         sorted(tables.read_latest(spark, workspace.report(name)).collect())
         for name in ("roc_curve", "cap_curve", "cap_baselines")
@@ -117,7 +128,7 @@ def test_the_study_writes_curves_that_agree_with_its_summary(spark, medium_dir,
 
 
 def test_drift_leads_to_a_challenger_trained_on_the_latest_applications(spark, medium_dir, applicants, workspace):
-    outcome = training.retrain_on_drift(spark, medium_dir).first()
+    outcome = training.retrain_on_drift(spark, medium_dir, SHORT).first()
     latest = tables.read_latest(spark, workspace.features).orderBy("sk_id_curr").collect()
     n_train = len(latest) * 4 // 5
     assert outcome[:3] == (True, len(latest), len(latest) - n_train) and len(latest) > len(applicants)
