@@ -53,10 +53,10 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 
 def _join_on_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
-    doc_id, variant = unused_name(docs, "_id"), unused_name(docs, "_variant")
-    own_id, own_variant = key_columns()
-    same = own_id.eqNullSafe(F.col(doc_id)) & (own_variant == F.col(variant))
-    return docs.join(keyed.withColumnsRenamed(dict(zip(KEY, (doc_id, variant)))), same, how).drop(doc_id, variant)
+    """The key is computed before the join, so that the text need not be shuffled unless it is read afterwards."""
+    own, other = ([unused_name(docs, f"_{side}_{name}") for name in KEY] for side in ("own", "other"))
+    left, right = docs.withColumns(dict(zip(own, key_columns()))), keyed.withColumnsRenamed(dict(zip(KEY, other)))
+    return left.join(right, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(own, other)], how).drop(*own, *other)
 
 
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
