@@ -14,7 +14,7 @@ from riskframe.llm.pii_patterns import Span
 N_SKIP_KINDS = 2
 
 # Shapes of tokens. Numbers of one to five and of more digits follow the last.
-_BEYOND, _IN_PATTERN, _LOWER, _CAPITALISED, _UPPER, _INITIAL, _ALPHANUMERIC = range(7)
+_BEYOND, _LOWER, _CAPITALISED, _UPPER, _INITIAL, _ALPHANUMERIC = range(6)
 _N_SHAPES = _ALPHANUMERIC + 7
 _N_WORDS, _N_GAPS = 1024, 64
 _SHORTEST_SKIP = 3
@@ -25,7 +25,10 @@ N_FEATURES = sum(_TEMPLATE_SIZES)
 
 @dataclass(frozen=True)
 class Tokens:
-    """Runs of letters and digits. Positions count the code points of all texts, and a gap is what precedes a token."""
+    """Runs of letters and digits. Positions count the code points of all texts, and a gap is what precedes a token.
+
+    Tokens `in_pattern` are found already. The model sees them as plain words, all the same, that suggest nothing.
+    """
 
     points: text.Ragged
     rows: np.ndarray
@@ -35,16 +38,13 @@ class Tokens:
     stems: np.ndarray
     gaps: np.ndarray
     shapes: np.ndarray
+    in_pattern: np.ndarray
 
     def within(self, row: int, start: int, end: int) -> slice:
         """The tokens that a span of one text touches."""
         origin = self.points.offsets[row]
         return slice(np.searchsorted(self.ends, origin + start, "right"), np.searchsorted(self.starts, origin + end))
 
-    @property
-    def in_pattern(self) -> np.ndarray:
-        return self.shapes == _IN_PATTERN
-
     @property
     def distinctive(self) -> np.ndarray:
         """The tokens that get skip edges: those written like a name or an account."""
@@ -67,10 +67,12 @@ def tokenize(texts: pa.Array, patterns: Sequence[Sequence[Span]], alphabet: text
     starts, rows = by_text.values, by_text.rows
     gap_starts = np.maximum(np.pad(ends, (1, 0))[:-1], points.offsets[rows])
     words, gaps = (alphabet.hash_spans(points.values, *span) for span in ((starts, ends), (gap_starts, starts)))
-    tokens = Tokens(points, rows, starts, ends, words, words.copy(), gaps, _shapes(classes, starts, ends))
+    shapes, in_pattern = _shapes(classes, starts, ends), np.zeros(len(starts), bool)
+    tokens = Tokens(points, rows, starts, ends, words, words.copy(), gaps, shapes, in_pattern)
     for row, spans in enumerate(patterns):
         for _, start, end in spans:
-            tokens.shapes[tokens.within(row, start, end)] = _IN_PATTERN
+            in_pattern[tokens.within(row, start, end)] = True
+    shapes[in_pattern], words[in_pattern] = _LOWER, 0
 
     own = tokens.distinctive
     stem_ends = ends[own]
