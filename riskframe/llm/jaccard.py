@@ -1,15 +1,16 @@
 """An exact Jaccard self-join on word shingles by vertical partitioning (after Rong et al., ICDE 2017).
 
 1. Shared shingles are put into one global order, rarest first (`shingles.shared_tokens`). A set that shares too
-   little of itself with the whole corpus can have no partner and leaves here.
+   little of itself with the whole corpus can have no partner and leaves here. Sets of one size that differ only in
+   shingles of their own, like a template's fillings, have the same *profile* and go on as a single set.
 2. The order is cut into *fragments* with equally many postings, and every set into one segment per fragment.
 3. Sets are grouped into *cells* of bounded size, similar ones together. Two cells are compared only if some rare token
    is in the prefix of a set of each, which it is for any two sets that link.
 4. Each fragment counts its partial overlaps for such a pair of cells on its own, and a shuffle sums them per pair.
 5. The links between two cells are at once reduced to link counts and a spanning forest, so no row per link is made.
 
-Work is linear in the corpus and in the number of exact copies. It is quadratic only in the number of *different*
-texts that resemble each other, as exact link counts require, and is then spread evenly over pairs of cells.
+Work is linear in the corpus, however many documents have one profile. It is quadratic only in the number of different
+profiles that resemble each other, as exact link counts require, and is then spread evenly over pairs of cells.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ class JaccardJoin:
 
 
 def _linkable_tokens(tokens: DataFrame, percent: int) -> DataFrame:
-    """The tokens of sets that share enough, with `in_prefix` and the set's `label`.
+    """The tokens of sets that share enough, with `in_prefix` and the set's `shared` shingles, `profile` and `label`.
 
     The label is a min-hash over the middle of the set's order, which neither its own edits nor boilerplate reach.
     """
@@ -63,7 +64,8 @@ def _linkable_tokens(tokens: DataFrame, percent: int) -> DataFrame:
     linkable = summed.withColumn("shared", F.max(rest).over(whole_set)).where(100 * F.col("shared") >= needed)
     in_middle = (100 * (rest - weight) < needed) & (300 * rest > needed)
     label = F.min(F.when(in_middle, F.xxhash64("token"))).over(whole_set)
-    return linkable.withColumns({"in_prefix": 100 * rest >= needed, "label": label}).drop("rest", "shared")
+    profile = F.xxhash64("size", F.bit_xor(F.xxhash64("token")).over(whole_set))
+    return linkable.withColumns({"in_prefix": 100 * rest >= needed, "profile": profile, "label": label}).drop("rest")
 
 
 def _with_cells(tokens: DataFrame, cell_size: int) -> DataFrame:
@@ -174,18 +176,36 @@ def _links(tokens: DataFrame, join: JaccardJoin) -> DataFrame:
     return partials.groupBy("left_cell", "right_cell").agg(per_fragment).mapInArrow(link, _LINKS)
 
 
+def _linked_profiles(tokens: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each profile's documents, `n_alike`. If it links with others, also their documents and its `component`."""
+    per_profile = sets.where("shared IS NOT NULL").groupBy("profile").agg(F.sum("n_copies").alias("n_alike"))
+    profiles = stored(per_profile, "profiles")
+    once = tokens.drop("set_id", "shared").distinct().join(profiles, "profile")
+    as_sets = stored(once.withColumnsRenamed({"profile": "set_id", "n_alike": "n_copies"}), "profile-tokens")
+    links = stored(_links(as_sets, join), "links").withColumnRenamed("set_id", "profile")
+    components = connected_components(links.selectExpr("profile AS a", "partner AS b")).toDF("profile", "component")
+    linked = components.join(links.groupBy("profile").agg(F.sum("n_links").alias("n_others")), "profile")
+    return profiles.join(linked, "profile", "left")
+
+
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    members, tokens = shingles.shared_tokens(docs, join.shingle_words, join.shard_size, join.hot_count)
+    members, shared = shingles.shared_tokens(docs, join.shingle_words, join.shard_size, join.hot_count)
+    tokens = stored(_linkable_tokens(shared, join.percent), "tokens")
     copies = F.count("*").alias("n_copies"), F.min("doc_id").alias("first_id")
-    sets = stored(members.where("size > 0").groupBy("set_id").agg(*copies), "sets")
-    linkable = _linkable_tokens(tokens, join.percent).join(sets.drop("first_id"), "set_id")
-    links = stored(_links(stored(linkable, "tokens"), join), "links")
-
-    components = connected_components(links.selectExpr("set_id AS a", "partner AS b")).toDF("set_id", "component")
-    linked = components.join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id")
-    not_alone = sets.join(linked, "set_id", "left").where("n_copies > 1 OR n_links > 0")
-    columns = "coalesce(component, set_id) AS component", "coalesce(n_links, 0) + n_copies - 1 AS n_links"
-    grouped = stored(not_alone.selectExpr("set_id", "first_id", *columns), "groups")
+    counted = members.where("size > 0").groupBy("set_id").agg(*copies)
+    profiled = counted.join(tokens.select("set_id", "size", "shared", "profile").distinct(), "set_id", "left")
+    not_alone = profiled.where("n_copies > 1 OR shared IS NOT NULL")
+    sets = stored(not_alone.withColumn("profile", F.coalesce("profile", "set_id")), "sets")
+
+    # Sets of one profile that are too unlike each other are still connected if another profile links with them.
+    links_alike = f"100L * shared >= {join.percent} * (2L * size - shared)"
+    placed = sets.join(stored(_linked_profiles(tokens, sets, join), "linked-profiles"), "profile", "left").selectExpr(
+        "set_id",
+        "first_id",
+        f"coalesce(component, IF({links_alike}, profile, set_id)) AS component",
+        f"coalesce(n_others, 0) + IF({links_alike}, n_alike, n_copies) - 1 AS n_links",
+    )
+    grouped = stored(placed.where("n_links > 0"), "groups")
     names = stored(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")), "component-ids")
     return members.join(grouped.join(names, "component"), "set_id", "left").selectExpr(
         *KEY,

@@ -35,6 +35,10 @@ def families() -> list[str | None]:
         original = corpus.words(random, n_words)
         texts += [corpus.edited(random, original, random.randint(0, 1 + n_words // 30)) for _ in range(n_copies)]
     texts += [banner + corpus.words(random, random.randint(0, 25)) for _ in range(100)]
+    for n_own, is_bridged in ((2, False), (12, False), (12, True)):
+        template = corpus.words(random, 50)
+        texts += [template] * is_bridged + [template + [str(random.random()) for _ in range(n_own)] for _ in range(6)]
+        texts.append(texts[-1])
     scroll = corpus.words(random, 400)
     texts += [scroll[start : start + 100] for start in range(0, 300, 10)]
     at_limit, below_limit = [f"a{i}" for i in range(104)], [f"b{i}" for i in range(104)]
@@ -63,6 +67,20 @@ def test_classes_match_their_statement(spark, medium_dir):
     assert_matches_sql(result, queries_sql.NEAR_DUPLICATE_CLASSES, medium_dir)
 
 
+def test_a_template_with_a_third_of_all_rows_is_compared_as_one_set(spark, monkeypatch):
+    def counting(tokens, join):
+        n_compared.append(tokens.select("set_id").distinct().count())
+        return links(tokens, join)
+
+    n_compared, links = [], jaccard._links
+    monkeypatch.setattr(jaccard, "_links", counting)
+    template = corpus.sentence(Random(2), 40)
+    text = f"CASE id % 3 WHEN 0 THEN concat('{template} ', id) WHEN 1 THEN 'an exact copy' ELSE string(id) END AS text"
+    classes = jaccard.near_duplicate_classes(spark.range(60_000).selectExpr("id AS doc_id", text))
+    linked = classes.where("n_links > 0").groupBy("component_id", "n_links").count()
+    assert sorted(linked.collect()) == [(0, 19_999, 20_000), (1, 19_999, 20_000)] and n_compared == [1]
+
+
 def test_chains_and_stars_become_one_component_each(spark):
     edges = [*pairwise(range(40)), *((199, leaf) for leaf in range(100, 199)), (200, 201), (201, 200), (300, 300)]
     rows = connected_components(literal_rows(spark, edges, "a long, b long")).collect()
