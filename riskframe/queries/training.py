@@ -87,7 +87,9 @@ def cross_fitted_calibration(spark: SparkSession, data_dir: str, params: Boostin
     return predicted.selectExpr(KEY, LABEL, "fold", "member_probabilities", f"{mean} AS probability")
 
 
-def train_disjoint_calibration(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
+def train_disjoint_calibration(
+    spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS
+) -> DataFrame:
     """Honest holdout probabilities and decisions: trees, calibration and holdout each have rows of their own."""
     workspace = Workspace.scratch(spark, "training")
     table = store_feature_table(spark, data_dir, workspace.features)

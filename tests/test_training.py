@@ -54,7 +54,8 @@ def test_with_400_defaults_the_default_model_beats_the_outside_scores(spark, lar
 
 
 def test_boosted_trees_rank_the_holdout(spark, medium_dir, holdout):
-    assert_ranks_well(sorted(training.train_boosted_trees(spark, medium_dir, SHORT).collect()), "raw_probability", holdout)
+    rows = sorted(training.train_boosted_trees(spark, medium_dir, SHORT).collect())
+    assert_ranks_well(rows, "raw_probability", holdout)
 
 
 def test_attributions_of_a_fitted_model_add_up(spark, medium_dir, holdout):
