@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.llm import chunks, documents, text
 
@@ -93,7 +92,8 @@ def remove_repeated_lines(docs: DataFrame, chunking: LineChunking = LineChunking
     texts = documents.keyed_texts(docs)
     hash_chunks = partial(_hash_chunks, chunking=chunking, schema=documents.arrow_schema(_HASHED_CHUNKS))
     hashed = documents.stored(texts.mapInArrow(hash_chunks, _HASHED_CHUNKS), "line-chunks")
-    repeated = hashed.groupBy("hash").count().where("count > 1")
+    # Stored apart, because Spark splits a skewed join only if neither side comes straight from an aggregation.
+    repeated = documents.stored(hashed.groupBy("hash").count().where("count > 1").select("hash"), "repeated-chunks")
     suspects = chunks.spans_by_document(hashed.join(repeated, "hash", "left_semi"), "spans")
 
     located = documents.with_facts(docs.select("doc_id", "text"), suspects).where("spans IS NOT NULL")
