@@ -52,8 +52,8 @@ class JaccardJoin:
             raise ValueError("percent must lie in 1..100")
 
 
-def _linkable_tokens(tokens: DataFrame, percent: int) -> DataFrame:
-    """The tokens of sets that share enough, with `in_prefix` and the set's `shared` shingles, `profile` and `label`.
+def _described(tokens: DataFrame, percent: int) -> DataFrame:
+    """The tokens with `in_prefix`, and with their set's `shared` shingles, `profile` and `label`.
 
     The label is a min-hash over the middle of the set's order, which neither its own edits nor boilerplate reach.
     """
@@ -61,11 +61,11 @@ def _linkable_tokens(tokens: DataFrame, percent: int) -> DataFrame:
     from_here_on = whole_set.orderBy(F.desc("token")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     needed, rest, weight = percent * F.col("size").cast("long"), F.col("rest"), F.col("weight")
     summed = tokens.withColumn("rest", F.sum(weight).over(from_here_on))
-    linkable = summed.withColumn("shared", F.max(rest).over(whole_set)).where(100 * F.col("shared") >= needed)
     in_middle = (100 * (rest - weight) < needed) & (300 * rest > needed)
     label = F.min(F.when(in_middle, F.xxhash64("token"))).over(whole_set)
     profile = F.xxhash64("size", F.bit_xor(F.xxhash64("token")).over(whole_set))
-    return linkable.withColumns({"in_prefix": 100 * rest >= needed, "profile": profile, "label": label}).drop("rest")
+    of_set = {"shared": F.max(rest).over(whole_set), "profile": profile, "label": label}
+    return summed.withColumns({"in_prefix": 100 * rest >= needed, **of_set}).drop("rest")
 
 
 def _with_cells(tokens: DataFrame, cell_size: int) -> DataFrame:
@@ -189,8 +189,8 @@ def _linked_profiles(tokens: DataFrame, sets: DataFrame, join: JaccardJoin) -> D
 
 
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    members, shared = shingles.shared_tokens(docs, join.shingle_words, join.shard_size, join.hot_count)
-    tokens = stored(_linkable_tokens(shared, join.percent), "tokens")
+    members, shared = shingles.shared_tokens(docs, join.shingle_words, join.percent, join.shard_size, join.hot_count)
+    tokens = stored(_described(shared, join.percent), "tokens")
     copies = F.count("*").alias("n_copies"), F.min("doc_id").alias("first_id")
     counted = members.where("size > 0").groupBy("set_id").agg(*copies)
     profiled = counted.join(tokens.select("set_id", "size", "shared", "profile").distinct(), "set_id", "left")

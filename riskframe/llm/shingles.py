@@ -1,8 +1,8 @@
 """Sets of word shingles, reduced to what a similarity join needs of them.
 
-Documents with the same set are handled once, under the set's 64-bit digest. A shingle that only one set has can add
-to no overlap, so it only counts towards that set's size. Shingles that exactly the same sets have become one
-weighted *token*. A token is a number that rises with its frequency, which gives all of them one global order.
+Documents with the same set are handled once, under the set's 64-bit digest. A shingle that occurs only once can add
+to no overlap, so it only counts towards its set's size. Shingles that exactly the same sets have become one weighted
+*token*. A token is a number that rises with its frequency, which gives all of them one global order.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,44 +68,72 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema):
 
 
 def _deal_postings(batches: Iterator[pa.RecordBatch], width: int, n_shards: int, hot: Broadcast):
+    """Records of shingle, batch and row, which name an owner in a byte or two where its set id would take eight.
+
+    What the rows stand for travels along, as records of set id, batch, row and a size that is not 0.
+    """
     for batch in documents.batch_slices(batches, _BATCH_BYTES):
         sets = shingle_sets(batch["text"], width)
-        set_ids, sizes = _set_ids(sets), sets.lengths
-        first = _first_copies(set_ids)
-        shingles, owners = sets.values[np.repeat(first, sizes)], np.repeat(set_ids, sizes * first)
+        set_ids = _set_ids(sets)
+        batch_id = np.uint64(xxhash.xxh3_64_intdigest(set_ids.tobytes()))
+        sent = _first_copies(set_ids) & (sets.lengths > 0)
+        rows, sizes = np.flatnonzero(sent).astype(np.uint32), sets.lengths[sent].astype(np.uint32)
+        batch_ids = np.full(len(rows), batch_id)
+        yield blocks.deal(blocks.shard_of(batch_ids, n_shards), [set_ids[sent], batch_ids, rows, sizes])
+
+        shingles, owners = sets.values[np.repeat(sent, sets.lengths)], np.repeat(rows, sizes)
         short = shingles & _BITS_WITHIN_SHARD
-        salt = owners * (text.positions_in(hot.value[0], short) >= 0)
-        owner_sizes = np.repeat(sizes.astype(np.uint32), sizes * first)
-        yield blocks.deal(blocks.shard_of(shingles + salt, n_shards), [short, owners, owner_sizes])
+        salt = (batch_id + owners) * (text.positions_in(hot.value[0], short) >= 0)
+        columns = short, np.full(len(short), batch_id), owners, np.zeros(len(short), np.uint8)
+        yield blocks.deal(blocks.shard_of(shingles + salt, n_shards), columns)
+
 
+def _make_tokens(shard: int, records: blocks.Columns, n_shards: int, hot: Broadcast):
+    """Send each batch the tokens of its rows with their weights, and what its rows stand for with a weight of 0."""
+    names_set = records[-1] > 0
+    no_weights = np.zeros(names_set.sum(), np.uint8)
+    yield blocks.deal(np.full(len(no_weights), shard), [*(column[names_set] for column in records), no_weights])
 
-def _tokens_of_shard(_: int, postings: blocks.Columns, hot: Broadcast, schema: pa.Schema):
     hot_shingles, hot_counts = hot.value
-    shingles, owners, sizes = (column.astype(np.uint64, copy=False) for column in postings)
+    shingles, batch_ids, rows = records[0].astype(np.uint64, copy=False), *records[1:3]
     hot_no = text.positions_in(hot_shingles, shingles)
     kinds, _ = pd.factorize(shingles)
-    kept = np.flatnonzero((np.bincount(kinds)[kinds] > 1) | (hot_no >= 0))
-    kept = kept[blocks.distinct_rows([shingles[kept], owners[kept]])[0]]
-    shingles, owners, sizes, hot_no, kinds = (column[kept] for column in (shingles, owners, sizes, hot_no, kinds))
+    kept = np.flatnonzero(((np.bincount(kinds)[kinds] > 1) | (hot_no >= 0)) & ~names_set)
+    kept = kept[blocks.distinct_rows([shingles[kept], batch_ids[kept], rows[kept]])[0]]
+    shingles, batch_ids, rows, hot_no, kinds = (column[kept] for column in (shingles, batch_ids, rows, hot_no, kinds))
 
     n_owners = np.bincount(kinds)
     owner_digests = np.zeros(len(n_owners), np.uint64)
-    np.add.at(owner_digests, kinds, owners)
+    np.add.at(owner_digests, kinds, text.hash_rows([batch_ids, rows]))
     frequency = np.where(hot_no >= 0, np.append(hot_counts, 0)[hot_no], n_owners[kinds])
     identity = text.mix(np.where(hot_no >= 0, shingles, owner_digests[kinds]))
     tokens = (3 * np.log2(frequency)).astype(np.uint64) << 56 | identity >> 8
 
-    shared = frequency > 1
-    (owners, sizes, tokens), (weights,) = blocks.sum_by([owners[shared], sizes[shared], tokens[shared]], [None])
-    yield documents.to_batch([owners.view(np.int64), sizes, tokens, weights], schema)
+    keys, (weights,) = blocks.sum_by([column[frequency > 1] for column in (tokens, batch_ids, rows)], [None])
+    yield blocks.deal(blocks.shard_of(keys[1].astype(np.uint64), n_shards), [*keys, np.zeros_like(weights), weights])
+
+
+def _tokens_by_set(_: int, records: blocks.Columns, min_percent: int, schema: pa.Schema):
+    values, batch_ids, rows, sizes, weights = records
+    values, owners, names_set = values.astype(np.uint64), text.hash_rows([batch_ids, rows]), sizes > 0
+    set_ids, sizes = values[names_set].view(np.int64), sizes[names_set].astype(np.int64)
+    sets = text.positions_in(owners[names_set], owners[~names_set])
+    tokens, weights = values[~names_set], weights[~names_set]
+
+    enough = (100 * np.bincount(sets, weights, len(sizes)) >= min_percent * sizes)[sets]
+    (sets, tokens), (weights,) = blocks.sum_by([sets[enough].astype(np.uint64), tokens[enough]], [weights[enough]])
+    yield documents.to_batch([set_ids[sets], sizes[sets], tokens, weights], schema)
 
 
-def shared_tokens(docs: DataFrame, width: int, shard_size: int, hot_count: int) -> tuple[DataFrame, DataFrame]:
-    """The `set_id` and `size` of each document, and the `token`s of each set with their `weight` in shingles.
+def shared_tokens(
+    docs: DataFrame, width: int, min_percent: int, shard_size: int, hot_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `set_id` and `size` of each document, and for each set that shares `min_percent` of its shingles with the
+    corpus, its `token`s with their `weight` in shingles.
 
-    One shuffle brings the owners of each shingle together, in shards of about `shard_size`. A shingle seen in
-    `hot_count` sets is known to be shared, so it is spread over all shards instead. Which shingles count as hot
-    changes the order of tokens and the balance of the work, but no overlap.
+    One shuffle brings the owners of each shingle together, in shards of about `shard_size`, and a second takes the
+    shared ones back. A shingle seen in `hot_count` sets is known to be shared, so it is spread over all shards instead.
+    Which shingles count as hot changes the order of tokens and the balance of the work, but no overlap.
     """
     texts = documents.keyed_texts(docs)
     describe = partial(_describe, width=width, schema=documents.arrow_schema(_DESCRIPTIONS))
@@ -119,6 +148,8 @@ def shared_tokens(docs: DataFrame, width: int, shard_size: int, hot_count: int)
     n_shards = (members.agg(F.sum("size")).first()[0] or 0) // shard_size + 1
     deal = partial(_deal_postings, width=width, n_shards=n_shards, hot=hot)
     dealt = texts.select("text").mapInArrow(deal, blocks.BLOCKS)
-    reduce = partial(_tokens_of_shard, hot=hot, schema=documents.arrow_schema(_TOKENS))
-    by_set = blocks.reduce_shards(dealt, n_shards, 3, reduce, _TOKENS).repartition("set_id")
-    return members.distinct(), by_set.groupBy("set_id", "size", "token").agg(F.sum("weight").alias("weight"))
+    make_tokens = partial(_make_tokens, n_shards=n_shards, hot=hot)
+    sent_back = blocks.reduce_shards(dealt, n_shards, 4, make_tokens, blocks.BLOCKS)
+    by_set = partial(_tokens_by_set, min_percent=min_percent, schema=documents.arrow_schema(_TOKENS))
+    tokens = blocks.reduce_shards(sent_back, n_shards, 5, by_set, _TOKENS)
+    return members.distinct(), tokens.distinct()

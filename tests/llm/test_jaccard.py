@@ -67,7 +67,7 @@ def test_classes_match_their_statement(spark, medium_dir):
     assert_matches_sql(result, queries_sql.NEAR_DUPLICATE_CLASSES, medium_dir)
 
 
-def test_a_template_with_a_third_of_all_rows_is_compared_as_one_set(spark, monkeypatch):
+def test_a_template_and_a_copied_text_with_a_third_of_all_rows_each_are_compared_as_two_sets(spark, monkeypatch):
     def counting(tokens, join):
         n_compared.append(tokens.select("set_id").distinct().count())
         return links(tokens, join)
@@ -76,9 +76,9 @@ def test_a_template_with_a_third_of_all_rows_is_compared_as_one_set(spark, monke
     monkeypatch.setattr(jaccard, "_links", counting)
     template = corpus.sentence(Random(2), 40)
     text = f"CASE id % 3 WHEN 0 THEN concat('{template} ', id) WHEN 1 THEN 'an exact copy' ELSE string(id) END AS text"
-    classes = jaccard.near_duplicate_classes(spark.range(60_000).selectExpr("id AS doc_id", text))
+    classes = jaccard.near_duplicate_classes(spark.range(60_000, numPartitions=4).selectExpr("id AS doc_id", text))
     linked = classes.where("n_links > 0").groupBy("component_id", "n_links").count()
-    assert sorted(linked.collect()) == [(0, 19_999, 20_000), (1, 19_999, 20_000)] and n_compared == [1]
+    assert sorted(linked.collect()) == [(0, 19_999, 20_000), (1, 19_999, 20_000)] and n_compared == [2]
 
 
 def test_chains_and_stars_become_one_component_each(spark):
