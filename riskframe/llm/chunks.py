@@ -30,23 +30,33 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _whole_periods(minima: np.ndarray, radius: int) -> np.ndarray:
+    """Thin out each run of minima that lie within `radius` of each other to equal steps of more than `radius`."""
+    starts_run = np.diff(minima, prepend=-radius - 1) > radius
+    first = np.flatnonzero(starts_run)[np.cumsum(starts_run) - 1]
+    period = np.append(np.diff(minima), 1)[first]
+    return minima[(minima - minima[first]) % (period * (radius // period + 1)) == 0]
+
+
 def boundaries(rolling: text.Ragged, window: int, radius: int, max_size: int) -> np.ndarray:
     """All positions at which a chunk starts or a list ends, given the rolling hash that ends at each element.
 
-    A chunk ends with an element whose hash is less than all others within `radius`. That depends on nothing but the
-    content nearby, not even on the previous boundary, so an insertion moves no boundary further away. Chunks have
-    more than `radius` elements unless their list is shorter, and `2 * radius + 1` on average. Periodic content has no
-    such minima: it is cut every `max_size // 2` elements until at most `max_size` are left.
+    A chunk ends with an element whose hash is the least within `radius`. That depends on nothing but the content
+    nearby, not even on the previous boundary, so an insertion moves no boundary further away. Chunks have more than
+    `radius` elements unless their list is shorter, and `2 * radius + 1` on average.
+
+    In periodic content the minima tie. It is cut after whole periods, so its chunks are the same wherever it starts.
+    A stretch without any minimum is cut every `max_size // 2` elements until at most `max_size` are left.
     """
     hashes, offsets = rolling.values.copy(), rolling.offsets
     # The first hashes of a list still hold elements of the list before it.
     hashes[text.ranges(offsets[:-1], np.minimum(rolling.lengths, window - 1))] = np.iinfo(hashes.dtype).max
     nearby = _window_minima(np.pad(hashes, radius), radius)
-    minima = np.flatnonzero(hashes < np.minimum(nearby[: len(hashes)], nearby[radius + 1 :]))
+    minima = np.flatnonzero(hashes <= np.minimum(nearby[: len(hashes)], nearby[radius + 1 :]))
     row = np.searchsorted(offsets, minima, "right") - 1
     inner = minima[(minima - offsets[row] >= radius) & (offsets[row + 1] - minima > radius + 1)]
 
-    natural = np.sort(np.concatenate([inner + 1, offsets[text.changes(offsets)]]))
+    natural = np.sort(np.concatenate([_whole_periods(inner, radius) + 1, offsets[text.changes(offsets)]]))
     step = max_size // 2
     n_forced = np.maximum(-((max_size - np.diff(natural)) // step), 0)
     return np.sort(np.concatenate([natural, np.repeat(natural[:-1], n_forced) + step * text.ranges(1, n_forced)]))

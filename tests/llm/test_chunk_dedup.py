@@ -6,8 +6,11 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from riskframe.llm import line_dedup, substring_dedup, text
+from riskframe.llm.chunks import boundaries
 from riskframe.llm.line_dedup import LineChunking
 from riskframe.llm.substring_dedup import GearChunking
 from tests.llm import corpus
@@ -72,6 +75,30 @@ def test_repeated_passages_stay_only_where_they_first_stand(spark, many_partitio
     assert rows[-2].text == "" and rows[-1].text.startswith(twice) and rows[-1].text.count(twice) == 1
 
 
+def test_a_passage_of_one_word_over_and_over_is_found_wherever_it_starts(spark):
+    random = Random(8)
+    passages = [" ".join([word] * 51) for word in ("buy", "cheap", "дёшево", "unbelievable")]
+    quoted = passages * 6
+    texts = [f"{corpus.prose(random, 3)} {passage} {corpus.prose(random, 3)}" for passage in quoted]
+    rows = corpus.by_id(substring_dedup.remove_repeated_passages(corpus.table(spark, texts)))
+
+    assert_spans_explain(rows, texts)
+    for row, passage in zip(rows, quoted):
+        before, after = texts[row.doc_id].split(passage)
+        assert passage not in row.text and row.text.startswith(before) and row.text.endswith(after)
+
+
+@given(st.lists(st.lists(st.integers(0, 2), max_size=60), min_size=1, max_size=4), st.integers(1, 4))
+def test_chunks_keep_their_size_limits_however_the_hashes_tie(lists, radius):
+    def sizes(*own: list[int]) -> list[int]:
+        rolling = text.Ragged(np.array(sum(own, []), np.uint16), text.offsets_of(list(map(len, own))))
+        return np.diff(boundaries(rolling, 1, radius, 12)).tolist()
+
+    assert sizes(*lists) == [size for own in lists for size in sizes(own)]
+    for own in lists:
+        assert sum(sizes(own)) == len(own) and all(min(radius + 1, len(own)) <= size <= 12 for size in sizes(own))
+
+
 def test_line_chunks_have_several_lines_and_ignore_their_batch():
     texts = [corpus.prose(Random(6), 40), "", "one line", "\n \n", "same\n" * 100, "a\n\n\nb\n"]
     chunks = line_chunks(*texts)
