@@ -77,7 +77,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, calibrate and save a model with its drift baseline."""
     if not args.stored_features:
         _features(spark, args)
-    table = tables.read_latest(spark, args.workspace.features)
+    table = feature_table.read_feature_table(spark, args.workspace.features)
     if args.method == "study":
         return training.study(table, args.workspace, _params(args), args.exclude)
     if args.method == "cross-fit":
@@ -128,7 +128,7 @@ def _drift(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """If the requests have drifted, train a challenger on the stored feature table."""
-    latest, live = tables.read_latest(spark, args.workspace.features), _bundle(spark, args)
+    latest, live = feature_table.read_feature_table(spark, args.workspace.features), _bundle(spark, args)
     log, baseline_path = _log(spark, args), args.workspace.baseline
     return lifecycle.retrain_on_drift(log, baseline_path, latest, live, args.challenger, _params(args))
 

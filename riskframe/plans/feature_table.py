@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.frames import derive, is_small
+from riskframe.frames import is_small
 from riskframe.operators import features
 from riskframe.schema import KEY
 from riskframe.session import materialize
@@ -44,7 +44,12 @@ def store_feature_table(spark: SparkSession, location: str, table_path: str) ->
     """Build the table at `table_path` anew, with every application that has been merged into it."""
     merged = _delivered_path(table_path)
     delivered = tables.read_upserted(spark, merged, [KEY]) if tables.versions(spark, merged) else None
-    return tables.store(load_feature_table(spark, location, delivered), table_path)
+    return tables.store_snapshot(load_feature_table(spark, location, delivered), table_path)
+
+
+def read_feature_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last build at `table_path`, with the deliveries that were merged since."""
+    return tables.read_upserted(spark, table_path, [KEY])
 
 
 def merge_delivery(
@@ -53,20 +58,21 @@ def merge_delivery(
     """Upsert delivered applications into the feature table at `table_path`, and return the stored result.
 
     The last good line of an id replaces its whole application, and is kept for later rebuilds. Features are computed
-    for the delivered ids only. `merge_action` compares with the application table at `location`, so running the merge
-    again changes nothing.
+    and written for the delivered ids only, until the table is due for a snapshot. The result's `merge_action` compares
+    with the application table at `location`, so running the merge again changes nothing.
     """
+    columns = read_feature_table(spark, table_path).columns
     applications, *histories = tables.read_tables(spark, location, FEATURE_SOURCES)
     lines = deliveries.read_delivery(spark, delivery_path)
     winners = materialize(deliveries.last_per_applicant(deliveries.scan_applications(lines, quarantine_path)))
-    stored, ids = tables.read_latest(spark, table_path), winners.select(KEY)
     tables.upsert(winners, _delivered_path(table_path), [KEY])
+    ids = winners.select(KEY)
     # Raw histories are filtered only if that takes no shuffle, which would send a busy account to a single task.
-    if is_small(ids, _BYTES_PER_ID):
-        ids = F.broadcast(ids)
-        histories = [history.join(ids, KEY, "left_semi") for history in histories]
-
-    known = applications.selectExpr(f"bigint({KEY}) AS {KEY}", "'updated' AS merge_action").join(ids, KEY, "left_semi")
-    delivered = features.flat_feature_table(winners, *histories).join(known, KEY, "left")
-    kept = derive(stored.join(ids, KEY, "left_anti"), merge_action="'kept'")
-    return tables.store(kept.unionByName(delivered.fillna("inserted", ["merge_action"])), table_path)
+    if few_ids := is_small(ids, _BYTES_PER_ID):
+        applications, *histories = (rows.join(F.broadcast(ids), KEY, "semi") for rows in (applications, *histories))
+    tables.upsert(features.flat_feature_table(winners, *histories).select(columns), table_path, [KEY])
+
+    known = applications.selectExpr(f"bigint({KEY}) AS {KEY}", "'updated' AS merge_action")
+    actions = ids.join(known, KEY, "left").fillna("inserted", ["merge_action"])
+    merged = read_feature_table(spark, table_path).join(F.broadcast(actions) if few_ids else actions, KEY, "left")
+    return merged.fillna("kept", ["merge_action"])

@@ -95,6 +95,12 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def store_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Replace all rows of an upserted table. The version skips ahead to the next number that marks a snapshot."""
+    number = _next_number(rows.sparkSession, path)
+    return store(rows, path, number + -number % SNAPSHOT_INTERVAL)
+
+
 def upsert(changes: DataFrame, path: str, keys: Sequence[str], number: int | None = None) -> None:
     """Store changed rows as a version. Every `SNAPSHOT_INTERVAL`-th version takes along all unchanged rows too."""
     if number is None:

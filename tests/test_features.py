@@ -87,6 +87,7 @@ def test_merging_a_delivery_again_changes_nothing_even_by_shuffle(spark, odd_dir
     ]
     assert sorted(changed) == [(3, 0, 20.0, 0, "inserted"), (FIRST_ID, 0, None, start.install_count, "updated")]
     assert len(merged) == N_APPLICATIONS + 1
+    assert sorted(row.sk_id_curr for row in tables.read_latest(spark, paths[1]).collect()) == [3, FIRST_ID]
     assert tables.read_latest(spark, paths[2]).collect() == [("2.csv", 3, "bad_target", "7,3")]
 
     monkeypatch.setattr("riskframe.frames.BROADCAST_LIMIT_BYTES", 0)

@@ -57,6 +57,18 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path, monkeypat
         assert sorted(tables.read_upserted(spark, str(tmp_path), ["k"]).collect()) == sorted(expected.items())
 
 
+def test_a_snapshot_hides_all_earlier_changes(spark, tmp_path):
+    def rows(*keys: int):
+        return literal_rows(spark, [(key, len(keys)) for key in keys], "k bigint, v bigint")
+
+    path = str(tmp_path)
+    tables.store_snapshot(rows(1, 2), path)
+    tables.upsert(rows(3), path, ["k"])
+    tables.store_snapshot(rows(2, 4, 5), path)
+    tables.upsert(rows(5), path, ["k"])
+    assert sorted(tables.read_upserted(spark, path, ["k"]).collect()) == [(2, 3), (4, 3), (5, 1)]
+
+
 def test_a_retried_run_replaces_all_of_its_own_metrics(spark, tmp_path):
     for run_id, metrics in [("a", {"auc": 0.7}), ("b", {"auc": 0.1, "stale": 1.0}), ("b", {"auc": None})]:
         runs.record_run(spark, str(tmp_path), run_id, metrics, "trial")
