@@ -2,10 +2,14 @@
 
 A Spark row costs some 30 bytes and a microsecond in a shuffle, several times what an n-gram is worth. A task therefore
 sends all its records for one shard as a single row of compressed columns, and Spark groups these rows by shard.
+
+Shards grow in number with the corpus, and blocks would shrink until each held one record. So a batch is cut into at
+most `MAX_FAN_OUT` blocks. Where there are more shards, neighbours share a block, which further shuffles split up.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import text
 
 BLOCKS = "shard int, block binary"
+MAX_FAN_OUT = 4096
 
 Columns = list[np.ndarray]
 
@@ -70,13 +75,36 @@ def _unpack(block: bytes, decompressor: zstandard.ZstdDecompressor) -> Iterator[
         yield values if len(values) == n_rows else values[np.cumsum(changed, dtype=np.int64) - 1]
 
 
-def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One row of `BLOCKS` for each shard that has records. Columns are unsigned; sorted ones compress best."""
-    order = np.argsort(shards, kind="stable")
+def _spans(n_shards: int) -> list[int]:
+    """For each shuffle that a record passes, how many neighbouring shards share a block. The last is 1."""
+    n_shuffles = 1
+    while MAX_FAN_OUT**n_shuffles < n_shards:
+        n_shuffles += 1
+    fan_out = math.ceil(n_shards ** (1 / n_shuffles))
+    return [fan_out**level for level in reversed(range(n_shuffles))]
+
+
+def _deal_to_spans(shards: np.ndarray, n_shards: int, columns: Sequence[np.ndarray], span: int) -> pa.RecordBatch:
+    """A shared block names each record's shard, and goes to a shard of its span that no order of records changes."""
+    shards = shards.astype(np.min_scalar_type(n_shards), copy=False)
+    order = np.argsort(shards // span, kind="stable")
     shards, columns = shards[order], [column[order] for column in columns]
-    edges, compressor = text.run_offsets(shards), zstandard.ZstdCompressor(level=1)
+    edges, compressor = text.run_offsets(shards // span), zstandard.ZstdCompressor(level=1)
+    receivers = shards[edges[:-1]].astype(np.uint64) // span * span
+    if span > 1:
+        columns.append(shards)
+        receivers += np.add.reduceat(text.hash_rows(columns), edges[:-1]) % np.minimum(n_shards - receivers, span)
     packed = [_pack([column[start:stop] for column in columns], compressor) for start, stop in pairwise(edges)]
-    return pa.record_batch({"shard": pa.array(shards[edges[:-1]], pa.int32()), "block": pa.array(packed, pa.binary())})
+    return pa.record_batch({"shard": pa.array(receivers, pa.int32()), "block": pa.array(packed, pa.binary())})
+
+
+def deal(shards: np.ndarray, n_shards: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Records as rows of `BLOCKS`, which `reduce_shards` delivers. Columns are unsigned; sorted ones compress best."""
+    return _deal_to_spans(shards, n_shards, columns, _spans(n_shards)[0])
+
+
+def deal_by_hash(hashes: np.ndarray, n_shards: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    return deal(shard_of(hashes, n_shards), n_shards, columns)
 
 
 def gather(packed: Iterable[bytes], n_columns: int) -> Columns:
@@ -85,6 +113,18 @@ def gather(packed: Iterable[bytes], n_columns: int) -> Columns:
     return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
 
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    return (block.as_py() for batch in batches for block in batch["block"].drop_null())
+
+
+def _split_shared_blocks(dealt: DataFrame, n_shards: int, n_columns: int, span: int) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        *columns, shards = gather(_blocks_of(batches), n_columns + 1)
+        yield _deal_to_spans(shards, n_shards, columns, span)
+
+    return dealt.groupBy("shard").applyInArrow(split, BLOCKS)
+
+
 def reduce_shards(
     dealt: DataFrame,
     n_shards: int,
@@ -95,8 +135,9 @@ def reduce_shards(
     """Shuffle `BLOCKS` and call `reduce` with the number and the records of every shard, empty ones included."""
 
     def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = (block.as_py() for batch in batches for block in batch["block"].drop_null())
-        yield from reduce(key[0].as_py(), gather(packed, n_columns))
+        yield from reduce(key[0].as_py(), gather(_blocks_of(batches), n_columns))
 
+    for span in _spans(n_shards)[1:]:
+        dealt = _split_shared_blocks(dealt, n_shards, n_columns, span)
     every_shard = dealt.sparkSession.range(0, n_shards, 1, 1).select(F.col("id").cast("int").alias("shard"))
     return dealt.unionByName(every_shard, allowMissingColumns=True).groupBy("shard").applyInArrow(apply, ddl)

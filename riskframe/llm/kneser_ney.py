@@ -85,7 +85,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], vocabulary: HashTable):
         hashes = np.sort(_token_hashes(batch["text"]).values)
         edges = text.run_offsets(hashes)
         words, counts = hashes[edges[:-1]], np.diff(edges).astype(np.uint32)
-        yield blocks.deal(blocks.shard_of(words, vocabulary.n_shards), [words, counts])
+        yield blocks.deal_by_hash(words, vocabulary.n_shards, [words, counts])
 
 
 def _store_words(shard: int, records: blocks.Columns, vocabulary: HashTable):
@@ -100,7 +100,7 @@ def _store_words(shard: int, records: blocks.Columns, vocabulary: HashTable):
 def _deal_grams(grams: blocks.Columns, values: blocks.Columns, table: HashTable) -> pa.RecordBatch:
     order = np.argsort(grams[0])
     grams, values = [column[order] for column in grams], [column[order] for column in values]
-    return blocks.deal(blocks.shard_of(text.hash_rows(grams), table.n_shards), [*grams, *values])
+    return blocks.deal_by_hash(text.hash_rows(grams), table.n_shards, [*grams, *values])
 
 
 def _count_longest(batches: Iterator[pa.RecordBatch], vocabulary: HashTable, table: HashTable, order: int):

@@ -79,20 +79,21 @@ def _deal_postings(batches: Iterator[pa.RecordBatch], width: int, n_shards: int,
         sent = _first_copies(set_ids) & (sets.lengths > 0)
         rows, sizes = np.flatnonzero(sent).astype(np.uint32), sets.lengths[sent].astype(np.uint32)
         batch_ids = np.full(len(rows), batch_id)
-        yield blocks.deal(blocks.shard_of(batch_ids, n_shards), [set_ids[sent], batch_ids, rows, sizes])
+        yield blocks.deal_by_hash(batch_ids, n_shards, [set_ids[sent], batch_ids, rows, sizes])
 
         shingles, owners = sets.values[np.repeat(sent, sets.lengths)], np.repeat(rows, sizes)
         short = shingles & _BITS_WITHIN_SHARD
         salt = (batch_id + owners) * (text.positions_in(hot.value[0], short) >= 0)
         columns = short, np.full(len(short), batch_id), owners, np.zeros(len(short), np.uint8)
-        yield blocks.deal(blocks.shard_of(shingles + salt, n_shards), columns)
+        yield blocks.deal_by_hash(shingles + salt, n_shards, columns)
 
 
 def _make_tokens(shard: int, records: blocks.Columns, n_shards: int, hot: Broadcast):
     """Send each batch the tokens of its rows with their weights, and what its rows stand for with a weight of 0."""
     names_set = records[-1] > 0
     no_weights = np.zeros(names_set.sum(), np.uint8)
-    yield blocks.deal(np.full(len(no_weights), shard), [*(column[names_set] for column in records), no_weights])
+    names = [*(column[names_set] for column in records), no_weights]
+    yield blocks.deal(np.full(len(no_weights), shard), n_shards, names)
 
     hot_shingles, hot_counts = hot.value
     shingles, batch_ids, rows = records[0].astype(np.uint64, copy=False), *records[1:3]
@@ -110,7 +111,7 @@ def _make_tokens(shard: int, records: blocks.Columns, n_shards: int, hot: Broadc
     tokens = (3 * np.log2(frequency)).astype(np.uint64) << 56 | identity >> 8
 
     keys, (weights,) = blocks.sum_by([column[frequency > 1] for column in (tokens, batch_ids, rows)], [None])
-    yield blocks.deal(blocks.shard_of(keys[1].astype(np.uint64), n_shards), [*keys, np.zeros_like(weights), weights])
+    yield blocks.deal_by_hash(keys[1].astype(np.uint64), n_shards, [*keys, np.zeros_like(weights), weights])
 
 
 def _tokens_by_set(_: int, records: blocks.Columns, min_percent: int, schema: pa.Schema):

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from riskframe.frames import literal_rows
-from riskframe.llm import jaccard, queries, queries_sql
+from riskframe.llm import blocks, jaccard, queries, queries_sql
 from riskframe.llm.components import connected_components
 from riskframe.llm.jaccard import JaccardJoin
 from tests.comparing import assert_matches_sql
@@ -62,6 +62,13 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, settings, join)
     assert [(row.n_shingles, row.component_id, row.n_links) for row in rows] == compare_all_pairs(families(), join)
 
 
+def test_classes_are_the_same_when_shards_are_so_many_that_they_share_blocks(spark, many_partitions):
+    join = JaccardJoin(shard_size=7)
+    rows = corpus.by_id(jaccard.near_duplicate_classes(corpus.table(spark, families()), join))
+    assert sum(row.n_shingles for row in rows) > join.shard_size * blocks.MAX_FAN_OUT
+    assert [(row.n_shingles, row.component_id, row.n_links) for row in rows] == compare_all_pairs(families(), join)
+
+
 def test_classes_match_their_statement(spark, medium_dir):
     result = queries.near_duplicate_classes(spark, medium_dir)
     assert_matches_sql(result, queries_sql.NEAR_DUPLICATE_CLASSES, medium_dir)

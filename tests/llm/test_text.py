@@ -43,7 +43,7 @@ def test_slices_respect_the_limit_and_lose_nothing():
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 2**64 - 1), st.sampled_from([0, 1, 70_000])), max_size=50))
 def test_blocks_return_each_shard_its_records_in_order(records):
     shards, *columns = np.array(records, np.uint64).reshape(-1, 3).T
-    dealt = blocks.deal(shards, columns).to_pylist()
+    dealt = blocks.deal(shards, 3, columns).to_pylist()
     found = [(row["shard"], *record) for row in dealt for record in zip(*blocks.gather([row["block"]], 2))]
     assert found == sorted(records, key=lambda record: record[0])
 
