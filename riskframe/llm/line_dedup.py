@@ -1,8 +1,8 @@
 """Removing repeated blocks of lines, such as footers, menus and quoted replies.
 
-A rolling hash over line hashes cuts each text into chunks of several lines, which inserted lines do not shift. Only
-a chunk's hash is shuffled at first. Chunks whose hash repeats are then compared byte by byte, so a collision of
-hashes never costs a document any text.
+A rolling hash over line hashes names the chunk of lines that starts at each line. Chunks overlap, so a text is cut
+exactly where a run of repeated ones starts and ends, whatever stands around it. Only a chunk's hash is shuffled at
+first. Chunks whose hash repeats are then compared byte by byte, so a collision never costs a document any text.
 """
 
 from __future__ import annotations
@@ -23,36 +23,28 @@ _BATCH_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class LineChunking:
-    """The rolling hash covers `window` lines. Chunks have more than `radius` lines, and `2 * radius + 1` on average.
+    """The rolling hash covers `window` lines, which makes that the shortest block to be removed.
 
     Blank lines are not counted and belong to the line before them. Fewer `hash_bits` only cause more comparisons.
     """
 
     window: int = 2
-    radius: int = 1
-    max_chunk_lines: int = 16
     hash_bits: int = 64
 
     def __post_init__(self) -> None:
-        if not (self.window >= 1 and 1 <= self.radius < self.max_chunk_lines // 2 and 1 <= self.hash_bits <= 64):
+        if not (self.window >= 1 and 1 <= self.hash_bits <= 64):
             raise ValueError(f"Not a valid chunking: {self}")
 
 
 def line_chunks(texts: text.Ragged, chunking: LineChunking) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, end and hash of each chunk of two or more lines. It ends before its last line's line break."""
+    """The start, end and hash of every `window` consecutive lines of a text. They end before the last line break."""
     lines, ends = text.runs(texts.values != ord("\n"), texts.offsets)
     visible = np.logical_or.reduceat(texts.values > ord(" "), lines.values)
-    starts, ends = lines.values[visible], ends[visible]
-    hashes = text.hash_spans(texts.values, starts, ends)
+    starts, ends, rows = lines.values[visible], ends[visible], lines.rows[visible]
 
-    rolling = text.hash_windows(np.pad(hashes, (chunking.window - 1, 0)), chunking.window)
-    by_text = text.Ragged(rolling, np.searchsorted(starts, texts.offsets))
-    edges = chunks.boundaries(by_text, chunking.window, chunking.radius, chunking.max_chunk_lines)
-    n_lines = np.diff(edges)
-    placed = text.hash_rows([hashes, text.ranges(0, n_lines).astype(np.uint64)])
-    chunk_hashes = np.add.reduceat(placed, edges[:-1]) >> (64 - chunking.hash_bits)
-    several = n_lines > 1
-    return starts[edges[:-1][several]], ends[edges[1:][several] - 1], chunk_hashes[several]
+    rolling = text.hash_windows(text.hash_spans(texts.values, starts, ends), chunking.window)
+    first = np.flatnonzero(rows[: len(rolling)] == rows[chunking.window - 1 :])
+    return starts[first], ends[first + chunking.window - 1], rolling[first] >> (64 - chunking.hash_bits)
 
 
 def _hash_chunks(batches: Iterator[pa.RecordBatch], chunking: LineChunking, schema: pa.Schema):
@@ -75,19 +67,19 @@ def _read_chunks(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
 
 
 def _with_line_breaks(data: bytes, spans: list[chunks.Span]) -> list[chunks.Span]:
-    """Join chunks that only blank lines part, and take along one line break so that no empty line is left."""
+    """Join chunks that overlap or that only blank lines part, and take along a line break to leave no empty line."""
     runs = []
     for start, stop in spans:
-        runs.append((runs.pop()[0] if runs and data[runs[-1][1] : start].isspace() else start, stop))
+        runs.append((runs.pop()[0] if runs and not data[runs[-1][1] : start].strip() else start, stop))
     return [(start, stop + 1) if stop < len(data) else (max(start - 1, 0), stop) for start, stop in runs]
 
 
 def remove_repeated_lines(docs: DataFrame, chunking: LineChunking = LineChunking()) -> DataFrame:
-    """Cut from `text` each chunk of lines whose bytes stand earlier: under a smaller id, or earlier in the same text.
+    """Cut from `text` each block of lines whose bytes start earlier: under a smaller id, or earlier in the same text.
 
     Adds `removed_spans`, as UTF-8 offsets into the original text, and `removed_bytes`. Every row stays: a copy of
-    a text of several lines becomes blank, a text of one line is never changed, and a null text stays null.
-    Repeated rows are one document, not copies of each other.
+    a text of `window` or more lines becomes blank, a shorter text is never changed, and a null text stays null.
+    No line goes from where it first stands. Repeated rows are one document, not copies of each other.
     """
     texts = documents.keyed_texts(docs)
     hash_chunks = partial(_hash_chunks, chunking=chunking, schema=documents.arrow_schema(_HASHED_CHUNKS))

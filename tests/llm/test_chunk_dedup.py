@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -28,6 +28,19 @@ def line_chunks(*texts: str) -> list[str]:
     return [utf8.values[start:stop].tobytes().decode() for start, stop in zip(starts, stops)]
 
 
+def without_repeated_blocks(texts: list[str]) -> list[str]:
+    """By brute force over all blocks of two or more lines."""
+    seen, results = set(), []
+    for lines in (own.split("\n") for own in texts):
+        repeated = set()
+        for first, last in combinations(range(len(lines)), 2):
+            if (block := tuple(lines[first : last + 1])) in seen:
+                repeated.update(range(first, last + 1))
+            seen.add(block)
+        results.append("\n".join(line for number, line in enumerate(lines) if number not in repeated))
+    return results
+
+
 def assert_spans_explain(rows: list, originals: list[str]) -> None:
     for row, original in zip(rows, originals, strict=True):
         rest = bytearray(original.encode())
@@ -103,7 +116,8 @@ def test_line_chunks_have_several_lines_and_ignore_their_batch():
     texts = [corpus.prose(Random(6), 40), "", "one line", "\n \n", "same\n" * 100, "a\n\n\nb\n"]
     chunks = line_chunks(*texts)
     assert chunks == [chunk for own in texts for chunk in line_chunks(own)] and chunks[-1] == "a\n\n\nb"
-    assert "\n".join(line_chunks(texts[0])) == texts[0] and all(1 <= chunk.count("\n") < 16 for chunk in chunks)
+    assert line_chunks(texts[0]) == ["\n".join(pair) for pair in pairwise(texts[0].split("\n"))]
+    assert all(1 <= chunk.count("\n") < 16 for chunk in chunks)
 
 
 @pytest.mark.parametrize("hash_bits", [64, 2])
@@ -115,9 +129,28 @@ def test_later_copies_of_line_chunks_go_even_if_hashes_collide(spark, many_parti
     rows = corpus.by_id(line_dedup.remove_repeated_lines(corpus.table(spark, texts), LineChunking(hash_bits=hash_bits)))
 
     assert_spans_explain(rows, texts)
-    seen = set()
-    for row, original in zip(rows, texts):
-        chunks = line_chunks(original)
-        assert row.text == ("\n".join(chunk for chunk in chunks if chunk not in seen) if chunks else original)
-        seen.update(chunks)
+    assert [row.text for row in rows] == without_repeated_blocks(texts)
     assert [footer in row.text for row in rows[:151]] == [True] + [False] * 150 and rows[150].text == ""
+
+
+def test_short_footers_go_whatever_stands_around_them(spark, many_partitions):
+    random, texts, expected = Random(9), [], []
+    for footer in (corpus.lines(random, n_lines) for n_lines in range(2, 6)):
+        for i in range(24):
+            before, after = corpus.lines(random, (i + 1) % 4), corpus.lines(random, i % 3)
+            texts.append("\n".join(before + footer + after))
+            expected.append("\n".join(before + after) if i else texts[-1])
+    rows = corpus.by_id(line_dedup.remove_repeated_lines(corpus.table(spark, texts)))
+
+    assert_spans_explain(rows, texts)
+    assert [row.text for row in rows] == expected
+
+
+def test_overlapping_and_nested_blocks_go_as_by_brute_force(spark, many_partitions):
+    random = Random(10)
+    lines = corpus.lines(random, 25)
+    texts = ["\n".join(random.choices(lines, k=random.randint(1, 12))) for _ in range(120)] + ["\n".join(["same"] * 9)]
+    rows = corpus.by_id(line_dedup.remove_repeated_lines(corpus.table(spark, texts)))
+
+    assert_spans_explain(rows, texts)
+    assert [row.text for row in rows] == without_repeated_blocks(texts)
