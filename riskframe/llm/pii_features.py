@@ -17,7 +17,6 @@ N_SKIP_KINDS = 2
 _BEYOND, _LOWER, _CAPITALISED, _UPPER, _INITIAL, _ALPHANUMERIC = range(6)
 _N_SHAPES = _ALPHANUMERIC + 7
 _N_WORDS, _N_GAPS = 1024, 64
-_SHORTEST_SKIP = 3
 _CONTEXT = (-2, -1, 0, 1, 2)
 _TEMPLATE_SIZES = (*[_N_WORDS * _N_SHAPES] * len(_CONTEXT), *[_N_GAPS * _N_SHAPES**2] * 2, _N_SHAPES**3, _N_SHAPES)
 N_FEATURES = sum(_TEMPLATE_SIZES)
@@ -101,22 +100,19 @@ class Lexicon:
         return cls(commonest(words, _N_WORDS), commonest(gaps, _N_GAPS))
 
 
-def _successive(tokens: np.ndarray, keys: np.ndarray) -> tuple[skip_chain.Edges, np.ndarray]:
-    """Edges from each token to the next with the same key, and the first token of each key.
-
-    Tokens that are close get no edge: the chain joins them already, and short loops mislead belief propagation.
-    """
+def _grouped(tokens: np.ndarray, keys: np.ndarray) -> tuple[skip_chain.Edges, np.ndarray]:
+    """Pairs of the first token of a key with each later one, and the first token of each key."""
     order = np.argsort(keys, kind="stable")
     tokens, is_first = tokens[order], text.changes(keys[order])
-    joined = np.flatnonzero(~is_first[1:] & (np.diff(tokens) >= _SHORTEST_SKIP))
-    return (tokens[joined], tokens[joined + 1]), np.sort(tokens[is_first])
+    firsts = tokens[is_first]
+    return (firsts[np.cumsum(is_first) - 1][~is_first], tokens[~is_first]), np.sort(firsts)
 
 
 def _skip_edges(tokens: Tokens) -> list[skip_chain.Edges]:
-    """Repeats of a word are chained, and so are the first mentions of words with one stem: linear in the text."""
+    """Repeats of a word are grouped, and so are the first mentions of words with one stem: linear in the text."""
     own, rows = tokens.distinctive, tokens.rows.astype(np.uint64)
-    repeated, firsts = _successive(own, text.hash_rows([rows[own], tokens.words[own]]))
-    similar, _ = _successive(firsts, text.hash_rows([rows[firsts], tokens.stems[firsts]]))
+    repeated, firsts = _grouped(own, text.hash_rows([rows[own], tokens.words[own]]))
+    similar, _ = _grouped(firsts, text.hash_rows([rows[firsts], tokens.stems[firsts]]))
     return [repeated, similar]
 
 

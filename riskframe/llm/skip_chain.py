@@ -1,26 +1,34 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004) over the tokens of a batch of texts.
 
-Neighbouring tokens form the chain, and skip edges join distant tokens that should agree. All edges of a kind share one
-table of potentials. The graph has loops, so marginals come from loopy belief propagation, in training too.
+Neighbouring tokens form the chain, and distant tokens that should agree meet in one shared node. The node gives each of
+them a skip edge to the most telling of the others, the one least likely to have label 0. So a cue is one step from any
+number of mentions, and mentions that say nothing cannot outvote it. All edges of a kind share one table of potentials.
+The graph has loops, so marginals come from loopy belief propagation, in training too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-N_ITERATIONS = 8
+from riskframe.llm import text
 
-Edges = tuple[np.ndarray | slice, np.ndarray | slice]
+TOLERANCE = 1e-3
+# Around a loop, messages may swing for ever. How far a label travels between mentions does not depend on this bound.
+MAX_ITERATIONS = 200
+_ITERATIONS_PER_CHECK = 4
+
+Edges = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Graph:
     """Tokens by their feature numbers, one row per template.
 
-    The chain is cut after each token in `breaks`. In one kind of `skips`, a token has at most one edge to each side.
+    The chain is cut after each token in `breaks`. A kind of `skips` pairs the first token of a group with each of the
+    others, and the next kind groups these first tokens in turn. All tokens that are joined so share a node.
     """
 
     features: np.ndarray
@@ -28,8 +36,20 @@ class Graph:
     skips: Sequence[Edges]
 
     @property
-    def edges(self) -> list[Edges]:
-        return [(slice(None, -1), slice(1, None)), *self.skips]
+    def groups(self) -> np.ndarray:
+        """Kinds of skips x tokens: the first token of each token's group."""
+        groups = [np.arange(self.features.shape[1])]
+        for firsts, others in self.skips:
+            first_of = groups[0].copy()
+            first_of[others] = firsts
+            groups.append(first_of[groups[-1]])
+        return np.array(groups[1:] or groups)
+
+    @property
+    def texts(self) -> np.ndarray:
+        """For each token, the number of its stretch of tokens that neither the chain nor a skip leaves."""
+        earliest = np.minimum.accumulate(self.groups[-1][::-1])[::-1]
+        return np.searchsorted(self.breaks[earliest[self.breaks + 1] > self.breaks], np.arange(len(earliest)))
 
 
 @dataclass(frozen=True)
@@ -52,52 +72,110 @@ def _normalised(columns: np.ndarray) -> np.ndarray:
     return columns
 
 
-def _propagate(graph: Graph, weights: Weights, n_iterations: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """Each token's belief, and for each edge the beliefs of its two ends without the edge's own messages.
+class _SharedNodes:
+    """The tokens that share a node with others, node by node and in order within each.
+
+    One that directly follows a fellow listens to the node but tells it nothing: so short a loop would amplify itself.
+    """
 
-    All messages are sent at once, for a fixed number of iterations, so that no text depends on others in its batch.
+    def __init__(self, groups: np.ndarray) -> None:
+        shared = np.flatnonzero(np.bincount(groups[-1])[groups[-1]] > 1)
+        self.tokens = shared[np.argsort(groups[-1, shared], kind="stable")]
+        self._groups = groups[:, self.tokens]
+        is_first = text.changes(self._groups[-1])
+        self._starts, self._nodes = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        self._silent = ~is_first & (np.diff(self.tokens, prepend=0) == 1)
+
+    def _least(self, values: np.ndarray) -> np.ndarray:
+        least = np.flatnonzero(values == np.minimum.reduceat(values, self._starts)[self._nodes])
+        return least[text.changes(self._nodes[least])]
+
+    def edges(self, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places among `tokens` of each listener and of its most telling fellow, and the kind of their edge."""
+        odds = np.where(self._silent, np.inf, beliefs[0] / np.maximum(beliefs[1:].sum(axis=0), 1e-30))
+        best = self._least(odds)
+        fellows = best[self._nodes]
+        odds[best] = np.inf
+        fellows[best] = self._least(odds)
+        listeners = np.flatnonzero(fellows != np.arange(len(fellows)))
+        fellows = fellows[listeners]
+        return listeners, fellows, 1 + (self._groups[:, listeners] != self._groups[:, fellows]).sum(axis=0)
+
+
+def _exchange(
+    own: np.ndarray, messages: np.ndarray, breaks: np.ndarray, nodes: _SharedNodes, potentials: np.ndarray
+) -> None:
+    """Renew, in place, each token's messages from its left, from its right and from its shared node."""
+    from_left, from_right, from_node = messages
+    offered = _normalised(own[:, nodes.tokens] * from_left[:, nodes.tokens] * from_right[:, nodes.tokens])
+    listeners, fellows, kinds = nodes.edges(offered)
+    tables = np.stack([potentials, potentials.mT])[(fellows < listeners).astype(int), kinds]
+    from_node[:, nodes.tokens[listeners]] = _normalised(np.einsum("tij,jt->it", tables, offered[:, fellows]))
+
+    informed = own * from_node
+    from_left[:, 1:] = _normalised(potentials[0].T @ (informed * from_left)[:, :-1])
+    from_right[:, :-1] = _normalised(potentials[0] @ (informed * from_right)[:, 1:])
+    from_left[:, breaks + 1] = from_right[:, breaks] = 1
+
+
+def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's own evidence, and its messages from the left, from the right and from its shared node.
+
+    A text drops out once its own messages have settled, so that it does not depend on others in its batch.
     """
     scores = np.ascontiguousarray(sum(weights.unary.take(numbers, axis=0) for numbers in graph.features).T)
-    own = beliefs = np.exp(np.maximum(scores - scores.max(axis=0), -30))
-    ends = [(own[:, left], own[:, right]) for left, right in graph.edges]
-    for _ in range(n_iterations):
-        messages = [
-            (_normalised(potentials @ right), _normalised(potentials.T @ left))
-            for potentials, (left, right) in zip(np.exp(weights.pairwise), ends)
-        ]
-        for along_chain in messages[0]:
-            along_chain[:, graph.breaks] = 1
-        beliefs = own.copy()
-        for (left, right), (to_left, to_right) in zip(graph.edges, messages):
-            beliefs[:, left] *= to_left
-            beliefs[:, right] *= to_right
-        ends = [
-            (beliefs[:, left] / to_left, beliefs[:, right] / to_right)
-            for (left, right), (to_left, to_right) in zip(graph.edges, messages)
-        ]
-    return _normalised(beliefs), ends
-
-
-def marginals(graph: Graph, weights: Weights, n_iterations: int = N_ITERATIONS) -> np.ndarray:
-    """Labels x tokens. They are exact if the graph has no loop and no path longer than `n_iterations`."""
-    return _propagate(graph, weights, n_iterations)[0]
+    own, potentials = np.exp(np.maximum(scores - scores.max(axis=0), -30)), np.exp(weights.pairwise)
+    messages, active = np.ones((3, *own.shape), own.dtype), np.arange(own.shape[1])
+    groups, texts, is_break = graph.groups, graph.texts, np.isin(active, graph.breaks)
+    for _ in range(MAX_ITERATIONS // _ITERATIONS_PER_CHECK):
+        if not len(active):
+            break
+        evidence, current = own.take(active, axis=1), messages.take(active, axis=2)
+        structure = np.flatnonzero(is_break[active[:-1]]), _SharedNodes(groups[:, active]), potentials
+        for _ in range(_ITERATIONS_PER_CHECK - 1):
+            _exchange(evidence, current, *structure)
+        previous = current.copy()
+        _exchange(evidence, current, *structure)
+        messages[:, :, active] = current
+        moving = (np.abs(current - previous) > TOLERANCE * previous).any(axis=(0, 1))
+        active = active[np.isin(texts[active], texts[active[moving]])]
+    return own, messages
+
+
+def marginals(graph: Graph, weights: Weights) -> np.ndarray:
+    """Labels x tokens. They converge to the exact ones if the graph has no loop and no node of over two tokens."""
+    own, messages = _propagate(graph, weights)
+    return _normalised(own * messages.prod(axis=0))
+
+
+def _edges(graph: Graph, own: np.ndarray, messages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each kind of edge: the left and right tokens, and their beliefs without the edge's own messages."""
+    from_left, from_right, from_node = messages
+    left = np.delete(np.arange(own.shape[1] - 1), graph.breaks)
+    yield left, left + 1, (own * from_node * from_left)[:, left], (own * from_node * from_right)[:, left + 1]
+
+    nodes, offered = _SharedNodes(graph.groups), _normalised(own * from_left * from_right)
+    listeners, fellows, kinds = nodes.edges(offered[:, nodes.tokens])
+    pairs = nodes.tokens[np.sort([listeners, fellows], axis=0)]
+    for kind in range(1, 1 + len(graph.skips)):
+        left, right = np.unique(pairs[:, kinds == kind], axis=1)
+        yield left, right, offered[:, left], offered[:, right]
 
 
 def _gradient(graph: Graph, labels: np.ndarray, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     """Of the log-likelihood: how often each potential applies to the true labels, less how often it is expected to."""
-    beliefs, ends = _propagate(graph, weights, N_ITERATIONS)
+    own, messages = _propagate(graph, weights)
+    beliefs = _normalised(own * messages.prod(axis=0))
     truth = np.eye(len(beliefs), dtype=np.float32)[:, labels]
     numbers, n_features = graph.features.ravel(), len(weights.unary)
     unary = [np.bincount(numbers, np.tile(errors, len(graph.features)), n_features) for errors in truth - beliefs]
 
     pairwise = []
-    for kind, ((left, right), (left_beliefs, right_beliefs)) in enumerate(zip(graph.edges, ends)):
-        potentials, exists = np.exp(weights.pairwise[kind]), np.ones(left_beliefs.shape[1])
-        if kind == 0:
-            exists[graph.breaks] = 0
+    edges = _edges(graph, own, messages)
+    for potentials, (left, right, left_beliefs, right_beliefs) in zip(np.exp(weights.pairwise), edges):
         totals = (left_beliefs * (potentials @ right_beliefs.astype(np.float64))).sum(axis=0)
-        expected = potentials * ((left_beliefs * exists / totals) @ right_beliefs.T)
-        pairwise.append((truth[:, left] * exists) @ truth[:, right].T - expected)
+        expected = potentials * ((left_beliefs / totals) @ right_beliefs.T)
+        pairwise.append(truth[:, left] @ truth[:, right].T - expected)
     return np.transpose(unary), np.array(pairwise)
 
 

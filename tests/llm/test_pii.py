@@ -83,6 +83,14 @@ def test_a_label_reaches_distant_and_similar_mentions_within_a_document(spark, m
     assert [(kind, texts[0][start:end].title()) for kind, start, end in cued] == [("name", "Okafor")] * 3 and not bare
 
 
+@pytest.mark.parametrize("n_before, n_after", [(0, 100), (100, 0), (1000, 1000)])
+def test_one_cue_reaches_any_number_of_bare_mentions(spark, model, n_before, n_after):
+    bare = "and then Okafor said that the Bridge was shut, "
+    texts = [f"{bare * n_before}we met Dr. Okafor in the hall, {bare * n_after}", bare * (n_before + n_after)]
+    cued, uncued = found_in(spark, texts, model)
+    assert cued == [("name", *match.span()) for match in re.finditer("Okafor", texts[0])] and not uncued
+
+
 def test_skip_edges_raise_recall_on_held_out_examples(spark, model, small_dir):
     random = Random(3)
     examples = [with_surrogates(row.text[-500:], random) for row in queries.read_documents(spark, small_dir).collect()]
