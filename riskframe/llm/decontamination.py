@@ -3,13 +3,16 @@
 The items are indexed and the corpus is streamed past the index, so no text is shuffled. Every passage of every
 document is a query, and everything above the threshold is verified. An index too large to broadcast is cut into
 shards of measured size with the same global statistics, and each shard takes a pass of its own.
+
+Long verbatim runs and very short items are looked up by hash in the same pass, whatever BM25 retrieves.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import bm25, documents, text
 from riskframe.llm.documents import KEY, stored
 
-_ITEMS = "item long, item_id long, question array<long>, answer array<long>"
+_ITEMS = "item long, item_id long, n_bytes int, question array<long>, answer array<long>"
 _MATCHES = (
     "doc_id long, variant int, item_id long, contaminated boolean, "
     "item_overlap double, question_overlap double, answer_overlap double, bm25_score double"
@@ -37,8 +40,11 @@ class LeakSearch:
     `min_score` of their own BM25 score.
 
     An overlap is the share of terms covered by runs of `gram_terms` that also stand near the passage. An item has
-    leaked if question and answer both reach `min_overlap`, or the two together reach `min_item_overlap`. Items with
-    fewer than `min_item_terms` terms cannot be told from chance and are not searched for.
+    leaked if question and answer both reach `min_overlap`, or the two together reach `min_item_overlap`. Where the
+    benchmark names no answers, any part of an item may be one, so a verbatim run of `min_run_terms` is a leak too.
+
+    Items with fewer than `min_item_terms` terms must match exactly. If they also have fewer than `min_inline_bytes`,
+    like "Yes", running text holds them by chance, so they must fill whole lines.
     """
 
     stride: int = 64
@@ -51,15 +57,21 @@ class LeakSearch:
     min_item_terms: int = 5
     block_size: int = 8
     max_index_terms: int = 2_000_000
+    min_run_terms: int = 13
+    min_inline_bytes: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_score <= 1 or self.min_item_terms < 1:
-            raise ValueError("min_score must lie in (0, 1], and min_item_terms must be positive")
+        if not 0 < self.min_score <= 1 or min(self.min_item_terms, self.min_run_terms) < 1:
+            raise ValueError("min_score must lie in (0, 1], and min_item_terms and min_run_terms must be positive")
+
+
+def _has_answers(benchmark: DataFrame) -> bool:
+    return {"question", "answer"} <= set(benchmark.columns)
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """`item_id`, `question` and `answer`. If there is only a `text`, its last sentence is taken for the answer."""
-    if {"question", "answer"} <= set(benchmark.columns):
+    if _has_answers(benchmark):
         return benchmark.select("item_id", "question", "answer")
     question = F.regexp_extract("text", _BEFORE_LAST_SENTENCE, 0)
     answer = F.substr("text", F.length(question) + 1)
@@ -70,25 +82,47 @@ def _hash_items(batches: Iterator[pa.RecordBatch], schema: pa.Schema):
     alphabet = text.Alphabet()
     for batch in batches:
         parts = (alphabet.term_hashes(batch[name].fill_null("")).to_arrow() for name in ("question", "answer"))
-        yield documents.to_batch([batch["item"], batch["item_id"], *parts], schema)
+        yield documents.to_batch([batch["item"], batch["item_id"], batch["n_bytes"], *parts], schema)
 
 
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     parts = (F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("question", "answer"))
     distinct = questions_and_answers(benchmark).select(F.col("item_id").cast("long"), *parts).distinct()
     hash_items = partial(_hash_items, schema=documents.arrow_schema(_ITEMS))
-    hashed = distinct.withColumn("item", F.xxhash64("item_id", "question", "answer")).mapInArrow(hash_items, _ITEMS)
+    n_bytes = F.octet_length(F.concat_ws("", "question", "answer"))
+    named = distinct.withColumns({"item": F.xxhash64("item_id", "question", "answer"), "n_bytes": n_bytes})
+    hashed = named.mapInArrow(hash_items, _ITEMS)
     sized = hashed.withColumn("n_terms", F.size("question") + F.size("answer"))
-    return stored(sized.where(F.col("n_terms") >= search.min_item_terms), "benchmark-items")
+    return stored(sized.where("n_terms > 0"), "benchmark-items")
+
+
+def _exact_runs(items: pa.Table, search: LeakSearch, long_runs: bool) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By number of terms: the sorted hashes of the runs that are a leak by themselves, and the rows of their items."""
+    runs = defaultdict(list)
+    for row, parts in enumerate(zip(items["question"], items["answer"])):
+        terms = np.concatenate([part.values.to_numpy() for part in parts]).view(np.uint64)
+        if len(terms) < search.min_item_terms:
+            runs[len(terms)].append((text.hash_windows(terms, len(terms)), row))
+        elif long_runs and len(terms) >= search.min_run_terms:
+            runs[search.min_run_terms].append((np.unique(text.hash_windows(terms, search.min_run_terms)), row))
+
+    tables = {}
+    for width, own in runs.items():
+        by_item, rows = zip(*own)
+        hashes = np.concatenate(by_item)
+        order = np.argsort(hashes)
+        tables[width] = hashes[order], np.repeat(rows, list(map(len, by_item)))[order]
+    return tables
 
 
 def _index_shards(benchmark: DataFrame, search: LeakSearch) -> Iterator[tuple]:
-    """For each shard: the fields of its index, the row of each entry's item, and the items."""
+    """For each shard: the fields of its index, the row of each entry's item, the items, and their exact runs."""
     items = _items(benchmark, search)
     last_start = F.greatest(F.col("n_terms") - search.stride, F.lit(0))
     starts = F.array_union(F.sequence(F.lit(0), last_start, F.lit(search.stride)), F.array(last_start))
     terms = F.slice(F.concat("question", "answer"), F.col("start") + 1, search.stride)
-    entries = items.withColumn("start", F.explode(starts)).select("item", "start", terms.alias("terms"))
+    indexed = items.where(F.col("n_terms") >= search.min_item_terms)
+    entries = indexed.withColumn("start", F.explode(starts)).select("item", "start", terms.alias("terms"))
     postings = stored(bm25.weighted_postings(entries, ["item", "start"], search.k1, search.b), "postings")
 
     n_shards = (items.agg(F.sum("n_terms")).first()[0] or 0) // search.max_index_terms + 1
@@ -97,7 +131,8 @@ def _index_shards(benchmark: DataFrame, search: LeakSearch) -> Iterator[tuple]:
         entry_keys = np.column_stack([own[name].to_numpy() for name in ("length", "item", "start")])
         distinct, numbers = np.unique(entry_keys, axis=0, return_inverse=True)
         index = bm25.BlockMaxIndex.build(own["term"].to_numpy(), numbers, own["weight"].to_numpy(), search.block_size)
-        yield vars(index), text.positions_in(own_items["item"].to_numpy(), distinct[:, 1]), own_items
+        item_rows = text.positions_in(own_items["item"].to_numpy(), distinct[:, 1])
+        yield vars(index), item_rows, own_items, _exact_runs(own_items, search, not _has_answers(benchmark))
 
 
 def _passages(terms: text.Ragged, known: np.ndarray, stride: int) -> tuple[text.Ragged, np.ndarray, np.ndarray]:
@@ -131,24 +166,54 @@ def _verify(parts: list[list[int]], terms: np.ndarray, start: int, search: LeakS
     return min(overlaps) >= search.min_overlap or whole >= search.min_item_overlap, whole, *overlaps
 
 
+def _quotes(
+    texts: pa.Array, terms: text.Ragged, runs: dict, is_tiny: np.ndarray, alphabet: text.Alphabet
+) -> Iterator[tuple[int, int, int]]:
+    """The text's row, the position of the first term and the item's row, wherever one of the exact `runs` stands."""
+
+    @cache
+    def line_edges(row: int) -> set[int]:
+        return set(alphabet.term_hashes(pa.array(texts[row].as_py().split("\n"))).offsets.tolist())
+
+    for width, (hashes, item_rows) in runs.items():
+        windows = text.hash_windows(terms.values, width)
+        firsts = np.searchsorted(hashes, windows)
+        found = np.flatnonzero(hashes.take(firsts, mode="clip") == windows)
+        rows = np.searchsorted(terms.offsets, found, "right") - 1
+        lasts = np.searchsorted(hashes, windows[found], "right")
+        hits = np.column_stack([rows, found - terms.offsets[rows], firsts[found], lasts])
+        for row, start, first, last in hits[found + width <= terms.offsets[rows + 1]].tolist():
+            for item in item_rows[first:last].tolist():
+                if not is_tiny[item] or {start, start + width} <= line_edges(row):
+                    yield row, start, item
+
+
 def _find(batches: Iterator[pa.RecordBatch], shard: Broadcast, search: LeakSearch, schema: pa.Schema):
-    fields, item_rows, items = shard.value
+    fields, item_rows, items, runs = shard.value
     index, alphabet = bm25.BlockMaxIndex(**fields), text.Alphabet()
+    is_tiny = items["n_bytes"].to_numpy() < search.min_inline_bytes
     for batch in documents.batch_slices(batches):
         terms = alphabet.term_hashes(batch["text"])
         queries, rows, starts = _passages(terms, index.terms, search.stride)
+        retrieved = index.search(queries, search.min_score)
+        suspects = [(rows[own], starts[own], item_rows[entry], score, False) for own, entry, score in retrieved]
+        quotes = _quotes(batch["text"], terms, runs, is_tiny, alphabet)
+        suspects += {(row, start - start % search.stride, item, 0.0, True) for row, start, item in quotes}
+
         keys, matches = batch.select(list(KEY)).to_pylist(), []
-        for passage, entry, score in index.search(queries, search.min_score):
-            item_id, *parts = (items[name][item_rows[entry]] for name in ("item_id", "question", "answer"))
-            parts, row = [part.values.to_numpy().tolist() for part in parts], rows[passage]
-            verdict = _verify(parts, terms[row], starts[passage], search)
-            matches.append((*keys[row].values(), item_id.as_py(), *verdict, round(score, 9)))
+        for row, start, item, score, is_quote in suspects:
+            item_id, *parts = (items[name][item] for name in ("item_id", "question", "answer"))
+            leaked, *overlaps = _verify([part.values.to_numpy().tolist() for part in parts], terms[row], start, search)
+            matches.append((*keys[row].values(), item_id.as_py(), leaked or is_quote, *overlaps, round(score, 9)))
         if matches:
             yield documents.to_batch(map(list, zip(*matches)), schema)
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """One row for each part of an item that a passage retrieves, with its overlaps and the verdict `contaminated`."""
+    """One row for each part of an item that a passage retrieves, with its overlaps and the verdict `contaminated`.
+
+    An exact match has a row of its own, with a `bm25_score` of 0.
+    """
     texts, passes = documents.keyed_texts(docs), []
     for shard in map(docs.sparkSession.sparkContext.broadcast, _index_shards(benchmark, search)):
         find = partial(_find, shard=shard, search=search, schema=documents.arrow_schema(_MATCHES))

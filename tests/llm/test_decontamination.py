@@ -72,6 +72,34 @@ def test_an_item_given_as_one_text_ends_with_its_answer(spark):
     assert split.collect() == [(0, "It is 3.5 m long. How long is it? ", "3.5 m."), (1, "", "No end"), (2, None, None)]
 
 
+def leaked_ids(spark, items: list[str], texts: list[str]) -> list[list[int]]:
+    benchmark = literal_rows(spark, enumerate(items), "item_id long, text string")
+    docs = corpus.table(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    return [row.item_ids for row in corpus.by_id(decontamination.mark_contamination(docs, benchmark))]
+
+
+def test_a_long_verbatim_run_is_a_leak_if_no_answer_is_named(spark):
+    random, terms = Random(3), [f"term{i}" for i in range(57)]
+    item = f"{' '.join(terms[:45])}. {' '.join(terms[45:])}."
+    quotes = [" ".join(run) for run in (terms[:39], terms[20:33], terms[38:51], terms[20:32])]
+    texts = [f"{corpus.sentence(random, 120)} {quote} {corpus.sentence(random, 30)}" for quote in quotes]
+    texts += [" ".join(terms[:7]), " ".join(terms[7:14])]
+    assert leaked_ids(spark, [item], texts) == [[0], [0], [0], [], [], []]
+
+
+def test_short_items_are_found_by_exact_match(spark):
+    # The items and texts are made up for the test.
+    items = ["哪一座山最高？那座白色的山最高。", "Name the tallest mountain.", "Yes", "..."]
+    cases = {
+        f"前言。{items[0]}后记。": [0],
+        "They said NAME the tallest mountain and left.": [1],
+        "Name the tallest tree on the mountain.": [],
+        "A title\nYes.\nAn end": [2],
+        "Yes, they said yes": [],
+    }
+    assert leaked_ids(spark, items, list(cases)) == list(cases.values())
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     benchmark = literal_rows(spark, [], "item_id long, text string")
     assert decontamination.drop_contaminated(corpus.table(spark, ["a b c", None]), benchmark).count() == 2
