@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -105,9 +106,23 @@ _NOTICE_OPENINGS = (
     "This work is licensed under",
 )
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def standard_texts() -> dict[str, str]:
+    """The long licences as their authors publish them, which are shipped as one file each."""
+    paths = files(__package__).joinpath("standard_licenses").iterdir()
+    return {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in paths}
+
 
 def known_wordings() -> Iterator[tuple[str, str]]:
-    """Pairs of identifier and wording: each text with and without a title, and each notice."""
+    """Pairs of identifier and wording: each text with and without a title, and each notice.
+
+    A long licence is also known without the instructions that follow its terms, which many copies leave out.
+    """
+    for license_id, wording in standard_texts().items():
+        terms, end, _ = wording.partition(_END_OF_TERMS)
+        yield from ((license_id, own) for own in dict.fromkeys((wording, terms + end, terms)))
     yield RIGHTS_RESERVED, "All rights reserved."
     for license_id, wording in TEXTS.items():
         yield license_id, wording

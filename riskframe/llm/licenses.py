@@ -5,7 +5,8 @@ Only built-in expressions are used, and no text is shuffled, just digests and id
 
 from __future__ import annotations
 
-from functools import reduce
+import json
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,9 @@ _COPYRIGHT_LINE = (
     r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved\.?)?"
 )
 _LIST_NUMBER = _LINE_START + r"(?:\d{1,2}[.)]|\(?[a-z\d]\))(?=[ \t]++\S)"
+_TWO_WORD_SPELLINGS = [variant.split() for variant in EQUIVALENT_SPELLINGS if " " in variant]
+_WRAP = r"[^\p{L}\p{N}&\n]*+\n[^\p{L}\p{N}&]*+"
+_N_OPENINGS = 4096
 
 
 def without_copyright_lines(text: Column) -> Column:
@@ -70,9 +74,14 @@ def canonical_form(text: Column) -> Column:
     return let(F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), r"[^\p{L}\p{N}]+", " "), respelled)
 
 
-def _digest(text: Column) -> Column:
-    """Null for a text without words, which therefore matches nothing."""
-    return let(canonical_form(text), lambda form: F.when(form != "", F.sha2(form, 256)))
+def _digest(form: Column) -> Column:
+    """Null for a canonical form without words, which therefore matches nothing."""
+    return F.when(form != "", F.sha2(form, 256))
+
+
+def _opening(form: Column) -> Column:
+    """A number below `_N_OPENINGS` that depends on the first two words of a canonical form."""
+    return F.pmod(F.hash(F.substring_index(form, " ", 2)), F.lit(_N_OPENINGS))
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
@@ -80,14 +89,53 @@ def default_catalog(spark: SparkSession) -> DataFrame:
 
 
 def known_digests(catalog: DataFrame) -> DataFrame:
-    """One `license_id` per `digest` of a catalog's texts; the one that sorts first, if wordings coincide."""
-    digests = catalog.select("license_id", _digest(without_copyright_lines(text_or_empty())).alias("digest"))
-    return digests.groupBy("digest").agg(F.min("license_id").alias("license_id")).dropna()
+    """One `license_id` per `digest` of a catalog's texts; the one that sorts first, if wordings coincide.
+
+    `opening` and `n_words` say where in a longer text it is worth looking for each.
+    """
+
+    def describe(form: Column) -> Column:
+        n_words = F.size(F.split(form, " ")).alias("n_words")
+        return F.struct(_digest(form).alias("digest"), _opening(form).alias("opening"), n_words)
+
+    described = let(canonical_form(without_copyright_lines(text_or_empty())), describe)
+    digests = catalog.select("license_id", F.inline(F.array(described)))
+    return digests.groupBy("digest", "opening", "n_words").agg(F.min("license_id").alias("license_id")).dropna()
+
+
+def _lengths_by_opening(known: DataFrame) -> Column:
+    """A constant array: for each opening, the numbers of words of the known texts that start with it."""
+    lengths = dict(known.groupBy("opening").agg(F.collect_set("n_words")).collect())
+    return F.from_json(F.lit(json.dumps([lengths.get(own, []) for own in range(_N_OPENINGS)])), "array<array<int>>")
+
 
+def _line_forms(text: Column) -> Column:
+    """The canonical form of each line that has words. Two lines that share a spelling's words count as one."""
+    firsts = "|".join(rf"{first}(?={_WRAP}{second}\b)" for first, second in _TWO_WORD_SPELLINGS)
+    seconds = "|".join(second for _, second in _TWO_WORD_SPELLINGS)
 
-def _units(text: Column) -> Column:
-    """The entire text, followed by those of its paragraphs and lines that differ from it and from each other."""
-    return F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n")))
+    def unwrapped(own: Column) -> Column:
+        may_wrap = own.rlike(rf"(?i)\n[^\p{{L}}\p{{N}}\n]*+(?:{seconds})")
+        return F.when(may_wrap, F.regexp_replace(own, rf"(?i)\b({firsts}){_WRAP}", "$1 ")).otherwise(own)
+
+    return F.array_remove(F.transform(F.split(let(text, unwrapped), "\n"), canonical_form), "")
+
+
+def _unit_digests(forms: Column, lengths: Column) -> Column:
+    """Of the entire text, then of each line, and of each run of lines that opens like a known text and is as long."""
+
+    def runs_from(_: Column, number: Column) -> Column:
+        def of_run(n_words: Column) -> Column:
+            following = F.concat(F.array_join(F.slice(forms, number + 1, n_words), "\n "), F.lit("\n"))
+            return let(F.call_function("substring_index", following, F.lit(" "), n_words), if_whole_lines)
+
+        return F.transform(lengths[_opening(F.array_join(F.slice(forms, number + 1, 2), " "))], of_run)
+
+    def if_whole_lines(run: Column) -> Column:
+        return F.when(run.endswith("\n"), F.sha2(F.replace(run, F.lit("\n")), 256))
+
+    entire = let(F.array_join(forms, " "), _digest)
+    return F.concat(F.array(entire), F.transform(forms, _digest), F.flatten(F.transform(forms, runs_from)))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -95,15 +143,18 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     - `digest`: the SHA-256 of the entire text's canonical form, null if no word remains, as of a null text;
     - `license_id`: the licence that the entire text is, or null;
-    - `licenses`: in order, all licences that the entire text, one of its paragraphs or one of its lines is.
+    - `licenses`: in order, all licences that the entire text or any run of its lines is.
 
     A wording that differs by one word does not match. The catalog is broadcast only if it measures small.
     """
-    known = known_digests(default_catalog(docs.sparkSession) if catalog is None else catalog)
-    lookup = broadcast_if_small(stored(known, "licenses"), "octet_length(digest) + octet_length(license_id) + 32")
+    known = stored(known_digests(default_catalog(docs.sparkSession) if catalog is None else catalog), "licenses")
+    lookup = broadcast_if_small(
+        known.select("digest", "license_id"), "octet_length(digest) + octet_length(license_id) + 32"
+    )
 
-    units = let(without_copyright_lines(text_or_empty()), _units)
-    digests = docs.select(*key_columns(), F.posexplode(F.transform(units, _digest)).alias("unit_no", "digest"))
+    forms = _line_forms(without_copyright_lines(text_or_empty()))
+    units = let(forms, partial(_unit_digests, lengths=_lengths_by_opening(known)))
+    digests = docs.select(*key_columns(), F.posexplode(units).alias("unit_no", "digest"))
     is_entire = F.col("unit_no") == 0
     found = digests.join(lookup, "digest", "left").where(is_entire | F.col("license_id").isNotNull())
     facts = found.groupBy(*KEY).agg(

@@ -6,7 +6,7 @@ import textwrap
 
 from riskframe.frames import literal_rows
 from riskframe.llm import licenses, queries
-from riskframe.llm.license_texts import MIT, RIGHTS_RESERVED, TEXTS
+from riskframe.llm.license_texts import MIT, RIGHTS_RESERVED, TEXTS, standard_texts
 from tests.llm import corpus
 
 
@@ -40,6 +40,23 @@ def test_paragraphs_and_lines_match_as_wholes(spark):
     assert [row.digest for row in rows[2:]] == [digest, None, None] and not any(row.license_id for row in rows)
 
 
+def test_standard_license_files_are_known(spark):
+    texts = standard_texts()
+    cases = [*texts.items(), ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0])]
+    rows = corpus.by_id(licenses.scan_licenses(corpus.table(spark, (wording for _, wording in cases))))
+    assert [row.license_id for row in rows] == [license_id for license_id, _ in cases]
+    assert {"CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"} <= set(texts)
+
+
+def test_licenses_of_several_paragraphs_are_found_beside_other_text(spark):
+    wrapped = TEXTS["BSD-2-Clause"].replace(" HOLDER OR", "\nOWNER OR")
+    cases = [*TEXTS.items(), ("BSD-2-Clause", wrapped), ("LGPL-3.0-only", standard_texts()["LGPL-3.0-only"])]
+    texts = [f"An introduction.\n\n{wording}\n\nAn ending." for _, wording in cases]
+    texts += [f"first()\n{textwrap.indent(wording, '# ')}\nlast()" for _, wording in cases]
+    rows = corpus.by_id(licenses.scan_licenses(corpus.table(spark, texts)))
+    assert [(row.license_id, row.licenses) for row in rows] == [(None, [license_id]) for license_id, _ in cases] * 2
+
+
 def test_an_own_catalog_may_hold_ties_and_gaps(spark):
     wordings = [("B", "Do as you like."), ("A", "DO AS YOU LIKE"), ("C", None), ("D", "..."), (None, "Other terms")]
     catalog = literal_rows(spark, wordings, "license_id string, text string")
