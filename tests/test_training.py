@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from riskframe.model.growth import BoostingParams
 from riskframe.operators import backtests, ranking, scoring
@@ -136,3 +139,21 @@ def test_drift_leads_to_a_challenger_trained_on_the_latest_applications(spark, m
     assert outcome.new_auc > quality_floor(latest[n_train:]) and outcome.live_auc > 0.5
     assert bundles.load_bundle(spark, workspace.bundle).threshold == outcome.new_threshold
     assert tables.read_latest(spark, workspace.baseline).count() == n_train
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.train_default_model,
+    ],
+)
+def test_the_driver_gets_splits_and_no_histograms(spark, medium_dir, monkeypatch, query):
+    received, collect = [], RDD.collect
+
+    def watched(rdd: RDD) -> list:
+        received.append(collect(rdd))
+        return received[-1]
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    query(spark, medium_dir, replace(SHORT, n_trees=1))
+    assert received and len(pickle.dumps(received)) < 30_000
