@@ -21,7 +21,7 @@ from riskframe.queries import inputs
 from riskframe.queries.features import feature_table_upsert
 from riskframe.schema import KEY, LABEL
 from riskframe.session import materialize, scratch_folder
-from riskframe.sources import bundles
+from riskframe.sources import bundles, tables
 
 
 def _fit_on_training_rows(spark: SparkSession, data_dir: str, params: BoostingParams) -> tuple[Bundle, DataFrame]:
@@ -106,7 +106,9 @@ def train_disjoint_calibration(
 
 def retrain_on_drift(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Retrain on the latest applications if the drift check advises it, and compare with the live model."""
-    log, baseline_path, latest, live = inputs.gather(
+    log, baseline_path, merged, live = inputs.gather(
         spark, data_dir, inputs.stored_log, inputs.baseline_path, feature_table_upsert, inputs.live_bundle
     )
-    return lifecycle.retrain_on_drift(log, baseline_path, latest, live, Workspace.scratch(spark, "challenger"), params)
+    workspace = Workspace.scratch(spark, "challenger")
+    latest = tables.store_snapshot(merged, workspace.features)
+    return lifecycle.retrain_on_drift(log, baseline_path, latest, live, workspace, params)
