@@ -150,6 +150,7 @@ def test_drift_leads_to_a_challenger_trained_on_the_latest_applications(spark, m
         training.retrain_on_drift,
         training.explain_fitted_model,
         training.train_boosted_trees,
+        training.train_disjoint_calibration,
     ],
 )
 def test_the_driver_gets_splits_and_no_histograms(spark, medium_dir, monkeypatch, query):
