@@ -11,7 +11,8 @@ import pytest
 
 from riskframe.frames import literal_rows
 from riskframe.plans import ingest
-from riskframe.sources import deliveries, tables, text_lines
+from riskframe.session import materialize
+from riskframe.sources import csv_tables, deliveries, tables, text_lines
 from riskframe.sources.csv_tables import CsvSource, read_csv
 from tests.comparing import assert_same_rows
 
@@ -118,6 +119,34 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert rejected.collect() == [("4.csv", 2, "unreadable_header", "4")]
 
 
+def test_only_files_that_need_line_numbers_are_copied(spark, tmp_path, monkeypatch):
+    texts = {
+        "clean.csv": "id,note\n" + "".join(f'{number},"a,b"\n' for number in range(5000)),
+        "long.csv": 'id,note\n-1,"a\nb"\n',
+        "bad.csv": "id,note\n-2,ok\n-3,too,many\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    copies = []
+
+    def remembered(rows):
+        copies.append(materialize(rows))
+        return copies[-1]
+
+    for module in (csv_tables, text_lines):
+        monkeypatch.setattr(module, "materialize", remembered)
+    table, rejected = read_csv(spark, str(tmp_path))
+    assert_same_rows(table, [*((number, "a,b") for number in range(5000)), (-1, "a\nb"), (-2, "ok")])
+    assert rejected.collect() == [("bad.csv", 3, "too_many_fields", "-3,too,many")]
+    assert sum(copy.count() for copy in copies) < 100
+
+
+def test_a_later_line_that_reads_like_the_header_is_data(spark, tmp_path, tiny_splits):
+    table, rejected = read_text(spark, tmp_path, "a,b\r\n1,2\na,b\n" * 100)
+    assert_same_rows(table, [("1", "2")] * 100 + [("a", "b")] * 199)
+    assert rejected.isEmpty()
+
+
 def test_ingest_replaces_delivered_tables_and_keeps_the_others(spark, tmp_path, caplog):
     sources, location = {"kept": "kept.csv", "replaced": "replaced.csv"}, str(tmp_path / "tables")
     texts = {"1/kept.csv": "a\n1\n1\n", "1/replaced.csv": "a\n1\n", "2/replaced.csv": "b,c\nx,2\n1,2,3\n"}
