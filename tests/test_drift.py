@@ -118,8 +118,8 @@ def test_verdicts_at_checks_are_exact_even_with_coarse_cells(spark, rules):
     increments = drift_cells.summarize_cells(derive(placed, check_no="greatest(check_no, 1)"), ["check_no"])
     reread = []
 
-    def read_values(features: list[str]):
-        reread.extend(features)
+    def read_values(cells):
+        reread.extend(cell.feature for cell in cells.collect())
         return placed
 
     found = drift_checks.verdicts_at_checks(drift_checks.cells_at_checks(increments, n_checks), read_values, rules)
