stream_drift_alerts: count the baseline once and share a shuffle

Symptom: The drift watch expanded the baseline three times, shuffled a batch's cells anew for each use, copied cells of features that nobody sent to every check, and expanded all features again to settle one doubtful score.
Evidence: For 58,870 requests, stream_drift_alerts ran 178 stages, read 1,173,534 rows, shuffled 63.7 MB and took 117 JVM CPU seconds.
Fix: Reuse intermediate results: one count of the baseline feeds its cells and its values, one shuffle by cell feeds merging and accumulating, and open cells are gathered once. Only shared features reach the checks, and only doubtful ones are expanded again.
Effect: at 1 GB of input CPU 3943 -> 3765 s, shuffle 5.83 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.79 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 12802 -> 8527 s, shuffle 33.06 -> 28.59 GB, spill 0.00 -> 0.00 GB, read 29.44 -> 28.60 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 503 -> 419 MB; with hot keys, at 1 GB of input CPU 3440 -> 2217 s, shuffle 5.35 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 4.79 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -7,6 +7,8 @@ which lets Parquet skip what a read does not ask for.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.frames import aggregate
@@ -26,16 +28,23 @@ def _read(spark: SparkSession, path: str, numbers: list[int]) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(*(tables.version_folder(spark, path, number) for number in numbers))
 
 
+def write(counts: DataFrame, path: str, number: int) -> None:
+    """Store counts that have one row per value as version `number`, unless that was done before."""
+    tables.write_version(counts.select(*_KEYS, "n_ref", "n_cur").orderBy(_KEYS), path, number)
+
+
 def add(values: DataFrame, path: str, number: int) -> None:
     """Store the counted values of batch `number`, unless that was done before. All earlier ones must be there."""
     rows = values.select(*_KEYS, "n_ref", "n_cur")
     if earlier := covering(number - 1, after=number & (number - 1)):
         rows = rows.unionByName(_read(values.sparkSession, path, earlier))
-    tables.write_version(aggregate(rows, _KEYS, n_ref="sum(n_ref)", n_cur="sum(n_cur)").orderBy(_KEYS), path, number)
+    write(aggregate(rows, _KEYS, n_ref="sum(n_ref)", n_cur="sum(n_cur)"), path, number)
 
 
 def read(cells: DataFrame, path: str, last: int) -> DataFrame:
-    """The counts of batches 0 to `last` within some cells of a grid, given as rows of feature and cell."""
-    by_feature = aggregate(cells, ["feature"], cells="array_join(collect_set(string(cell)), ', ')").collect()
-    wanted = " OR ".join(f"feature = {string(feature)} AND cell IN ({own})" for feature, own in by_feature)
+    """The counts of batches 0 to `last` within some cells of a grid, given as one row of feature and cell each."""
+    by_feature = defaultdict(list)
+    for feature, cell in cells.select("feature", "cell").collect():
+        by_feature[feature].append(str(cell))
+    wanted = " OR ".join(f"feature = {string(name)} AND cell IN ({', '.join(own)})" for name, own in by_feature.items())
     return _read(cells.sparkSession, path, [0, *covering(last)]).where(wanted or "false")

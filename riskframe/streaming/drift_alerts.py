@@ -14,7 +14,8 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.frames import aggregate, derive, literal_rows
@@ -33,6 +34,11 @@ CHECK_EVERY = 500
 
 _ALERT_SCHEMA = f"n_logged bigint, last_request_id bigint, {monitoring.SUMMARY_SCHEMA}"
 _SCALES_SCHEMA = "feature string, ref_mean double, ref_std double"
+_CELLS_SCHEMA = (
+    "feature string, ref_std double, cell bigint, n_ref bigint, n_cur bigint, ref_sum double, cur_sum double, "
+    "low double, high double, n_logged bigint"
+)
+_IS_SHARED = drift.is_shared(requests.FIELD_NAMES)
 
 
 @dataclass(frozen=True)
@@ -76,49 +82,66 @@ class DriftWatch:
         grid = _Grid.of_first_start(spark, folder, baseline_path, cell_width)
         baseline = grid.baseline(spark)
         watch = cls(folder, grid, baseline.columns, every, rules)
-        values = grid.place(drift.as_baseline(monitoring.baseline_values(baseline)))
-        concurrently(
-            spark,
-            partial(watch._store_cells, drift_cells.summarize_cells(values), 0, 0),
-            partial(cell_values.add, values, f"{folder}/values", 0),
-        )
+        if not all(tables.version_folder(spark, f"{folder}/{table}", 0) for table in ("cells", "values")):
+            watch._add_baseline(baseline)
         return watch
 
     def n_logged_before(self, spark: SparkSession, batch_id: int) -> int:
-        return self._carried(spark, batch_id).selectExpr("coalesce(max(n_logged), 0)").collect()[0][0]
+        any_cell = self._carried(spark, batch_id).select("n_logged").first()
+        return any_cell.n_logged if any_cell else 0
 
     def add_batch(self, logged: DataFrame, n_before: int, n_new: int, batch_id: int) -> None:
         """Take the batch's `n_new` log entries, with `log_no` from `n_before + 1`, and make the checks that are due."""
         spark = logged.sparkSession
         first_check, last_check = n_before // self.every + 1, (n_before + n_new) // self.every
-        checked = derive(logged, check_no=f"(log_no - 1) DIV {self.every} + 1")
-        values = self.grid.place(drift.as_current(monitoring.logged_values(checked, self.features, ["check_no"])))
+        values = self._values(logged, self.features)
 
         # Everything from before this batch counts as added by the first check that is still to come.
         earlier = derive(self._carried(spark, batch_id), check_no=f"{first_check}L").drop("n_logged")
-        increments = materialize(earlier.unionByName(drift_cells.summarize_cells(values, ["check_no"])))
+        added = drift_cells.summarize_cells(values, ["check_no"])
+        # One shuffle serves both merging and accumulating a cell, which has a row per check however common it is.
+        by_cell, seen = earlier.unionByName(added).repartition("feature", "cell"), Observation()
+        shared = F.expr(f"collect_set(IF({_IS_SHARED}, feature, NULL)) AS shared")
+        increments = materialize(by_cell.observe(seen, shared))
         outputs = [
             partial(self._store_cells, drift_cells.merge_cells(increments), n_before + n_new, batch_id + 1),
             partial(cell_values.add, values, f"{self.folder}/values", batch_id + 1),
         ]
         if last_check >= first_check:
-            outputs.append(partial(self._check, increments, values, logged, last_check, batch_id))
+            # A feature that is still not shared gets no verdict, so its cells need not be copied to each check.
+            compared = increments.where(F.col("feature").isin(sorted(seen.get["shared"])))
+            outputs.append(partial(self._check, compared, logged, last_check, batch_id))
         concurrently(spark, *outputs)
 
+    def _add_baseline(self, baseline: DataFrame) -> None:
+        """Store what the first batch starts from. Values are counted first, so each distinct one is placed once."""
+        values = drift.as_baseline(monitoring.baseline_values(baseline))
+        counts = aggregate(values, ["feature", "feature_value"], n_ref="sum(n_ref)")
+        placed = materialize(self.grid.place(derive(counts, n_cur="0L")))
+        concurrently(
+            baseline.sparkSession,
+            partial(self._store_cells, drift_cells.summarize_cells(placed), 0, 0),
+            partial(cell_values.write, placed, f"{self.folder}/values", 0),
+        )
+
+    def _values(self, logged: DataFrame, features: list[str]) -> DataFrame:
+        checked = derive(logged, check_no=f"(log_no - 1) DIV {self.every} + 1")
+        return self.grid.place(drift.as_current(monitoring.logged_values(checked, features, ["check_no"])))
+
     def _carried(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return spark.read.parquet(tables.version_folder(spark, f"{self.folder}/cells", batch_id))
+        return spark.read.schema(_CELLS_SCHEMA).parquet(tables.version_folder(spark, f"{self.folder}/cells", batch_id))
 
     def _store_cells(self, cells: DataFrame, n_logged: int, for_batch: int) -> None:
         tables.write_version(derive(cells, n_logged=f"{n_logged}L"), f"{self.folder}/cells", for_batch)
 
-    def _check(self, increments: DataFrame, values: DataFrame, logged: DataFrame, last_check: int, batch_id: int):
+    def _check(self, increments: DataFrame, logged: DataFrame, last_check: int, batch_id: int):
         def read_values(cells: DataFrame) -> DataFrame:
             earlier = derive(cell_values.read(cells, f"{self.folder}/values", batch_id), check_no="0L")
+            values = self._values(logged, sorted({cell.feature for cell in cells.collect()}))
             return earlier.unionByName(values.select(earlier.columns))
 
         cells = drift_checks.cells_at_checks(increments, last_check)
-        verdicts = drift_checks.verdicts_at_checks(cells, read_values, self.rules)
-        shared = materialize(verdicts.where(drift.is_shared(requests.FIELD_NAMES)))
+        shared = drift_checks.verdicts_at_checks(cells, read_values, self.rules).where(_IS_SHARED)
         moments = logged.where(f"log_no % {self.every} = 0 AND log_no >= {self.rules.min_logged}").selectExpr(
             f"log_no DIV {self.every} AS check_no", "log_no AS n_logged", "request_id AS last_request_id"
         )

@@ -45,6 +45,28 @@ def many_partitions(settings):
     )
 
 
+@pytest.fixture
+def count_rows(spark, monkeypatch):
+    """A function that makes a module's function count the rows of its results, each time they are computed."""
+
+    def watch(module, name: str):
+        original, seen = getattr(module, name), spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        def counted(*arguments, **options):
+            rows = original(*arguments, **options)
+            return rows.mapInArrow(count, rows.schema)
+
+        monkeypatch.setattr(module, name, counted)
+        return seen
+
+    return watch
+
+
 def _tables_at(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)

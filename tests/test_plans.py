@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskframe.frames import broadcast_if_small
-from riskframe.operators import drift, drift_periods, ranking
+from riskframe.operators import drift, drift_checks, drift_periods, ranking
 from riskframe.operators.ordering import running_totals
 from riskframe.plans import scoring
 from riskframe.queries import catalog, features, inputs
@@ -91,3 +91,13 @@ def test_a_result_survives_the_loss_of_all_shuffle_output(spark, odd_dir, name):
     environment = spark.sparkContext._jsc.env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_same_rows(result, before)
+
+
+def test_cells_are_accumulated_in_one_shuffle_even_if_a_check_adds_to_them_twice(spark):
+    cell = "'a' AS feature", "double(NULL) AS ref_std", "7L AS cell", "0L AS n_ref", "1L AS n_cur", "0D AS ref_sum"
+    value = (f"double(id) AS {name}" for name in ("cur_sum", "low", "high"))
+    increments = spark.range(6).selectExpr(*cell, *value, "bigint(array(1, 1, 3, 3, 3, 5)[id]) AS check_no")
+    cells = drift_checks.cells_at_checks(increments, 4)
+    assert plan_of(cells).count("Exchange") == 1
+    expected = [(1, 2, 1.0, 0.0, 1.0), (2, 2, 1.0, 0.0, 1.0), (3, 5, 10.0, 0.0, 4.0), (4, 5, 10.0, 0.0, 4.0)]
+    assert_same_rows(cells.select("check_no", "n_cur", "cur_sum", "low", "high"), expected)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.frames import aggregate, derive
-from riskframe.operators import drift
+from riskframe.operators import drift, drift_checks
 from riskframe.operators.drift import DriftRules
 from riskframe.plans import monitoring
 from riskframe.plans.scoring import score_requests
@@ -181,6 +181,23 @@ def test_a_score_held_at_its_limit_is_settled_without_the_log(spark, tmp_path, m
     assert len(reads) == len(shifts) and sum(rows.count() for rows in reads) < 1200
 
 
+def test_the_baseline_is_counted_once_and_only_shared_features_reach_the_checks(spark, tmp_path, count_rows):
+    baseline_path, folder = str(tmp_path / "baseline"), str(tmp_path)
+    columns = "IF(id < 30, double(id % 3), NULL) AS amt_credit", "double(id) AS never_sent", "double(NULL) AS blank"
+    tables.write_version(spark.range(40).selectExpr(*columns), baseline_path)
+    values, cells = count_rows(monitoring, "baseline_values"), count_rows(drift_checks, "cells_at_checks")
+
+    for _ in range(2):
+        watch = drift_alerts.DriftWatch.open(spark, folder, baseline_path, 120, DriftRules(), 0.02)
+    assert values.value == 2 * (30 + 40), "one pass for the scales, one for the counts, and none at a restart"
+
+    extras = "CAST(map() AS map<string, string>) AS extras", "CAST(array() AS array<string>) AS extra_keys"
+    logged = spark.range(240).selectExpr("id + 1 AS log_no", "id AS request_id", "id % 3 AS amt_credit", *extras)
+    watch.add_batch(logged, 0, 240, 0)
+    assert cells.value == 2 * 3 and watch.n_logged_before(spark, 1) == 240
+    assert drift_alerts.read_report(spark, folder).collect() == [(2, "amt_credit", "chi_square", 30, 240, False)]
+
+
 def test_a_few_versions_hold_any_prefix_of_cell_values_and_the_cells_are_pushed_down(spark, tmp_path, capsys):
     for number in range(7):
         values = spark.range(4).selectExpr("'a' AS feature", "id AS cell", "double(id) AS feature_value", "0L AS n_ref")
