stream_score_and_monitor: number requests before scoring them

Symptom: The service cached each batch of finished answers, reasons included, read that cache three times, and shuffled and checkpointed the wide rows only to number them. The drift checks then read those wide rows again.
Evidence: For 588,700 requests, stream_score_and_monitor read 1,123 MB and 11,276,158 rows, ran 180 stages, shuffled 619.5 MB and took 423 JVM CPU seconds.
Fix: Cache and number the validated requests, with rejected ones sorted last, and score them on the way into the answer files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3684 -> 3011 s, shuffle 6.68 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 7.03 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 12401 -> 9429 s, shuffle 38.15 -> 28.90 GB, spill 0.00 -> 0.00 GB, read 80.57 -> 41.73 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 503 -> 419 MB; with hot keys, at 1 GB of input CPU 4304 -> 3395 s, shuffle 6.20 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 13.58 -> 7.06 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -10,6 +10,7 @@ from riskframe.model.bundle import Bundle
 from riskframe.operators.drift import DEFAULT_RULES, DriftRules
 from riskframe.operators.drift_checks import CELL_WIDTH
 from riskframe.operators.ordering import number_rows
+from riskframe.operators.requests import validate
 from riskframe.plans.scoring import DEFAULT_OPTIONS, ScoringOptions, answer
 from riskframe.sources import answers, tables
 from riskframe.streaming import drift_alerts, runtime
@@ -33,15 +34,19 @@ def start_service(
     """
     watch = drift_alerts.DriftWatch.open(requests.sparkSession, folder, baseline_path, every, rules, CELL_WIDTH)
 
-    def store_and_check(answered: DataFrame, batch_id: int) -> None:
-        n_before = watch.n_logged_before(answered.sparkSession, batch_id)
-        scored = answered.where("outcome = 'scored'").drop("log_no")
-        logged, n_new = number_rows(scored, ["request_id"], "log_no", start=n_before + 1)
-        both = logged.unionByName(answered.where("outcome != 'scored'"))
-        tables.write_version(both, answers_path(folder), batch_id, partition="outcome")
-        watch.add_batch(derive(logged, extra_keys="map_keys(extras)"), n_before, n_new, batch_id)
-
-    writer = runtime.for_each_batch(answer(runtime.first_copies(requests), bundle, options), store_and_check)
+    def store_and_check(batch: DataFrame, batch_id: int) -> None:
+        n_before = watch.n_logged_before(batch.sparkSession, batch_id)
+        # Rejected requests sort last, so that dropping their numbers leaves no gap.
+        ordered, _ = number_rows(batch, ["rejected", "request_id"], "log_no", start=n_before + 1)
+        numbered = derive(ordered, log_no="IF(accepted, log_no, NULL)")
+        # Scoring comes after the shuffle, so the wide answers with their reasons go straight into their files.
+        answered = answer(numbered, bundle, options, numbered=True)
+        tables.write_version(answered, answers_path(folder), batch_id, partition="outcome")
+        watch.add_batch(numbered.where("accepted"), n_before, batch.where("accepted").count(), batch_id)
+
+    validated = validate(runtime.first_copies(requests).select("request_id", "requested_at", "request_body"))
+    parsed = derive(validated, rejected="NOT accepted", request_body="IF(accepted, NULL, request_body)")
+    writer = runtime.for_each_batch(parsed, store_and_check)
     return runtime.start(requests.sparkSession, writer, f"{folder}/checkpoint", interval)
 
 

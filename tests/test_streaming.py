@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from riskframe.frames import aggregate, derive
+from riskframe.frames import aggregate, derive, literal_rows
 from riskframe.operators import drift, drift_checks
 from riskframe.operators.drift import DriftRules
 from riskframe.plans import monitoring
 from riskframe.plans.scoring import score_requests
 from riskframe.queries import features, inputs
+from riskframe.schema import REQUEST_SCHEMA
 from riskframe.sources import answers, cell_values, tables
 from riskframe.streaming import drift_alerts, runtime, scoring, service, totals
 from tests.comparing import assert_same_rows
@@ -163,6 +165,31 @@ def test_the_service_checks_its_own_log_even_if_stopped_between_logging_and_chec
     assert rows[499].n_features_drifted == sum(row.drifted for row in expected)
 
 
+def test_the_service_numbers_requests_before_scoring_and_rejected_ones_leave_no_gap(spark, tmp_path, live, monkeypatch):
+    # The bodies, the broken one included, are made up for the test.
+    good = '{"amt_credit": 9000, "amt_annuity": 500, "amt_income_total": 4000, "age_years": 30}'
+    batches = [[(1, None), (2, "{")], [(5, good), (4, None), (3, good), (5, good)], [], [(3, good), (6, good)]]
+    baseline_path, inbox, folder = str(tmp_path / "baseline"), str(tmp_path / "inbox"), str(tmp_path)
+    tables.write_version(spark.range(0).selectExpr("double(id) AS amt_credit"), baseline_path)
+    for batch in batches:
+        rows = [(request_id, datetime(2025, 1, 1), body) for request_id, body in batch]
+        literal_rows(spark, rows, REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+
+    def number_rows(rows: DataFrame, *how, **start):
+        shuffled.update(rows.columns)
+        return original(rows, *how, **start)
+
+    shuffled, original = set(), service.number_rows
+    monkeypatch.setattr(service, "number_rows", number_rows)
+    service.start_service(runtime.read_requests(spark, inbox, 1), live, baseline_path, folder).awaitTermination()
+
+    numbers = service.read_monitored_answers(spark, folder).select("request_id", "log_no")
+    assert_same_rows(numbers, [(3, 1), (5, 2), (6, 3)])
+    rejected = answers.read_answers(spark, scoring.answers_path(folder), "quarantined").where("log_no IS NULL")
+    assert_same_rows(rejected.select("request_id", "request_body"), [(1, None), (2, "{"), (4, None)])
+    assert "amt_credit" in shuffled and "top_risk_factors" not in shuffled
+
+
 def test_a_score_held_at_its_limit_is_settled_without_the_log(spark, tmp_path, monkeypatch):
     """Each batch is the baseline shifted by about a tenth of its deviation. No log is stored at all."""
     baseline_path, shifts, reads = str(tmp_path / "baseline"), (1 + 1e-7, 1 - 4e-7, 1 + 6e-7, 1 - 9e-7), []
