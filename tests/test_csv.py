@@ -163,6 +163,25 @@ def test_ingest_replaces_delivered_tables_and_keeps_the_others(spark, tmp_path,
     assert "table kept stays as it is" in caplog.text and "Set aside 1 records" in caplog.text
 
 
+def test_a_clean_source_is_scanned_twice_and_its_table_is_not_read_back(spark, tmp_path, count_rows, monkeypatch):
+    (tmp_path / "t.csv").write_text("id,amt\n1,0.5\n" + "1,0.5\n,NA\n\n" * 100)
+    top = materialize(text_lines.leading_lines(spark, str(tmp_path / "t.csv")).limit(2))
+    monkeypatch.setattr(text_lines, "leading_lines", lambda *_: top)
+    lines, stored = count_rows(text_lines, "_scan"), count_rows(tables, "store")
+    manifest = ingest.ingest(spark, str(tmp_path), str(tmp_path / "tables"), {"t": "t.csv"})
+    assert manifest.collect() == [("t", "loaded", 201, "id BIGINT,amt DOUBLE", 0)]
+    assert (lines.value, stored.value) == (2 * 302, 0)
+
+
+def test_one_odd_file_among_clean_ones_counts_and_so_does_a_table_without_rows(spark, tmp_path):
+    texts = {"t/clean.csv": "id\n" + "1\n" * 20, "t/it's a +1%.csv": "id\n1\n2.5\n3,4\n", "empty/a.csv": "id\n"}
+    for path, text in texts.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text(text)
+    manifest = ingest.ingest(spark, str(tmp_path), str(tmp_path / "tables"), {"t": "t", "empty": "empty"})
+    assert manifest.collect() == [("t", "loaded", 22, "id DOUBLE", 1), ("empty", "loaded", 0, "id DOUBLE", 0)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path, tiny_splits):
     files = {"big.csv": [f"line {n}" if n % 7 else "" for n in range(1, 600)], "small +1%.csv": ["x", "y"]}
     files |= {"day=d1/a.csv": ["one", "two"], "day=d2/a.csv": ["three"]}
